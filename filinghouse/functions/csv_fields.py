@@ -10,10 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field and the separator after it, starting where the last match ended. A field is either
-# quoted, with inner quotes doubled, or does not begin with a quote. Possessive quantifiers keep
-# the match linear in the length of the line.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^\Q{separator}\E]*+)\Q{separator}\E'
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+_SEPARATOR = r"\Q<separator>\E"
+
+# A field is either quoted, with inner quotes doubled, or does not begin with a quote. Possessive
+# quantifiers keep a match linear in the length of the line.
+ANY_FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{_SEPARATOR}]*+)'
+
+# Fields that are readable at a glance: empty, or a number with too few digits to overflow.
+SHORT_INTEGER = r'(?:-?[0-9]{1,9}|"(?:-?[0-9]{1,9})?"|)'
+SHORT_AMOUNT = r'(?:-?[0-9]{1,18}(?:\.[0-9]++)?|"(?:-?[0-9]{1,18}(?:\.[0-9]++)?)?"|)'
 
 # No line holds a line break, so one can serve as a last field that marks the end.
 _END = "\n"
@@ -22,11 +29,16 @@ _INTEGER = r"\A *([+-]?[0-9]+) *\z"
 _AMOUNT = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
 
 
+def consists_of(line: Column, separator: Column | str, fields: Sequence[str]) -> Column:
+    """True where the line is exactly these field patterns. Far cheaper than splitting it."""
+    return F.regexp_like(line, _pattern(rf"\A{_SEPARATOR.join(fields)}\z", separator))
+
+
 def raw_fields(line: Column, separator: Column | str) -> Column:
     """The fields of a line, still quoted, up to the first broken one or else an end mark."""
     between = F.lit(separator)
-    pattern = F.replace(F.lit(_FIELD), F.lit("{separator}"), between)
-    return F.regexp_extract_all(F.concat(line, between, F.lit(_END), between), pattern, 1)
+    next_field = _pattern(rf"\G({ANY_FIELD}){_SEPARATOR}", separator)
+    return F.regexp_extract_all(F.concat(line, between, F.lit(_END), between), next_field, 1)
 
 
 def has_shape(fields: Column, width: int) -> Column:
@@ -69,3 +81,7 @@ def _date_written_as(day: Column, date_format: Column) -> Column:
     digits = F.regexp_replace(date_format, "[yMd]", "[0-9]")
     fits = F.regexp_like(day, F.concat(F.lit(r"\A(?!.*\b0000\b)"), digits, F.lit(r"\z")))
     return F.when(fits, F.call_function("try_to_date", day, date_format))
+
+
+def _pattern(template: str, separator: Column | str) -> Column:
+    return F.replace(F.lit(template), F.lit("<separator>"), F.lit(separator))

@@ -4,7 +4,7 @@ Every line of a file votes, so a few damaged lines at its start cannot mislead t
 votes are counts per file, which tasks add up before the shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,78 +12,85 @@ from pyspark.sql import functions as F
 
 from filinghouse import schemas
 from filinghouse.functions import csv_fields
-from filinghouse.ingest.parsing import data_lines, parse_lines
+from filinghouse.ingest.parsing import delivered_rows
 from filinghouse.operators.joins import broadcast_if_small
+from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
-from filinghouse.sources.feeds import Dialect, Feed
+from filinghouse.sources.feeds import FEEDS, Dialect, Feed
 
 # The candidates. Where a file fits several equally well, the earliest wins.
 SEPARATORS = (",", ";", "\t", "|")
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd", "dd-MM-yyyy")
 
 
-def detect_dialects(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per well-named file with any text: object_key, separator, has_header, date_format.
+def detect_dialects(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """One row per well-named file: object_key, separator, has_header, date_format.
 
-    The separator is the one that gives most lines the feed's number of fields. The date format
-    is the one that reads most dates, or null if there are none. Line 1 is a header unless it is
-    a well-formed row.
+    The separator is the one that gives most lines the feed's number of fields, or the feed's
+    usual one if none does. The date format is the one that reads most dates, or null if there
+    are none. Line 1 is a header unless it is a well-formed row.
     """
-    every_line = data_lines(lines, replace(feed, dialect=Dialect(header=False)))
-    candidates = list(dict.fromkeys((feed.dialect.separator, *SEPARATORS)))
-    tried = every_line.select(
-        "*", F.posexplode(F.lit(candidates)).alias("preference", "separator")
-    ).withColumn("raw", csv_fields.raw_fields(F.col("line_text"), F.col("separator")))
-
-    fits = csv_fields.has_shape(F.col("raw"), len(feed.csv_fields))
-    dates = [
-        F.when(fits, csv_fields.unquote(F.get("raw", place)))
-        for place, field in enumerate(feed.csv_fields)
-        if field.dataType == schemas.DATE
-    ]
-    dates_read = {
-        date_format: sum((F.count(csv_fields.read_date(d, [date_format])) for d in dates), F.lit(0))
-        for date_format in DATE_FORMATS
-    }
-    votes = tried.groupBy("object_key", "preference", "separator").agg(
-        F.count_if(fits).alias("fitting_lines"),
-        _most_voted(dates_read).alias("date_format"),
-    )
-    best = F.max(F.struct("fitting_lines", -F.col("preference"), "separator", "date_format"))
-    chosen = cut_lineage(
-        votes.groupBy("object_key")
-        .agg(best.alias("best"))
-        .select("object_key", "best.separator", "best.date_format")
-    )
-
-    first_lines = lines.where(F.col("line_no") == 1).join(chosen, "object_key")
-    as_rows = parse_lines(first_lines, _per_file(feed, header=False))
-    headless = as_rows.where(F.col("reason").isNull()).select(
-        F.col("source_file").alias("object_key"), F.lit(False).alias("has_header")
+    chosen = cut_lineage(union_all(_count_votes(lines, feed) for feed in feeds))
+    first_lines = _without_byte_order_mark(lines.where(F.col("line_no") == 1))
+    as_data = cut_lineage(first_lines.join(chosen, "object_key"))
+    as_data = as_data.withColumn("has_header", F.lit(False))
+    headless = union_all(
+        delivered_rows(as_data, by_file(feed)).select(F.col("source_file").alias("object_key"))
+        for feed in feeds
     )
     return cut_lineage(
-        chosen.join(headless, "object_key", "left")
+        chosen.join(headless.withColumn("has_header", F.lit(False)), "object_key", "left")
         .fillna({"has_header": True})
         .select("object_key", "separator", "has_header", "date_format")
     )
 
 
-def parse_by_dialect(lines: DataFrame, feed: Feed, dialects: DataFrame) -> DataFrame:
-    """``parse_lines`` in one pass over all files, each read by its row of ``dialects``."""
-    described = lines.join(broadcast_if_small(dialects), "object_key")
-    return parse_lines(described, _per_file(feed, header=F.col("has_header")))
+def with_dialects(lines: DataFrame, dialects: DataFrame) -> DataFrame:
+    """The lines with their file's dialect beside them, for the feeds of ``by_file`` to read."""
+    return _without_byte_order_mark(lines).join(broadcast_if_small(dialects), "object_key")
 
 
-def _per_file(feed: Feed, header: bool | Column) -> Feed:
+def by_file(feed: Feed) -> Feed:
+    """The feed, taking its dialect from columns, so that one pass reads files of all dialects."""
     # The feed's usual formats cannot be mistaken for any other, so they stay valid in every file.
     date_formats = (*feed.dialect.date_formats, F.col("date_format"))
-    return replace(feed, dialect=Dialect(F.col("separator"), header, date_formats))
+    return replace(feed, dialect=Dialect(F.col("separator"), F.col("has_header"), date_formats))
+
+
+def _count_votes(lines: DataFrame, feed: Feed) -> DataFrame:
+    line, fields = F.col("line_text"), feed.csv_fields
+    candidates = list(dict.fromkeys((feed.dialect.separator, *SEPARATORS)))
+    any_fields = [csv_fields.ANY_FIELD] * len(fields)
+    fits = F.array(*(csv_fields.consists_of(line, mark, any_fields) for mark in candidates))
+    voters = _without_byte_order_mark(lines.where(feed.accepts(F.col("object_key"))))
+    voters = voters.withColumn("fits", fits)
+    fitting = {mark: F.col("fits")[place] for place, mark in enumerate(candidates)}
+    separator = _most_voted({mark: F.count_if(fit) for mark, fit in fitting.items()})
+
+    date_format = F.lit(None).cast(schemas.TEXT)
+    if date_places := [n for n, field in enumerate(fields) if field.dataType == schemas.DATE]:
+        # One row per date field. That multiplies all separator votes alike.
+        raw = F.coalesce(*(F.when(f, csv_fields.raw_fields(line, m)) for m, f in fitting.items()))
+        dates = F.explode(F.array(*(F.get("raw", place) for place in date_places)))
+        voters = voters.withColumn("raw", raw).withColumn("date", dates)
+        date = csv_fields.unquote(F.col("date"))
+        date_format = _most_voted(
+            {pattern: F.count(csv_fields.read_date(date, [pattern])) for pattern in DATE_FORMATS}
+        )
+    return voters.groupBy("object_key").agg(
+        F.coalesce(separator, F.lit(candidates[0])).alias("separator"),
+        date_format.alias("date_format"),
+    )
 
 
 def _most_voted(votes: Mapping[str, Column]) -> Column:
-    ranked = [
-        F.struct(count.alias("votes"), F.lit(-place).alias("rank"), F.lit(choice).alias("choice"))
-        for place, (choice, count) in enumerate(votes.items())
-    ]
-    best = F.greatest(*ranked)
-    return F.when(best["votes"] > 0, best["choice"])
+    """The first choice with the most votes; null if none has any."""
+    counts = F.array(*votes.values())
+    winner = F.array_position(counts, F.nullif(F.array_max(counts), F.lit(0)))
+    return F.element_at(F.lit(list(votes)), winner.cast("int"))
+
+
+def _without_byte_order_mark(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    marked = (F.col("line_no") == 1) & text.startswith(csv_fields.BYTE_ORDER_MARK)
+    return lines.withColumn("line_text", F.when(marked, F.substr(text, F.lit(2))).otherwise(text))

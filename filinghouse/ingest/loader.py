@@ -3,21 +3,20 @@
 import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.ingest.dialects import detect_dialects
+from filinghouse.ingest.dialects import by_file, detect_dialects, with_dialects
 from filinghouse.ingest.parsing import IGNORED, MISNAMED, classify_files
-from filinghouse.ingest.staging import archive_delivery, export_snapshots, stage_delivery
+from filinghouse.ingest.staging import archive_lines, export_snapshots, stage_delivery
 from filinghouse.operators.latest import latest_per_key
-from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
 from filinghouse.sources.feeds import FEEDS, Feed
-from filinghouse.sources.landing import Landing
+from filinghouse.sources.landing import Delivery, Landing
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import InputError, side_by_side
 
@@ -82,15 +81,15 @@ class Loader:
             log.warning("misnamed file is archived but not loaded: %s", key)
         return list(self._pending_by_key)
 
-    def read(self, keys: Sequence[str]) -> AbstractContextManager[DataFrame]:
-        """The numbered lines of these files, which are read once however often they are used."""
+    def read(self, keys: Sequence[str]) -> AbstractContextManager[Delivery]:
+        """These files as a delivery. They are read once, however often their lines are used."""
         paths = [path for key in keys for path in self._pending_by_key[key].paths]
         return self.landing.numbered(self._text.where(F.col("path").isin(paths)))
 
     def write(self, keys: Sequence[str]) -> None:
         """Archive and stage these files."""
-        with self.read(keys) as lines:
-            write_delivery(self.warehouse, lines, self.feeds, self.options)
+        with self.read(keys) as delivery:
+            write_delivery(self.warehouse, delivery, self.feeds, self.options)
 
     def record(self, keys: Sequence[str]) -> None:
         """Enter these files in the ledger as finished."""
@@ -118,21 +117,21 @@ class Loader:
 
 def write_delivery(
     warehouse: Warehouse,
-    lines: DataFrame,
+    delivery: Delivery,
     feeds: Sequence[Feed] = FEEDS,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> None:
-    """Archive the numbered lines of whole files and stage them."""
-    dialects = None
-    if options.detect_dialect:
-        dialects = union_all(detect_dialects(lines, feed) for feed in feeds)
-    side_by_side(
-        warehouse.spark,
-        [
-            lambda: archive_delivery(warehouse, lines, feeds),
-            lambda: stage_delivery(warehouse, lines, feeds, options.append, dialects),
-        ],
-    )
+    """Archive a delivery and stage it."""
+    lines = delivery.lines
+
+    def stage() -> None:
+        if options.detect_dialect:
+            described = replace(delivery, lines=with_dialects(lines, detect_dialects(lines, feeds)))
+            stage_delivery(warehouse, described, [*map(by_file, feeds)], options.append)
+        else:
+            stage_delivery(warehouse, delivery, feeds, options.append)
+
+    side_by_side(warehouse.spark, [stage, lambda: archive_lines(warehouse, lines, feeds)])
 
 
 def load_feeds(
@@ -149,8 +148,11 @@ def load_feeds(
 
 def drop_staging(warehouse: Warehouse, feed: Feed) -> None:
     """Drop a feed's staging table and forget its files, so that the next load brings them back."""
-    warehouse.ledger.drop_partitions([(feed.name,)])
-    warehouse.staging(feed).drop()
+    table = warehouse.staging(feed)
+    table.check_droppable()
+    # The ledger goes first: a stop in between then costs a reload, not rows that never come back.
+    warehouse.ledger.empty_partitions([(feed.name,)])
+    table.drop()
 
 
 def rebuild_staging(

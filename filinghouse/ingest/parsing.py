@@ -16,6 +16,14 @@ from filinghouse.sources.feeds import FEEDS, Feed
 
 READY, MISNAMED, IGNORED = "ready", "misnamed", "ignored"
 
+# What a field of each type looks like when it is beyond doubt. No pattern can tell a real day.
+_SURELY_READABLE = {
+    schemas.TEXT: csv_fields.ANY_FIELD,
+    schemas.INT: csv_fields.SHORT_INTEGER,
+    schemas.MONEY: csv_fields.SHORT_AMOUNT,
+    schemas.DATE: "",
+}
+
 
 def classify_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add what each ``object_key`` tells: its feed, status, year and quarter.
@@ -29,20 +37,19 @@ def classify_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
         *(F.when(accepts, READY) for accepts, _ in accepted),
         F.when(feed_name.isNull(), IGNORED).otherwise(MISNAMED),
     )
-    period = {
-        part: F.coalesce(*(F.when(accepts, found.get(part)) for accepts, found in accepted))
+    year, quarter = (
+        F.coalesce(*(F.when(accepts, period.get(part)) for accepts, period in accepted)).cast("int")
         for part in ("year", "quarter")
-    }
+    )
     return files.withColumns(
-        {"feed": feed_name, "status": status, **{k: v.cast("int") for k, v in period.items()}}
+        {"feed": feed_name, "status": _filter_barrier(status), "year": year, "quarter": quarter}
     )
 
 
 def ready_files(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The ``feed`` and ``source_file`` of each well-named file, even one without a usable line."""
-    files = classify_files(lines.select("object_key").distinct(), feeds)
     return (
-        files.withColumn("status", _filter_barrier(F.col("status")))
+        classify_files(lines.select("object_key").distinct(), feeds)
         .where(F.col("status") == READY)
         .select("feed", F.col("object_key").alias("source_file"))
     )
@@ -54,65 +61,57 @@ def data_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.where(feed.accepts(F.col("object_key")) & ~header & (F.trim("line_text") != ""))
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Judge each data line of a feed against its declared schema.
-
-    Returns the staging columns and ``line_no``. A malformed line also has a ``reason`` and its
-    ``line_text``. The reason is ``shape`` for broken quoting or a wrong number of fields, and
-    ``value`` if a field cannot be read; ``bad_column`` then names the leftmost such field.
-    """
-    fields = feed.csv_fields
-    raw = csv_fields.raw_fields(F.col("line_text"), feed.dialect.separator)
-    split = data_lines(lines, feed).withColumn("raw", raw)
-    sound = csv_fields.has_shape(F.col("raw"), len(fields))
-    unquoted = split.withColumn("texts", F.when(sound, F.transform("raw", csv_fields.unquote)))
-
-    texts = {field.name: F.col("texts")[place] for place, field in enumerate(fields)}
-    values = {field.name: _typed(texts[field.name], field, feed) for field in fields}
-    unreadable = [
-        F.when(texts[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
-        for field in fields
-        if field.dataType != schemas.TEXT
-    ]
-    checked = unquoted.withColumns(values).withColumn(
-        "bad_column", F.coalesce(*unreadable, F.lit(None).cast(schemas.TEXT))
-    )
-
-    reason = F.when(F.col("texts").isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
+def delivered_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The well-formed data lines of a feed as staging rows, repeats included."""
     key = F.col("object_key")
     return (
-        checked.withColumn("reason", _filter_barrier(reason))
+        _judge(data_lines(lines, feed), feed)
+        .where(F.col("reason").isNull())
         .withColumns({"source_file": key, **feed.period_of(key)})
-        .select(
-            *feed.schema.names,
-            "line_no",
-            "reason",
-            "bad_column",
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-        )
+        .select(*feed.schema.names)
     )
 
 
-def well_formed(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The parsed lines that load, as staging rows."""
-    return parsed.where(F.col("reason").isNull()).select(*feed.schema.names)
-
+def refused_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines of a feed that do not load, each with its position and ``reason``.
 
-def malformed(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The parsed lines that do not load, as quarantine rows."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.col("source_file").alias("object_key"),
-        "line_no",
-        F.lit(feed.name).alias("feed"),
-        "reason",
-        "bad_column",
-        "line_text",
+    The reason is ``shape`` for broken quoting or a wrong number of fields, and ``value`` if a
+    field cannot be read; ``bad_column`` then names the leftmost such field. Most lines are
+    cleared by one pattern match and never taken apart.
+    """
+    beyond_doubt = csv_fields.consists_of(
+        F.col("line_text"),
+        feed.dialect.separator,
+        [_SURELY_READABLE[field.dataType] for field in feed.csv_fields],
+    )
+    return (
+        _judge(data_lines(lines, feed).where(~beyond_doubt), feed)
+        .where(F.col("reason").isNotNull())
+        .withColumn("feed", F.lit(feed.name))
+        .select("object_key", "line_no", "feed", "reason", "bad_column", "line_text")
     )
 
 
-def delivered_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that a delivery brings to a feed, repeats included."""
-    return well_formed(parse_lines(lines, feed), feed)
+def _judge(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's typed fields, and the ``reason`` and ``bad_column`` of a malformed line."""
+    fields, raw, texts = feed.csv_fields, F.col("raw"), F.col("texts")
+    sound = csv_fields.has_shape(raw, len(fields))
+    unquoted = lines.withColumn(
+        "raw", csv_fields.raw_fields(F.col("line_text"), feed.dialect.separator)
+    ).withColumn("texts", F.when(sound, F.transform(raw, csv_fields.unquote)))
+
+    values = {field.name: _typed(texts[place], field, feed) for place, field in enumerate(fields)}
+    unreadable = [
+        F.when(texts[place].isNotNull() & F.col(field.name).isNull(), field.name)
+        for place, field in enumerate(fields)
+        if field.dataType != schemas.TEXT
+    ]
+    reason = F.when(texts.isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
+    return (
+        unquoted.withColumns(values)
+        .withColumn("bad_column", F.coalesce(*unreadable, F.lit(None).cast(schemas.TEXT)))
+        .withColumn("reason", _filter_barrier(reason))
+    )
 
 
 def _filter_barrier(value: Column) -> Column:

@@ -4,7 +4,7 @@ Each runs the real job in a scratch warehouse and returns what it stored, so tha
 be examined before it is let into the live warehouse.
 """
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filinghouse.functions.audit import is_audited
 from filinghouse.functions.values import or_zero
 from filinghouse.ingest import parsing, staging
-from filinghouse.ingest.dialects import detect_dialects
+from filinghouse.ingest.dialects import by_file, detect_dialects, with_dialects
 from filinghouse.ingest.loader import Loader, load_feeds, rebuild_staging
 from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
@@ -20,7 +20,6 @@ from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
 from filinghouse.sources.landing import scratch_landing
 from filinghouse.sources.warehouse import Warehouse
-from filinghouse.steps import side_by_side
 
 
 def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +41,14 @@ def raw_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every feed file unchanged, for tracing and replay, and return the archived lines."""
     warehouse = Warehouse.scratch(spark)
     lines = staging.grouped_by_file(Dataset(spark, data_dir).feed_lines, "object_key")
-    staging.archive_delivery(warehouse, lines)
+    staging.archive_lines(warehouse, lines)
     return warehouse.archive.read()
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that a load would drop, each with its position and the reason."""
     warehouse, lines = Warehouse.scratch(spark), Dataset(spark, data_dir).feed_lines
-    refused = union_all(parsing.malformed(parsing.parse_lines(lines, feed), feed) for feed in FEEDS)
+    refused = union_all(parsing.refused_lines(lines, feed) for feed in FEEDS)
     warehouse.quarantine.overwrite(staging.grouped_by_file(refused, "object_key"))
     return warehouse.quarantine.read()
 
@@ -72,10 +71,9 @@ def load_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_unknown_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files without being told how they are written; show what each was found to be."""
     warehouse, lines = Warehouse.scratch(spark), Dataset(spark, data_dir).feed_lines
-    dialects = union_all(side_by_side(spark, [partial(detect_dialects, lines, f) for f in FEEDS]))
-    staging.stage_delivery(
-        warehouse, staging.grouped_by_file(lines, "object_key"), dialects=dialects
-    )
+    delivery, dialects = staging.delivery_of(lines), detect_dialects(lines)
+    described = replace(delivery, lines=with_dialects(delivery.lines, dialects))
+    staging.stage_delivery(warehouse, described, [by_file(feed) for feed in FEEDS])
     loaded = staging.file_totals(warehouse).withColumnRenamed("source_file", "object_key")
     refused = warehouse.quarantine.read().groupBy("object_key").count()
     return (
@@ -111,7 +109,7 @@ def staging_reload_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     before = cut_lineage(
         staging.file_totals(warehouse).select(*file, F.col("row_count").alias("rows_before"))
     )
-    staging.stage_delivery(warehouse, staging.grouped_by_file(data.feed_lines, "object_key"))
+    staging.stage_delivery(warehouse, staging.delivery_of(data.feed_lines))
 
     delivered = parsing.ready_files(data.feed_lines).withColumn("delivered", F.lit(True))
     action = (

@@ -1,60 +1,59 @@
 """Writing deliveries to the staging namespace: typed rows, refused lines and raw copies."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.functions.file_names import base_name, top_folder
-from filinghouse.ingest import parsing
-from filinghouse.ingest.dialects import parse_by_dialect
+from filinghouse.ingest.parsing import delivered_rows, ready_files, refused_lines
 from filinghouse.operators.joins import broadcast_if_small
 from filinghouse.operators.sets import union_all
-from filinghouse.scratch import cached, cut_lineage
+from filinghouse.scratch import cut_lineage
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, Feed
+from filinghouse.sources.landing import Delivery
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import side_by_side
 
 
 def stage_delivery(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    feeds: Sequence[Feed] = FEEDS,
-    append: bool = False,
-    dialects: DataFrame | None = None,
+    warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed] = FEEDS, append: bool = False
 ) -> None:
     """Write a delivery's well-formed lines to staging and its malformed ones to quarantine.
 
     A file replaces the rows of its earlier edition, even if it has none itself, so staging a
-    delivery twice equals staging it once. With ``append`` the earlier rows stay. ``dialects``
-    overrides the feeds' declared dialects file by file.
+    delivery twice equals staging it once. With ``append`` the earlier rows stay.
     """
-    with ExitStack() as caches:
-        files = caches.enter_context(cached(parsing.ready_files(lines, feeds)))
-        writes, refused = [], []
-        for feed in feeds:
-            parsed = caches.enter_context(cached(_parse(lines, feed, dialects)))
-            table, rows = warehouse.staging(feed), parsing.well_formed(parsed, feed)
-            own = files.where(F.col("feed") == feed.name)
-            write = table.append if append else partial(table.replace_partitions, partitions=own)
-            writes.append(partial(write, rows))
-            refused.append(parsing.malformed(parsed, feed))
-        keys = files.withColumnRenamed("source_file", "object_key")
-        writes.append(partial(warehouse.quarantine.replace_partitions, union_all(refused), keys))
-        side_by_side(warehouse.spark, writes)
+    concerned = [feed for feed in feeds if any(key.startswith(feed.name) for key in delivery.keys)]
+    if not concerned:
+        return
+
+    def stage(feed: Feed) -> None:
+        table, rows = warehouse.staging(feed), delivered_rows(delivery.lines, feed)
+        file = F.col("source_file")
+        if append:
+            table.append(rows)
+        else:
+            table.replace_where(rows, file.isin(delivery.keys) & feed.accepts(file))
+
+    def quarantine() -> None:
+        refused = union_all(refused_lines(delivery.lines, feed) for feed in concerned)
+        own = F.col("feed").isin([feed.name for feed in concerned])
+        warehouse.quarantine.replace_where(refused, own & F.col("object_key").isin(delivery.keys))
+
+    side_by_side(warehouse.spark, [quarantine, *(partial(stage, feed) for feed in concerned)])
 
 
 def after_delivery(staged: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
     """The rows that a feed's staging table will hold once the delivery is staged."""
-    replaced = broadcast_if_small(cut_lineage(parsing.ready_files(lines, [feed])))
+    replaced = broadcast_if_small(cut_lineage(ready_files(lines, [feed])))
     kept = staged.join(replaced, "source_file", "left_anti")
-    return parsing.delivered_rows(lines, feed).unionByName(kept)
+    return delivered_rows(lines, feed).unionByName(kept)
 
 
-def archive_delivery(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
+def archive_lines(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
     """Keep every line of the feeds' files, misnamed ones too, in place of any earlier copy."""
     key = F.col("object_key")
     owned = F.array_contains(F.array(*(feed.owns(key) for feed in feeds)), True)
@@ -63,10 +62,10 @@ def archive_delivery(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Fee
     )
 
 
-def fetch_archived(warehouse: Warehouse, feed: Feed, file_name: str) -> DataFrame:
-    """The archived lines of the feed's files with this base name. No other file is opened."""
-    named = F.col("object_key").endswith(f"/{file_name}")
-    return warehouse.archive.read().where((F.col("feed") == feed.name) & named)
+def fetch_archived(warehouse: Warehouse, feed: Feed, file_name: str | None = None) -> DataFrame:
+    """The archived lines of a feed, or of its files with this base name. No other is opened."""
+    lines = warehouse.archive.read().where(F.col("feed") == feed.name)
+    return lines.where(F.col("object_key").endswith(f"/{file_name}")) if file_name else lines
 
 
 def export_snapshots(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -99,15 +98,15 @@ def file_totals(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFram
     )
 
 
+def delivery_of(lines: DataFrame) -> Delivery:
+    """A table of numbered lines, such as the raw archive, as a delivery to stage."""
+    files = lines.select("object_key").distinct()
+    return Delivery(grouped_by_file(lines, "object_key"), [key for (key,) in files.collect()])
+
+
 def grouped_by_file(rows: DataFrame, file_column: str) -> DataFrame:
     """Bring the rows of each file together, so that not every task writes to every partition.
 
     Spark splits a large file's rows over several tasks again.
     """
     return rows.hint("rebalance", file_column)
-
-
-def _parse(lines: DataFrame, feed: Feed, dialects: DataFrame | None) -> DataFrame:
-    if dialects is None:
-        return parsing.parse_lines(lines, feed)
-    return parse_by_dialect(lines, feed, dialects)

@@ -13,7 +13,7 @@ from filinghouse.ingest.loader import Loader, write_delivery
 from filinghouse.ingest.parsing import delivered_rows, ready_files
 from filinghouse.ingest.staging import export_snapshots
 from filinghouse.operators.changes import DELETED, differences
-from filinghouse.operators.joins import broadcast_if_small, lookup
+from filinghouse.operators.joins import broadcast_if_small
 from filinghouse.operators.keys import with_dense_id
 from filinghouse.operators.latest import latest_per_key
 from filinghouse.operators.sets import union_all
@@ -70,11 +70,12 @@ def merge_delivery(warehouse: Warehouse, landing_folder: str) -> None:
     if not fact.versions():
         fact.merge(models.financial_performance_fact(financial, models.report_ids(general)))
 
-    with loader.read(pending) as lines:
+    with loader.read(pending) as delivery:
+        lines = delivery.lines
         merge_reports(reports, delivered_rows(lines, GENERAL))
         merge_entities(entities, delivered_rows(lines, GENERAL), delivered_rows(lines, TAX))
         merge_financial_fact(fact, general, financial, lines)
-        write_delivery(warehouse, lines)
+        write_delivery(warehouse, delivery)
     loader.record(pending)
     for table in (reports, entities, fact):
         table.compact()

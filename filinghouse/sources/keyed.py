@@ -63,4 +63,4 @@ class KeyedTable:
             self.merge(self.read())
             # Oldest first, so that a stop halfway cannot bring a deleted key back.
             for version in versions:
-                self.table.drop_partitions([(version,)])
+                self.table.empty_partitions([(version,)])

@@ -10,30 +10,45 @@ be unfinished uploads and are not seen.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filinghouse.functions.csv_fields import BYTE_ORDER_MARK
 from filinghouse.functions.file_names import percent_decode
 from filinghouse.functions.values import whole_quotient
 from filinghouse.operators.joins import broadcast_if_small
-from filinghouse.scratch import cached, new_scratch_folder
+from filinghouse.scratch import cached, cut_lineage, new_scratch_folder
 from filinghouse.sources.paths import full_uri, path_exists
 from filinghouse.steps import InputError
 
 LINES_PER_PIECE = 500_000
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PIECE = r"/object_key=([^/]+)/first_line=([0-9]+)/[^/]+\z"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Whole files that are loaded together.
+
+    Attributes:
+        lines: Their text, as object_key, line_no and line_text.
+        keys: Their names, which say what partitions they replace. This list is never longer than
+            the ones that Spark itself keeps to plan the scan and to commit the write.
+    """
+
+    lines: DataFrame
+    keys: list[str]
+
+
 def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Turn numbered lines, such as the raw archive's, back into CSV files in a new folder."""
     line_no = F.col("line_no")
     piece = Window.partitionBy("object_key", whole_quotient(line_no - 1, lines_per_piece))
     # Readers drop one byte order mark from the start of a file. Giving each piece its own keeps
     # a mark that belongs to the text of its first line.
-    mark = F.when(line_no == F.col("first_line"), _BYTE_ORDER_MARK).otherwise("")
+    mark = F.when(line_no == F.col("first_line"), BYTE_ORDER_MARK).otherwise("")
     (
         lines.withColumn("first_line", F.min(line_no).over(piece))
         .sortWithinPartitions("object_key", "first_line", "line_no")
@@ -78,29 +93,36 @@ class Landing:
         return _with_origin(self.spark.readStream.text(self.folder, recursiveFileLookup=True))
 
     @contextmanager
-    def numbered(self, text: DataFrame) -> Iterator[DataFrame]:
-        """Number the lines of ``text`` within their files: object_key, line_no, line_text.
+    def numbered(self, text: DataFrame) -> Iterator[Delivery]:
+        """Number the lines of ``text`` within their files.
 
         A large file is read by many tasks, one block each. A line's number is its place in its
         block plus the lines in the file's earlier blocks, so the text is never sorted. The cache
-        holds the blocks fixed between counting and numbering them.
+        holds the blocks fixed between counting and numbering them, and lets every writer share
+        one reading of the files.
         """
-        with cached(text.withColumn("position", F.monotonically_increasing_id())) as lines:
-            blocks = lines.groupBy("path", "block_start").agg(
-                F.count("*").alias("size"), F.max("position").alias("last_position")
+        with cached(text.withColumn("position", F.monotonically_increasing_id())) as placed:
+            blocks = cut_lineage(self._blocks(placed))
+            lines = placed.join(broadcast_if_small(blocks), ["path", "block_start"]).select(
+                "object_key", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
             )
-            path = F.col("path")
-            first_line = F.coalesce(F.regexp_extract(path, _PIECE, 2).try_cast("long"), F.lit(1))
-            lines_so_far = F.sum("size").over(Window.partitionBy(path).orderBy("block_start"))
-            shifts = blocks.select(
-                "path",
+            yield Delivery(lines, sorted({key for (key,) in blocks.select("object_key").collect()}))
+
+    def _blocks(self, placed: DataFrame) -> DataFrame:
+        """Per block, its file's key and the ``shift`` from its positions to line numbers."""
+        path = F.col("path")
+        first_line = F.coalesce(F.regexp_extract(path, _PIECE, 2).try_cast("long"), F.lit(1))
+        lines_so_far = F.sum("size").over(Window.partitionBy(path).orderBy("block_start"))
+        return (
+            placed.groupBy(path, "block_start")
+            .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
+            .select(
+                path,
                 "block_start",
                 self._key_of(path).alias("object_key"),
                 (first_line - 1 + lines_so_far - F.col("last_position")).alias("shift"),
             )
-            yield lines.join(broadcast_if_small(shifts), ["path", "block_start"]).select(
-                "object_key", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-            )
+        )
 
     def _key_of(self, path: Column) -> Column:
         plain = percent_decode(path)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from filinghouse.sources.paths import full_uri, path_exists
 from filinghouse.steps import InputError
@@ -16,7 +16,11 @@ _PARTITIONS_PER_STATEMENT = 200
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose files lie in ``<root>/<namespace>/<name>``. It is created on first use."""
+    """A table whose files lie in ``<root>/<namespace>/<name>``. It is created on first use.
+
+    A catalog without a metastore forgets its tables when the session ends. A later session
+    attaches the folder as an external table, which it can read and write but will not drop.
+    """
 
     spark: SparkSession
     root: str
@@ -36,23 +40,26 @@ class Table:
         """The folder of the table's files."""
         return f"{self.root}/{self.namespace}/{self.name}"
 
-    def create_if_absent(self) -> None:
-        """Register the namespace and the table, taking over the files of an earlier session.
+    def is_stored(self) -> bool:
+        """Whether this session or an earlier one has created the table."""
+        return path_exists(self.spark, self.location)
 
-        The table is a managed one, so that dropping it or a partition drops the rows too. Spark
-        only creates those in empty folders, hence it is pointed at its location afterwards.
-        """
+    def create_if_absent(self) -> None:
+        """Register the namespace and the table in the catalog."""
         self._claim_namespace()
         if self.spark.catalog.tableExists(self.full_name):
             return
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
+        create = (
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.file_format} "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
         )
-        self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION ?", [self.location])
-        if self.partition_by and path_exists(self.spark, self.location):
+        if not self.is_stored():
+            self.spark.sql(create)
+            return
+        self.spark.sql(f"{create} LOCATION ?", [self.location])
+        if self.partition_by:
             self.spark.catalog.recoverPartitions(self.full_name)
 
     def read(self) -> DataFrame:
@@ -68,32 +75,62 @@ class Table:
         """Replace the partitions that the rows fall in, or all of an unpartitioned table."""
         self._insert(rows, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
-        """Like ``overwrite``, and empty those of ``partitions`` in which no row falls."""
+    def replace_where(self, rows: DataFrame, partitions: Column) -> None:
+        """Make the rows the whole content of the partitions that meet a condition.
+
+        A partition in which no row falls still has its old files after the overwrite. The file
+        listing tells which those are, so the rows need not be computed a second time.
+        """
+        earlier = set(self.read().where(partitions).inputFiles())
         self.overwrite(rows)
-        filled = rows.select(*self.partition_by).distinct()
-        emptied = partitions.join(filled, list(self.partition_by), "left_anti")
-        self.drop_partitions(emptied.select(*self.partition_by).toLocalIterator())
+        if earlier:
+            left_over = earlier.intersection(self.read().where(partitions).inputFiles())
+            self.empty_partitions({self._partition_of(path) for path in left_over})
 
-    def drop_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
-        """Drop partitions, each given by its values. Missing ones are no error."""
+    def empty_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
+        """Leave no rows in these partitions, each given by its values. They need not exist."""
         self.create_if_absent()
         clause = "PARTITION (" + ", ".join(f"{name} = ?" for name in self.partition_by) + ")"
+        no_rows = f"SELECT {', '.join(['NULL'] * len(self._data_fields))} WHERE false"
         for batch in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            if not self._is_managed():
+                # Only forgetting the partition would let the next session find its rows again.
+                for values in batch:
+                    self.spark.sql(f"INSERT OVERWRITE {self.full_name} {clause} {no_rows}", [*values])
             self.spark.sql(
                 f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join([clause] * len(batch))}",
-                [value for partition in batch for value in partition],
+                [value for values in batch for value in values],
+            )
+
+    def check_droppable(self) -> None:
+        """Refuse a table whose files the catalog does not own."""
+        self._claim_namespace()
+        if self.is_stored() and not self._is_managed():
+            raise InputError(
+                f"{self.location} was not created through this session's catalog, so it is left "
+                "alone; use a lasting metastore, or take the folder away by hand"
             )
 
     def drop(self) -> None:
         """Drop the table with its rows. A missing table is no error."""
-        if path_exists(self.spark, self.location):
-            self.create_if_absent()
-        self._claim_namespace()
+        self.check_droppable()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
+    @property
+    def _data_fields(self) -> list[StructField]:
+        return [field for field in self.schema if field.name not in self.partition_by]
+
+    def _is_managed(self) -> bool:
+        catalog, name = self.spark.catalog, self.full_name
+        return catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED"
+
+    def _partition_of(self, file_uri: str) -> tuple[str, ...]:
+        # A value is escaped once as a folder name, and once more as part of a URI.
+        folders = unquote(file_uri).split("/")[-1 - len(self.partition_by) : -1]
+        return tuple(unquote(folder.partition("=")[2]) for folder in folders)
+
     def _claim_namespace(self) -> None:
-        home = full_uri(self.spark, f"{self.root}/{self.namespace}/_new")
+        home = full_uri(self.spark, f"{self.root}/{self.namespace}")
         if not self.spark.catalog.databaseExists(self.namespace):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION ?", [home])
         found = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
@@ -103,8 +140,7 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent()
         # Inserts bind by position, and the catalog puts the partition columns last.
-        data = [field for field in self.schema if field.name not in self.partition_by]
-        stored = StructType(data + [self.schema[name] for name in self.partition_by])
+        stored = StructType(self._data_fields + [self.schema[name] for name in self.partition_by])
         missing = set(stored.names) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {self.full_name} lack the columns {sorted(missing)}")

@@ -17,10 +17,11 @@ from filinghouse.functions.audit import CURRENT_LIMITS, Limits
 from filinghouse.ingest.loader import write_delivery
 from filinghouse.ingest.parsing import MISNAMED, classify_files
 from filinghouse.plans.publishing import audit_counts, audit_documents
-from filinghouse.schemas import schema_of
+from filinghouse.schemas import TEXT, schema_of
 from filinghouse.sources.feeds import Feed
 from filinghouse.sources.keyed import KeyedTable
 from filinghouse.sources.landing import Landing
+from filinghouse.sources.literals import literal_table
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.streaming import updates
 
@@ -84,11 +85,11 @@ def feed_load(warehouse: Warehouse, landing_folder: str) -> StreamJob:
     landing = Landing(warehouse.spark, landing_folder)
 
     def load(text: DataFrame) -> None:
-        with landing.numbered(text) as lines:
-            files = classify_files(lines.select("object_key").distinct())
-            for file in files.where(F.col("status") == MISNAMED).toLocalIterator():
+        with landing.numbered(text) as delivery:
+            names = literal_table(warehouse.spark, zip(delivery.keys), schema_of(object_key=TEXT))
+            for file in classify_files(names).where(F.col("status") == MISNAMED).collect():
                 log.warning("misnamed file is archived but not loaded: %s", file.object_key)
-            write_delivery(warehouse, lines)
+            write_delivery(warehouse, delivery)
 
     return StreamJob(landing.text_stream(), load, warehouse.folder("streams/feed_load"))
 
