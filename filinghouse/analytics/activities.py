@@ -7,7 +7,7 @@ from filinghouse.analytics.audits import FIRST_YEAR, LAST_YEAR
 from filinghouse.analytics.filings import filings, filings_with_figures, with_activity
 from filinghouse.functions.audit import is_audited
 from filinghouse.functions.dates import in_year_before, quarter_start
-from filinghouse.functions.values import present
+from filinghouse.functions.values import per_positive, present
 from filinghouse.operators.joins import join_groups
 from filinghouse.operators.ordered import exact_median, with_counts_below
 from filinghouse.operators.sets import union_all
@@ -22,12 +22,7 @@ def audit_impact(
 ) -> DataFrame:
     """Each activity's audited share per year, ranked by its rise from the first to the last."""
     year, change = F.col("fiscal_year"), F.col("period_change")
-    shares = (
-        with_activity(filings(general.where(year.between(first, last))), tax)
-        .groupBy(*_GROUP)
-        .agg(F.count("*").alias("filings"), F.count_if("audited").alias("audited_filings"))
-        .withColumn("audited_share", F.col("audited_filings") / F.col("filings"))
-    )
+    shares = _audited_shares(general.where(year.between(first, last)), tax)
 
     def in_year(wanted: int, name: str) -> Column:
         return F.max(F.when(year == wanted, F.col(name))).over(Window.partitionBy("emtak"))
@@ -43,6 +38,46 @@ def audit_impact(
     )
 
 
+def share_decomposition(
+    general: DataFrame, tax: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR
+) -> DataFrame:
+    """What each activity adds to the change of the overall audited share between two years.
+
+    ``rate_effect`` comes from more of the activity's entities being audited, and ``mix_effect``
+    from the activity gaining weight. Over all activities the two add up to the whole change
+    (Kitagawa, 1955). An activity that is missing in one of the years has only a mix effect.
+    """
+    year = F.col("fiscal_year")
+
+    def in_year(wanted: int, name: str) -> Column:
+        return F.max(F.when(year == wanted, F.col(name)))
+
+    activities = (
+        _audited_shares(general.where(year.isin(first, last)), tax)
+        .groupBy("emtak")
+        .agg(
+            in_year(first, "filings").alias("first_filings"),
+            in_year(last, "filings").alias("last_filings"),
+            in_year(first, "audited_share").alias("first_share"),
+            in_year(last, "audited_share").alias("last_share"),
+        )
+        .fillna(0, ["first_filings", "last_filings"])
+        .transform(cut_lineage)
+    )
+    old_weight, new_weight = (
+        per_positive(F.col(size), activities.agg(F.sum(size)).scalar())
+        for size in ("first_filings", "last_filings")
+    )
+    old_share = F.coalesce("first_share", "last_share")
+    new_share = F.coalesce("last_share", "first_share")
+    return activities.withColumns(
+        {
+            "rate_effect": (new_share - old_share) * (old_weight + new_weight) / 2,
+            "mix_effect": (new_weight - old_weight) * (old_share + new_share) / 2,
+        }
+    )
+
+
 def activity_at_period_end(general: DataFrame, tax: DataFrame) -> DataFrame:
     """The activity that an entity had when each reporting period ended, beside its latest.
 
@@ -130,3 +165,12 @@ def largest_entities(
     return join_groups(leaders, totals, _GROUP).select(
         *_GROUP, "place", "reg_code", "name", revenue, "audited", share
     )
+
+
+def _audited_shares(general: DataFrame, tax: DataFrame) -> DataFrame:
+    return (
+        with_activity(filings(general), tax)
+        .groupBy(*_GROUP)
+        .agg(F.count("*").alias("filings"), F.count_if("audited").alias("audited_filings"))
+        .withColumn("audited_share", F.col("audited_filings") / F.col("filings"))
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filinghouse.analytics import (
     activities,
     audits,
+    english,
     entities,
     reports,
     sketches,
@@ -52,6 +53,11 @@ def audit_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.daily_backlog(Dataset(spark, data_dir).general)
 
 
+def filing_season_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which weeks, weekends and single days the submissions pile up."""
+    return timeliness.weekly_submissions(Dataset(spark, data_dir).general)
+
+
 def missing_annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find entities that paid tax in a finished year but filed no report for it."""
     data = Dataset(spark, data_dir)
@@ -64,6 +70,12 @@ def activity_audit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return activities.audit_impact(data.general, data.tax)
 
 
+def audit_share_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether audits rose within activities, or because audited activities grew."""
+    data = Dataset(spark, data_dir)
+    return activities.share_decomposition(data.general, data.tax)
+
+
 def activity_at_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reporting period the activity that the entity had at the time."""
     data = Dataset(spark, data_dir)
@@ -138,7 +150,19 @@ def entity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_in_english(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the coded values of the reports with the glossary."""
     data = Dataset(spark, data_dir)
-    return reports.in_english(data.general, data.term_glossary)
+    return english.reports(data.general, data.term_glossary)
+
+
+def taxes_in_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate the coded values of the tax rows with the glossary."""
+    data = Dataset(spark, data_dir)
+    return english.taxes(data.tax, data.term_glossary)
+
+
+def untranslated_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the coded values that the glossary still lacks, and how many rows each affects."""
+    data = Dataset(spark, data_dir)
+    return english.missing_terms(data.general, data.tax, data.term_glossary)
 
 
 def report_browse_table(spark: SparkSession, data_dir: str) -> DataFrame:

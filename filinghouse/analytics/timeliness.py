@@ -93,6 +93,33 @@ def daily_backlog(general: DataFrame, deadline_days: int = FILING_DEADLINE_DAYS)
     )
 
 
+def weekly_submissions(general: DataFrame) -> DataFrame:
+    """The shape of the filing season: submissions per week, with the weekend's and the peak day's.
+
+    A report counts once for each day on which it was submitted. A week that spans two months has
+    a row in each, so that weeks add up to months, quarters and years.
+    """
+    sent = F.col("sent")
+    per_day = (
+        general.where(present("report_id", "submission_date"))
+        .groupBy("report_id", F.col("submission_date").alias("full_date"))
+        .agg(F.bool_or(is_audited()).alias("audited"))
+        .groupBy("full_date")
+        .agg(F.count("*").alias("sent"), F.count_if("audited").alias("audited"))
+    )
+    return (
+        per_day.join(date_dim(general.sparkSession), "full_date")
+        .groupBy("year", "quarter", "month", "week")
+        .agg(
+            F.sum(sent).alias("submissions"),
+            F.sum("audited").alias("audited_submissions"),
+            or_zero(F.sum(F.when(F.col("is_weekend"), sent))).alias("weekend_submissions"),
+            F.max_by("day", F.struct(sent, "day")).alias("busiest_day"),
+            F.max(sent).alias("busiest_day_submissions"),
+        )
+    )
+
+
 def missing_reports(general: DataFrame, tax: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     """The finished years in which an entity paid tax but for which it filed no report."""
     year = F.col("year")

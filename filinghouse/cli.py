@@ -4,14 +4,17 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from filinghouse.catalogue import QUERIES
 from filinghouse.ingest import loader, staging
+from filinghouse.operators.sets import union_all
 from filinghouse.plans import incremental, publishing
-from filinghouse.plans.refresh import RETRY_DELAY_SECONDS, control_totals, refresh_warehouse
+from filinghouse.plans.access import register_for_sql
+from filinghouse.plans.refresh import control_totals, refresh_warehouse
 from filinghouse.plans.star import key_integrity, rebuild_star
 from filinghouse.prediction.audit_model import score_open_year
 from filinghouse.session import open_session
@@ -19,7 +22,7 @@ from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
 from filinghouse.sources.landing import lay_out_files
 from filinghouse.sources.warehouse import Warehouse
-from filinghouse.steps import InputError
+from filinghouse.steps import RETRY_DELAY_SECONDS, InputError, retry_once
 from filinghouse.streaming import jobs
 
 _WRONG_PATH = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
@@ -85,9 +88,9 @@ def _snapshot(args: Namespace) -> None:
 
 def _restore(args: Namespace) -> None:
     """Write archived files to a new landing folder, to replay a load."""
-    archive = _warehouse(args).archive.read()
-    wanted = archive["feed"].isin([feed.name for feed in _feeds(args)])
-    lay_out_files(archive.where(wanted), args.landing)
+    warehouse = _warehouse(args)
+    archived = (staging.fetch_archived(warehouse, feed, args.file) for feed in _feeds(args))
+    lay_out_files(union_all(archived), args.landing)
 
 
 def _star(args: Namespace) -> None:
@@ -105,7 +108,8 @@ def _merge(args: Namespace) -> None:
 def _publish(args: Namespace) -> None:
     """Export the audit counts as CSV and publish them as documents."""
     warehouse = _warehouse(args)
-    publishing.publish_counts(warehouse, args.source)
+    publish = partial(publishing.publish_counts, warehouse, args.source)
+    retry_once("publishing the counts", publish, args.retry_delay)
     if args.sink_format:
         publishing.copy_documents(warehouse, args.sink_format, dict(args.sink_option))
     _show(warehouse.documents.read())
@@ -133,11 +137,14 @@ def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     if args.name not in QUERIES:
         raise InputError(f"there is no query {args.name!r}; see 'filinghouse list'")
-    result = QUERIES[args.name](open_session(), args.data)
-    if args.output:
-        result.write.save(args.output, args.format, **publishing.EXACT_CSV)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](open_session(), args.data), args)
+
+
+def _sql(args: Namespace) -> None:
+    """Run a Spark SQL statement on the tables of a warehouse."""
+    warehouse = _warehouse(args)
+    register_for_sql(warehouse)
+    _deliver(warehouse.spark.sql(args.statement), args)
 
 
 def _list(args: Namespace) -> None:
@@ -158,6 +165,7 @@ def _parser() -> ArgumentParser:
 
     warehouse = _option("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--suffix", default="", help="added to the names of its namespaces")
+    warehouse.add_argument("--table-format", choices=("parquet", "orc"), default="parquet")
     landing = _option("--landing", required=True, help="folder of delivered CSV files")
     data = _option("--data", required=True, help="folder of <table>.parquet tables")
     feeds = _option("--feed", action="append", choices=_FEEDS, help="repeatable; default is all")
@@ -166,18 +174,21 @@ def _parser() -> ArgumentParser:
     loading = _option("--append", action="store_true", help="keep a re-sent file's earlier rows")
     loading.add_argument("--detect-dialect", action="store_true", help="infer each file's format")
     loading.add_argument("--strict-names", action="store_true", help="fail on a misnamed file")
+    retry = _option("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
+    output = _option("--output", help="new folder for the result; without it, show a preview")
+    output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
-    refresh = command(_refresh, warehouse, landing, loading, source)
-    refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
+    command(_refresh, warehouse, landing, loading, source, retry)
     command(_load, warehouse, landing, feeds, loading)
     command(_rebuild, warehouse, landing, named_feeds, loading)
     command(_drop, warehouse, named_feeds)
     command(_import, warehouse, data, feeds)
     command(_snapshot, warehouse, feeds)
-    command(_restore, warehouse, landing, feeds)
+    restore = command(_restore, warehouse, landing, feeds)
+    restore.add_argument("--file", help="only the files with this base name")
     command(_star, warehouse, source)
     command(_merge, warehouse, landing)
-    publish = command(_publish, warehouse, source)
+    publish = command(_publish, warehouse, source, retry)
     publish.add_argument("--sink-format", help="Spark connector to send the documents to as well")
     publish.add_argument(
         "--sink-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
@@ -187,10 +198,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("stream", choices=("feeds", *_ROW_STREAMS))
     stream.add_argument("--folder", required=True, help="has one subfolder per feed")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    query = command(_query, data)
-    query.add_argument("name")
-    query.add_argument("--output", help="new folder for the result; without it, show a preview")
-    query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    command(_query, data, output).add_argument("name")
+    command(_sql, warehouse, output).add_argument("statement")
     command(_list)
     return parser
 
@@ -203,7 +212,7 @@ def _option(flag: str, **settings) -> ArgumentParser:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(open_session(), args.warehouse, args.suffix)
+    return Warehouse(open_session(), args.warehouse, args.suffix, args.table_format)
 
 
 def _feeds(args: Namespace) -> list[Feed]:
@@ -214,5 +223,13 @@ def _load_options(args: Namespace) -> loader.LoadOptions:
     return loader.LoadOptions(args.append, args.detect_dialect, args.strict_names)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        options = publishing.EXACT_CSV if args.format == "csv" else {}
+        result.write.save(args.output, args.format, **options)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=60)

@@ -1,13 +1,13 @@
 """The restartable load of a landing folder into staging."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filinghouse.ingest.dialects import by_file, detect_dialects, with_dialects
@@ -81,10 +81,12 @@ class Loader:
             log.warning("misnamed file is archived but not loaded: %s", key)
         return list(self._pending_by_key)
 
-    def read(self, keys: Sequence[str]) -> AbstractContextManager[Delivery]:
+    @contextmanager
+    def read(self, keys: Sequence[str]) -> Iterator[Delivery]:
         """These files as a delivery. They are read once, however often their lines are used."""
         paths = [path for key in keys for path in self._pending_by_key[key].paths]
-        return self.landing.numbered(self._text.where(F.col("path").isin(paths)))
+        with self.landing.numbered(self._text.where(F.col("path").isin(paths))) as found:
+            yield Delivery(found.lines, list(keys))
 
     def write(self, keys: Sequence[str]) -> None:
         """Archive and stage these files."""
@@ -105,7 +107,7 @@ class Loader:
         return cut_lineage(files.join(finished, ["object_key", *edition], "left_anti"))
 
     @cached_property
-    def _pending_by_key(self) -> dict:
+    def _pending_by_key(self) -> dict[str, Row]:
         # Names only: a part of the listing that Spark holds anyway to plan the scan.
         files = self._pending.select("object_key", "status", "paths").collect()
         return {file.object_key: file for file in sorted(files)}

@@ -12,9 +12,7 @@ from filinghouse.plans.star import rebuild_star
 from filinghouse.schemas import LONG, STAR_TABLES
 from filinghouse.sources.feeds import FEEDS, GENERAL
 from filinghouse.sources.warehouse import StagingSource, Warehouse
-from filinghouse.steps import retry_once
-
-RETRY_DELAY_SECONDS = 120.0
+from filinghouse.steps import RETRY_DELAY_SECONDS, retry_once
 
 
 def refresh_warehouse(

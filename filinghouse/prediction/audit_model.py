@@ -48,11 +48,21 @@ def with_probability(measures: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
+def score_held_out(
+    tax: DataFrame, general: DataFrame, year: int = LAST_YEAR
+) -> tuple[DataFrame, LinearModel]:
+    """A year's three-quarter examples, scored by a model of the years before; and that model."""
+    until = tax.where(F.col("year") <= year)
+    examples = cut_lineage(features.examples(until, general, [LAST_EARLY_QUARTER]))
+    model = train(examples, year)
+    return with_probability(examples.where(F.col("year") == year), model), model
+
+
 def predict_year(
     warehouse: Warehouse, tax: DataFrame, general: DataFrame, test_year: int = LAST_YEAR
 ) -> DataFrame:
     """Predict a finished year from three quarters. Its AUC and confusion matrix are published."""
-    scored, _ = _score_held_out(tax, general, test_year)
+    scored, _ = score_held_out(tax, general, test_year)
     quality = warehouse.published("audit_model_quality", _QUALITY)
     quality.overwrite(classifier_quality(scored, ["year"]))
     log.info("audit model on the held-out year: %s", quality.read().first())
@@ -66,7 +76,7 @@ def prediction_reasons(tax: DataFrame, general: DataFrame, test_year: int = LAST
     training example, so an entity's contributions add up to its whole distance from it.
     ``importance`` is 1 for the measure that moves them most.
     """
-    scored, model = _score_held_out(tax, general, test_year)
+    scored, model = score_held_out(tax, general, test_year)
 
     def reason(measure: str) -> Column:
         contribution = model.contribution(_features([measure]))
@@ -171,13 +181,6 @@ def _stored_model(warehouse: Warehouse, horizon: int) -> Table:
     return warehouse.published(f"audit_model_after_q{horizon}", TERMS)
 
 
-def _score_held_out(tax: DataFrame, general: DataFrame, year: int) -> tuple[DataFrame, LinearModel]:
-    until = tax.where(F.col("year") <= year)
-    examples = cut_lineage(features.examples(until, general, [LAST_EARLY_QUARTER]))
-    model = train(examples, year)
-    return with_probability(examples.where(F.col("year") == year), model), model
-
-
 def _features(measures: Sequence[str]) -> Features:
     """The size of each measure, per quarter for amounts, and a flag where it has none.
 

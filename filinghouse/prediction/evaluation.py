@@ -1,4 +1,4 @@
-"""How well a score separates audited from other entity-years. All figures are exact."""
+"""How well a score separates audited from other entity-years. Every example is counted."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,10 @@ from filinghouse.operators.ordered import with_counts_below
 # Products of two row counts outgrow 64 bits long before the counts do.
 _COUNT = "decimal(18, 0)"
 
+# Log odds are ranked to the millionth. That bounds how many distinct scores can lie close
+# together, and with it the rows that one task has to rank.
+_STEPS_PER_LOG_ODDS = 1_000_000
+
 
 def classifier_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the confusion counts at even odds and the area under the ROC curve.
@@ -23,7 +27,7 @@ def classifier_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.sum(F.when(condition, F.col(label)).otherwise(0))
 
     return (
-        _ranked(scored, keys, F.col("log_odds"))
+        _ranked(scored, keys, F.floor(F.col("log_odds") * _STEPS_PER_LOG_ODDS))
         .groupBy(*keys)
         .agg(
             total("yes", flagged).alias("tp"),
@@ -35,6 +39,21 @@ def classifier_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed audit rates, in equal bands of ``probability``.
+
+    Probabilities may only be added up to expected numbers of audits if the two agree.
+    """
+    probability, outcome = F.col("probability"), F.col("audited").cast("double")
+    band = F.least(F.floor(probability * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("band_start")).agg(
+        F.count("*").alias("examples"),
+        F.avg(probability).alias("predicted_share"),
+        F.avg(outcome).alias("audited_share"),
+        F.avg(F.pow(probability - outcome, 2)).alias("mean_squared_error"),
+    )
+
+
 def revenue_cutoffs(examples: DataFrame) -> DataFrame:
     """Revenue so far as the only warning sign: its AUC and best cutoff for each horizon.
 

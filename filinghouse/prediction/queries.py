@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinghouse.prediction import audit_model, evaluation, features, revenue_forecast
+from filinghouse.prediction import audit_model, demand, evaluation, features, revenue_forecast
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.warehouse import Warehouse
 
@@ -37,6 +37,13 @@ def audit_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_model.backtest(data.tax, data.general)
 
 
+def audit_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on a held-out year whether audits happen as often as the model says they will."""
+    data = Dataset(spark, data_dir)
+    scored, _ = audit_model.score_held_out(data.tax, data.general)
+    return evaluation.calibration(scored)
+
+
 def audit_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a small model whose weights show how revenue, taxes and staff go with being audited."""
     data = Dataset(spark, data_dir)
@@ -49,6 +56,12 @@ def score_open_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_model.score_open_year(Warehouse.scratch(spark), data.tax, data.general)
 
 
+def expected_audits_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the audits that each field of activity will need for the unfinished year."""
+    data = Dataset(spark, data_dir)
+    return demand.expected_audits(score_open_year(spark, data_dir), data.tax, data.general)
+
+
 def forecast_annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast reported revenue from three quarters, to see early who will cross the limit."""
     data = Dataset(spark, data_dir)

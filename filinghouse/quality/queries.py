@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinghouse.operators.sets import union_all
-from filinghouse.quality import consistency, coverage, profile, repeats
+from filinghouse.quality import consistency, coverage, deliveries, profile, repeats
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
 
@@ -45,7 +45,15 @@ def conflicting_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whose rows the new edition of a tax file adds, removes or changes."""
     data = Dataset(spark, data_dir)
-    return repeats.tax_redelivery_changes(data.tax, data.feed_lines)
+    return deliveries.tax_redelivery_changes(data.tax, data.feed_lines)
+
+
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading, find delivered files that are damaged or would take staged rows away."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        deliveries.file_health(data.staged(feed), data.feed_lines, feed) for feed in FEEDS
+    )
 
 
 def star_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

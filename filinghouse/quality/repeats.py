@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.functions.values import present
-from filinghouse.ingest.parsing import delivered_rows, ready_files
-from filinghouse.operators.joins import broadcast_if_small, lookup
-from filinghouse.operators.sets import union_all
-from filinghouse.scratch import cut_lineage
-from filinghouse.sources.feeds import TAX
+from filinghouse.operators.joins import lookup
 
 
 def repeated_keys(staged: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,13 +33,14 @@ def conflicting_figures(financial: DataFrame) -> DataFrame:
 
     ``outdated`` marks those whose largest value is not in the newest year's file.
     """
-    key = ["report_id", "element_eng"]
-    value = F.col("element_value")
+    key, value = ["report_id", "element_eng"], F.col("element_value")
     figures = financial.where(present(*key, "element_value"))
+    # Exact distinct counts are dear, so a plain aggregate first picks the few keys that need them.
     contested = (
-        figures.groupBy(*key).agg((F.min(value) < F.max(value)).alias("differs")).where("differs")
+        figures.groupBy(*key)
+        .agg((F.min(value) < F.max(value)).alias("differs"), F.max("year").alias("newest_year"))
+        .where("differs")
     )
-    newest = F.max(F.struct("year", value))["element_value"]
     return (
         lookup(figures, contested, key, "inner")
         .groupBy(*key)
@@ -53,41 +50,7 @@ def conflicting_figures(financial: DataFrame) -> DataFrame:
             F.min(value).alias("smallest"),
             F.max(value).alias("largest"),
             F.count_distinct("table_type").alias("statements"),
-            newest.alias("newest_value"),
-            (newest != F.max(value)).alias("outdated"),
+            F.max(F.when(F.col("year") == F.col("newest_year"), value)).alias("newest_value"),
         )
-    )
-
-
-def tax_redelivery_changes(tax: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per tax file that is delivered again, the entities whose rows the new edition changes.
-
-    Editions are compared as bags: the order of rows does not matter, their number does.
-    """
-    files = broadcast_if_small(cut_lineage(ready_files(lines, [TAX])))
-    old = tax.join(files, "source_file", "left_semi")
-    staged_files = broadcast_if_small(cut_lineage(old.select("source_file").distinct()))
-    new = delivered_rows(lines, TAX).join(staged_files, "source_file", "left_semi")
-
-    is_old = F.col("is_old")
-    editions = union_all([old.withColumn("is_old", F.lit(True)), new])
-    copies = editions.groupBy(*TAX.schema.names).agg(
-        F.count(is_old).alias("before"), F.count_if(is_old.isNull()).alias("after")
-    )
-    before, after, revenue = F.col("before"), F.col("after"), F.col("revenue")
-    change = (
-        F.when(F.sum(before) == 0, "added")
-        .when(F.sum(after) == 0, "removed")
-        .when(F.bool_or(before != after), "changed")
-    )
-    return (
-        copies.groupBy("source_file", "reg_code")
-        .agg(
-            change.alias("change"),
-            F.sum(before).alias("rows_before"),
-            F.sum(after).alias("rows_after"),
-            F.sum(F.when(before > 0, before * revenue)).alias("revenue_before"),
-            F.sum(F.when(after > 0, after * revenue)).alias("revenue_after"),
-        )
-        .where(present("change"))
+        .withColumn("outdated", F.col("newest_value") != F.col("largest"))
     )

@@ -39,13 +39,16 @@ class Warehouse:
     There are four namespaces: ``staging`` for the loaded feeds and their paper trail,
     ``star_schema`` for the models that are rebuilt in full, ``current`` for tables that are kept
     up to date by key, and ``published`` for results. Warehouses that share a catalog need a
-    ``suffix`` each, which is added to these names.
+    ``suffix`` each, which is added to these names. Tables are stored in ``file_format``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, suffix: str = "", file_format: str = "parquet"
+    ):
         self.spark = spark
         self.root = full_uri(spark, root)
         self.suffix = suffix
+        self.file_format = file_format
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -114,8 +117,7 @@ class Warehouse:
         name: str,
         schema: StructType,
         partition_by: tuple[str, ...] = (),
-        file_format: str = "parquet",
+        file_format: str | None = None,
     ) -> Table:
-        return Table(
-            self.spark, self.root, namespace + self.suffix, name, schema, partition_by, file_format
-        )
+        namespace, file_format = namespace + self.suffix, file_format or self.file_format
+        return Table(self.spark, self.root, namespace, name, schema, partition_by, file_format)

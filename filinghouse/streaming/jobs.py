@@ -18,6 +18,7 @@ from filinghouse.ingest.loader import write_delivery
 from filinghouse.ingest.parsing import MISNAMED, classify_files
 from filinghouse.plans.publishing import audit_counts, audit_documents
 from filinghouse.schemas import TEXT, schema_of
+from filinghouse.session import default_settings
 from filinghouse.sources.feeds import Feed
 from filinghouse.sources.keyed import KeyedTable
 from filinghouse.sources.landing import Landing
@@ -46,18 +47,15 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""
-        settings = self.rows.sparkSession.conf
-        for name, value in _STATE_SETTINGS.items():
-            if settings.get(name, None) is None:
-                settings.set(name, value)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.write_batch(batch))
-            .option("checkpointLocation", self.progress_folder)
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+            return (
+                self.rows.writeStream.outputMode("update")
+                .foreachBatch(lambda batch, _: self.write_batch(batch))
+                .option("checkpointLocation", self.progress_folder)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and wait until that is done."""
