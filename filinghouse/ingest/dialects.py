@@ -85,9 +85,8 @@ def _count_votes(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def _most_voted(votes: Mapping[str, Column]) -> Column:
     """The first choice with the most votes; null if none has any."""
-    counts = F.array(*votes.values())
-    winner = F.array_position(counts, F.nullif(F.array_max(counts), F.lit(0)))
-    return F.element_at(F.lit(list(votes)), winner.cast("int"))
+    most = F.greatest(*votes.values(), F.lit(1))
+    return F.coalesce(*(F.when(count == most, choice) for choice, count in votes.items()))
 
 
 def _without_byte_order_mark(lines: DataFrame) -> DataFrame:

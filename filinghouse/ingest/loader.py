@@ -1,7 +1,7 @@
 """The restartable load of a landing folder into staging."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -74,13 +74,16 @@ class Loader:
 
     def check_pending(self) -> list[str]:
         """Report misnamed files, and return the keys of all files that are still to be done."""
-        misnamed = [key for key, file in self._pending_by_key.items() if file.status == MISNAMED]
-        if misnamed and self.options.strict_names:
-            raise InputError(f"misnamed files: {', '.join(misnamed)}")
-        for key in misnamed:
-            log.warning("misnamed file is archived but not loaded: %s", key)
+        if self.options.strict_names:
+            self.refuse_misnamed()
+        report_misnamed(self._pending_by_key.values())
         return list(self._pending_by_key)
 
+    def refuse_misnamed(self) -> None:
+        """Raise an error if the landing folder holds a misnamed file."""
+        if file := self._files.where(F.col("status") == MISNAMED).first():
+            raise InputError(f"the delivery has misnamed files, such as {file.object_key}")
+
     @contextmanager
     def read(self, keys: Sequence[str]) -> Iterator[Delivery]:
         """These files as a delivery. They are read once, however often their lines are used."""
@@ -98,13 +101,16 @@ class Loader:
         finished = self._pending.where(F.col("object_key").isin(list(keys)))
         self.warehouse.ledger.append(finished.withColumn("finished_at", F.current_timestamp()))
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return classify_files(self.landing.files(), self.feeds).where(F.col("status") != IGNORED)
+
     @cached_property
     def _pending(self) -> DataFrame:
-        files = classify_files(self.landing.files(), self.feeds).where(F.col("status") != IGNORED)
         edition = ["byte_count", "modified_at"]
         ledger = self.warehouse.ledger.read()
         finished = latest_per_key(ledger, ["object_key"], ["finished_at", *edition])
-        return cut_lineage(files.join(finished, ["object_key", *edition], "left_anti"))
+        return cut_lineage(self._files.join(finished, ["object_key", *edition], "left_anti"))
 
     @cached_property
     def _pending_by_key(self) -> dict[str, Row]:
@@ -117,6 +123,13 @@ class Loader:
         return self.landing.text()
 
 
+def report_misnamed(files: Iterable[Row]) -> None:
+    """Log a warning for each misnamed one among rows of ``classify_files``."""
+    for file in files:
+        if file.status == MISNAMED:
+            log.warning("misnamed file is archived but not loaded: %s", file.object_key)
+
+
 def write_delivery(
     warehouse: Warehouse,
     delivery: Delivery,
@@ -162,6 +175,8 @@ def rebuild_staging(
 ) -> None:
     """Recover from a bad load: drop a feed's staging table and load all its files again."""
     loader = Loader(warehouse, landing_folder, [feed], options)
+    if options.strict_names:
+        loader.refuse_misnamed()
     drop_staging(warehouse, feed)
     loader.run()
     export_snapshots(warehouse, [feed])

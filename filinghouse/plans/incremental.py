@@ -23,6 +23,7 @@ from filinghouse.scratch import cut_lineage
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX
 from filinghouse.sources.keyed import KeyedTable
 from filinghouse.sources.warehouse import Warehouse
+from filinghouse.steps import side_by_side
 
 _REPORTS = schema_of(
     report_id=TEXT, reg_code=TEXT, fiscal_year=INT, submission_date=DATE, status=TEXT, audited=TEXT
@@ -56,10 +57,10 @@ def merge_delivery(warehouse: Warehouse, landing_folder: str) -> None:
     """Load the pending files, and merge them into the three current tables.
 
     A table that is still empty is first filled from staging. The merges come before the files
-    are staged and recorded, so a run that stops anywhere is completed by the next one.
+    are staged and recorded, so a run that stops anywhere is completed by the next one. Files that
+    another job loads are no longer pending, so a warehouse that is merged is loaded only here.
     """
     loader = Loader(warehouse, landing_folder)
-    pending = loader.check_pending()
     general, financial, tax = (warehouse.read_staged(feed) for feed in FEEDS)
     reports, entities = current_reports(warehouse), current_entities(warehouse)
     fact = current_financial_fact(warehouse)
@@ -70,13 +71,17 @@ def merge_delivery(warehouse: Warehouse, landing_folder: str) -> None:
     if not fact.versions():
         fact.merge(models.financial_performance_fact(financial, models.report_ids(general)))
 
-    with loader.read(pending) as delivery:
-        lines = delivery.lines
-        merge_reports(reports, delivered_rows(lines, GENERAL))
-        merge_entities(entities, delivered_rows(lines, GENERAL), delivered_rows(lines, TAX))
-        merge_financial_fact(fact, general, financial, lines)
-        write_delivery(warehouse, delivery)
-    loader.record(pending)
+    if pending := loader.check_pending():
+        with loader.read(pending) as delivery:
+            new_reports, new_taxes = (delivered_rows(delivery.lines, f) for f in (GENERAL, TAX))
+            merges = [
+                lambda: merge_reports(reports, new_reports),
+                lambda: merge_entities(entities, new_reports, new_taxes),
+                lambda: merge_financial_fact(fact, general, financial, delivery.lines),
+            ]
+            side_by_side(warehouse.spark, merges)
+            write_delivery(warehouse, delivery)
+        loader.record(pending)
     for table in (reports, entities, fact):
         table.compact()
     export_snapshots(warehouse)

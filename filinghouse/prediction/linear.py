@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from filinghouse.schemas import DOUBLE, LONG, TEXT, schema_of
 from filinghouse.sources.literals import literal_table
+from filinghouse.steps import InputError
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class LinearModel:
         """The model that ``to_table`` wrote."""
         terms = {row.term: row for row in sorted(table.collect())}
         if INTERCEPT not in terms:
-            raise LookupError("no model has been trained and stored yet")
+            raise InputError("no model has been trained and stored yet")
         base = terms.pop(INTERCEPT)
         weights = {name: row.coefficient for name, row in terms.items()}
         means = {name: row.mean for name, row in terms.items()}

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinghouse.steps import InputError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="filinghouse-")
     if in_use is None:
         context.setCheckpointDir(folder)

@@ -5,7 +5,6 @@ Spark may hand over the last batch a second time then. That is harmless, because
 sets keys or files to their whole value.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filinghouse.functions.audit import CURRENT_LIMITS, Limits
-from filinghouse.ingest.loader import write_delivery
-from filinghouse.ingest.parsing import MISNAMED, classify_files
+from filinghouse.ingest.loader import report_misnamed, write_delivery
+from filinghouse.ingest.parsing import classify_files
 from filinghouse.plans.publishing import audit_counts, audit_documents
 from filinghouse.schemas import TEXT, schema_of
 from filinghouse.session import default_settings
@@ -26,8 +25,6 @@ from filinghouse.sources.literals import literal_table
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.streaming import updates
 
-log = logging.getLogger(__name__)
-
 # State grows with the number of entities and reports, so it is kept on disk, off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -85,8 +82,7 @@ def feed_load(warehouse: Warehouse, landing_folder: str) -> StreamJob:
     def load(text: DataFrame) -> None:
         with landing.numbered(text) as delivery:
             names = literal_table(warehouse.spark, zip(delivery.keys), schema_of(object_key=TEXT))
-            for file in classify_files(names).where(F.col("status") == MISNAMED).collect():
-                log.warning("misnamed file is archived but not loaded: %s", file.object_key)
+            report_misnamed(classify_files(names).collect())
             write_delivery(warehouse, delivery)
 
     return StreamJob(landing.text_stream(), load, warehouse.folder("streams/feed_load"))

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -28,8 +30,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "ware house"), suffix=f"_{uuid.uuid4().hex[:8]}")
+def namespace():
+    """A name that no other test uses in the shared catalog."""
+    return f"t{uuid.uuid4().hex[:8]}"
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, namespace):
+    return Warehouse(spark, str(tmp_path / "ware house"), suffix=f"_{namespace}")
 
 
 @pytest.fixture

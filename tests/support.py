@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results as bags of rows."""
 
+import itertools
 from pathlib import Path
 
 import duckdb
@@ -33,19 +34,39 @@ def write_dataset(folder, **tables):
 
 
 def write_files(folder, files):
-    """Write text files by their relative paths, and return the folder."""
-    for key, text in files.items():
+    """Write ``{relative path: [line, ...]}`` as text files, and return the folder."""
+    for key, lines in files.items():
         path = Path(folder) / key
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(text.encode())
+        path.write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(folder)
 
 
+def csv_line(feed, **values):
+    """A line of the feed with these fields written as they are, and the others empty."""
+    return feed.dialect.separator.join(str(values.get(f.name, "")) for f in feed.csv_fields)
+
+
+def csv_file(feed, columns, *rows, **constants):
+    """The lines of a feed's file with a header, from the arguments of ``records``."""
+    return ["header", *(csv_line(feed, **row) for row in records(columns, *rows, **constants))]
+
+
+def records(columns, *rows, **constants):
+    """Dicts from tuples, whose column names are given in one string, with constants added."""
+    return [dict(zip(columns.split(), row, strict=True), **constants) for row in rows]
+
+
 def frame(spark, schema, rows):
     """A table from dicts; columns that a dict leaves out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def table_of(spark, schema, *rows):
+    """A table from tuples."""
+    return frame(spark, schema, (dict(zip(schema.names, row, strict=True)) for row in rows))
+
+
 def numbered_lines(files):
     """Rows of delivered lines from ``{object_key: [line, ...]}``."""
     return [
@@ -59,6 +80,18 @@ def lines_frame(spark, files):
     return frame(spark, schemas.FEED_LINES, numbered_lines(files))
 
 
+def fail_on_call(monkeypatch, owner, name, calls):
+    """Make a function fail on the given calls, counted from 1, as if its machine had been lost."""
+    original, counter = getattr(owner, name), itertools.count(1)
+
+    def unreliable(*args, **kwargs):
+        if next(counter) in calls:
+            raise OSError(f"{name} was cut off")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, unreliable)
+
+
 def connect(data_dir):
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()

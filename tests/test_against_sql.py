@@ -1,5 +1,7 @@
 """Every query that plain SQL can state, compared with that statement on DuckDB."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from filinghouse.catalogue import QUERIES
 from filinghouse.plans import queries
 from filinghouse.plans.calendar import date_dim
 from filinghouse.statements import has_statement
-from tests.support import assert_dense, assert_matches_statement
+from tests.support import assert_dense, assert_matches_statement, final_plan
 
 
 @pytest.fixture(params=["small_data", "messy_data"])
@@ -17,7 +19,9 @@ def data_dir(request):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_statement(result, name, data_dir)
+    assert not re.search("Cartesian|NestedLoop|Python", final_plan(result))
 
 
 def test_calendar(spark, empty_data):
