@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinghouse.operators.joins import join_groups
+from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
 
-# Blocks are 1/512 wide on a logarithmic scale: the values in one differ by about 0.2 %, and all
-# 64-bit integers fit in 45,000 blocks.
-_BLOCKS_PER_LOG_UNIT = 512
-
 
 def with_counts_below(
     histogram: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]
@@ -22,31 +18,26 @@ def with_counts_below(
     each column ``c`` of ``counts``, ``c_below`` sums it over the group's smaller values and
     ``c_total`` over the whole group. Medians, k-th values and ROC curves follow from these.
 
-    Values are cut into narrow ordered blocks. One running sum goes through each block and one
-    through the totals of the blocks, so no task holds a whole group.
+    The values are cut into ordered blocks of about equal size, which a checkpoint holds fixed.
+    Each block gets an opening row with the sums of the blocks before it, so that one running sum
+    per block is enough and no task holds a whole group.
     """
-    blocked = cut_lineage(histogram).withColumn("block", _block_of(F.col(value)))
-    group = Window.partitionBy(*keys)
-    across_blocks = group.orderBy("block")
-    within_block = Window.partitionBy(*keys, "block").orderBy(value)
+    ranged = histogram.repartitionByRange(*keys, value)
+    blocked = cut_lineage(ranged.withColumn("block", F.spark_partition_id()))
 
+    group = Window.partitionBy(*keys)
     blocks = blocked.groupBy(*keys, "block").agg(*(F.sum(c).alias(c) for c in counts))
-    starts = blocks.select(
+    openings = blocks.select(
         *keys,
         "block",
-        *((F.sum(c).over(across_blocks) - F.col(c)).alias(f"{c}_below") for c in counts),
+        *((F.sum(c).over(group.orderBy("block")) - F.col(c)).alias(c) for c in counts),
         *(F.sum(c).over(group).alias(f"{c}_total") for c in counts),
     )
-    return (
-        join_groups(blocked, starts, [*keys, "block"])
-        .withColumns(
-            {
-                f"{c}_below": F.col(f"{c}_below") + F.sum(c).over(within_block) - F.col(c)
-                for c in counts
-            }
-        )
-        .drop("block")
-    )
+
+    so_far = Window.partitionBy(*keys, "block").orderBy(F.asc_nulls_first(value))
+    below = {f"{c}_below": F.sum(c).over(so_far) - F.col(c) for c in counts}
+    totals = {f"{c}_total": F.max(f"{c}_total").over(so_far) for c in counts}
+    return union_all([blocked, openings]).withColumns(below | totals).where(F.col(value).isNotNull())
 
 
 def value_at(position: Column, value: str, count: str) -> Column:
@@ -64,7 +55,3 @@ def exact_median(value: str, count: str) -> Column:
     lower = value_at(F.shiftright(total + 1, 1), value, count)
     upper = value_at(F.shiftright(total + 2, 1), value, count)
     return lower / 2 + upper / 2
-
-
-def _block_of(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BLOCKS_PER_LOG_UNIT)

@@ -9,6 +9,7 @@ from filinghouse.analytics import activities, audits, filings, reports
 from filinghouse.ingest.parsing import delivered_rows, refused_lines
 from filinghouse.ingest.staging import grouped_by_file
 from filinghouse.operators.joins import lookup
+from filinghouse.operators.ordered import with_counts_below
 from filinghouse.plans import models
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS
@@ -45,7 +46,7 @@ def skewed(spark):
 
 
 def largest_task_share(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).select("task", "text").toPandas()
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(tasks) == ROWS
     return tasks.task.value_counts(normalize=True).max()
 
@@ -60,6 +61,12 @@ def test_the_rows_of_a_huge_file_are_written_by_many_tasks(as_if_large, skewed):
     assert largest_task_share(grouped_by_file(skewed, "key")) < 0.1
 
 
+def test_one_group_of_values_that_lie_close_together_is_ranked_by_many_tasks(spark, as_if_large):
+    values = spark.range(10**9, 10**9 + ROWS).selectExpr("'one group' AS key", "id", "1 AS size")
+    ranked = with_counts_below(values, ["key"], "id", ["size"])
+    assert largest_task_share(ranked) < 0.2
+
+
 def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(as_if_large, data):
     for analysis in (reports.browse_table, activities.financial_summary, activities.largest_entities):
         assert "Broadcast" not in final_plan(analysis(data.general, data.financial, data.tax))
