@@ -58,12 +58,13 @@ def missing_terms(general: DataFrame, tax: DataFrame, glossary: DataFrame) -> Da
 
     ``suggestion`` is the translation of a known term that differs only in case or padding.
     """
+    coded = [(GENERAL, general, CODED_IN_REPORTS), (TAX, tax, CODED_IN_TAXES)]
     in_use = union_all(
         rows.unpivot([], list(columns), "column_name", "source_term")
         .where(present("source_term"))
         .groupBy(F.lit(feed.name).alias("feed"), "column_name", "source_term")
         .agg(F.count("*").alias("row_count"))
-        for feed, rows, columns in [(GENERAL, general, CODED_IN_REPORTS), (TAX, tax, CODED_IN_TAXES)]
+        for feed, rows, columns in coded
     )
     alike = glossary.groupBy(_loosely("source_term")).agg(F.min("english_term").alias("suggestion"))
     return (

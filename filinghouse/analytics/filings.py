@@ -51,7 +51,8 @@ def sized_filings(general: DataFrame, financial: DataFrame) -> DataFrame:
 
 def with_activity(per_year: DataFrame, tax: DataFrame) -> DataFrame:
     """Add each entity's latest ``name`` and field of activity, ``emtak``, to its filings."""
-    return per_year.join(latest_tax_rows(tax).select("reg_code", "name", "emtak"), "reg_code", "left")
+    latest = latest_tax_rows(tax).select("reg_code", "name", "emtak")
+    return per_year.join(latest, "reg_code", "left")
 
 
 def quarterly_revenue(tax: DataFrame) -> DataFrame:

@@ -145,7 +145,9 @@ def unaudited_over_limit(
     )
 
 
-def bunching(general: DataFrame, financial: DataFrame, limits: Limits = CURRENT_LIMITS) -> DataFrame:
+def bunching(
+    general: DataFrame, financial: DataFrame, limits: Limits = CURRENT_LIMITS
+) -> DataFrame:
     """Filings and their audited share in bands of 5 % of each limit, up to twice the limit.
 
     Band 20 starts at the limit. The outer bands also take everything beyond them.

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# What a separator may be where it is given as a column, in order of likelihood.
+SEPARATORS = (",", ";", "\t", "|")
+
 _SEPARATOR = r"\Q<separator>\E"
 
-# A field is either quoted, with inner quotes doubled, or does not begin with a quote. Possessive
-# quantifiers keep a match linear in the length of the line.
-ANY_FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{_SEPARATOR}]*+)'
+# A field either does not begin with a quote, or is a run of quoted stretches, which is what
+# doubling the quotes inside amounts to. A match takes time in proportion to the line's length.
+ANY_FIELD = rf'(?:[^"{_SEPARATOR}][^{_SEPARATOR}]*|(?:"[^"]*")*+)'
 
 # Fields that are readable at a glance: empty, or a number with too few digits to overflow.
 SHORT_INTEGER = r'(?:-?[0-9]{1,9}|"(?:-?[0-9]{1,9})?"|)'
@@ -25,8 +28,8 @@ SHORT_AMOUNT = r'(?:-?[0-9]{1,18}(?:\.[0-9]++)?|"(?:-?[0-9]{1,18}(?:\.[0-9]++)?)
 # No line holds a line break, so one can serve as a last field that marks the end.
 _END = "\n"
 
-_INTEGER = r"\A *([+-]?[0-9]+) *\z"
-_AMOUNT = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
+_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_AMOUNT = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 
 def consists_of(line: Column, separator: Column | str, fields: Sequence[str]) -> Column:
@@ -62,7 +65,7 @@ def read_euros(text: Column, nearest: bool = False) -> Column:
 
     Cents are cut off toward zero. With ``nearest``, 50 cents or more add a euro instead.
     """
-    euros = F.regexp_extract(text, _AMOUNT, 1).try_cast("long")
+    euros = F.when(text.rlike(_AMOUNT), F.substring_index(text, ".", 1)).try_cast("long")
     if not nearest:
         return euros
     carry = F.when(~text.rlike(r"\.[5-9]"), 0).when(text.contains("-"), -1).otherwise(1)
@@ -84,4 +87,6 @@ def _date_written_as(day: Column, date_format: Column) -> Column:
 
 
 def _pattern(template: str, separator: Column | str) -> Column:
-    return F.replace(F.lit(template), F.lit("<separator>"), F.lit(separator))
+    if isinstance(separator, str):
+        return F.lit(template.replace("<separator>", separator))
+    return F.coalesce(*(F.when(separator == mark, _pattern(template, mark)) for mark in SEPARATORS))

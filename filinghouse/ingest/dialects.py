@@ -19,7 +19,6 @@ from filinghouse.scratch import cut_lineage
 from filinghouse.sources.feeds import FEEDS, Dialect, Feed
 
 # The candidates. Where a file fits several equally well, the earliest wins.
-SEPARATORS = (",", ";", "\t", "|")
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd", "dd-MM-yyyy")
 
 
@@ -59,7 +58,7 @@ def by_file(feed: Feed) -> Feed:
 
 def _count_votes(lines: DataFrame, feed: Feed) -> DataFrame:
     line, fields = F.col("line_text"), feed.csv_fields
-    candidates = list(dict.fromkeys((feed.dialect.separator, *SEPARATORS)))
+    candidates = list(dict.fromkeys((feed.dialect.separator, *csv_fields.SEPARATORS)))
     any_fields = [csv_fields.ANY_FIELD] * len(fields)
     fits = F.array(*(csv_fields.consists_of(line, mark, any_fields) for mark in candidates))
     voters = _without_byte_order_mark(lines.where(feed.accepts(F.col("object_key"))))

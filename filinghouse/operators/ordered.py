@@ -37,7 +37,8 @@ def with_counts_below(
     so_far = Window.partitionBy(*keys, "block").orderBy(F.asc_nulls_first(value))
     below = {f"{c}_below": F.sum(c).over(so_far) - F.col(c) for c in counts}
     totals = {f"{c}_total": F.max(f"{c}_total").over(so_far) for c in counts}
-    return union_all([blocked, openings]).withColumns(below | totals).where(F.col(value).isNotNull())
+    ranked = union_all([blocked, openings]).withColumns(below | totals)
+    return ranked.where(F.col(value).isNotNull())
 
 
 def value_at(position: Column, value: str, count: str) -> Column:

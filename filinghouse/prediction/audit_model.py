@@ -40,7 +40,7 @@ def train(examples: DataFrame, before_year: int) -> LinearModel:
 
 
 def with_probability(measures: DataFrame, model: LinearModel) -> DataFrame:
-    """Add the ``log_odds`` and the ``probability`` of an audit, and whether one is ``predicted``."""
+    """Add the ``log_odds`` and ``probability`` of an audit, and whether one is ``predicted``."""
     return (
         measures.withColumn("log_odds", model.score(_features(_MEASURES)))
         .withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))

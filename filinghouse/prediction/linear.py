@@ -44,7 +44,7 @@ class LinearModel:
 
     def contribution(self, features: Features) -> Column:
         """What these features add to the score, compared with an average training example."""
-        terms = ((value - self.means[name]) * self.weights[name] for name, value in features.items())
+        terms = ((features[name] - self.means[name]) * self.weights[name] for name in features)
         return sum(terms, F.lit(0.0))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -79,7 +79,9 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column, **settings)
     return replace(blank, intercept=log_odds)
 
 
-def fit_least_squares(rows: DataFrame, features: Features, label: Column, **settings) -> LinearModel:
+def fit_least_squares(
+    rows: DataFrame, features: Features, label: Column, **settings
+) -> LinearModel:
     """Fit a linear regression in one pass. With too few rows to fix its terms, it predicts 0."""
     training, blank = _prepare(rows, features, label)
     if blank.examples <= len(features):

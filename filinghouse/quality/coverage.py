@@ -55,7 +55,7 @@ def unmatched_reports(general: DataFrame, financial: DataFrame) -> DataFrame:
 def label_coverage(
     financial: DataFrame, labels: Iterable[str] = MEASURE_LABELS.values(), max_edits: int = 2
 ) -> DataFrame:
-    """Each year's figure labels: whether the fact uses them, or else which label they nearly are."""
+    """Each year's figure labels: whether the fact uses them, or which label they nearly are."""
     label, known = F.col("element_eng"), list(labels)
     # With a limit, the distance is -1 beyond it and costs little even for very long text.
     distances = F.transform(

@@ -91,12 +91,13 @@ class Table:
         """Leave no rows in these partitions, each given by its values. They need not exist."""
         self.create_if_absent()
         clause = "PARTITION (" + ", ".join(f"{name} = ?" for name in self.partition_by) + ")"
-        no_rows = f"SELECT {', '.join(['NULL'] * len(self._data_fields))} WHERE false"
+        nulls = ", ".join(["NULL"] * len(self._data_fields))
+        write_no_rows = f"INSERT OVERWRITE {self.full_name} {clause} SELECT {nulls} WHERE false"
         for batch in batched(partitions, _PARTITIONS_PER_STATEMENT):
             if not self._is_managed():
                 # Only forgetting the partition would let the next session find its rows again.
                 for values in batch:
-                    self.spark.sql(f"INSERT OVERWRITE {self.full_name} {clause} {no_rows}", [*values])
+                    self.spark.sql(write_no_rows, list(values))
             self.spark.sql(
                 f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join([clause] * len(batch))}",
                 [value for values in batch for value in values],

@@ -23,7 +23,7 @@ _KEY_MEASURES = ("revenue", "profit_loss", "equity", "assets")
 
 
 def latest_entities(general: DataFrame, tax: DataFrame) -> DataFrame:
-    """Each entity's attributes from its newest report and newest quarter, by the rows' own dates."""
+    """Each entity's attributes from its newest report and quarter, by the rows' own dates."""
     rows = union_all(
         [
             general.select("reg_code", F.struct(*REPORT_RECENCY).alias("report")),

@@ -10,7 +10,8 @@ from filinghouse.schemas import MEASURE_LABELS
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
 from tests.support import numbered_lines
 
-CODES = [None, "", "007", "7", " 7", "a", "A", "õ", "\N{GOTHIC LETTER AHSA}", "\N{KATAKANA LETTER A}"]
+CODES = [None, "", "007", "7", " 7", "a", "A", "õ"]
+CODES += ["\N{GOTHIC LETTER AHSA}", "\N{KATAKANA LETTER A}"]
 CODES += [f"c{number}" for number in range(14)]
 REPORTS = [None, "", "01", "1 "] + [str(number) for number in range(150)]
 AUDITED = ["Jah"] * 6 + ["Ei"] * 5 + [None, "", "jah", "Jah ", " Ei", 'a "b", c', "\\", "null"]
@@ -29,19 +30,27 @@ STAGED_FILES = {
 NEW_FILES = {
     GENERAL: ["deep/er/again 1.csv", "_ä+b%20:[c]*'.csv", ".csv", "UPPER.CSV", "notes.txt"],
     FINANCIAL: ["x/4.2023_again.csv", "1000_a.csv", "0999_a.csv", "4.2024.csv", "44.2024_a.csv"],
-    TAX: ["x/9999_iIi_kvartal.csv", "2024_v_kvartal.csv", "2024_i_Kvartal.csv", "2024__kvartal.csv"],
+    TAX: [
+        "x/9999_iIi_kvartal.csv",
+        "2024_v_kvartal.csv",
+        "2024_i_Kvartal.csv",
+        "2024__kvartal.csv",
+    ],
 }
-ODD_NUMBERS = [" 12 ", "+7", "-0.99", "12.", ".5", "1e3", "1 000", " ", "\t5", "٣", "0x10", "007.50"]
-ODD_NUMBERS += ["2147483647", "2147483648", "-9223372036854775808.9", "9223372036854775808"]
-ODD_DATES = ["2023-02-29", "29.02.2024", " 01.01.2020 ", "2023-1-5", "1.1.2023", "2023-01-01T00", " "]
-ODD_DATES += ["0001-01-01", "1582-10-10", "9999-12-31", "0000-01-01", "2023/01/01", "01-02-2023"]
+ODD_NUMBERS = [" 12 ", "+7", "-0.99", "12.", ".5", "1e3", "1 000", " ", "\t5", "٣", "0x10"]
+ODD_NUMBERS += ["007.50", "2147483647", "2147483648"]
+ODD_NUMBERS += ["-9223372036854775808.9", "9223372036854775808"]
+ODD_DATES = ["2023-02-29", "29.02.2024", " 01.01.2020 ", "2023-1-5", "1.1.2023", "2023-01-01T00"]
+ODD_DATES += [" ", "0001-01-01", "1582-10-10", "9999-12-31", "0000-01-01"]
+ODD_DATES += ["2023/01/01", "01-02-2023"]
 
 
 def messy_tables(seed):
     rng = random.Random(seed)
     makers = {GENERAL: _report, FINANCIAL: _figure, TAX: _quarter}
     sizes = {GENERAL: 260, FINANCIAL: 700, TAX: 330}
-    tables, files = {}, {"tax_data_old/2024_i_kvartal.csv": ["h", "1;;;;;;;;;"], "tax_data.csv": [""]}
+    tables = {}
+    files = {"tax_data_old/2024_i_kvartal.csv": ["h", "1;;;;;;;;;"], "tax_data.csv": [""]}
     for feed, make in makers.items():
         staged = [f"{feed.name}/{name}" for name in STAGED_FILES[feed]]
         rows = [{**make(rng), "source_file": rng.choice(staged)} for _ in range(sizes[feed])]

@@ -43,8 +43,8 @@ def test_a_month_of_work(spark, warehouse, landing, run, tmp_path):
     assert "2023_audited_Jah" in run("sql", f"SELECT * FROM published{warehouse.suffix}_aggregates")
     assert "probability" in run("score", "--source", "snapshot")
 
-    output = str(tmp_path / "result")
-    query = ["query", "threshold_exposure", "--data", warehouse.snapshots.folder, "--output", output]
+    data, output = warehouse.snapshots.folder, str(tmp_path / "result")
+    query = ["query", "threshold_exposure", "--data", data, "--output", output]
     assert main(query) == 0
     assert rows_of(spark.read.parquet(output)) == [(2023, "sawmills", 1, 1, 0, 1, 1, 1.0)]
     assert main(query) == 1

@@ -5,7 +5,8 @@ import io
 from datetime import date
 from itertools import product
 
-from filinghouse.ingest.dialects import SEPARATORS, detect_dialects
+from filinghouse.functions.csv_fields import SEPARATORS
+from filinghouse.ingest.dialects import detect_dialects
 from filinghouse.ingest.loader import Loader, LoadOptions
 from filinghouse.ingest.queries import load_unknown_dialect
 from filinghouse.sources.feeds import GENERAL

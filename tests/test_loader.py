@@ -45,7 +45,9 @@ def test_a_load_stages_archives_quarantines_and_exports(warehouse, landing, capl
     assert staged(warehouse) == LOADED
     assert rows_of(warehouse.snapshots.tax) == rows_of(warehouse.staging(TAX).read())
     assert warehouse.snapshots.general.isEmpty()
-    assert rows_of(warehouse.quarantine.read()) == [(FIRST, 4, TAX.name, "shape", None, "cut;short")]
+    assert rows_of(warehouse.quarantine.read()) == [
+        (FIRST, 4, TAX.name, "shape", None, "cut;short")
+    ]
     assert rows_of(warehouse.archive.read().select("object_key").distinct()) == list(
         zip(sorted([FIRST, SAME_NAME, SECOND, MISNAMED]))
     )

@@ -36,6 +36,13 @@ def test_ordered_ids_do_not_depend_on_partitioning(spark, settings):
         assert rows_of(numbered) == [(number + 1, number) for number in range(500)]
 
 
+def test_ids_stay_dense_and_fixed_if_the_input_would_come_out_differently_again(spark):
+    fickle = spark.range(2000, numPartitions=5).where("reflect('java.lang.Math', 'random') < 0.5")
+    numbered = with_dense_id(fickle, "number")
+    assert_dense(numbered, "number")
+    assert rows_of(numbered, "id", "number") == rows_of(numbered, "id", "number")
+
+
 def test_a_later_filter_does_not_renumber(spark):
     numbered = with_dense_id(spark.range(100, numPartitions=4), "number")
     assert rows_of(numbered.where("id = 60")) == [(61, 60)]
@@ -89,7 +96,8 @@ def test_comparing_tells_a_missing_row_from_a_row_of_nulls(spark):
     after = table_of(spark, PAIRS, ("same", None), ("changed", 0), ("new", None))
     changed = [("changed", "updated"), ("gone", "deleted"), ("new", "inserted")]
     assert rows_of(differences(before, after, "key"), "key", "action") == changed
-    assert rows_of(compare(before, after, "key"), "key", "action") == [*changed, ("same", "unchanged")]
+    everything = [*changed, ("same", "unchanged")]
+    assert rows_of(compare(before, after, "key"), "key", "action") == everything
 
 
 def test_ranks_and_medians_are_exact(spark):

@@ -133,7 +133,8 @@ def test_random_lines_are_judged_as_a_character_by_character_reader_judges_them(
     assert min(len(kept), len(refused)) > 200
 
     delivery = lines_frame(spark, {FIGURES: ["header", *texts]})
-    assert rows_of(delivered_rows(delivery, FINANCIAL).drop("year", "source_file")) == in_order(kept)
+    rows = delivered_rows(delivery, FINANCIAL).drop("year", "source_file")
+    assert rows_of(rows) == in_order(kept)
     assert rows_of(refused_lines(delivery, FINANCIAL), "line_no", "reason") == refused
 
 

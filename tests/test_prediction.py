@@ -27,7 +27,8 @@ def data(spark, medium_data):
 def labelled(data_dir, quarters_used=3):
     """The examples as SQL states them, with missing measures as 0."""
     features = connect(data_dir).sql(statement("early_tax_features"))
-    return features.filter(f"audited IS NOT NULL AND quarters_used = {quarters_used}").df().fillna(0)
+    examples = features.filter(f"audited IS NOT NULL AND quarters_used = {quarters_used}")
+    return examples.df().fillna(0)
 
 
 def area_under_curve(scores, labels):
@@ -45,7 +46,8 @@ def test_predictions_beat_the_baselines_and_report_their_quality(warehouse, data
     area = area_under_curve(both.probability, both.audited)
     base_rate = examples[examples.year < 2023].audited.mean()
     assert area > area_under_curve(both.revenue, both.audited) - 0.01
-    assert ((both.probability - both.audited) ** 2).mean() < ((base_rate - both.audited) ** 2).mean()
+    base_error = ((base_rate - both.audited) ** 2).mean()
+    assert ((both.probability - both.audited) ** 2).mean() < base_error
 
     table = f"published{warehouse.suffix}.audit_model_quality"
     (quality,) = warehouse.spark.table(table).collect()

@@ -14,7 +14,7 @@ def reports(spark, *rows):
 
 
 def documents_on_disk(folder):
-    lines = (line for file in Path(folder).rglob("*.json") for line in file.read_text().splitlines())
+    lines = "".join(file.read_text() for file in Path(folder).rglob("*.json")).splitlines()
     return sorted(map(json.loads, lines), key=lambda document: document["_id"])
 
 

@@ -68,7 +68,8 @@ def test_one_group_of_values_that_lie_close_together_is_ranked_by_many_tasks(spa
 
 
 def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(as_if_large, data):
-    for analysis in (reports.browse_table, activities.financial_summary, activities.largest_entities):
+    analyses = [reports.browse_table, activities.financial_summary, activities.largest_entities]
+    for analysis in analyses:
         assert "Broadcast" not in final_plan(analysis(data.general, data.financial, data.tax))
 
 
@@ -91,4 +92,5 @@ def test_filters_and_column_choices_reach_the_files(data, settings):
     plan = final_plan(audits.audit_trend(data.general))
     assert "GreaterThanOrEqual(fiscal_year,2016)" in re.search(r"PushedFilters: .*", plan)[0]
     assert "ReadSchema: struct<reg_code:string,fiscal_year:int,audited:string>" in plan
-    assert "EqualTo(element_eng,Revenue)" in final_plan(filings.key_figures(data.financial, "revenue"))
+    revenues = filings.key_figures(data.financial, "revenue")
+    assert "EqualTo(element_eng,Revenue)" in final_plan(revenues)

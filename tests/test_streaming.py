@@ -62,7 +62,8 @@ def test_an_old_row_that_arrives_late_displaces_nothing(warehouse, inbox):
     columns = "reg_code year quarter entity_name"
     inbox.send(TAX, columns, ("A", 2023, 2, None), ("B", 2023, 2, "Birch"))
     job.catch_up()
-    inbox.send(TAX, columns, ("A", 2019, 4, "Late"), ("B", 2023, 3, "Renamed"), (None, 2023, 3, "?"))
+    inbox.send(TAX, columns, ("A", 2019, 4, "Late"), ("B", 2023, 3, "Renamed"))
+    inbox.send(TAX, columns, (None, 2023, 3, "No code"))
     inbox.send(GENERAL, "reg_code status", ("A", "active"))
     job.catch_up()
     assert rows_of(job.table.read(), "reg_code", "status", "name", "tax_quarter") == [
@@ -107,7 +108,8 @@ def test_late_rows_move_and_withdraw_alerts(warehouse, inbox):
     job.catch_up()
     assert rows_of(job.table.read(), "reg_code", "early") == [("gone", True), ("moved", False)]
 
-    inbox.send(TAX, columns, ("moved", 2023, 2, 120), ("moved", 2023, 3, -200), ("gone", 2023, 1, -50))
+    inbox.send(TAX, columns, ("moved", 2023, 2, 120), ("moved", 2023, 3, -200))
+    inbox.send(TAX, columns, ("gone", 2023, 1, -50))
     crash_and_resume(job)
     assert rows_of(job.table.read()) == [("moved", 2023, 2, 120, 21, True)]
 

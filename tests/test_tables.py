@@ -80,7 +80,8 @@ def test_files_of_an_earlier_session_are_read_and_replaced(spark, left_behind):
     assert rows_of(left_behind.read()) == [(ODD_KEY, 2), ("kept", 1)]
     left_behind.replace_where(table_of(spark, SCHEMA, ("new", 3)), F.col("key") != "kept")
     on_disk = spark.read.parquet(left_behind.location)
-    assert rows_of(left_behind.read()) == rows_of(on_disk, "key", "value") == [("kept", 1), ("new", 3)]
+    assert rows_of(left_behind.read()) == [("kept", 1), ("new", 3)]
+    assert rows_of(on_disk, "key", "value") == [("kept", 1), ("new", 3)]
 
 
 def test_files_of_an_earlier_session_are_never_dropped(left_behind):
