@@ -5,7 +5,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,12 +32,15 @@ class LoadOptions:
         detect_dialect: Work out each file's separator, header and date format.
         strict_names: Refuse the whole delivery if a file is misnamed, instead of skipping it.
         files_per_batch: How many files are written together, and at most redone after a stop.
+        bytes_per_batch: The size at which a batch takes no more files. Its text is cached on
+            the executors' memory and disks while it is written.
     """
 
     append: bool = False
     detect_dialect: bool = False
     strict_names: bool = False
     files_per_batch: int = 2000
+    bytes_per_batch: int = 2**40
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -67,7 +69,7 @@ class Loader:
     def run(self) -> int:
         """Load every pending file, and return how many there were."""
         pending = self.check_pending()
-        for batch in batched(pending, self.options.files_per_batch):
+        for batch in self._batches():
             self.write(batch)
             self.record(batch)
         return len(pending)
@@ -101,6 +103,17 @@ class Loader:
         finished = self._pending.where(F.col("object_key").isin(list(keys)))
         self.warehouse.ledger.append(finished.withColumn("finished_at", F.current_timestamp()))
 
+    def _batches(self) -> Iterator[list[str]]:
+        batch, size = [], 0
+        for key, file in self._pending_by_key.items():
+            batch.append(key)
+            size += file.byte_count
+            if len(batch) == self.options.files_per_batch or size >= self.options.bytes_per_batch:
+                yield batch
+                batch, size = [], 0
+        if batch:
+            yield batch
+
     @cached_property
     def _files(self) -> DataFrame:
         return classify_files(self.landing.files(), self.feeds).where(F.col("status") != IGNORED)
@@ -115,7 +128,7 @@ class Loader:
     @cached_property
     def _pending_by_key(self) -> dict[str, Row]:
         # Names only: a part of the listing that Spark holds anyway to plan the scan.
-        files = self._pending.select("object_key", "status", "paths").collect()
+        files = self._pending.select("object_key", "status", "byte_count", "paths").collect()
         return {file.object_key: file for file in sorted(files)}
 
     @cached_property

@@ -1,8 +1,9 @@
 """Dense surrogate keys without a single-partition window."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.scratch import cut_lineage
@@ -13,20 +14,21 @@ def with_dense_id(
 ) -> DataFrame:
     """Number the rows from ``after + 1`` without gaps, in a new first column.
 
-    Each partition numbers its own rows and adds the number of rows in the partitions before it.
-    The rows are checkpointed first, so that a task that is run again sees the rows that were
-    counted. With a unique ``order_by`` equal inputs get equal ids, at the price of a sort;
-    without one nothing is shuffled.
+    Each partition numbers its own rows and adds the number of rows in the partitions before it;
+    those counts, one per task, are all that is collected. The rows are checkpointed first, so
+    that a task that is run again sees the rows that were counted. With a unique ``order_by``
+    equal inputs get equal ids, at the price of a sort; without one nothing is shuffled.
     """
     placed = cut_lineage(rows.orderBy(*order_by) if order_by else rows).withColumns(
         {"id_partition": F.spark_partition_id(), "id_position": F.monotonically_increasing_id()}
     )
-    # One row per task of the job, which bounds both this window and the broadcast.
-    sizes = placed.groupBy("id_partition").agg(
-        F.count("*").alias("size"), F.max("id_position").alias("last_position")
-    )
-    last_id = F.sum("size").over(Window.orderBy("id_partition")) + after
-    shifts = sizes.select("id_partition", (last_id - F.col("last_position")).alias("id_shift"))
-    return placed.join(F.broadcast(shifts), "id_partition").select(
-        (F.col("id_position") + F.col("id_shift")).alias(name), *rows.columns
-    )
+    sizes = placed.groupBy("id_partition").agg(F.count("*"), F.max("id_position")).collect()
+
+    shifts, last_id = {}, after
+    for partition, size, last_position in sorted(sizes):
+        last_id += size
+        shifts[partition] = last_id - last_position
+    # As JSON text, the shifts of any number of tasks enter the plan as a single constant.
+    by_partition = [shifts.get(partition) for partition in range(max(shifts, default=0) + 1)]
+    shift = F.from_json(F.lit(json.dumps(by_partition)), "array<long>")[F.col("id_partition")]
+    return placed.select((F.col("id_position") + shift).alias(name), *rows.columns)

@@ -12,6 +12,7 @@ from filinghouse.operators.changes import compare
 from filinghouse.operators.joins import lookup
 from filinghouse.plans import incremental, models, publishing
 from filinghouse.plans.calendar import date_dim
+from filinghouse.plans.overview import activity_overview
 from filinghouse.plans.refresh import control_totals, refresh_warehouse
 from filinghouse.plans.star import key_integrity, rebuild_star, store_model
 from filinghouse.sources.dataset import Dataset
@@ -38,6 +39,13 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_integrity(warehouse)
 
 
+def star_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, and read from it each activity's yearly reports, audits and taxes."""
+    warehouse = Warehouse.scratch(spark)
+    rebuild_star(warehouse, source=Dataset(spark, data_dir))
+    return activity_overview(warehouse)
+
+
 def entity_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the entity dimension: every entity of either feed with its latest attributes."""
     warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)

@@ -5,6 +5,7 @@ Spark may hand over the last batch a second time then. That is harmless, because
 sets keys or files to their whole value.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,11 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream takes its settings from the session as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
+# A backlog is worked off in batches of this size, each saved as progress.
+BYTES_PER_BATCH = 2**38
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        with _STARTING, default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return (
                 self.rows.writeStream.outputMode("update")
                 .foreachBatch(lambda batch, _: self.write_batch(batch))
@@ -66,9 +72,12 @@ class UpsertJob(StreamJob):
     table: KeyedTable
 
 
-def read_rows(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
+def read_rows(
+    spark: SparkSession, inbox: str, feed: Feed, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """A feed's typed rows as a stream of the Parquet files that appear in ``<inbox>/<feed>``."""
-    return spark.readStream.schema(feed.schema).parquet(f"{inbox}/{feed.name}")
+    reader = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(f"{inbox}/{feed.name}")
 
 
 def feed_load(warehouse: Warehouse, landing_folder: str) -> StreamJob:

@@ -1,6 +1,7 @@
 """Every query that plain SQL can state, compared with that statement on DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,17 +12,37 @@ from filinghouse.plans.calendar import date_dim
 from filinghouse.statements import has_statement
 from tests.support import assert_dense, assert_matches_statement, final_plan
 
+FOLDERS = ["small_data", "messy_data"]
 
-@pytest.fixture(params=["small_data", "messy_data"])
+
+@pytest.fixture(params=FOLDERS)
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, a few running at a time, since a small query mostly waits."""
+
+    def compare(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_statement(result, name, data_dir)
+        assert not re.search("Cartesian|NestedLoop|Python", final_plan(result))
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_equals_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_statement(result, name, data_dir)
-    assert not re.search("Cartesian|NestedLoop|Python", final_plan(result))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_query_equals_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 def test_calendar(spark, empty_data):

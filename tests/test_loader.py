@@ -77,13 +77,18 @@ def test_appending_keeps_both_editions(warehouse, landing):
     assert staged(warehouse) == [*LOADED, ("c", SECOND), ("d", SECOND)]
 
 
-def test_a_stop_between_writing_and_recording_doubles_nothing(warehouse, landing, monkeypatch):
-    in_pairs = LoadOptions(files_per_batch=2)
+@pytest.mark.parametrize(
+    ("options", "files_left"),
+    [(LoadOptions(files_per_batch=2), 2), (LoadOptions(bytes_per_batch=1), 3)],
+)
+def test_a_stop_between_writing_and_recording_doubles_nothing(
+    warehouse, landing, monkeypatch, options, files_left
+):
     fail_on_call(monkeypatch, Loader, "record", calls={2})
     with pytest.raises(OSError):
-        Loader(warehouse, landing, options=in_pairs).run()
+        Loader(warehouse, landing, options=options).run()
 
-    assert Loader(warehouse, landing, options=in_pairs).run() == 2
+    assert Loader(warehouse, landing).run() == files_left
     assert staged(warehouse) == LOADED
     assert warehouse.ledger.read().count() == 4
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from filinghouse.functions.audit import Limits
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
+from filinghouse.sources.keyed import MAX_VERSIONS
 from filinghouse.streaming import jobs
 from tests.support import csv_file, frame, records, rows_of, write_files
 
@@ -22,13 +23,15 @@ class Inbox:
         table = frame(self.spark, feed.schema, records(columns, *rows))
         table.write.parquet(str(self.folder / feed.name), mode="append")
 
-    def stream(self, feed):
+    def stream(self, feed, **options):
         (self.folder / feed.name).mkdir(parents=True, exist_ok=True)
-        return jobs.read_rows(self.spark, str(self.folder), feed)
+        return jobs.read_rows(self.spark, str(self.folder), feed, **options)
 
 
 @pytest.fixture
-def inbox(spark, tmp_path):
+def inbox(spark, tmp_path, settings):
+    # Each partition opens a state store of its own, and two are enough to spread the keys.
+    settings({"spark.sql.shuffle.partitions": "2"})
     return Inbox(spark, tmp_path / "inbox")
 
 
@@ -57,6 +60,14 @@ def test_a_repeated_batch_is_not_counted_twice(warehouse, inbox):
     ]
 
 
+def test_a_long_backlog_in_small_batches_keeps_the_table_compact(warehouse, inbox):
+    for year in range(MAX_VERSIONS + 2):
+        inbox.send(GENERAL, "fiscal_year", [year % 2])
+    jobs.documents(warehouse, inbox.stream(GENERAL, bytes_per_batch=1)).catch_up()
+    assert rows_of(warehouse.documents.read()) == [("0_audited_", "9"), ("1_audited_", "9")]
+    assert len(warehouse.documents.versions()) == 2
+
+
 def test_an_old_row_that_arrives_late_displaces_nothing(warehouse, inbox):
     job = jobs.entities(warehouse, inbox.stream(GENERAL), inbox.stream(TAX))
     columns = "reg_code year quarter entity_name"
