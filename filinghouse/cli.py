@@ -126,11 +126,12 @@ def _stream(args: Namespace) -> None:
     """Follow arriving CSV files (feeds) or arriving Parquet rows (the other streams)."""
     warehouse = _warehouse(args)
     if args.stream == "feeds":
-        job = jobs.feed_load(warehouse, args.folder)
-    else:
-        define, feeds = _ROW_STREAMS[args.stream]
-        job = define(warehouse, *(jobs.read_rows(warehouse.spark, args.folder, f) for f in feeds))
+        jobs.feed_load(warehouse, args.folder).start(args.every).awaitTermination()
+        return
+    define, feeds = _ROW_STREAMS[args.stream]
+    job = define(warehouse, *(jobs.read_rows(warehouse.spark, args.folder, f) for f in feeds))
     job.start(args.every).awaitTermination()
+    _show(job.table.read())
 
 
 def _query(args: Namespace) -> None:

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from filinghouse.functions.csv_fields import BYTE_ORDER_MARK
 from filinghouse.ingest.dialects import by_file, detect_dialects, with_dialects
 from filinghouse.ingest.parsing import IGNORED, MISNAMED, classify_files
 from filinghouse.ingest.staging import archive_lines, export_snapshots, stage_delivery
@@ -21,6 +22,8 @@ from filinghouse.steps import InputError, side_by_side
 
 log = logging.getLogger(__name__)
 
+_MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -89,8 +92,13 @@ class Loader:
     @contextmanager
     def read(self, keys: Sequence[str]) -> Iterator[Delivery]:
         """These files as a delivery. They are read once, however often their lines are used."""
-        paths = [path for key in keys for path in self._pending_by_key[key].paths]
+        files = [self._pending_by_key[key] for key in keys]
+        paths = [path for file in files for path in file.paths]
         with self.landing.numbered(self._text.where(F.col("path").isin(paths))) as found:
+            # A file that went missing must not pass for an empty edition and take rows away.
+            with_text = {file.object_key for file in files if file.byte_count > _MARK_BYTES}
+            if missing := with_text.difference(found.keys):
+                raise FileNotFoundError(f"gone since it was listed: {min(missing)}")
             yield Delivery(found.lines, list(keys))
 
     def write(self, keys: Sequence[str]) -> None:

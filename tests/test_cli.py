@@ -6,8 +6,9 @@ import pytest
 
 from filinghouse.catalogue import QUERIES
 from filinghouse.cli import main
+from filinghouse.plans.incremental import current_entities
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
-from tests.support import csv_file, rows_of, write_files
+from tests.support import csv_file, records, rows_of, write_dataset, write_files
 
 DELIVERY = {
     "report_general_data/a.csv": csv_file(
@@ -62,6 +63,20 @@ def test_a_dropped_table_is_rebuilt_from_the_archive(warehouse, landing, run, tm
     assert rows_of(warehouse.snapshots.tax, "reg_code", "emtak_field") == [("A", "sawmills")]
 
 
+def test_imported_rows_are_merged_modelled_and_streamed(warehouse, landing, run, tmp_path):
+    earlier = records("reg_code year quarter revenue source_file", ("B", 2022, 1, 2**33, "b.csv"))
+    run("import", "--data", write_dataset(tmp_path, tax_data=earlier))
+    run("merge", "--landing", landing)
+    assert rows_of(current_entities(warehouse).read(), "entity_id", "reg_code") == [
+        (1, "B"),
+        (2, "A"),
+    ]
+    assert "dangling_rows" in run("star", "--source", "snapshot")
+
+    warehouse.snapshots.tax.write.parquet(str(tmp_path / "inbox" / TAX.name))
+    assert str(2**33) in run("stream", "alerts", "--folder", str(tmp_path / "inbox"))
+
+
 def test_mistakes_are_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["query", "no_such_query", "--data", str(tmp_path)]) == 1
     assert "no_such_query" in capsys.readouterr().err

@@ -30,6 +30,18 @@ def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path, set
     assert read_back(spark, tmp_path) == (as_tuples(files), sorted(files))
 
 
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path, settings):
+    files = {"large.csv": [f"line {number}" for number in range(3000)]}
+    landing = Landing(spark, write_files(tmp_path, files))
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    with landing.numbered(landing.text()) as delivery:
+        # The executors are gone, and on the smaller cluster a new scan would be split otherwise.
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        settings({"spark.sql.files.maxPartitionBytes": "7k"})
+        assert rows_of(delivery.lines) == as_tuples(files)
+
+
 def test_windows_line_ends_and_a_missing_last_one_make_no_difference(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"one\r\n\r\nthree")
     assert read_back(spark, tmp_path)[0] == as_tuples({"a.csv": ["one", "", "three"]})

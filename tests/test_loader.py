@@ -93,6 +93,17 @@ def test_a_stop_between_writing_and_recording_doubles_nothing(
     assert warehouse.ledger.read().count() == 4
 
 
+def test_a_file_that_is_emptied_during_the_load_takes_no_rows_away(warehouse, landing):
+    Loader(warehouse, landing).run()
+    write_files(landing, {FIRST: tax_file("d")})
+    loader = Loader(warehouse, landing)
+    assert loader.check_pending() == [FIRST]
+    write_files(landing, {FIRST: []})
+    with pytest.raises(FileNotFoundError, match=FIRST):
+        loader.run()
+    assert staged(warehouse) == LOADED
+
+
 def test_strict_names_refuse_the_delivery_before_any_write(warehouse, landing):
     with pytest.raises(InputError, match=MISNAMED):
         load_feeds(warehouse, landing, options=LoadOptions(strict_names=True))
