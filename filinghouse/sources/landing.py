@@ -20,10 +20,16 @@ from filinghouse.functions.file_names import percent_decode
 from filinghouse.functions.values import whole_quotient
 from filinghouse.operators.joins import broadcast_if_small
 from filinghouse.scratch import cached, cut_lineage, new_scratch_folder
+from filinghouse.session import default_settings
 from filinghouse.sources.paths import full_uri, path_exists
 from filinghouse.steps import InputError
 
-LINES_PER_PIECE = 500_000
+MIN_LINES_PER_PIECE, MAX_LINES_PER_PIECE = 20_000, 1_000_000
+_PIECES_PER_CORE = 4
+
+# Spark reckons that opening a file costs as much as reading 4 MB. Parsing is far dearer than
+# reading, so by that measure a few large files among many small ones would get too few tasks.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
 _PIECE = r"/object_key=([^/]+)/first_line=([0-9]+)/[^/]+\z"
 
@@ -42,8 +48,11 @@ class Delivery:
     keys: list[str]
 
 
-def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Turn numbered lines, such as the raw archive's, back into CSV files in a new folder."""
+    if lines_per_piece is None:
+        pieces = _PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_piece = min(MIN_LINES_PER_PIECE + lines.count() // pieces, MAX_LINES_PER_PIECE)
     line_no = F.col("line_no")
     piece = Window.partitionBy("object_key", whole_quotient(line_no - 1, lines_per_piece))
     # Readers drop one byte order mark from the start of a file. Giving each piece its own keeps
@@ -102,7 +111,8 @@ class Landing:
         one reading of the files.
         """
         with cached(text.withColumn("position", F.monotonically_increasing_id())) as placed:
-            blocks = cut_lineage(self._blocks(placed))
+            with default_settings(self.spark, SCAN_SETTINGS):
+                blocks = cut_lineage(self._blocks(placed))
             lines = placed.join(broadcast_if_small(blocks), ["path", "block_start"]).select(
                 "object_key", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
             )

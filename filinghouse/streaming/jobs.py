@@ -21,7 +21,7 @@ from filinghouse.schemas import TEXT, schema_of
 from filinghouse.session import default_settings
 from filinghouse.sources.feeds import Feed
 from filinghouse.sources.keyed import KeyedTable
-from filinghouse.sources.landing import Landing
+from filinghouse.sources.landing import SCAN_SETTINGS, Landing
 from filinghouse.sources.literals import literal_table
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.streaming import updates
@@ -51,7 +51,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _STARTING, default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        with _STARTING, default_settings(self.rows.sparkSession, _STATE_SETTINGS | SCAN_SETTINGS):
             return (
                 self.rows.writeStream.outputMode("update")
                 .foreachBatch(lambda batch, _: self.write_batch(batch))
