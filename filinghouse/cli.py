@@ -17,6 +17,7 @@ from filinghouse.plans.access import register_for_sql
 from filinghouse.plans.refresh import control_totals, refresh_warehouse
 from filinghouse.plans.star import key_integrity, rebuild_star
 from filinghouse.prediction.audit_model import score_open_year
+from filinghouse.quality.deliveries import file_health
 from filinghouse.session import open_session
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
@@ -58,6 +59,15 @@ def _refresh(args: Namespace) -> None:
     _show(control_totals(warehouse))
 
 
+def _preview(args: Namespace) -> None:
+    """Check the files that wait to be loaded, and make them available to the trial queries."""
+    warehouse = _warehouse(args)
+    loader.preview_delivery(warehouse, args.landing)
+    lines = warehouse.snapshots.feed_lines
+    files = union_all(file_health(warehouse.read_staged(feed), lines, feed) for feed in FEEDS)
+    _show(files.orderBy(files["finding"] == "sound", "source_file"))
+
+
 def _load(args: Namespace) -> None:
     """Load new and changed feed files into staging."""
     loader.load_feeds(_warehouse(args), args.landing, _feeds(args), _load_options(args))
@@ -180,6 +190,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
     command(_refresh, warehouse, landing, loading, source, retry)
+    command(_preview, warehouse, landing)
     command(_load, warehouse, landing, feeds, loading)
     command(_rebuild, warehouse, landing, named_feeds, loading)
     command(_drop, warehouse, named_feeds)

@@ -18,7 +18,7 @@ from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
 from filinghouse.sources.feeds import FEEDS, Dialect, Feed
 
-# The candidates. Where a file fits several equally well, the earliest wins.
+# Where a file fits several formats or separators equally well, the earliest wins.
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd", "dd-MM-yyyy")
 
 

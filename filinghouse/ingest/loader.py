@@ -182,6 +182,16 @@ def load_feeds(
     export_snapshots(warehouse, feeds)
 
 
+def preview_delivery(warehouse: Warehouse, landing_folder: str) -> None:
+    """Put the lines of the pending files beside the snapshots as ``feed_lines``, unloaded.
+
+    The snapshot folder then has all that the checks and trial runs of a delivery need.
+    """
+    loader = Loader(warehouse, landing_folder)
+    with loader.read(loader.check_pending()) as delivery:
+        delivery.lines.write.parquet(warehouse.snapshots.path("feed_lines"), mode="overwrite")
+
+
 def drop_staging(warehouse: Warehouse, feed: Feed) -> None:
     """Drop a feed's staging table and forget its files, so that the next load brings them back."""
     table = warehouse.staging(feed)

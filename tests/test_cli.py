@@ -51,6 +51,17 @@ def test_a_month_of_work(spark, warehouse, landing, run, tmp_path):
     assert main(query) == 1
 
 
+def test_a_preview_shows_only_the_waiting_files_and_loads_nothing(warehouse, landing, run):
+    run("load", "--landing", landing, "--feed", TAX.name)
+    write_files(landing, {"tax_data/2023_i_kvartal.csv": ["header"]})
+    assert "emptied" in run("preview", "--landing", landing)
+    assert warehouse.snapshots.feed_lines.count() == 5
+    assert warehouse.staging(TAX).read().count() == 1
+
+    run("load", "--landing", landing)
+    assert ".csv" not in run("preview", "--landing", landing)
+
+
 def test_a_dropped_table_is_rebuilt_from_the_archive(warehouse, landing, run, tmp_path):
     restored = str(tmp_path / "restored")
     run("stream", "feeds", "--folder", landing)
