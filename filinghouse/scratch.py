@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinghouse.session import default_settings
 from filinghouse.steps import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are written, nothing reads the shuffles behind them again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -40,6 +44,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as Parquet in the shared folder.
+
+    Unlike a checkpoint, the copy is compressed and later reads take only the columns they need.
+    """
+    spark = rows.sparkSession
+    folder = new_scratch_folder(spark)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost blocks are recomputed from their lineage."""
