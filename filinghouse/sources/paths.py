@@ -1,5 +1,7 @@
 """Questions about a path, answered by the file system that Spark itself would use for it."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,20 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString().rstrip("/")
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a vocabulary."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
