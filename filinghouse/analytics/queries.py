@@ -53,6 +53,11 @@ def audit_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.daily_backlog(Dataset(spark, data_dir).general)
 
 
+def audit_counts_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each year's final audited and other filings, since recent years look too low."""
+    return timeliness.expected_filings(Dataset(spark, data_dir).general)
+
+
 def filing_season_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which weeks, weekends and single days the submissions pile up."""
     return timeliness.weekly_submissions(Dataset(spark, data_dir).general)

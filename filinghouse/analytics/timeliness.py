@@ -1,14 +1,19 @@
 """When reports come in, and which never do."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinghouse.analytics.audits import LAST_YEAR
+from filinghouse.analytics.audits import FIRST_YEAR, LAST_YEAR
 from filinghouse.analytics.filings import FILING, filings
 from filinghouse.functions.audit import FILING_DEADLINE_DAYS, is_audited
 from filinghouse.functions.dates import count_quarters
 from filinghouse.functions.values import or_zero, present
-from filinghouse.plans.calendar import FIRST_DAY, date_dim
+from filinghouse.plans.calendar import FIRST_DAY, date_dim, is_weekend
+
+# The last day up to which the register's submissions are known to be complete.
+LATEST_CUTOFF = date(2024, 7, 31)
 
 
 def filing_delays(general: DataFrame, deadline_days: int = FILING_DEADLINE_DAYS) -> DataFrame:
@@ -94,29 +99,76 @@ def daily_backlog(general: DataFrame, deadline_days: int = FILING_DEADLINE_DAYS)
 
 
 def weekly_submissions(general: DataFrame) -> DataFrame:
-    """The shape of the filing season: submissions per week, with the weekend's and the peak day's.
+    """The shape of the filing season: submissions per ISO week, its weekend and its busiest day.
 
-    A report counts once for each day on which it was submitted. A week that spans two months has
-    a row in each, so that weeks add up to months, quarters and years.
+    A report counts once for each day on which it was submitted, however odd the date. Of equally
+    busy days the last is named.
     """
-    sent = F.col("sent")
+    day, sent = F.col("submission_date"), F.col("sent")
     per_day = (
         general.where(present("report_id", "submission_date"))
-        .groupBy("report_id", F.col("submission_date").alias("full_date"))
+        .groupBy("report_id", day)
         .agg(F.bool_or(is_audited()).alias("audited"))
-        .groupBy("full_date")
+        .groupBy(day)
         .agg(F.count("*").alias("sent"), F.count_if("audited").alias("audited"))
     )
+    return per_day.groupBy(
+        F.date_sub(day, F.weekday(day)).alias("week_start"),
+        F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
+        F.weekofyear(day).alias("week"),
+    ).agg(
+        F.sum(sent).alias("submissions"),
+        F.sum("audited").alias("audited_submissions"),
+        or_zero(F.sum(F.when(is_weekend(day), sent))).alias("weekend_submissions"),
+        F.max_by(day, F.struct(sent, day)).alias("busiest_date"),
+        F.max(sent).alias("busiest_date_submissions"),
+    )
+
+
+def expected_filings(
+    general: DataFrame,
+    cutoff: date = LATEST_CUTOFF,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Estimate each year's final number of audited and other filings from those in by a cutoff.
+
+    A filing's age is the months from December of its fiscal year to its first submission. The
+    years that are old enough show by what factor counts grow from each age to the next, and a
+    younger year is multiplied by the factors still ahead of it: the chain-ladder method.
+    """
+    year, age, observed = F.col("fiscal_year"), F.col("age"), F.col("months_observed")
+
+    def age_on(day: Column) -> Column:
+        return F.greatest(12 * (F.year(day) - year - 1) + F.month(day), F.lit(0))
+
+    known = year.between(first_year, last_year) & (F.col("submission_date") <= F.lit(cutoff))
+    by_age = (
+        general.where(present("reg_code") & known)
+        .groupBy(*FILING)
+        .agg(F.bool_or(is_audited()).alias("audited"), F.min("submission_date").alias("first_sent"))
+        .groupBy(year, "audited", age_on(F.col("first_sent")).alias("age"))
+        .agg(F.count("*").alias("filed"))
+        .withColumn("months_observed", age_on(F.lit(cutoff)))
+    )
+
+    # From here on there is at most a row per year, flag and pair of months.
+    def filed_by(months: Column) -> Column:
+        return F.sum(F.when(age <= months, F.col("filed")))
+
+    step = F.col("step")
+    growths = (
+        by_age.withColumn("step", F.explode(F.sequence(F.lit(0), observed)))
+        .where(step < observed)
+        .groupBy("audited", step)
+        .agg((filed_by(step + 1) / filed_by(step)).alias("growth"))
+    )
+    years = by_age.groupBy(year, "audited", observed).agg(F.sum("filed").alias("filed"))
+    ahead = F.coalesce(F.product(F.when(step >= observed, F.col("growth"))), F.lit(1.0))
     return (
-        per_day.join(date_dim(general.sparkSession), "full_date")
-        .groupBy("year", "quarter", "month", "week")
-        .agg(
-            F.sum(sent).alias("submissions"),
-            F.sum("audited").alias("audited_submissions"),
-            or_zero(F.sum(F.when(F.col("is_weekend"), sent))).alias("weekend_submissions"),
-            F.max_by("day", F.struct(sent, "day")).alias("busiest_day"),
-            F.max(sent).alias("busiest_day_submissions"),
-        )
+        years.join(growths, "audited", "left")
+        .groupBy(*years.columns)
+        .agg((F.col("filed") * ahead).alias("expected_final"), (1 / ahead).alias("completeness"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIRST_DAY = date(2000, 1, 1)
@@ -12,6 +12,11 @@ DAYS = (LAST_DAY - FIRST_DAY).days + 1
 _SATURDAY = 5
 
 
+def is_weekend(day: Column) -> Column:
+    """True for a Saturday or Sunday."""
+    return F.weekday(day) >= _SATURDAY
+
+
 def date_dim(spark: SparkSession) -> DataFrame:
     """One row per day, numbered from 1. Weeks are ISO weeks; fiscal years are calendar years."""
     day = F.date_add(F.lit(FIRST_DAY), F.col("id").cast("int"))
@@ -24,7 +29,7 @@ def date_dim(spark: SparkSession) -> DataFrame:
         F.month(day).alias("month"),
         F.weekofyear(day).alias("week"),
         F.dayofmonth(day).alias("day"),
-        (F.weekday(day) >= _SATURDAY).alias("is_weekend"),
+        is_weekend(day).alias("is_weekend"),
     )
 
 

@@ -99,3 +99,28 @@ def test_each_finding_about_a_delivered_file(spark, staged):
     lines = lines_frame(spark, {key: editions[finding] for key, finding in keys.items()})
     health = deliveries.file_health(staged(TAX, "source_file", *list(zip(keys)) * 10), lines, TAX)
     assert dict(rows_of(health, "source_file", "finding")) == keys
+
+
+def test_a_week_stays_whole_across_the_end_of_a_month_or_year(staged):
+    days = [date(2022, 6, 30), *[date(2022, 7, 1)] * 2, date(2021, 12, 31), date(2022, 1, 1)]
+    rows = [(f"r{number}", day) for number, day in enumerate([*days, date(1999, 1, 3)])]
+    general = staged(GENERAL, "report_id submission_date", *rows, rows[0])
+    assert rows_of(timeliness.weekly_submissions(general)) == [
+        (date(1998, 12, 28), 1998, 53, 1, 0, 1, date(1999, 1, 3), 1),
+        (date(2021, 12, 27), 2021, 52, 2, 0, 1, date(2022, 1, 1), 1),
+        (date(2022, 6, 27), 2022, 26, 3, 0, 0, date(2022, 7, 1), 2),
+    ]
+
+
+def test_a_young_year_is_expected_to_grow_as_an_older_one_did(staged):
+    general = staged(
+        GENERAL,
+        "reg_code fiscal_year submission_date",
+        ("A", 2022, date(2022, 5, 1)),
+        ("B", 2022, date(2023, 3, 31)),
+        ("C", 2022, date(2023, 4, 1)),
+        ("A", 2023, date(2024, 2, 1)),
+        ("B", 2023, date(2024, 4, 1)),
+    )
+    expected = timeliness.expected_filings(general, cutoff=date(2024, 3, 31))
+    assert rows_of(expected) == [(2022, False, 15, 3, 3, 1), (2023, False, 3, 1, 1.5, 1 / 1.5)]
