@@ -63,9 +63,10 @@ def predict_year(
 ) -> DataFrame:
     """Predict a finished year from three quarters. Its AUC and confusion matrix are published."""
     scored, _ = score_held_out(tax, general, test_year)
-    quality = warehouse.published("audit_model_quality", _QUALITY)
-    quality.overwrite(classifier_quality(scored, ["year"]))
-    log.info("audit model on the held-out year: %s", quality.read().first())
+    quality = classifier_quality(scored, ["year"]).select(*_QUALITY.names).collect()
+    log.info("audit model on the held-out year: %s", quality)
+    table = warehouse.published("audit_model_quality", _QUALITY)
+    table.overwrite(literal_table(warehouse.spark, quality, _QUALITY))
     return scored.select("reg_code", "audited", "probability", "predicted")
 
 
@@ -162,8 +163,7 @@ def readable_coefficients(tax: DataFrame, general: DataFrame, penalty: float = 0
 
 def score_open_year(warehouse: Warehouse, tax: DataFrame, general: DataFrame) -> DataFrame:
     """Train and store a model for the quarters seen of the newest year, and publish its scores."""
-    year, quarter = tax.agg(F.max(F.struct("year", "quarter"))).first()[0] or (0, 1)
-    horizon = min(quarter, LAST_EARLY_QUARTER)
+    year, horizon = features.open_year(tax)
     examples = cut_lineage(features.examples(tax.where(F.col("year") < year), general, [horizon]))
     _stored_model(warehouse, horizon).overwrite(train(examples, year).to_table(warehouse.spark))
     return publish_scores(warehouse, tax.where(F.col("year") == year), horizon)

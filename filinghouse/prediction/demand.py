@@ -1,14 +1,38 @@
-"""How many audits the unfinished year will call for."""
+"""How many audits a year will call for, foretold from its first tax quarters.
+
+The audit model of ``score_open_year`` answers whether a report will be audited if one is filed.
+Many taxpayers never file, so summing its probabilities overstates demand. Here every taxpayer is
+an example, and one that files nothing counts as unaudited.
+"""
+
+import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.analytics.filings import filings, with_activity
-from filinghouse.prediction.features import ENTITY_YEAR
+from filinghouse.analytics.filings import filings
+from filinghouse.operators.latest import latest_per_key
+from filinghouse.operators.sets import union_all
+from filinghouse.prediction.audit_model import train, with_probability
+from filinghouse.prediction.features import ENTITY_YEAR, early_measures, open_year
+from filinghouse.scratch import cut_lineage
+from filinghouse.steps import side_by_side
+
+log = logging.getLogger(__name__)
+
+_RECENCY = ("quarter", "entity_name", "entity_type", "emtak_field")
+
 
+def expected_audits(tax: DataFrame, general: DataFrame) -> DataFrame:
+    """Per activity, the audits to expect in the newest year, beside those of the year before."""
+    year, horizon = open_year(tax)
+    return by_activity(_forecast(_taxpayer_years(tax, general, horizon), year), general)
 
-def expected_audits(scores: DataFrame, tax: DataFrame, general: DataFrame) -> DataFrame:
-    """Per activity, the audits to expect of the scored entities, beside theirs of the year before.
+
+def by_activity(scores: DataFrame, general: DataFrame) -> DataFrame:
+    """Add up each entity's ``probability`` by its ``emtak`` and year.
 
     ``spread`` is the standard deviation of that number if the probabilities are right and the
     entities independent. It says nothing of errors in the model itself.
@@ -16,7 +40,8 @@ def expected_audits(scores: DataFrame, tax: DataFrame, general: DataFrame) -> Da
     probability = F.col("probability")
     year_before = filings(general).withColumn("year", F.col("fiscal_year").cast("long") + 1)
     return (
-        with_activity(scores.join(year_before, ENTITY_YEAR, "left"), tax)
+        scores.select(*ENTITY_YEAR, "emtak", probability)
+        .join(year_before, ENTITY_YEAR, "left")
         .groupBy("emtak", "year")
         .agg(
             F.count("*").alias("entities"),
@@ -25,3 +50,40 @@ def expected_audits(scores: DataFrame, tax: DataFrame, general: DataFrame) -> Da
             F.count_if("audited").alias("audits_year_before"),
         )
     )
+
+
+def backtest(
+    tax: DataFrame, general: DataFrame, test_years: Sequence[int] = (2021, 2022), horizon: int = 2
+) -> DataFrame:
+    """The forecast for finished years beside their real audits, per activity. Totals are logged."""
+    examples = _taxpayer_years(tax.where(F.col("year") <= max(test_years)), general, horizon)
+    forecasts = [partial(_forecast, examples, year) for year in test_years]
+    compared = cut_lineage(
+        union_all(side_by_side(tax.sparkSession, forecasts))
+        .groupBy(F.col("year").alias("test_year"), "emtak")
+        .agg(
+            F.count("*").alias("entities"),
+            F.count_if("audited").alias("actual_audits"),
+            F.sum("probability").alias("expected_audits"),
+        )
+    )
+    totals = compared.groupBy("test_year").sum("actual_audits", "expected_audits")
+    for year, actual, expected in sorted(totals.collect()):
+        log.info("%d had %d audits; the forecast was off by %+.0f", year, actual, expected - actual)
+    return compared
+
+
+def _taxpayer_years(tax: DataFrame, general: DataFrame, horizon: int) -> DataFrame:
+    """Each entity-year with its early measures, its activity then, and whether it was audited."""
+    activities = latest_per_key(tax.where(F.col("quarter") <= horizon), ENTITY_YEAR, _RECENCY)
+    labels = filings(general).withColumnRenamed("fiscal_year", "year")
+    return cut_lineage(
+        early_measures(tax, [horizon])
+        .join(activities.select(*ENTITY_YEAR, F.col("emtak_field").alias("emtak")), ENTITY_YEAR)
+        .join(labels, ENTITY_YEAR, "left")
+        .fillna({"audited": False})
+    )
+
+
+def _forecast(examples: DataFrame, year: int) -> DataFrame:
+    return with_probability(examples.where(F.col("year") == year), train(examples, year))

@@ -16,6 +16,12 @@ LAST_EARLY_QUARTER = 3
 HORIZONS = (1, 2, 3)
 
 
+def open_year(tax: DataFrame) -> tuple[int, int]:
+    """The newest year in the tax rows, and how many of its early quarters have been reached."""
+    year, quarter = tax.agg(F.max(F.struct("year", "quarter"))).first()[0] or (0, 1)
+    return year, min(quarter, LAST_EARLY_QUARTER)
+
+
 def calendar_year_reports(general: DataFrame) -> DataFrame:
     """The reports whose fiscal year ends on 31 December, so that tax quarters line up with it."""
     end = F.col("period_end")

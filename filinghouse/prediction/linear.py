@@ -82,10 +82,13 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column, **settings)
 def fit_least_squares(
     rows: DataFrame, features: Features, label: Column, **settings
 ) -> LinearModel:
-    """Fit a linear regression in one pass. With too few rows to fix its terms, it predicts 0."""
+    """Fit a linear regression in one pass. A positive ``regParam`` makes any examples enough.
+
+    Without a single example it predicts 0.
+    """
     training, blank = _prepare(rows, features, label)
-    if blank.examples <= len(features):
-        log.warning("%d examples are too few to fit a regression", blank.examples)
+    if not blank.examples:
+        log.warning("there are no examples to fit a regression to")
         return blank
     return _fitted(blank, LinearRegression(solver="normal", **settings), training)
 

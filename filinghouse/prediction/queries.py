@@ -59,7 +59,13 @@ def score_open_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_audits_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the audits that each field of activity will need for the unfinished year."""
     data = Dataset(spark, data_dir)
-    return demand.expected_audits(score_open_year(spark, data_dir), data.tax, data.general)
+    return demand.expected_audits(data.tax, data.general)
+
+
+def audit_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on finished years how well half a year of tax data foretells the number of audits."""
+    data = Dataset(spark, data_dir)
+    return demand.backtest(data.tax, data.general)
 
 
 def forecast_annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,11 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))

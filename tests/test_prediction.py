@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filinghouse.prediction import audit_model, queries
-from filinghouse.prediction.demand import expected_audits
+from filinghouse.prediction import audit_model, demand, queries
 from filinghouse.prediction.evaluation import calibration, classifier_quality
+from filinghouse.prediction.linear import fit_least_squares
 from filinghouse.prediction.revenue_forecast import forecast_revenue
 from filinghouse.schemas import BOOLEAN, DOUBLE, INT, TEXT, schema_of
 from filinghouse.sources.dataset import Dataset
@@ -170,12 +170,49 @@ def test_calibration_puts_certainty_in_the_top_band(spark):
 
 
 def test_expected_audits_add_up_probabilities_by_activity(spark):
-    schema = schema_of(reg_code=TEXT, year=INT, probability=DOUBLE)
-    scores = table_of(spark, schema, ("A", 2024, 0.5), ("B", 2024, 0.1), ("C", 2024, 1.0))
-    activities = records("reg_code emtak_field", ("A", "mills"), ("B", "mills"), ("C", None))
+    schema = schema_of(reg_code=TEXT, year=INT, emtak=TEXT, probability=DOUBLE)
+    rows = [("A", 2024, "mills", 0.5), ("B", 2024, "mills", 0.1), ("C", 2024, None, 1.0)]
     filed = [("A", 2023), ("A", 2023), ("B", 2022), ("C", 2024)]
     general = frame(spark, GENERAL.schema, records("reg_code fiscal_year", *filed, audited="Jah"))
     assert_same_rows(
-        expected_audits(scores, frame(spark, TAX.schema, activities), general).collect(),
+        demand.by_activity(table_of(spark, schema, *rows), general).collect(),
         [("mills", 2024, 2, 0.6, math.sqrt(0.34), 1), (None, 2024, 1, 1.0, 0.0, 0)],
     )
+
+
+def test_half_a_year_foretells_the_audits_of_the_scored_entities(spark, large_data):
+    data = Dataset(spark, large_data)
+    half = data.tax.where("year < 2023 OR year = 2023 AND quarter <= 2")
+    expected = demand.expected_audits(half, data.general).toPandas().expected_audits.sum()
+    audited = data.general.where("fiscal_year = 2023 AND audited = 'Jah'").select("reg_code")
+    actual = audited.intersect(half.where("year = 2023").select("reg_code")).count()
+    assert expected == pytest.approx(actual, rel=0.15)
+
+
+def test_the_demand_forecast_is_close_in_total_and_beats_a_flat_share(spark, large_data):
+    data = Dataset(spark, large_data)
+    rows = demand.backtest(data.tax, data.general, (2020, 2021, 2022)).toPandas()
+    for year in (2021, 2022):
+        test, earlier = rows[rows.test_year == year], rows[rows.test_year < year]
+        actual, errors = test.actual_audits, test.expected_audits - test.actual_audits
+        assert abs(errors.sum()) <= max(0.08 * actual.sum(), 2.5 * math.sqrt(actual.sum()))
+        flat = test.entities * earlier.actual_audits.sum() / earlier.entities.sum()
+        assert errors.abs().sum() < (flat - actual).abs().sum()
+
+
+def test_a_trained_model_is_calibrated_and_its_reasons_add_up(spark, medium_data):
+    bands = queries.audit_model_calibration(spark, medium_data).toPandas()
+    size, predicted, observed = (bands.iloc[:, place] for place in (1, 2, 3))
+    assert size.sum() == (labelled(medium_data).year == 2023).sum()
+    assert np.average((predicted - observed).abs(), weights=size) < 0.05
+
+    reasons = queries.audit_prediction_reasons(spark, medium_data).toPandas().groupby("reg_code")
+    probability = reasons.probability.first()
+    assert np.ptp(np.log(probability / (1 - probability)) - reasons.contribution.sum()) < 1e-6
+
+
+def test_a_regression_learns_from_fewer_examples_than_it_has_terms(spark):
+    rows = table_of(spark, schema_of(x=DOUBLE), (1.0,), (3.0,))
+    inputs = {"x": F.col("x"), "square": F.col("x") ** 2, "constant": F.lit(1.0)}
+    model = fit_least_squares(rows, inputs, F.col("x") * 2, regParam=0.01)
+    assert [y for (y,) in rows_of(rows, model.score(inputs))] == pytest.approx([2, 6], abs=0.05)
