@@ -10,7 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from filinghouse.catalogue import QUERIES
-from filinghouse.ingest import loader, staging
+from filinghouse.ingest import archive, loader, staging
+from filinghouse.ingest.gate import Gate
+from filinghouse.ingest.rollback import undo_delivery
 from filinghouse.operators.sets import union_all
 from filinghouse.plans import incremental, publishing
 from filinghouse.plans.access import register_for_sql
@@ -21,7 +23,6 @@ from filinghouse.quality.deliveries import file_health
 from filinghouse.session import open_session
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
-from filinghouse.sources.landing import lay_out_files
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import RETRY_DELAY_SECONDS, InputError, retry_once
 from filinghouse.streaming import jobs
@@ -96,17 +97,29 @@ def _snapshot(args: Namespace) -> None:
     staging.export_snapshots(_warehouse(args), _feeds(args))
 
 
+def _archive(args: Namespace) -> None:
+    """Archive the files that wait to be loaded, byte for byte, without loading them."""
+    options = loader.LoadOptions(delivery_no=args.delivery)
+    loader.Loader(_warehouse(args), args.landing, _feeds(args), options).archive()
+
+
 def _restore(args: Namespace) -> None:
-    """Write archived files to a new landing folder, to replay a load."""
+    """Write archived files to a new landing folder, byte for byte, to replay a load."""
+    archived = archive.fetch_archived(_warehouse(args), _feeds(args), args.file, args.delivery)
+    archive.restore_files(archived, args.landing)
+
+
+def _undo(args: Namespace) -> None:
+    """Take a delivery back: rebuild staging and the snapshots from the archive without it."""
     warehouse = _warehouse(args)
-    archived = (staging.fetch_archived(warehouse, feed, args.file) for feed in _feeds(args))
-    lay_out_files(union_all(archived), args.landing)
+    undo_delivery(warehouse, args.delivery, loader.LoadOptions(detect_dialect=args.detect_dialect))
+    staging.export_snapshots(warehouse)
 
 
 def _star(args: Namespace) -> None:
     """Rebuild the star schema and check its keys."""
     warehouse = _warehouse(args)
-    rebuild_star(warehouse, args.source)
+    rebuild_star(warehouse, args.source, args.ordered_ids)
     _show(key_integrity(warehouse))
 
 
@@ -182,8 +195,13 @@ def _parser() -> ArgumentParser:
     feeds = _option("--feed", action="append", choices=_FEEDS, help="repeatable; default is all")
     named_feeds = _option("--feed", action="append", choices=_FEEDS, required=True)
     source = _option("--source", choices=("table", "snapshot"), default="table")
-    loading = _option("--append", action="store_true", help="keep a re-sent file's earlier rows")
-    loading.add_argument("--detect-dialect", action="store_true", help="infer each file's format")
+    delivery = _option("--delivery", type=int, help="its number; default is the latest")
+    dialect = _option("--detect-dialect", action="store_true", help="infer each file's format")
+    loading = ArgumentParser(add_help=False, parents=[delivery, dialect])
+    loading.add_argument("--append", action="store_true", help="keep a re-sent file's earlier rows")
+    loading.add_argument("--gate", action="store_true", help="hold back damaged or shrunken files")
+    loading.add_argument("--max-malformed-percent", type=int, default=Gate.max_malformed_percent)
+    loading.add_argument("--min-kept-percent", type=int, default=Gate.min_kept_percent)
     loading.add_argument("--strict-names", action="store_true", help="fail on a misnamed file")
     retry = _option("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
     output = _option("--output", help="new folder for the result; without it, show a preview")
@@ -196,9 +214,12 @@ def _parser() -> ArgumentParser:
     command(_drop, warehouse, named_feeds)
     command(_import, warehouse, data, feeds)
     command(_snapshot, warehouse, feeds)
-    restore = command(_restore, warehouse, landing, feeds)
+    command(_archive, warehouse, landing, feeds, delivery)
+    command(_undo, warehouse, dialect).add_argument("--delivery", type=int, required=True)
+    restore = command(_restore, warehouse, landing, feeds, delivery)
     restore.add_argument("--file", help="only the files with this base name")
-    command(_star, warehouse, source)
+    star = command(_star, warehouse, source)
+    star.add_argument("--ordered-ids", action="store_true", help="number entities by registry code")
     command(_merge, warehouse, landing)
     publish = command(_publish, warehouse, source, retry)
     publish.add_argument("--sink-format", help="Spark connector to send the documents to as well")
@@ -232,7 +253,10 @@ def _feeds(args: Namespace) -> list[Feed]:
 
 
 def _load_options(args: Namespace) -> loader.LoadOptions:
-    return loader.LoadOptions(args.append, args.detect_dialect, args.strict_names)
+    gate = Gate(args.max_malformed_percent, args.min_kept_percent) if args.gate else None
+    return loader.LoadOptions(
+        args.append, args.detect_dialect, args.strict_names, delivery_no=args.delivery, gate=gate
+    )
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

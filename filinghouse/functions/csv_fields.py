@@ -25,6 +25,13 @@ ANY_FIELD = rf'(?:[^"{_SEPARATOR}][^{_SEPARATOR}]*|(?:"[^"]*")*+)'
 SHORT_INTEGER = r'(?:-?[0-9]{1,9}|"(?:-?[0-9]{1,9})?"|)'
 SHORT_AMOUNT = r'(?:-?[0-9]{1,18}(?:\.[0-9]++)?|"(?:-?[0-9]{1,18}(?:\.[0-9]++)?)?"|)'
 
+# Months, and the days that they have in every year.
+_SURE_DAYS = (
+    ("(?:0[1-9]|1[0-2])", "(?:0[1-9]|1[0-9]|2[0-8])"),
+    ("(?:0[13-9]|1[0-2])", "(?:29|30)"),
+    ("(?:0[13578]|1[02])", "31"),
+)
+
 # No line holds a line break, so one can serve as a last field that marks the end.
 _END = "\n"
 
@@ -37,6 +44,18 @@ def consists_of(line: Column, separator: Column | str, fields: Sequence[str]) ->
     return F.regexp_like(line, _pattern(rf"\A{_SEPARATOR.join(fields)}\z", separator))
 
 
+def sure_date(formats: Sequence[Column | str]) -> str:
+    """A pattern for a field that is empty, or a day other than 29 February in a fixed format."""
+    days = [
+        form.replace(".", r"\.").replace("yyyy", "[1-9][0-9]{3}").replace("MM", m).replace("dd", d)
+        for form in formats
+        if isinstance(form, str)
+        for m, d in _SURE_DAYS
+    ]
+    day = "|".join([*days, ""])
+    return f'(?:{day}|"(?:{day})")'
+
+
 def raw_fields(line: Column, separator: Column | str) -> Column:
     """The fields of a line, still quoted, up to the first broken one or else an end mark."""
     between = F.lit(separator)

@@ -1,5 +1,7 @@
 """What the key of a delivered file says about it."""
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def quarter_of_numeral(numeral: Column) -> Column:
     return F.nullif(place, F.lit(0)).cast("int")
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo ``%XX`` escapes. In a path, unlike in a form, a plus sign is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def file_id(key: Column) -> Column:
+    """A digest of the key. Unlike the key, it is always fit to be the name of a folder."""
+    return F.sha2(key, 224)
+
+
+def file_id_of(key: str) -> str:
+    """The ``file_id`` of one key."""
+    return hashlib.sha224(key.encode()).hexdigest()

@@ -23,8 +23,10 @@ def per_positive(numerator: Column, divisor: Column) -> Column:
 
 
 def exact_total(name: str) -> Column:
-    """Aggregate: a sum that one absurd amount cannot make fail; null if it is beyond 64 bits."""
-    return F.sum(F.col(name).cast("decimal(19, 0)")).try_cast("long")
+    """Aggregate: an exact sum, whatever the order of the rows. One beyond 64 bits is an error."""
+    total = F.sum(F.col(name).cast("decimal(28, 0)"))
+    overflow = F.when(total.isNotNull(), F.raise_error(f"the sum of {name} is beyond 64 bits"))
+    return F.coalesce(total.try_cast("long"), overflow)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

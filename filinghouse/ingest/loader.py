@@ -1,28 +1,33 @@
 """The restartable load of a landing folder into staging."""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.functions.csv_fields import BYTE_ORDER_MARK
+from filinghouse import schemas
+from filinghouse.ingest.archive import FIRST_DELIVERY, archive_lines
 from filinghouse.ingest.dialects import by_file, detect_dialects, with_dialects
-from filinghouse.ingest.parsing import IGNORED, MISNAMED, classify_files
-from filinghouse.ingest.staging import archive_lines, export_snapshots, stage_delivery
+from filinghouse.ingest.gate import EDITION, LOADED, Gate, judge_files
+from filinghouse.ingest.parsing import MISNAMED, READY
+from filinghouse.ingest.staging import FILES_PER_BATCH, export_snapshots, stage_delivery
 from filinghouse.operators.latest import latest_per_key
-from filinghouse.scratch import cut_lineage
+from filinghouse.scratch import new_scratch_folder
+from filinghouse.sources.editions import replace_edition
 from filinghouse.sources.feeds import FEEDS, Feed
-from filinghouse.sources.landing import Delivery, Landing
+from filinghouse.sources.landing import Delivery, LandedFile, Landing
+from filinghouse.sources.paths import make_folder
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import InputError, side_by_side
 
 log = logging.getLogger(__name__)
 
-_MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+_MICROSECONDS = pa.timestamp("us", "UTC")
 
 
 @dataclass(frozen=True)
@@ -37,13 +42,18 @@ class LoadOptions:
         files_per_batch: How many files are written together, and at most redone after a stop.
         bytes_per_batch: The size at which a batch takes no more files. Its text is cached on
             the executors' memory and disks while it is written.
+        delivery_no: The number under which the files are archived and can be undone. Without one,
+            they count as part of the latest delivery.
+        gate: Limits beyond which a file is archived but held back from staging.
     """
 
     append: bool = False
     detect_dialect: bool = False
     strict_names: bool = False
-    files_per_batch: int = 2000
+    files_per_batch: int = FILES_PER_BATCH
     bytes_per_batch: int = 2**40
+    delivery_no: int | None = None
+    gate: Gate | None = None
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -72,7 +82,7 @@ class Loader:
     def run(self) -> int:
         """Load every pending file, and return how many there were."""
         pending = self.check_pending()
-        for batch in self._batches():
+        for batch in self.batches():
             self.write(batch)
             self.record(batch)
         return len(pending)
@@ -81,39 +91,21 @@ class Loader:
         """Report misnamed files, and return the keys of all files that are still to be done."""
         if self.options.strict_names:
             self.refuse_misnamed()
-        report_misnamed(self._pending_by_key.values())
-        return list(self._pending_by_key)
+        for key in self._pending:
+            if not self._is_well_named(key):
+                log.warning("misnamed file is archived but not loaded: %s", key)
+        return list(self._pending)
 
     def refuse_misnamed(self) -> None:
         """Raise an error if the landing folder holds a misnamed file."""
-        if file := self._files.where(F.col("status") == MISNAMED).first():
-            raise InputError(f"the delivery has misnamed files, such as {file.object_key}")
-
-    @contextmanager
-    def read(self, keys: Sequence[str]) -> Iterator[Delivery]:
-        """These files as a delivery. They are read once, however often their lines are used."""
-        files = [self._pending_by_key[key] for key in keys]
-        paths = [path for file in files for path in file.paths]
-        with self.landing.numbered(self._text.where(F.col("path").isin(paths))) as found:
-            # A file that went missing must not pass for an empty edition and take rows away.
-            with_text = {file.object_key for file in files if file.byte_count > _MARK_BYTES}
-            if missing := with_text.difference(found.keys):
-                raise FileNotFoundError(f"gone since it was listed: {min(missing)}")
-            yield Delivery(found.lines, list(keys))
+        for key in self._files:
+            if not self._is_well_named(key):
+                raise InputError(f"the delivery has misnamed files, such as {key}")
 
-    def write(self, keys: Sequence[str]) -> None:
-        """Archive and stage these files."""
-        with self.read(keys) as delivery:
-            write_delivery(self.warehouse, delivery, self.feeds, self.options)
-
-    def record(self, keys: Sequence[str]) -> None:
-        """Enter these files in the ledger as finished."""
-        finished = self._pending.where(F.col("object_key").isin(list(keys)))
-        self.warehouse.ledger.append(finished.withColumn("finished_at", F.current_timestamp()))
-
-    def _batches(self) -> Iterator[list[str]]:
+    def batches(self) -> Iterator[list[str]]:
+        """The keys of the pending files, in batches within the limits of the options."""
         batch, size = [], 0
-        for key, file in self._pending_by_key.items():
+        for key, file in self._pending.items():
             batch.append(key)
             size += file.byte_count
             if len(batch) == self.options.files_per_batch or size >= self.options.bytes_per_batch:
@@ -122,52 +114,110 @@ class Loader:
         if batch:
             yield batch
 
-    @cached_property
-    def _files(self) -> DataFrame:
-        return classify_files(self.landing.files(), self.feeds).where(F.col("status") != IGNORED)
-
-    @cached_property
-    def _pending(self) -> DataFrame:
-        edition = ["byte_count", "modified_at"]
-        ledger = self.warehouse.ledger.read()
-        finished = latest_per_key(ledger, ["object_key"], ["finished_at", *edition])
-        return cut_lineage(self._files.join(finished, ["object_key", *edition], "left_anti"))
-
-    @cached_property
-    def _pending_by_key(self) -> dict[str, Row]:
-        # Names only: a part of the listing that Spark holds anyway to plan the scan.
-        files = self._pending.select("object_key", "status", "byte_count", "paths").collect()
-        return {file.object_key: file for file in sorted(files)}
-
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self.landing.text()
+    def pending_lines(self) -> DataFrame:
+        """The lines of all pending files, copied to the shared folder a batch at a time."""
+        spark, schema = self.warehouse.spark, schemas.FEED_LINES
+        make_folder(spark, folder := new_scratch_folder(spark))
+        for batch in self.batches():
+            with self._read(batch) as delivery:
+                delivery.lines.select(*schema.names).write.parquet(folder, mode="append")
+        return spark.read.schema(schema).parquet(folder)
+
+    def archive(self) -> None:
+        """Archive the pending files without loading them. They stay pending."""
+        for batch in self.batches():
+            with self._read(batch) as delivery:
+                archive_lines(self.warehouse, delivery.lines, self.feeds, self._delivery_no)
 
+    def write(self, keys: Sequence[str]) -> None:
+        """Archive these files, and stage those that are not held back."""
+        number = self._delivery_no
+        with self._read(keys) as delivery:
+            steps = [
+                lambda: self._stage(delivery),
+                lambda: archive_lines(self.warehouse, delivery.lines, self.feeds, number),
+            ]
+            side_by_side(self.warehouse.spark, steps)
 
-def report_misnamed(files: Iterable[Row]) -> None:
-    """Log a warning for each misnamed one among rows of ``classify_files``."""
-    for file in files:
-        if file.status == MISNAMED:
-            log.warning("misnamed file is archived but not loaded: %s", file.object_key)
+    def record(self, keys: Sequence[str]) -> None:
+        """Enter these files in the ledger as finished."""
+        finished = self._editions(keys, self._delivery_no).coalesce(1)
+        self.warehouse.ledger.append(finished.withColumn("finished_at", F.current_timestamp()))
 
+    def _read(self, keys: Sequence[str]) -> AbstractContextManager[Delivery]:
+        return self.landing.read([self._pending[key] for key in keys])
+
+    def _stage(self, delivery: Delivery) -> None:
+        delivery, feeds = as_written(delivery, self.feeds, self.options)
+        if gate := self.options.gate:
+            files = self._editions(delivery.keys, self._delivery_no).where(F.col("status") == READY)
+            verdicts = judge_files(self.warehouse, delivery, files, feeds, gate)
+            admitted = [key for key, verdict in verdicts.items() if verdict == LOADED]
+            for key in sorted(verdicts.keys() - admitted):
+                log.warning("%s file is archived but held back: %s", verdicts[key], key)
+            delivery = Delivery(delivery.lines.where(F.col("object_key").isin(admitted)), admitted)
+        stage_delivery(self.warehouse, delivery, feeds, self.options.append)
+
+    def _is_well_named(self, key: str) -> bool:
+        return any(feed.accepts_file(key) for feed in self.feeds)
+
+    def _editions(self, keys: Sequence[str], delivery_no: int | None) -> DataFrame:
+        """What the listing says of these files, as rows for the ledger."""
+        files = [self._files[key] for key in keys]
+        status = [READY if self._is_well_named(key) else MISNAMED for key in keys]
+        columns = {
+            "object_key": pa.array(keys, pa.string()),
+            "feed": pa.array([key.partition("/")[0] for key in keys], pa.string()),
+            "status": pa.array(status, pa.string()),
+            "byte_count": pa.array([file.byte_count for file in files], pa.int64()),
+            "modified_at": pa.array([file.modified_at for file in files], _MICROSECONDS),
+            "delivery_no": pa.array([delivery_no] * len(keys), pa.int32()),
+        }
+        return self.warehouse.spark.createDataFrame(pa.table(columns))
 
-def write_delivery(
-    warehouse: Warehouse,
-    delivery: Delivery,
-    feeds: Sequence[Feed] = FEEDS,
-    options: LoadOptions = DEFAULT_OPTIONS,
-) -> None:
-    """Archive a delivery and stage it."""
-    lines = delivery.lines
+    @cached_property
+    def _files(self) -> dict[str, LandedFile]:
+        """Names, sizes and times only: the listing that any scan of the folder would hold."""
+        return {
+            file.object_key: file
+            for file in self.landing.files()
+            if any(feed.owns_file(file.object_key) for feed in self.feeds)
+        }
 
-    def stage() -> None:
-        if options.detect_dialect:
-            described = replace(delivery, lines=with_dialects(lines, detect_dialects(lines, feeds)))
-            stage_delivery(warehouse, described, [*map(by_file, feeds)], options.append)
-        else:
-            stage_delivery(warehouse, delivery, feeds, options.append)
+    @cached_property
+    def _pending(self) -> dict[str, LandedFile]:
+        if not self.warehouse.ledger.is_stored():
+            return self._files
+        ledger, number = self.warehouse.ledger.read(), self.options.delivery_no
+        if number is not None:
+            ledger = ledger.where(F.col("delivery_no") == number)
+        key, size, time, _ = EDITION
+        finished = latest_per_key(ledger, [key], ["finished_at", size, time])
+        pending = self._editions([*self._files], number).join(finished, [key, size, time], "anti")
+        return {name: self._files[name] for (name,) in sorted(pending.select(key).collect())}
 
-    side_by_side(warehouse.spark, [stage, lambda: archive_lines(warehouse, lines, feeds)])
+    @cached_property
+    def _delivery_no(self) -> int:
+        """A later delivery must not be overwritten by an earlier one, nor an undone one revived."""
+        loaded, undone = (
+            table.read().agg(F.max("delivery_no")).first()[0] if table.is_stored() else None
+            for table in (self.warehouse.archive, self.warehouse.undone_deliveries)
+        )
+        least = max(loaded or FIRST_DELIVERY, (undone or 0) + 1)
+        number = self.options.delivery_no
+        if number is not None and number < least:
+            raise InputError(f"delivery {number} is closed; use a number from {least} on")
+        return least if number is None else number
+
+
+def as_written(
+    delivery: Delivery, feeds: Sequence[Feed], options: LoadOptions
+) -> tuple[Delivery, Sequence[Feed]]:
+    """The delivery and the feeds that can read it, with each file's dialect if that is asked."""
+    if not options.detect_dialect:
+        return delivery, feeds
+    lines = with_dialects(delivery.lines, detect_dialects(delivery.lines, feeds))
+    return replace(delivery, lines=lines), [by_file(feed) for feed in feeds]
 
 
 def load_feeds(
@@ -182,14 +232,16 @@ def load_feeds(
     export_snapshots(warehouse, feeds)
 
 
-def preview_delivery(warehouse: Warehouse, landing_folder: str) -> None:
+def preview_delivery(
+    warehouse: Warehouse, landing_folder: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> None:
     """Put the lines of the pending files beside the snapshots as ``feed_lines``, unloaded.
 
     The snapshot folder then has all that the checks and trial runs of a delivery need.
     """
-    loader = Loader(warehouse, landing_folder)
-    with loader.read(loader.check_pending()) as delivery:
-        delivery.lines.write.parquet(warehouse.snapshots.path("feed_lines"), mode="overwrite")
+    loader = Loader(warehouse, landing_folder, options=options)
+    loader.check_pending()
+    replace_edition(loader.pending_lines(), warehouse.snapshots.path("feed_lines"))
 
 
 def drop_staging(warehouse: Warehouse, feed: Feed) -> None:

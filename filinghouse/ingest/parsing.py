@@ -16,14 +16,6 @@ from filinghouse.sources.feeds import FEEDS, Feed
 
 READY, MISNAMED, IGNORED = "ready", "misnamed", "ignored"
 
-# What a field of each type looks like when it is beyond doubt. No pattern can tell a real day.
-_SURELY_READABLE = {
-    schemas.TEXT: csv_fields.ANY_FIELD,
-    schemas.INT: csv_fields.SHORT_INTEGER,
-    schemas.MONEY: csv_fields.SHORT_AMOUNT,
-    schemas.DATE: "",
-}
-
 
 def classify_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add what each ``object_key`` tells: its feed, status, year and quarter.
@@ -75,19 +67,25 @@ def delivered_rows(lines: DataFrame, feed: Feed) -> DataFrame:
 def refused_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The data lines of a feed that do not load, each with its position and ``reason``.
 
-    The reason is ``shape`` for broken quoting or a wrong number of fields, and ``value`` if a
-    field cannot be read; ``bad_column`` then names the leftmost such field. Most lines are
-    cleared by one pattern match and never taken apart.
+    The reason is ``encoding`` for bytes that are not UTF-8, which show as U+FFFD here, ``shape``
+    for broken quoting or a wrong number of fields, and ``value`` if a field cannot be read;
+    ``bad_column`` then names the leftmost such field. Most lines are cleared by one pattern match
+    and never taken apart.
     """
-    beyond_doubt = csv_fields.consists_of(
-        F.col("line_text"),
-        feed.dialect.separator,
-        [_SURELY_READABLE[field.dataType] for field in feed.csv_fields],
+    line = F.col("line_text")
+    surely_readable = {
+        schemas.TEXT: csv_fields.ANY_FIELD,
+        schemas.INT: csv_fields.SHORT_INTEGER,
+        schemas.MONEY: csv_fields.SHORT_AMOUNT,
+        schemas.DATE: csv_fields.sure_date(feed.dialect.date_formats),
+    }
+    beyond_doubt = F.is_valid_utf8(line) & csv_fields.consists_of(
+        line, feed.dialect.separator, [surely_readable[field.dataType] for field in feed.csv_fields]
     )
     return (
         _judge(data_lines(lines, feed).where(~beyond_doubt), feed)
         .where(F.col("reason").isNotNull())
-        .withColumn("feed", F.lit(feed.name))
+        .withColumns({"feed": F.lit(feed.name), "line_text": F.make_valid_utf8(line)})
         .select("object_key", "line_no", "feed", "reason", "bad_column", "line_text")
     )
 
@@ -106,7 +104,11 @@ def _judge(lines: DataFrame, feed: Feed) -> DataFrame:
         for place, field in enumerate(fields)
         if field.dataType != schemas.TEXT
     ]
-    reason = F.when(texts.isNull(), "shape").when(F.col("bad_column").isNotNull(), "value")
+    reason = (
+        F.when(~F.is_valid_utf8("line_text"), "encoding")
+        .when(texts.isNull(), "shape")
+        .when(F.col("bad_column").isNotNull(), "value")
+    )
     return (
         unquoted.withColumns(values)
         .withColumn("bad_column", F.coalesce(*unreadable, F.lit(None).cast(schemas.TEXT)))

@@ -5,21 +5,26 @@ be examined before it is let into the live warehouse.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinghouse.functions.audit import is_audited
+from filinghouse.functions.file_names import base_name
 from filinghouse.functions.values import or_zero
-from filinghouse.ingest import parsing, staging
+from filinghouse.ingest import archive, parsing, staging
 from filinghouse.ingest.dialects import by_file, detect_dialects, with_dialects
-from filinghouse.ingest.loader import Loader, load_feeds, rebuild_staging
+from filinghouse.ingest.gate import Gate
+from filinghouse.ingest.loader import Loader, LoadOptions, load_feeds, rebuild_staging
+from filinghouse.ingest.rollback import standing_editions, undo_delivery
 from filinghouse.operators.sets import union_all
-from filinghouse.scratch import cut_lineage
+from filinghouse.scratch import cut_lineage, new_scratch_folder
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
-from filinghouse.sources.landing import scratch_landing
+from filinghouse.sources.landing import Landing, scratch_landing, with_line_text
 from filinghouse.sources.warehouse import Warehouse
+from filinghouse.steps import side_by_side
 
 
 def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +46,26 @@ def raw_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every feed file unchanged, for tracing and replay, and return the archived lines."""
     warehouse = Warehouse.scratch(spark)
     lines = staging.grouped_by_file(Dataset(spark, data_dir).feed_lines, "object_key")
-    staging.archive_lines(warehouse, lines)
-    return warehouse.archive.read()
+    archive.archive_lines(warehouse, lines)
+    file_name = base_name(F.col("object_key")).alias("file_name")
+    archived = with_line_text(warehouse.archive.read())
+    return archived.select("object_key", "line_no", "feed", file_name, "line_text")
+
+
+def landing_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each later delivery byte for byte, restore it, and measure the restored files."""
+    warehouse, landed = Warehouse.scratch(spark), _land_later_deliveries(Dataset(spark, data_dir))
+    for number, folder in landed.items():
+        Loader(warehouse, folder, options=LoadOptions(delivery_no=number)).archive()
+
+    def restore(number: int) -> DataFrame:
+        folder = new_scratch_folder(spark)
+        archive.restore_files(archive.fetch_archived(warehouse, delivery_no=number), folder)
+        digests = archive.file_digests(Landing(spark, folder))
+        return digests.select(F.lit(number).alias("delivery_no"), "*")
+
+    numbers = landed or [archive.FIRST_DELIVERY]
+    return union_all(side_by_side(spark, [partial(restore, number) for number in numbers]))
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +94,10 @@ def load_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_unknown_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files without being told how they are written; show what each was found to be."""
     warehouse, lines = Warehouse.scratch(spark), Dataset(spark, data_dir).feed_lines
-    delivery, dialects = staging.delivery_of(lines), detect_dialects(lines)
-    described = replace(delivery, lines=with_dialects(delivery.lines, dialects))
-    staging.stage_delivery(warehouse, described, [by_file(feed) for feed in FEEDS])
+    dialects = detect_dialects(lines)
+    for delivery in staging.deliveries_of(lines):
+        described = replace(delivery, lines=with_dialects(delivery.lines, dialects))
+        staging.stage_delivery(warehouse, described, [by_file(feed) for feed in FEEDS])
     loaded = staging.file_totals(warehouse).withColumnRenamed("source_file", "object_key")
     refused = warehouse.quarantine.read().groupBy("object_key").count()
     return (
@@ -109,7 +133,8 @@ def staging_reload_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     before = cut_lineage(
         staging.file_totals(warehouse).select(*file, F.col("row_count").alias("rows_before"))
     )
-    staging.stage_delivery(warehouse, staging.delivery_of(data.feed_lines))
+    for delivery in staging.deliveries_of(data.feed_lines):
+        staging.stage_delivery(warehouse, delivery)
 
     delivered = parsing.ready_files(data.feed_lines).withColumn("delivered", F.lit(True))
     action = (
@@ -200,6 +225,78 @@ def staging_drop_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gated_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries in turn, holding back damaged and shrunken files; show each verdict."""
+    warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
+    first, later, _ = side_by_side(
+        spark,
+        [
+            lambda: scratch_landing(data.feed_lines),
+            lambda: _land_later_deliveries(data),
+            lambda: staging.import_snapshots(warehouse, data),
+        ],
+    )
+    totals = []
+    for number, folder in {archive.FIRST_DELIVERY: first, **later}.items():
+        Loader(warehouse, folder, options=LoadOptions(delivery_no=number, gate=Gate())).run()
+        measured = staging.file_totals(warehouse).withColumn("delivery_no", F.lit(number))
+        totals.append(cut_lineage(measured))
+
+    edition = ["delivery_no", "source_file"]
+    verdicts = warehouse.verdicts.read().withColumnRenamed("object_key", "source_file")
+    return verdicts.join(union_all(totals), edition, "left").select(
+        *edition,
+        "rows_before",
+        "data_lines",
+        "good_lines",
+        "verdict",
+        or_zero("row_count").alias("rows_after"),
+        F.col("amount_total").alias("amount_after"),
+    )
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the later deliveries, undo the last, and show what that did to each file's rows."""
+    warehouse, landed = Warehouse.scratch(spark), _land_later_deliveries(Dataset(spark, data_dir))
+    files_loaded = 0
+    for number, folder in landed.items():
+        files_loaded = Loader(warehouse, folder, options=LoadOptions(delivery_no=number)).run()
+    file = ["source_file", "feed"]
+    before = cut_lineage(
+        staging.file_totals(warehouse).select(*file, F.col("row_count").alias("rows_before"))
+    )
+    if files_loaded:
+        undo_delivery(warehouse, max(landed))
+
+    files = warehouse.ledger.read().where(F.col("status") == parsing.READY)
+    return (
+        files.select("object_key", "feed")
+        .distinct()
+        .join(standing_editions(warehouse), "object_key", "left")
+        .withColumnRenamed("object_key", "source_file")
+        .join(before, file, "left")
+        .join(staging.file_totals(warehouse), file, "left")
+        .select(
+            *file,
+            or_zero("rows_before").alias("rows_before"),
+            or_zero("row_count").alias("rows_after"),
+            F.col("delivery_no").alias("restored_delivery"),
+            F.col("amount_total").alias("amount_after"),
+        )
+    )
+
+
+def _land_later_deliveries(data: Dataset) -> dict[int, str]:
+    """For each delivery after the first, in order, a folder with its whole files."""
+    lines = data.landing_lines
+    numbers = sorted(number for (number,) in lines.select("delivery_no").distinct().collect())
+
+    def land(number: int) -> str:
+        return scratch_landing(lines.where(F.col("delivery_no") == number), lines_per_piece=None)
+
+    return dict(zip(numbers, side_by_side(data.spark, [partial(land, n) for n in numbers])))
+
+
 def _load_one_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_feeds(warehouse, _landing_of(Dataset(spark, data_dir).feed_lines, feed), [feed])

@@ -1,22 +1,28 @@
-"""Writing deliveries to the staging namespace: typed rows, refused lines and raw copies."""
+"""Writing deliveries to the staging tables and the quarantine, and exporting snapshots."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.functions.file_names import base_name, top_folder
 from filinghouse.ingest.parsing import delivered_rows, ready_files, refused_lines
 from filinghouse.operators.joins import broadcast_if_small
 from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
 from filinghouse.sources.dataset import Dataset
+from filinghouse.sources.editions import CURRENT_EDITION
 from filinghouse.sources.feeds import FEEDS, Feed
 from filinghouse.sources.landing import Delivery
+from filinghouse.sources.paths import path_exists, write_bytes
+from filinghouse.sources.tables import of_files
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import side_by_side
 
+FILES_PER_BATCH = 2000
+
 
 def stage_delivery(
     warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed] = FEEDS, append: bool = False
@@ -26,22 +32,21 @@ def stage_delivery(
     A file replaces the rows of its earlier edition, even if it has none itself, so staging a
     delivery twice equals staging it once. With ``append`` the earlier rows stay.
     """
-    concerned = [feed for feed in feeds if any(key.startswith(feed.name) for key in delivery.keys)]
+    concerned = [feed for feed in feeds if any(map(feed.accepts_file, delivery.keys))]
     if not concerned:
         return
+    files = of_files(key for feed in concerned for key in delivery.keys if feed.accepts_file(key))
 
     def stage(feed: Feed) -> None:
         table, rows = warehouse.staging(feed), delivered_rows(delivery.lines, feed)
-        file = F.col("source_file")
         if append:
             table.append(rows)
         else:
-            table.replace_where(rows, file.isin(delivery.keys) & feed.accepts(file))
+            table.replace_where(rows, of_files(filter(feed.accepts_file, delivery.keys)))
 
     def quarantine() -> None:
         refused = union_all(refused_lines(delivery.lines, feed) for feed in concerned)
-        own = F.col("feed").isin([feed.name for feed in concerned])
-        warehouse.quarantine.replace_where(refused, own & F.col("object_key").isin(delivery.keys))
+        warehouse.quarantine.replace_where(refused, files)
 
     side_by_side(warehouse.spark, [quarantine, *(partial(stage, feed) for feed in concerned)])
 
@@ -53,29 +58,23 @@ def after_delivery(staged: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame
     return delivered_rows(lines, feed).unionByName(kept)
 
 
-def archive_lines(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Keep every line of the feeds' files, misnamed ones too, in place of any earlier copy."""
-    key = F.col("object_key")
-    owned = F.array_contains(F.array(*(feed.owns(key) for feed in feeds)), True)
-    warehouse.archive.overwrite(
-        lines.where(owned).withColumns({"feed": top_folder(key), "file_name": base_name(key)})
-    )
-
-
-def fetch_archived(warehouse: Warehouse, feed: Feed, file_name: str | None = None) -> DataFrame:
-    """The archived lines of a feed, or of its files with this base name. No other is opened."""
-    lines = warehouse.archive.read().where(F.col("feed") == feed.name)
-    return lines.where(F.col("object_key").endswith(f"/{file_name}")) if file_name else lines
-
-
 def export_snapshots(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Replace each feed's Parquet snapshot with the whole of its staging table."""
+    """Replace each feed's Parquet snapshot with its whole staging table, unless it is current.
+
+    Every write gives its files new names, so a digest of the table's file names, left in the
+    snapshot, tells whether the table has changed since.
+    """
+    spark = warehouse.spark
 
     def export(feed: Feed) -> None:
         rows = warehouse.staging(feed).read()
-        rows.write.parquet(warehouse.snapshots.path(feed.name), mode="overwrite")
+        state = hashlib.sha224("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+        mark = f"{warehouse.snapshots.path(feed.name)}/{CURRENT_EDITION}/_copy_of_{state}"
+        if not path_exists(spark, mark):
+            warehouse.write_snapshot(feed, rows)
+            write_bytes(spark, mark, b"")
 
-    side_by_side(warehouse.spark, [partial(export, feed) for feed in feeds])
+    side_by_side(spark, [partial(export, feed) for feed in feeds])
 
 
 def import_snapshots(warehouse: Warehouse, source: Dataset, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -98,10 +97,12 @@ def file_totals(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFram
     )
 
 
-def delivery_of(lines: DataFrame) -> Delivery:
-    """A table of numbered lines, such as the raw archive, as a delivery to stage."""
+def deliveries_of(lines: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> Iterator[Delivery]:
+    """A table of numbered lines as deliveries to stage, a batch of whole files at a time."""
     files = lines.select("object_key").distinct()
-    return Delivery(grouped_by_file(lines, "object_key"), [key for (key,) in files.collect()])
+    for keys in batched((key for (key,) in files.toLocalIterator()), files_per_batch):
+        batch = lines.where(F.col("object_key").isin(*keys))
+        yield Delivery(grouped_by_file(batch, "object_key"), list(keys))
 
 
 def grouped_by_file(rows: DataFrame, file_column: str) -> DataFrame:

@@ -14,6 +14,7 @@ def register_for_sql(warehouse: Warehouse) -> None:
     ``current_reports``.
     """
     paper_trail = [warehouse.archive, warehouse.quarantine, warehouse.ledger]
+    paper_trail += [warehouse.verdicts, warehouse.undone_deliveries]
     for table in [*map(warehouse.staging, FEEDS), *paper_trail, *map(warehouse.star, STAR_TABLES)]:
         if table.is_stored():
             table.create_if_absent()

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from filinghouse import schemas
 from filinghouse.functions.values import present
-from filinghouse.ingest.loader import Loader, write_delivery
+from filinghouse.ingest.loader import Loader, LoadOptions
 from filinghouse.ingest.parsing import delivered_rows, ready_files
-from filinghouse.ingest.staging import export_snapshots
+from filinghouse.ingest.staging import FILES_PER_BATCH, export_snapshots
 from filinghouse.operators.changes import DELETED, differences
 from filinghouse.operators.joins import broadcast_if_small
 from filinghouse.operators.keys import with_dense_id
@@ -53,14 +53,16 @@ def current_financial_fact(warehouse: Warehouse) -> KeyedTable:
     )
 
 
-def merge_delivery(warehouse: Warehouse, landing_folder: str) -> None:
+def merge_delivery(
+    warehouse: Warehouse, landing_folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Load the pending files, and merge them into the three current tables.
 
     A table that is still empty is first filled from staging. The merges come before the files
     are staged and recorded, so a run that stops anywhere is completed by the next one. Files that
     another job loads are no longer pending, so a warehouse that is merged is loaded only here.
     """
-    loader = Loader(warehouse, landing_folder)
+    loader = Loader(warehouse, landing_folder, options=LoadOptions(files_per_batch=files_per_batch))
     general, financial, tax = (warehouse.read_staged(feed) for feed in FEEDS)
     reports, entities = current_reports(warehouse), current_entities(warehouse)
     fact = current_financial_fact(warehouse)
@@ -72,15 +74,17 @@ def merge_delivery(warehouse: Warehouse, landing_folder: str) -> None:
         fact.merge(models.financial_performance_fact(financial, models.report_ids(general)))
 
     if pending := loader.check_pending():
-        with loader.read(pending) as delivery:
-            new_reports, new_taxes = (delivered_rows(delivery.lines, f) for f in (GENERAL, TAX))
-            merges = [
-                lambda: merge_reports(reports, new_reports),
-                lambda: merge_entities(entities, new_reports, new_taxes),
-                lambda: merge_financial_fact(fact, general, financial, delivery.lines),
-            ]
-            side_by_side(warehouse.spark, merges)
-            write_delivery(warehouse, delivery)
+        lines = loader.pending_lines()
+        new_reports, new_taxes = (delivered_rows(lines, feed) for feed in (GENERAL, TAX))
+        merges = [
+            lambda: merge_reports(reports, new_reports),
+            lambda: merge_entities(entities, new_reports, new_taxes),
+            lambda: merge_financial_fact(fact, general, financial, lines),
+        ]
+        side_by_side(warehouse.spark, merges)
+        for batch in loader.batches():
+            loader.write(batch)
+        # All at once: a report in two files must meet both again if the merge is repeated.
         loader.record(pending)
     for table in (reports, entities, fact):
         table.compact()

@@ -46,10 +46,10 @@ def latest_attributes(general: DataFrame, tax: DataFrame) -> DataFrame:
     return latest_reports(general).join(latest_tax_rows(tax), "reg_code", "full")
 
 
-def entity_dim(general: DataFrame, tax: DataFrame) -> DataFrame:
-    """One row per entity, numbered in order of registry code so that a rebuild repeats its ids."""
+def entity_dim(general: DataFrame, tax: DataFrame, ordered: bool = False) -> DataFrame:
+    """One row per entity. ``ordered`` costs a sort, and makes a rebuild repeat its ids."""
     entities = latest_attributes(general, tax).select("reg_code", *ENTITY_ATTRIBUTES)
-    return with_dense_id(entities, "entity_id", order_by=entities.columns)
+    return with_dense_id(entities, "entity_id", order_by=entities.columns if ordered else ())
 
 
 def fy_report_dim(general: DataFrame, entities: DataFrame, dates: DataFrame) -> DataFrame:

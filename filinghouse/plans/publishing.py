@@ -60,6 +60,6 @@ def publish_counts(warehouse: Warehouse, source: StagingSource = "table") -> Non
 def copy_documents(warehouse: Warehouse, sink_format: str, options: Mapping[str, str]) -> None:
     """Send the published documents to another store through its Spark connector.
 
-    They are appended, which a store keyed by ``_id`` takes as an upsert.
+    They replace what the target holds, so that it has each once, and none of a group that is gone.
     """
-    warehouse.documents.read().write.format(sink_format).options(**options).mode("append").save()
+    warehouse.documents.read().write.save(format=sink_format, mode="overwrite", **options)

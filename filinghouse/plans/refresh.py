@@ -38,17 +38,19 @@ def refresh_warehouse(
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, summed amounts and audited reports in each staging and star table, as stored."""
+    tables = [*map(warehouse.staging, FEEDS), *map(warehouse.star, STAR_TABLES)]
+    return union_all(table_totals(table.name, table.read()) for table in tables)
+
+
+def table_totals(name: str, rows: DataFrame) -> DataFrame:
+    """The control totals of the rows of one feed or star table."""
     amounts = {feed.name: feed.control_total() for feed in FEEDS}
     amounts |= dict.fromkeys(("financial_performance_fact", "tax_fact"), exact_total("revenue"))
     audited = {GENERAL.name: F.count_if(is_audited()), "fy_report_dim": F.count_if("audited")}
     nothing = F.lit(None).cast(LONG)
-    tables = [*map(warehouse.staging, FEEDS), *map(warehouse.star, STAR_TABLES)]
-    return union_all(
-        table.read().agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            amounts.get(table.name, nothing).alias("amount_total"),
-            audited.get(table.name, nothing).alias("audited_rows"),
-        )
-        for table in tables
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        amounts.get(name, nothing).alias("amount_total"),
+        audited.get(name, nothing).alias("audited_rows"),
     )

@@ -1,4 +1,4 @@
-WITH reports AS ($fy_report_dim), facts AS ($financial_fact_rows)
+WITH reports AS ($report_dim_rows), facts AS ($financial_fact_rows)
 SELECT
     'date_dim' AS table_name, count(*) AS row_count, count(*) AS distinct_ids,
     NULL::BIGINT AS entities, NULL::BIGINT AS undated_rows, 0::BIGINT AS dangling_rows

@@ -10,7 +10,7 @@ SELECT * FROM (
     UNION ALL SELECT 'tax_data', count(*), try_cast(sum(revenue) AS BIGINT), NULL FROM tax
     UNION ALL SELECT 'date_dim', count(*), NULL, NULL FROM ($calendar_days)
     UNION ALL SELECT 'entity_dim', count(*), NULL, NULL FROM ($entity_attributes)
-    UNION ALL SELECT 'fy_report_dim', count(*), NULL, count(*) FILTER (audited) FROM ($fy_report_dim)
+    UNION ALL SELECT 'fy_report_dim', count(*), NULL, count(*) FILTER (audited) FROM ($report_dim_rows)
     UNION ALL SELECT 'financial_performance_fact', count(*), try_cast(sum(revenue) AS BIGINT), NULL FROM ($financial_fact_rows)
     UNION ALL SELECT 'tax_fact', count(*), try_cast(sum(revenue) AS BIGINT), NULL FROM ($tax_fact_rows)
 )

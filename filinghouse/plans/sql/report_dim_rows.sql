@@ -6,4 +6,4 @@ SELECT
     fiscal_year, period_start, period_end, submission_date,
     audited IS NOT DISTINCT FROM 'Jah' AS audited,
     audit_type, audit_decision, reg_code
-FROM report_general_data JOIN ($entity_dim) USING (reg_code)
+FROM report_general_data JOIN ($numbered_entities) USING (reg_code)

@@ -2,7 +2,7 @@ WITH reported AS (
     SELECT
         CASE WHEN fiscal_year_id IS NOT NULL THEN fiscal_year END AS year,
         reg_code, emtak, bool_or(audited) AS audited, max(revenue) AS reported_revenue
-    FROM ($fy_report_dim)
+    FROM ($report_dim_rows)
     LEFT JOIN ($report_figures) ON report_id = fy_report_id
     LEFT JOIN ($latest_tax_rows) USING (reg_code)
     GROUP BY ALL

@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinghouse.functions.values import or_zero
 from filinghouse.operators.joins import lookup
 from filinghouse.operators.sets import union_all
 from filinghouse.plans import models
 from filinghouse.plans.calendar import date_dim
+from filinghouse.scratch import cut_lineage
 from filinghouse.sources.feeds import FEEDS
 from filinghouse.sources.warehouse import StagingSource, Warehouse
 from filinghouse.steps import side_by_side
@@ -26,16 +28,18 @@ def expose_staging(warehouse: Warehouse, source: StagingSource = "table") -> lis
 
 def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a star table with these rows, and return it as stored."""
-    table = warehouse.star(name)
-    table.overwrite(rows)
-    return table.read()
+    warehouse.write_model(name, rows)
+    return warehouse.star(name).read()
 
 
-def rebuild_star(warehouse: Warehouse, source: StagingSource = "table") -> None:
+def rebuild_star(
+    warehouse: Warehouse, source: StagingSource = "table", ordered_ids: bool = False
+) -> None:
     """Replace the three dimensions and two facts.
 
     Each model reads the stored dimension that it points to, so it carries the ids that were
     really written. All five are always rebuilt, so running again mends a build that stopped.
+    With ``ordered_ids``, entities are numbered in the order of their registry codes.
     """
     spark = warehouse.spark
     general, financial, tax = expose_staging(warehouse, source)
@@ -44,7 +48,7 @@ def rebuild_star(warehouse: Warehouse, source: StagingSource = "table") -> None:
         spark,
         [
             lambda: store("date_dim", date_dim(spark)),
-            lambda: store("entity_dim", models.entity_dim(general, tax)),
+            lambda: store("entity_dim", models.entity_dim(general, tax, ordered_ids)),
         ],
     )
 
@@ -74,31 +78,34 @@ def key_integrity(warehouse: Warehouse) -> DataFrame:
         dangling = _dangles("entity_id", "has_entity") | _dangles("date_id", "has_date")
         return linked.withColumn("dangling", dangling)
 
-    reports = warehouse.star("fy_report_dim").read()
-    reports = follow(reports.withColumnRenamed("fiscal_year_id", "date_id"))
+    reports = warehouse.star("fy_report_dim").read().withColumnRenamed("fiscal_year_id", "date_id")
     taxes = follow(warehouse.star("tax_fact").read())
     codes = F.count_distinct("reg_code").alias("entities")
-    links = [
-        codes,
-        F.count_if(F.col("date_id").isNull()).alias("undated_rows"),
-        F.count_if("dangling").alias("dangling_rows"),
-    ]
+    counts = {
+        "row_count": F.count("*"),
+        "undated_rows": F.count_if(F.col("date_id").isNull()),
+        "dangling_rows": F.count_if("dangling"),
+    }
+    counted = [count.alias(name) for name, count in counts.items()]
+    reports = cut_lineage(follow(reports).groupBy("fy_report_id", "reg_code").agg(*counted))
+    summed = [or_zero(F.sum(name)).alias(name) for name in counts]
 
     # A report id may repeat on both sides, so each side is joined to the other's distinct ids.
     facts = warehouse.star("financial_performance_fact").read()
     known = reports.select("fy_report_id").distinct().withColumn("has_report", F.lit(True))
     reached = lookup(reports, facts.select("fy_report_id").distinct(), "fy_report_id", "inner")
-    lost = F.count_if(_dangles("fy_report_id", "has_report")).alias("dangling_rows")
+    facts = lookup(facts, known, "fy_report_id")
+    rows, lost = counted[0], F.count_if(_dangles("fy_report_id", "has_report"))
 
     measured = [
-        ("date_dim", dates.agg(*_sizes("date_id"))),
-        ("entity_dim", entities.agg(*_sizes("entity_id"), codes)),
-        ("fy_report_dim", reports.agg(*_sizes("fy_report_id"), *links)),
-        ("tax_fact", taxes.agg(*_sizes("tax_data_id"), *links)),
+        ("date_dim", dates.agg(rows, _ids("date_id"))),
+        ("entity_dim", entities.agg(rows, _ids("entity_id"), codes)),
+        ("fy_report_dim", reports.agg(_ids("fy_report_id"), codes, *summed)),
+        ("tax_fact", taxes.agg(_ids("tax_data_id"), codes, *counted)),
         ("financial_performance_fact", reached.agg(codes)),
         (
             "financial_performance_fact",
-            lookup(facts, known, "fy_report_id").agg(*_sizes("financial_performance_id"), lost),
+            facts.agg(rows, _ids("financial_performance_id"), lost.alias("dangling_rows")),
         ),
     ]
     parts = union_all(part.select(F.lit(name).alias("table_name"), "*") for name, part in measured)
@@ -109,8 +116,8 @@ def key_integrity(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _sizes(own_id: str) -> list[Column]:
-    return [F.count("*").alias("row_count"), F.count_distinct(own_id).alias("distinct_ids")]
+def _ids(own_id: str) -> Column:
+    return F.count_distinct(own_id).alias("distinct_ids")
 
 
 def _dangles(key: str, found: str) -> Column:

@@ -13,7 +13,7 @@ SELECT
     (SELECT count(*) FROM ($financial_fact_rows)) AS model_rows
 FROM units
 UNION ALL
-SELECT 'fy_report_dim', count(*), count(*) - count(reg_code), 0, 0, (SELECT count(*) FROM ($fy_report_dim))
+SELECT 'fy_report_dim', count(*), count(*) - count(reg_code), 0, 0, (SELECT count(*) FROM ($report_dim_rows))
 FROM report_general_data
 UNION ALL
 SELECT 'tax_fact', count(*), count(*) - count(reg_code), 0, 0, (SELECT count(*) FROM ($tax_fact_rows))

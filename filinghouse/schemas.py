@@ -21,6 +21,7 @@ def schema_of(**columns: T.DataType) -> T.StructType:
 
 
 FEED_LINES = schema_of(object_key=TEXT, line_no=LONG, line_text=TEXT)
+LANDING_LINES = schema_of(object_key=TEXT, delivery_no=INT, line_no=LONG, line_bytes=BINARY)
 
 REPORT_GENERAL_DATA = schema_of(
     report_id=TEXT,

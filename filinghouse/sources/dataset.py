@@ -44,6 +44,11 @@ class Dataset:
         """A delivery that is not loaded yet, one row per line of each file."""
         return self._read("feed_lines", schemas.FEED_LINES)
 
+    @property
+    def landing_lines(self) -> DataFrame:
+        """The deliveries after that one, numbered from 2, as the exact bytes of each line."""
+        return self._read("landing_lines", schemas.LANDING_LINES)
+
     @property
     def audit_thresholds(self) -> DataFrame:
         """Candidate audit limits to compare."""
@@ -60,4 +65,4 @@ class Dataset:
         return self._read("term_glossary", schemas.TERM_GLOSSARY)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)

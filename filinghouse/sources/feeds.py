@@ -1,5 +1,6 @@
 """The three CSV feeds: their schemas, file names and dialects."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -57,6 +58,15 @@ class Feed:
         """True for the feed's files whose name follows its rule."""
         return self.owns(key) & base_name(key).rlike(self._whole_name)
 
+    def owns_file(self, key: str) -> bool:
+        """``owns``, for one key of a listing."""
+        return key.startswith(f"{self.name}/") and key.endswith(".csv")
+
+    def accepts_file(self, key: str) -> bool:
+        """``accepts``, for one key of a listing."""
+        name = key.rpartition("/")[2]
+        return self.owns_file(key) and bool(re.fullmatch(f"(?sa){self.name_pattern}", name))
+
     def period_of(self, key: Column) -> dict[str, Column]:
         """The period columns of an accepted file."""
         name = base_name(key)

@@ -12,6 +12,8 @@ from filinghouse.schemas import BOOLEAN, LONG, schema_of
 from filinghouse.sources.tables import Table
 
 MAX_VERSIONS = 16
+# The oldest version is rewritten only once the changes have this share of its rows.
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -37,16 +39,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not show in them, until the table is compacted."""
-        versions = self.versions()
-        version = F.col("version")
-        rows = self.table.read().where(version.isin(versions))
-        if len(versions) > 1:
-            # Only keys changed since the oldest version, which holds most rows, need a lookup.
-            keyed = rows.withColumn("row_key", F.struct(*self.key))
-            changed = keyed.where(version > versions[0]).groupBy("row_key")
-            newest = changed.agg(F.max(version).alias("newest"))
-            rows = lookup(keyed, newest, "row_key").where(version == F.coalesce("newest", version))
-        return rows.where(F.col("deleted").isNull()).select(*self.columns)
+        return self._newest(self.versions()).where(F.col("deleted").isNull()).select(*self.columns)
 
     def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Make ``changes`` the rows of their keys, and remove the keys of ``delete_where``."""
@@ -57,10 +50,35 @@ class KeyedTable:
         )
 
     def compact(self, max_versions: int = MAX_VERSIONS) -> None:
-        """Fold all versions into one if there are more than ``max_versions``."""
+        """Fold versions together if there are more than ``max_versions``.
+
+        The oldest holds most rows, and stays as it is while the changes are small beside it.
+        """
         versions = self.versions()
-        if len(versions) > max_versions:
+        if len(versions) <= max_versions:
+            return
+        if max_versions > 1 and self._changes_are_small(versions[0]):
+            versions = versions[1:]
+            self.merge(self._newest(versions), delete_where=F.col("deleted"))
+        else:
             self.merge(self.read())
-            # Oldest first, so that a stop halfway cannot bring a deleted key back.
-            for version in versions:
-                self.table.empty_partitions([(version,)])
+        # Oldest first, so that a stop halfway cannot bring a deleted key back.
+        for version in versions:
+            self.table.empty_partitions([(version,)])
+
+    def _newest(self, versions: Sequence[int]) -> DataFrame:
+        """Each key's rows or deletion in the newest of these versions that has the key."""
+        version = F.col("version")
+        rows = self.table.read().where(version.isin(versions))
+        if len(versions) < 2:
+            return rows
+        # Only keys changed since the oldest version, which holds most rows, need a lookup.
+        keyed = rows.withColumn("row_key", F.struct(*self.key))
+        changed = keyed.where(version > versions[0]).groupBy("row_key")
+        newest = changed.agg(F.max(version).alias("newest"))
+        return lookup(keyed, newest, "row_key").where(version == F.coalesce("newest", version))
+
+    def _changes_are_small(self, oldest: int) -> bool:
+        is_base = F.col("version") == oldest
+        base, changes = self.table.read().agg(F.count_if(is_base), F.count_if(~is_base)).first()
+        return changes < REWRITE_SHARE * base

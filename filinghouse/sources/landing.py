@@ -1,149 +1,233 @@
 """The landing folder, where delivered files wait to be loaded.
 
-A file's ``object_key`` is its path below the folder, such as ``tax_data/2024_i_kvartal.csv``.
-Files that Spark itself lays out come in pieces, so that no task has to write a huge file alone.
-The folders of a piece give its key and place: ``object_key=<key>/first_line=<n>/``.
-
-As everywhere in Spark, names that start with ``_`` or ``.`` and files of no bytes are taken to
-be unfinished uploads and are not seen.
+A file's ``object_key`` is its path below the folder, such as ``tax_data/2024_i_kvartal.csv``. Every
+file counts, whatever its name, size or age. So that no task has to write a huge file alone, a file
+that Spark lays out may be continued in numbered pieces under ``_pieces/<file id>/``.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinghouse.functions.csv_fields import BYTE_ORDER_MARK
-from filinghouse.functions.file_names import percent_decode
+from filinghouse.functions.file_names import file_id, file_id_of
 from filinghouse.functions.values import whole_quotient
-from filinghouse.operators.joins import broadcast_if_small
-from filinghouse.scratch import cached, cut_lineage, new_scratch_folder
-from filinghouse.session import default_settings
-from filinghouse.sources.paths import full_uri, path_exists
+from filinghouse.scratch import cached, new_scratch_folder
+from filinghouse.sources.paths import full_uri, make_folder, path_exists
+from filinghouse.sources.raw_files import Block, list_files, locate, write_file
 from filinghouse.steps import InputError
+from filinghouse.workers import supply_package
 
-MIN_LINES_PER_PIECE, MAX_LINES_PER_PIECE = 20_000, 1_000_000
-_PIECES_PER_CORE = 4
-
-# Spark reckons that opening a file costs as much as reading 4 MB. Parsing is far dearer than
-# reading, so by that measure a few large files among many small ones would get too few tasks.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+LINES_PER_PIECE = 1_000_000
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2 << 20, 32 << 20
 
-_PIECE = r"/object_key=([^/]+)/first_line=([0-9]+)/[^/]+\z"
+_PIECES = "_pieces"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Whole files that are loaded together.
+    """Whole files that are loaded together, at most a batch of them.
 
     Attributes:
-        lines: Their text, as object_key, line_no and line_text.
-        keys: Their names, which say what partitions they replace. This list is never longer than
-            the ones that Spark itself keeps to plan the scan and to commit the write.
+        lines: Their lines as object_key, line_no and line_text; from real files also line_bytes.
+        keys: Their names, which say what partitions they replace.
     """
 
     lines: DataFrame
     keys: list[str]
 
 
-def lay_out_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
-    """Turn numbered lines, such as the raw archive's, back into CSV files in a new folder."""
-    if lines_per_piece is None:
-        pieces = _PIECES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_piece = min(MIN_LINES_PER_PIECE + lines.count() // pieces, MAX_LINES_PER_PIECE)
-    line_no = F.col("line_no")
-    piece = Window.partitionBy("object_key", whole_quotient(line_no - 1, lines_per_piece))
-    # Readers drop one byte order mark from the start of a file. Giving each piece its own keeps
-    # a mark that belongs to the text of its first line.
-    mark = F.when(line_no == F.col("first_line"), BYTE_ORDER_MARK).otherwise("")
-    (
-        lines.withColumn("first_line", F.min(line_no).over(piece))
-        .sortWithinPartitions("object_key", "first_line", "line_no")
-        .select(F.concat(mark, "line_text").alias("value"), "object_key", "first_line")
-        .write.partitionBy("object_key", "first_line")
-        .text(folder)
-    )
-
-
-def scratch_landing(lines: DataFrame) -> str:
+@dataclass(frozen=True)
+class Piece:
+    """One stored file. Its time is in microseconds."""
+
+    uri: str
+    byte_count: int
+    modified_at: int
+
+
+@dataclass(frozen=True)
+class LandedFile:
+    """A delivered file as it was when the folder was listed."""
+
+    object_key: str
+    pieces: tuple[Piece, ...]
+
+    @property
+    def byte_count(self) -> int:
+        """The length of the whole file."""
+        return sum(piece.byte_count for piece in self.pieces)
+
+    @property
+    def modified_at(self) -> int:
+        """When any part of it last changed, in microseconds."""
+        return max(piece.modified_at for piece in self.pieces)
+
+
+def with_line_text(lines: DataFrame) -> DataFrame:
+    """Add ``line_text``: ``line_bytes`` without the line end. Bytes that are not UTF-8 stay."""
+    raw = F.col("line_bytes")
+    line_end = F.when(F.endswith(raw, F.lit(b"\r\n")), 2).when(F.endswith(raw, F.lit(b"\n")), 1)
+    text = F.substring(raw, 1, F.length(raw) - line_end.otherwise(0))
+    return lines.withColumn("line_text", text.cast("string"))
+
+
+def with_line_bytes(lines: DataFrame) -> DataFrame:
+    """Add ``line_bytes`` to lines that have only ``line_text``, ending each with a line feed."""
+    if "line_bytes" in lines.columns:
+        return lines
+    return lines.withColumn("line_bytes", F.concat("line_text", F.lit("\n")).cast("binary"))
+
+
+def lay_out_files(
+    lines: DataFrame, folder: str, lines_per_piece: int | None = LINES_PER_PIECE
+) -> None:
+    """Turn numbered lines, such as the raw archive's, into files under their own keys.
+
+    Without ``lines_per_piece`` every file is whole, and so is streamed out by a single task.
+    """
+    spark = lines.sparkSession
+    folder = full_uri(spark, folder)
+    make_folder(spark, folder)
+    supply_package(spark)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            paths = pc.run_end_encode(batch["path"])
+            ends = paths.run_ends.to_pylist()
+            for path, first, after in zip(paths.values.to_pylist(), [0, *ends], ends):
+                yield path, b"".join(batch["line_bytes"][first:after].to_pylist())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, parts in groupby(runs(batches), lambda run: run[0]):
+            if {"", ".", ".."}.intersection(path.split("/")):
+                raise InputError(f"not a path below the landing folder: {path}")
+            write_file(f"{folder}/{path}", (part for _, part in parts), f"{folder}/{_PIECES}")
+        yield from ()
+
+    key = path = F.col("object_key")
+    if lines_per_piece:
+        piece = whole_quotient(F.col("line_no") - 1, lines_per_piece)
+        continued = F.format_string(f"{_PIECES}/%s/%019d", file_id(key), piece)
+        path = F.when(piece > 0, continued).otherwise(key)
+    placed = with_line_bytes(lines).select(path.alias("path"), "line_no", "line_bytes")
+    ordered = placed.repartition("path").sortWithinPartitions("path", "line_no")
+    ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def scratch_landing(lines: DataFrame, lines_per_piece: int | None = LINES_PER_PIECE) -> str:
     """Lay the lines out as files in a new scratch folder, and return the folder."""
     folder = new_scratch_folder(lines.sparkSession)
-    lay_out_files(lines, folder)
+    lay_out_files(lines, folder, lines_per_piece)
     return folder
 
 
 class Landing:
     """Lists and reads the files of one landing folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_block_bytes: int = MAX_BLOCK_BYTES):
         if not path_exists(spark, folder):
             raise InputError(f"landing folder does not exist: {folder}")
         self.spark = spark
         self.folder = full_uri(spark, folder)
-
-    def files(self) -> DataFrame:
-        """One row per file, from the listing alone: object_key, byte_count, modified_at, paths."""
-        listing = self.spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
-        path = F.col("_metadata.file_path")
-        return listing.groupBy(self._key_of(path).alias("object_key")).agg(
-            F.sum("length").alias("byte_count"),
-            F.max("modificationTime").alias("modified_at"),
-            F.collect_list(path).alias("paths"),
-        )
-
-    def text(self) -> DataFrame:
-        """The lines of all files, not numbered yet. A filter on ``path`` skips whole files."""
-        return _with_origin(self.spark.read.text(self.folder, recursiveFileLookup=True))
-
-    def text_stream(self) -> DataFrame:
-        """Like ``text``, as a stream of the files that land."""
-        return _with_origin(self.spark.readStream.text(self.folder, recursiveFileLookup=True))
+        self.max_block_bytes = max_block_bytes
+
+    def files(self) -> list[LandedFile]:
+        """The files in the order of their keys. None is opened."""
+        heads, continued = {}, defaultdict(list)
+        for path, found in sorted(list_files(self.folder).items()):
+            piece = Piece(f"{self.folder}/{path}", found.size, found.mtime_ns // 1000)
+            if path.startswith(f"{_PIECES}/"):
+                continued[path.split("/")[1]].append(piece)
+            else:
+                heads[path] = piece
+        return [LandedFile(key, (head, *continued[file_id_of(key)])) for key, head in heads.items()]
 
     @contextmanager
-    def numbered(self, text: DataFrame) -> Iterator[Delivery]:
-        """Number the lines of ``text`` within their files.
-
-        A large file is read by many tasks, one block each. A line's number is its place in its
-        block plus the lines in the file's earlier blocks, so the text is never sorted. The cache
-        holds the blocks fixed between counting and numbering them, and lets every writer share
-        one reading of the files.
+    def read(self, files: Sequence[LandedFile]) -> Iterator[Delivery]:
+        """These files as a delivery. They are read once, however often their lines are used."""
+        with cached(self.lines(files)) as lines:
+            lines.write.format("noop").mode("append").save()
+            # A file that was cut short meanwhile must not pass for an edition and take rows away.
+            for file in files:
+                if not all(map(_is_unchanged, file.pieces)):
+                    raise FileNotFoundError(f"changed since it was listed: {file.object_key}")
+            yield Delivery(with_line_text(lines), [file.object_key for file in files])
+
+    def lines(self, files: Sequence[LandedFile]) -> DataFrame:
+        """The exact lines of these files: object_key, line_no and line_bytes.
+
+        A large file is read by many tasks, a block each. A line's number is its place in its block
+        plus the lines of the file's earlier blocks, which are counted first, so nothing is sorted.
+        An empty file has one row of no bytes.
         """
-        with cached(text.withColumn("position", F.monotonically_increasing_id())) as placed:
-            with default_settings(self.spark, SCAN_SETTINGS):
-                blocks = cut_lineage(self._blocks(placed))
-            lines = placed.join(broadcast_if_small(blocks), ["path", "block_start"]).select(
-                "object_key", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-            )
-            yield Delivery(lines, sorted({key for (key,) in blocks.select("object_key").collect()}))
-
-    def _blocks(self, placed: DataFrame) -> DataFrame:
-        """Per block, its file's key and the ``shift`` from its positions to line numbers."""
-        path = F.col("path")
-        first_line = F.coalesce(F.regexp_extract(path, _PIECE, 2).try_cast("long"), F.lit(1))
-        lines_so_far = F.sum("size").over(Window.partitionBy(path).orderBy("block_start"))
-        return (
-            placed.groupBy(path, "block_start")
-            .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-            .select(
-                path,
-                "block_start",
-                self._key_of(path).alias("object_key"),
-                (first_line - 1 + lines_so_far - F.col("last_position")).alias("shift"),
-            )
-        )
-
-    def _key_of(self, path: Column) -> Column:
-        plain = percent_decode(path)
-        of_piece = percent_decode(F.regexp_extract(plain, _PIECE, 1))
-        below_folder = F.substr(plain, F.lit(len(self.folder) + 2))
-        return F.when(plain.rlike(_PIECE), of_piece).otherwise(below_folder)
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+        share = sum(file.byte_count for file in files) // self.spark.sparkContext.defaultParallelism
+        size = min(max(share, MIN_BLOCK_BYTES), self.max_block_bytes)
+        blocks_of = {file.object_key: _blocks(file, size) for file in files}
+
+        def count(block: Block) -> dict:
+            return {"uri": [block.uri], "start": [block.start], "lines": [len(block.lines())]}
+
+        counts = {}
+        if followed := [block for blocks in blocks_of.values() for block in blocks[:-1]]:
+            counted = self._map_blocks(followed, size, count, "uri string, start long, lines long")
+            counts = {(uri, start): lines for uri, start, lines in counted.collect()}
+        places = {}
+        for key, blocks in blocks_of.items():
+            first_line = 1
+            for block in blocks:
+                places[block] = key, first_line
+                first_line += counts.get((block.uri, block.start), 0)
+
+        def number(block: Block) -> dict:
+            (key, first_line), lines = places[block], block.lines()
+            return {
+                "object_key": pa.repeat(key, len(lines)),
+                "line_no": first_line + np.arange(len(lines)),
+                "line_bytes": lines,
+            }
+
+        schema = "object_key string, line_no long, line_bytes binary"
+        return self._map_blocks(list(places), size, number, schema)
+
+    def _map_blocks(
+        self, blocks: Sequence[Block], size: int, read: Callable[[Block], dict], schema: str
+    ) -> DataFrame:
+        """Give each task blocks of about ``size`` bytes in all."""
+        tasks: list[list[Block]] = [[]]
+        filled = 0
+        for block in blocks:
+            if filled >= size:
+                tasks.append([])
+                filled = 0
+            tasks[-1].append(block)
+            filled += block.end - block.start
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for task in batch["id"].to_pylist():
+                    yield from (pa.record_batch(read(block)) for block in tasks[task])
+
+        supply_package(self.spark)
+        return self.spark.range(len(tasks), numPartitions=len(tasks)).mapInArrow(run, schema)
+
+
+def _blocks(file: LandedFile, size: int) -> list[Block]:
+    return [
+        Block(piece.uri, start, min(start + size, piece.byte_count))
+        for piece in file.pieces
+        for start in range(0, piece.byte_count or 1, size)
+    ]
+
+
+def _is_unchanged(piece: Piece) -> bool:
+    system, path = locate(piece.uri)
+    found = system.get_file_info(path)
+    return found.is_file and Piece(piece.uri, found.size, found.mtime_ns // 1000) == piece

@@ -18,6 +18,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString().rstrip("/")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a vocabulary."""
     file_system, located = _locate(spark, path)

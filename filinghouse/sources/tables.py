@@ -4,14 +4,30 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from filinghouse.sources.paths import full_uri, path_exists
+from filinghouse.functions.file_names import file_id, file_id_of
+from filinghouse.schemas import TEXT
+from filinghouse.sources.editions import CURRENT_EDITION, replace_edition
+from filinghouse.sources.paths import full_uri, make_folder, path_exists, write_bytes
 from filinghouse.steps import InputError
 
+FILE_ID = "file_id"
+
 _PARTITIONS_PER_STATEMENT = 200
+# Left in the folder of each table that this library creates, to tell it from anybody else's.
+_OWNER_MARK = "_filinghouse"
+
+_claimed: WeakKeyDictionary[SparkSession, set[tuple[str, str]]] = WeakKeyDictionary()
+
+
+def of_files(keys: Iterable[str]) -> Column:
+    """A condition for the partitions of these delivered files, in a table with a file column."""
+    return F.expr(f"{FILE_ID} IN ({', '.join(repr(file_id_of(key)) for key in keys) or 'NULL'})")
 
 
 @dataclass(frozen=True)
@@ -19,7 +35,8 @@ class Table:
     """A table whose files lie in ``<root>/<namespace>/<name>``. It is created on first use.
 
     A catalog without a metastore forgets its tables when the session ends. A later session
-    attaches the folder as an external table, which it can read and write but will not drop.
+    attaches the folder again. With a ``file_column``, each delivered file that the column names has
+    a partition of its own, below those of ``partition_by``.
     """
 
     spark: SparkSession
@@ -29,6 +46,7 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    file_column: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -49,30 +67,36 @@ class Table:
         self._claim_namespace()
         if self.spark.catalog.tableExists(self.full_name):
             return
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        create = (
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.file_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout}"
-        )
-        if not self.is_stored():
-            self.spark.sql(create)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema)
+        create = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.file_format}"
+        if not self._partitions:
+            make_folder(self.spark, current := f"{self.location}/{CURRENT_EDITION}")
+            self.spark.sql(f"{create} LOCATION ?", [current])
             return
-        self.spark.sql(f"{create} LOCATION ?", [self.location])
-        if self.partition_by:
+        create += " OPTIONS (partitionOverwriteMode 'dynamic')"
+        create += f" PARTITIONED BY ({', '.join(self._partitions)})"
+        if self.is_stored():
+            self.spark.sql(f"{create} LOCATION ?", [self.location])
             self.spark.catalog.recoverPartitions(self.full_name)
+        else:
+            self.spark.sql(create)
+            write_bytes(self.spark, f"{self.location}/{_OWNER_MARK}", b"")
 
-    def read(self) -> DataFrame:
-        """All rows, with the columns in declared order."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """All rows, or those of some partitions, with the columns in declared order."""
         self.create_if_absent()
-        return self.spark.table(self.full_name).to(self.schema)
+        rows = self.spark.table(self.full_name)
+        return (rows if partitions is None else rows.where(partitions)).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored ones untouched."""
         self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, or all of an unpartitioned table."""
+        """Replace the partitions that the rows fall in, or all of an unpartitioned table.
+
+        The stored rows stay readable until the new ones are all written.
+        """
         self._insert(rows, overwrite=True)
 
     def replace_where(self, rows: DataFrame, partitions: Column) -> None:
@@ -81,16 +105,16 @@ class Table:
         A partition in which no row falls still has its old files after the overwrite. The file
         listing tells which those are, so the rows need not be computed a second time.
         """
-        earlier = set(self.read().where(partitions).inputFiles())
+        earlier = set(self.read(partitions).inputFiles() if self.is_stored() else ())
         self.overwrite(rows)
         if earlier:
-            left_over = earlier.intersection(self.read().where(partitions).inputFiles())
+            left_over = earlier.intersection(self.read(partitions).inputFiles())
             self.empty_partitions({self._partition_of(path) for path in left_over})
 
     def empty_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
         """Leave no rows in these partitions, each given by its values. They need not exist."""
         self.create_if_absent()
-        clause = "PARTITION (" + ", ".join(f"{name} = ?" for name in self.partition_by) + ")"
+        clause = "PARTITION (" + ", ".join(f"{name} = ?" for name in self._partitions) + ")"
         nulls = ", ".join(["NULL"] * len(self._data_fields))
         write_no_rows = f"INSERT OVERWRITE {self.full_name} {clause} SELECT {nulls} WHERE false"
         for batch in batched(partitions, _PARTITIONS_PER_STATEMENT):
@@ -104,47 +128,64 @@ class Table:
             )
 
     def check_droppable(self) -> None:
-        """Refuse a table whose files the catalog does not own."""
+        """Refuse a folder that this library did not create as a partitioned table."""
         self._claim_namespace()
-        if self.is_stored() and not self._is_managed():
-            raise InputError(
-                f"{self.location} was not created through this session's catalog, so it is left "
-                "alone; use a lasting metastore, or take the folder away by hand"
-            )
+        if self.is_stored() and not path_exists(self.spark, f"{self.location}/{_OWNER_MARK}"):
+            raise InputError(f"{self.location} is not marked as our own table, so it is left alone")
 
     def drop(self) -> None:
-        """Drop the table with its rows. A missing table is no error."""
+        """Drop the table with its rows, from this session or a later one. It need not exist."""
         self.check_droppable()
+        if self.is_stored() and not self._is_managed():
+            self.empty_partitions({self._partition_of(path) for path in self.read().inputFiles()})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
+    @property
+    def _partitions(self) -> tuple[str, ...]:
+        return (*self.partition_by, FILE_ID) if self.file_column else self.partition_by
+
     @property
     def _data_fields(self) -> list[StructField]:
         return [field for field in self.schema if field.name not in self.partition_by]
 
+    @property
+    def _stored_schema(self) -> StructType:
+        """Inserts bind by position, and the catalog puts the partition columns last."""
+        known = StructType([*self.schema, StructField(FILE_ID, TEXT)])
+        return StructType(self._data_fields + [known[name] for name in self._partitions])
+
     def _is_managed(self) -> bool:
         catalog, name = self.spark.catalog, self.full_name
         return catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED"
 
     def _partition_of(self, file_uri: str) -> tuple[str, ...]:
         # A value is escaped once as a folder name, and once more as part of a URI.
-        folders = unquote(file_uri).split("/")[-1 - len(self.partition_by) : -1]
+        folders = unquote(file_uri).split("/")[-1 - len(self._partitions) : -1]
         return tuple(unquote(folder.partition("=")[2]) for folder in folders)
 
     def _claim_namespace(self) -> None:
+        claimed = _claimed.setdefault(self.spark, set())
+        if (self.root, self.namespace) in claimed:
+            return
         home = full_uri(self.spark, f"{self.root}/{self.namespace}")
         if not self.spark.catalog.databaseExists(self.namespace):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION ?", [home])
         found = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
         if full_uri(self.spark, found) != home:
             raise InputError(f"namespace {self.namespace} belongs to another warehouse: {found}")
+        claimed.add((self.root, self.namespace))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent()
-        # Inserts bind by position, and the catalog puts the partition columns last.
-        stored = StructType(self._data_fields + [self.schema[name] for name in self.partition_by])
-        missing = set(stored.names) - set(rows.columns)
+        missing = set(self.schema.names) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {self.full_name} lack the columns {sorted(missing)}")
-        rows.to(stored).write.insertInto(self.full_name, overwrite=overwrite)
+        if self.file_column:
+            rows = rows.withColumn(FILE_ID, file_id(F.col(self.file_column)))
+        rows = rows.to(self._stored_schema)
+        if overwrite and not self._partitions:
+            replace_edition(rows, self.location, self.file_format)
+        else:
+            rows.write.insertInto(self.full_name, overwrite=overwrite)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.full_name)

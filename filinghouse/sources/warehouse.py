@@ -7,9 +7,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filinghouse.schemas import LONG, STAR_TABLES, TEXT, TIMESTAMP, schema_of
+from filinghouse.schemas import BINARY, INT, LONG, STAR_TABLES, TEXT, TIMESTAMP, schema_of
 from filinghouse.scratch import new_scratch_folder
 from filinghouse.sources.dataset import Dataset
+from filinghouse.sources.editions import replace_edition
 from filinghouse.sources.feeds import Feed
 from filinghouse.sources.keyed import KeyedTable
 from filinghouse.sources.paths import full_uri
@@ -18,7 +19,7 @@ from filinghouse.sources.tables import Table
 # Where staged rows are read from: the warehouse's tables, its snapshots, or another's snapshots.
 StagingSource = Literal["table", "snapshot"] | Dataset
 
-_RAW_LINES = schema_of(object_key=TEXT, line_no=LONG, feed=TEXT, file_name=TEXT, line_text=TEXT)
+_RAW_LINES = schema_of(object_key=TEXT, line_no=LONG, feed=TEXT, delivery_no=INT, line_bytes=BINARY)
 _REJECTED_LINES = schema_of(
     object_key=TEXT, line_no=LONG, feed=TEXT, reason=TEXT, bad_column=TEXT, line_text=TEXT
 )
@@ -28,8 +29,21 @@ _LOADED_FILES = schema_of(
     status=TEXT,
     byte_count=LONG,
     modified_at=TIMESTAMP,
+    delivery_no=INT,
     finished_at=TIMESTAMP,
 )
+_JUDGED_FILES = schema_of(
+    object_key=TEXT,
+    byte_count=LONG,
+    modified_at=TIMESTAMP,
+    delivery_no=INT,
+    rows_before=LONG,
+    data_lines=LONG,
+    good_lines=LONG,
+    verdict=TEXT,
+    judged_at=TIMESTAMP,
+)
+_UNDONE_DELIVERIES = schema_of(delivery_no=INT, undone_at=TIMESTAMP)
 _DOCUMENTS = schema_of(_id=TEXT, value=TEXT)
 
 
@@ -61,23 +75,36 @@ class Warehouse:
 
     def staging(self, feed: Feed) -> Table:
         """A feed's typed rows. Each file has a partition, so that it can be replaced alone."""
-        return self._table("staging", feed.name, feed.schema, ("source_file",))
+        return self._table("staging", feed.name, feed.schema, file_column="source_file")
 
     @property
     def archive(self) -> Table:
-        """Every line of every delivered feed file, unchanged."""
-        return self._table("staging", "raw_lines", _RAW_LINES, ("feed", "object_key"))
+        """The exact bytes of every line of every feed file, for each delivery that held it."""
+        layout = ("feed", "delivery_no")
+        return self._table("staging", "raw_lines", _RAW_LINES, layout, file_column="object_key")
 
     @property
     def quarantine(self) -> Table:
         """The lines that the loads refused, with the reason."""
-        return self._table("staging", "rejected_lines", _REJECTED_LINES, ("feed", "object_key"))
+        return self._table(
+            "staging", "rejected_lines", _REJECTED_LINES, ("feed",), file_column="object_key"
+        )
 
     @property
     def ledger(self) -> Table:
         """One row for each edition of a file that a load has finished with."""
         return self._table("staging", "loaded_files", _LOADED_FILES, ("feed",))
 
+    @property
+    def verdicts(self) -> Table:
+        """One row for each edition that a gated load let in or held back, with the reason."""
+        return self._table("staging", "judged_files", _JUDGED_FILES, ("verdict",))
+
+    @property
+    def undone_deliveries(self) -> Table:
+        """The deliveries that were taken back. Their files stay in the archive."""
+        return self._table("staging", "undone_deliveries", _UNDONE_DELIVERIES)
+
     @property
     def snapshots(self) -> Dataset:
         """Full Parquet copies of the staging tables, for readers without the catalog."""
@@ -93,6 +120,14 @@ class Warehouse:
             return self.snapshots.staged(feed)
         raise ValueError(f"source must be 'table' or 'snapshot', not {source!r}")
 
+    def write_snapshot(self, feed: Feed, rows: DataFrame) -> None:
+        """Replace a feed's snapshot. If that fails, the old one stays."""
+        replace_edition(rows, self.snapshots.path(feed.name))
+
+    def write_model(self, name: str, rows: DataFrame) -> None:
+        """Replace a star table. If that fails, the old one stays."""
+        self.star(name).overwrite(rows)
+
     def star(self, name: str) -> Table:
         """A dimension or fact of the star schema."""
         return self._table("star_schema", name, STAR_TABLES[name])
@@ -118,6 +153,9 @@ class Warehouse:
         schema: StructType,
         partition_by: tuple[str, ...] = (),
         file_format: str | None = None,
+        file_column: str | None = None,
     ) -> Table:
         namespace, file_format = namespace + self.suffix, file_format or self.file_format
-        return Table(self.spark, self.root, namespace, name, schema, partition_by, file_format)
+        return Table(
+            self.spark, self.root, namespace, name, schema, partition_by, file_format, file_column
+        )

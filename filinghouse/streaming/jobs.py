@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filinghouse.functions.audit import CURRENT_LIMITS, Limits
-from filinghouse.ingest.loader import report_misnamed, write_delivery
-from filinghouse.ingest.parsing import classify_files
+from filinghouse.ingest.loader import DEFAULT_OPTIONS, Loader, LoadOptions
+from filinghouse.operators.joins import broadcast_if_small
+from filinghouse.operators.sets import union_all
 from filinghouse.plans.publishing import audit_counts, audit_documents
-from filinghouse.schemas import TEXT, schema_of
+from filinghouse.schemas import BINARY, LONG, TEXT, TIMESTAMP, schema_of
+from filinghouse.scratch import cut_lineage
 from filinghouse.session import default_settings
 from filinghouse.sources.feeds import Feed
-from filinghouse.sources.keyed import KeyedTable
-from filinghouse.sources.landing import SCAN_SETTINGS, Landing
-from filinghouse.sources.literals import literal_table
+from filinghouse.sources.keyed import MAX_VERSIONS, KeyedTable
+from filinghouse.sources.landing import Landing
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.streaming import updates
 
@@ -39,6 +40,10 @@ _STARTING = threading.Lock()
 # A backlog is worked off in batches of this size, each saved as progress.
 BYTES_PER_BATCH = 2**38
 
+# Spark ignores a file dated a week before the newest one, and a file that is moved keeps its date.
+_ANY_AGE = {"maxFileAge": "3650000d"}
+_LISTED_FILE = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,7 +56,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _STARTING, default_settings(self.rows.sparkSession, _STATE_SETTINGS | SCAN_SETTINGS):
+        with _STARTING, default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return (
                 self.rows.writeStream.outputMode("update")
                 .foreachBatch(lambda batch, _: self.write_batch(batch))
@@ -77,29 +82,34 @@ def read_rows(
 ) -> DataFrame:
     """A feed's typed rows as a stream of the Parquet files that appear in ``<inbox>/<feed>``."""
     reader = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(f"{inbox}/{feed.name}")
+    return reader.options(**_ANY_AGE).parquet(f"{inbox}/{feed.name}")
 
 
-def feed_load(warehouse: Warehouse, landing_folder: str) -> StreamJob:
-    """Archive and stage feed files as they land, each once.
+def feed_load(
+    warehouse: Warehouse, landing_folder: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> StreamJob:
+    """Archive and stage feed files as they land, each edition once. Stray files are not opened.
 
-    A stream knows a file by its path, so a new edition under an old path is left to the monthly
-    load. A file in pieces has to be complete before the batch that finds it.
+    A backlog is loaded in the batches of ``options``, each recorded in the ledger when it is done.
+    Spark announces no file that has a hidden name or comes again under its old path. So a trigger
+    loads whatever is pending, and a clock makes it fire even without an announcement.
     """
-    landing = Landing(warehouse.spark, landing_folder)
+    folder = Landing(warehouse.spark, landing_folder).folder
+    reader = warehouse.spark.readStream.schema(_LISTED_FILE).options(**_ANY_AGE)
+    landed = reader.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    notices = union_all([landed.select("path"), ticks.select("value")])
 
-    def load(text: DataFrame) -> None:
-        with landing.numbered(text) as delivery:
-            names = literal_table(warehouse.spark, zip(delivery.keys), schema_of(object_key=TEXT))
-            report_misnamed(classify_files(names).collect())
-            write_delivery(warehouse, delivery)
+    def load(_: DataFrame) -> None:
+        Loader(warehouse, folder, options=options).run()
 
-    return StreamJob(landing.text_stream(), load, warehouse.folder("streams/feed_load"))
+    return StreamJob(notices, load, warehouse.folder("streams/feed_load"))
 
 
 def documents(warehouse: Warehouse, general: DataFrame) -> UpsertJob:
-    """Keep the published audit count documents current."""
-    return _upsert(warehouse, audit_documents(audit_counts(general)), warehouse.documents)
+    """Keep the published audit count documents current, each stored once for any JSON reader."""
+    rows = audit_documents(audit_counts(general))
+    return _upsert(warehouse, rows, warehouse.documents, max_versions=1)
 
 
 def entities(warehouse: Warehouse, general: DataFrame, tax: DataFrame) -> UpsertJob:
@@ -116,9 +126,25 @@ def report_measures(warehouse: Warehouse, general: DataFrame, financial: DataFra
 
 
 def monthly_filings(warehouse: Warehouse, general: DataFrame) -> UpsertJob:
-    """Keep the submissions per month current, correcting old months when late rows come."""
-    rows = updates.monthly_submissions(general)
-    return _upsert(warehouse, rows, _table_for(warehouse, "monthly_filings", rows, ["month_start"]))
+    """Keep the submissions per month current, correcting old months when late rows come.
+
+    The state has one row per submission. Those rows are also kept as a table, from which the
+    months that a batch touches are counted again.
+    """
+    rows = updates.submissions(general)
+    known = _table_for(warehouse, "submissions", rows, updates.SUBMISSION)
+    months = _table_for(warehouse, "monthly_filings", updates.monthly_counts(rows), ["month_start"])
+    keep = _upsert(warehouse, rows, known)
+
+    def recount(changed: DataFrame) -> None:
+        changed = cut_lineage(changed)
+        keep.write_batch(changed)
+        touched = broadcast_if_small(changed.select(updates.month_start()).distinct())
+        dated = known.read().select("*", updates.month_start())
+        months.merge(updates.monthly_counts(dated.join(touched, "month_start", "left_semi")))
+        months.compact()
+
+    return UpsertJob(rows, recount, keep.progress_folder, months)
 
 
 def alerts(warehouse: Warehouse, tax: DataFrame, limits: Limits = CURRENT_LIMITS) -> UpsertJob:
@@ -134,10 +160,14 @@ def _table_for(warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[s
 
 
 def _upsert(
-    warehouse: Warehouse, rows: DataFrame, table: KeyedTable, delete_where: Column | None = None
+    warehouse: Warehouse,
+    rows: DataFrame,
+    table: KeyedTable,
+    delete_where: Column | None = None,
+    max_versions: int = MAX_VERSIONS,
 ) -> UpsertJob:
     def merge(changed: DataFrame) -> None:
         table.merge(changed, delete_where)
-        table.compact()
+        table.compact(max_versions)
 
     return UpsertJob(rows, merge, warehouse.folder(f"streams/{table.table.name}"), table)

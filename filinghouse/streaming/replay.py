@@ -46,8 +46,8 @@ def replay_rows(
 def replay_files(warehouse: Warehouse, lines: DataFrame, waves: int = WAVES) -> None:
     """Let the files of a delivery land, each one whole, and load them as a stream."""
     landing_folder = new_scratch_folder(warehouse.spark)
-    for wave, files in enumerate(_in_waves(lines, ["object_key"], waves)):
-        lay_out_files(files, f"{landing_folder}/wave_{wave}")
+    for files in _in_waves(lines, ["object_key"], waves):
+        lay_out_files(files, landing_folder)
         feed_load(warehouse, landing_folder).catch_up()
 
 

@@ -18,6 +18,8 @@ from filinghouse.plans.models import REPORT_RECENCY, TAX_RECENCY, with_attribute
 from filinghouse.prediction.features import LAST_EARLY_QUARTER
 from filinghouse.schemas import MEASURE_LABELS
 
+SUBMISSION = ("report_id", "submission_date")
+
 _QUARTERS = (1, 2, 3, 4)
 _KEY_MEASURES = ("revenue", "profit_loss", "equity", "assets")
 
@@ -74,33 +76,30 @@ def matched_reports(general: DataFrame, financial: DataFrame) -> DataFrame:
     )
 
 
-def monthly_submissions(general: DataFrame, deadline_days: int = FILING_DEADLINE_DAYS) -> DataFrame:
-    """Submitted, audited and late reports per month, each submission counted once.
-
-    A later row can add that a submission was audited or late but never take that back. So each
-    row is turned into the facts that it states, and each fact counts the first time it is seen.
-    """
-    submission = ["report_id", "submission_date"]
-    facts = {
-        "submissions": F.lit(True),
-        "audited_submissions": is_audited(),
-        "late_submissions": F.datediff("submission_date", "period_end") > deadline_days,
-    }
-    stated = F.array(*(F.when(holds, number) for number, holds in enumerate(facts.values())))
+def submissions(general: DataFrame, deadline_days: int = FILING_DEADLINE_DAYS) -> DataFrame:
+    """Each report and day of submission, and whether any of its rows was audited or late."""
+    late = F.datediff("submission_date", "period_end") > deadline_days
     return (
-        general.where(present(*submission))
-        .select(*submission, F.explode(stated).alias("fact"))
-        .where(present("fact"))
-        # Dropping duplicates from a stream has no step before the shuffle. Doing it per input
-        # partition first keeps the copies of one report from all meeting in a single task.
-        .withColumn("salt", F.spark_partition_id())
-        .dropDuplicates([*submission, "fact", "salt"])
-        .dropDuplicates([*submission, "fact"])
-        .groupBy(F.trunc("submission_date", "month").alias("month_start"))
-        .agg(*(F.count_if(F.col("fact") == n).alias(name) for n, name in enumerate(facts)))
+        general.where(present(*SUBMISSION))
+        .groupBy(*SUBMISSION)
+        .agg(F.bool_or(is_audited()).alias("audited"), F.bool_or(late).alias("late"))
+    )
+
+
+def monthly_counts(submitted: DataFrame) -> DataFrame:
+    """Count rows of ``submissions`` by month: all, the audited and the late."""
+    return submitted.groupBy(month_start()).agg(
+        F.count("*").alias("submissions"),
+        F.count_if("audited").alias("audited_submissions"),
+        F.count_if("late").alias("late_submissions"),
     )
 
 
+def month_start() -> Column:
+    """The first day of the month of submission."""
+    return F.trunc("submission_date", "month").alias("month_start")
+
+
 def revenue_alerts(tax: DataFrame, limits: Limits = CURRENT_LIMITS) -> DataFrame:
     """The quarter in which an entity's revenue for the year first passes the limit.
 

@@ -68,6 +68,7 @@ def messy_tables(seed):
     return {
         **tables,
         "feed_lines": rng.sample(lines := numbered_lines(files), len(lines)),
+        "landing_lines": list(_later_deliveries(rng, files)),
         "audit_thresholds": [
             {"scenario": "now", "revenue_limit": 2_000_000, "assets_limit": 1_500_000},
             {"scenario": "", "revenue_limit": 0, "assets_limit": -10},
@@ -84,6 +85,19 @@ def messy_tables(seed):
     }
 
 
+def _later_deliveries(rng, files):
+    """Files sent again as bytes: empty, cut short, or mended with a line in another encoding."""
+    sound = {GENERAL.name: "," * 17, FINANCIAL.name: ",,,,7", TAX.name: ";" * 9}
+    for number in (2, 5):
+        for key in rng.sample(sorted(files), len(files) // 2):
+            blank = sound.get(key.partition("/")[0], "")
+            texts = rng.choice([[], files[key][:9], ["header", *[blank] * rng.randrange(8, 60)]])
+            lines = [text.encode() + rng.choice([b"\n", b"\r\n"]) for text in texts]
+            lines.append(b"\xfc" + blank.encode() if lines else b"")
+            for line_no, line in enumerate(lines, 1):
+                yield dict(object_key=key, delivery_no=number, line_no=line_no, line_bytes=line)
+
+
 def _report(rng):
     year = rng.choice(YEARS)
     anchor = year or 2020

@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results as bags of rows."""
 
 import itertools
+import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,7 @@ TABLES = {
     "report_financial_data": schemas.REPORT_FINANCIAL_DATA,
     "tax_data": schemas.TAX_DATA,
     "feed_lines": schemas.FEED_LINES,
+    "landing_lines": schemas.LANDING_LINES,
     "audit_thresholds": schemas.AUDIT_THRESHOLDS,
     "price_index": schemas.PRICE_INDEX,
     "term_glossary": schemas.TERM_GLOSSARY,
@@ -34,14 +37,22 @@ def write_dataset(folder, **tables):
 
 
 def write_files(folder, files):
-    """Write ``{relative path: [line, ...]}`` as text files, and return the folder."""
+    """Write ``{relative path: [line, ...] or bytes}`` as files, and return the folder."""
     for key, lines in files.items():
         path = Path(folder) / key
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+        is_raw = isinstance(lines, bytes)
+        path.write_bytes(lines if is_raw else "".join(f"{line}\n" for line in lines).encode())
     return str(folder)
 
 
+def backdate(paths, days=400):
+    """Give files an old modification time, as if they had been moved in from elsewhere."""
+    then = time.time() - days * 86_400
+    for path in paths:
+        os.utime(path, (then, then))
+
+
 def csv_line(feed, **values):
     """A line of the feed with these fields written as they are, and the others empty."""
     return feed.dialect.separator.join(str(values.get(f.name, "")) for f in feed.csv_fields)
@@ -121,10 +132,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_statement(table, name, data_dir):
+def assert_matches_statement(table, name, data_dir, ignoring=()):
     """The table has the columns, types and rows that the named SQL statement gives on DuckDB."""
     connection = connect(data_dir)
-    expected = connection.sql(statement(name))
+    expected, table = connection.sql(statement(name)), table.drop(*ignoring) if ignoring else table
+    expected = expected.select(*(f'"{c}"' for c in expected.columns if c not in ignoring))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert table.dtypes == list(zip(expected.columns, types, strict=True)), table.dtypes
     assert_same_rows(table.collect(), expected.fetchall())

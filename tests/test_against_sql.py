@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from filinghouse.catalogue import QUERIES
-from filinghouse.plans import queries
+from filinghouse.plans import models, queries
 from filinghouse.plans.calendar import date_dim
+from filinghouse.sources.dataset import Dataset
 from filinghouse.statements import has_statement
 from tests.support import assert_dense, assert_matches_statement, final_plan
 
@@ -49,10 +50,26 @@ def test_calendar(spark, empty_data):
     assert_matches_statement(date_dim(spark), "calendar_days", empty_data)
 
 
+def test_entity_dimension(spark, data_dir):
+    entities = queries.entity_dim(spark, data_dir)
+    assert_dense(entities, "entity_id")
+    assert_matches_statement(entities.drop("entity_id"), "entity_attributes", data_dir)
+
+    data = Dataset(spark, data_dir)
+    in_order = models.entity_dim(data.general, data.tax, ordered=True)
+    assert_matches_statement(in_order, "numbered_entities", data_dir)
+
+
+def test_report_dimension(spark, data_dir):
+    # Entity ids are free, but each row's registry code is found through its id.
+    reports = queries.fy_report_dim(spark, data_dir)
+    assert_matches_statement(reports, "report_dim_rows", data_dir, ["entity_id"])
+
+
 def test_tax_fact(spark, data_dir):
     fact = queries.tax_fact(spark, data_dir)
     assert_dense(fact, "tax_data_id")
-    assert_matches_statement(fact.drop("tax_data_id"), "tax_fact_rows", data_dir)
+    assert_matches_statement(fact, "tax_fact_rows", data_dir, ["tax_data_id", "entity_id"])
 
 
 def test_financial_fact(spark, data_dir):

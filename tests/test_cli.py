@@ -1,5 +1,8 @@
 """The command line, from made-up CSV files to query results."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -69,11 +72,31 @@ def test_a_dropped_table_is_rebuilt_from_the_archive(warehouse, landing, run, tm
     assert not warehouse.staging(TAX).is_stored()
 
     run("restore", "--landing", restored, "--file", "2023_i_kvartal.csv")
-    assert len(list(Path(restored).glob("object_key=*"))) == 1
+    assert len(list(Path(restored).rglob("*.csv"))) == 1
     run("rebuild", "--landing", restored, "--feed", TAX.name)
     assert rows_of(warehouse.snapshots.tax, "reg_code", "emtak_field") == [("A", "sawmills")]
 
 
+def test_a_later_process_can_undo_a_delivery_and_rebuild(warehouse, landing, run, tmp_path):
+    def deliver(name, quarter):
+        files = {f"tax_data/2023_{quarter}_kvartal.csv": csv_file(TAX, "reg_code", [name])}
+        return write_files(tmp_path / name, files)
+
+    def run_in_new_process(*words):
+        options = ["--warehouse", warehouse.root, f"--suffix={warehouse.suffix}"]
+        environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+        command = [sys.executable, "-m", "filinghouse", *words, *options]
+        subprocess.run(command, check=True, cwd=tmp_path, env=environment, timeout=900)
+
+    run("load", "--landing", landing)
+    run("load", "--landing", deliver("bad", "i"), "--delivery", "2", "--gate")
+    assert rows_of(warehouse.snapshots.tax, "reg_code") == [("bad",)]
+    run_in_new_process("undo", "--delivery", "2")
+    assert rows_of(warehouse.snapshots.tax, "reg_code") == [("A",)]
+    run_in_new_process("rebuild", "--landing", deliver("good", "ii"), "--feed", TAX.name)
+    assert rows_of(warehouse.snapshots.tax, "reg_code") == [("good",)]
+
+
 def test_imported_rows_are_merged_modelled_and_streamed(warehouse, landing, run, tmp_path):
     earlier = records("reg_code year quarter revenue source_file", ("B", 2022, 1, 2**33, "b.csv"))
     run("import", "--data", write_dataset(tmp_path, tax_data=earlier))

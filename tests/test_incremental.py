@@ -56,7 +56,7 @@ def test_a_merge_that_stops_is_completed_by_the_next(warehouse, tmp_path, monkey
     fail_on_call(monkeypatch, owner, step, calls={1})
     with pytest.raises(OSError):
         incremental.merge_delivery(warehouse, landing)
-    incremental.merge_delivery(warehouse, landing)
+    incremental.merge_delivery(warehouse, landing, files_per_batch=3)
 
     assert rows_of(incremental.current_reports(warehouse).read(), "report_id", "status") == [
         ("r1", None),

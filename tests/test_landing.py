@@ -3,43 +3,49 @@
 import pytest
 
 from filinghouse.sources.landing import Landing, lay_out_files
+from filinghouse.sources.raw_files import Block
 from filinghouse.steps import InputError
 from tests.support import in_order, lines_frame, numbered_lines, rows_of, write_files
 
 
-def read_back(spark, folder):
-    landing = Landing(spark, str(folder))
-    with landing.numbered(landing.text()) as delivery:
-        return rows_of(delivery.lines), delivery.keys
+def read_back(spark, folder, **options):
+    landing = Landing(spark, str(folder), **options)
+    with landing.read(landing.files()) as delivery:
+        return rows_of(delivery.lines.drop("line_bytes")), delivery.keys
 
 
 def as_tuples(files):
     return in_order(line.values() for line in numbered_lines(files))
 
 
-def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path, settings):
+def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     files = {
         "tax_data/large.csv": [f"line {number} " + "x" * (number % 90) for number in range(3000)],
-        "tax_data/one long line.csv": ["first", "y" * 30_000, "", "last"],
+        "tax_data/one long line.csv": ["first", "y" * 100_000, "", "last"],
         "deep/er/100% ä+b.csv": ["only"],
     }
-    write_files(tmp_path, files)
-    settings({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"})
+    landing = Landing(spark, write_files(tmp_path, files), max_block_bytes=16_000)
 
-    assert Landing(spark, str(tmp_path)).text().rdd.getNumPartitions() > 15
-    assert read_back(spark, tmp_path) == (as_tuples(files), sorted(files))
+    assert landing.lines(landing.files()).rdd.getNumPartitions() > 15
+    assert read_back(spark, tmp_path, max_block_bytes=16_000) == (as_tuples(files), sorted(files))
 
 
-def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path, settings):
+@pytest.mark.parametrize("content", [b"a\nbc\n\n\r\ndef", b"\n\n", b"abcdef\n", b"x"])
+def test_blocks_of_any_size_hold_each_line_once(tmp_path, content):
+    (tmp_path / "a").write_bytes(content)
+    for size in range(1, len(content) + 1):
+        blocks = [Block(f"file:{tmp_path}/a", at, at + size) for at in range(0, len(content), size)]
+        lines = [line for block in blocks for line in block.lines().to_pylist()]
+        assert lines == content.splitlines(keepends=True)
+
+
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path):
     files = {"large.csv": [f"line {number}" for number in range(3000)]}
-    landing = Landing(spark, write_files(tmp_path, files))
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
-    with landing.numbered(landing.text()) as delivery:
-        # The executors are gone, and on the smaller cluster a new scan would be split otherwise.
+    landing = Landing(spark, write_files(tmp_path, files), max_block_bytes=4096)
+    with landing.read(landing.files()) as delivery:
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
-        settings({"spark.sql.files.maxPartitionBytes": "7k"})
-        assert rows_of(delivery.lines) == as_tuples(files)
+        assert rows_of(delivery.lines.drop("line_bytes")) == as_tuples(files)
 
 
 def test_windows_line_ends_and_a_missing_last_one_make_no_difference(spark, tmp_path):
@@ -56,8 +62,14 @@ def test_lines_laid_out_in_pieces_come_back_unchanged(spark, tmp_path):
     lay_out_files(lines_frame(spark, files), str(tmp_path / "landing"), lines_per_piece=2)
 
     assert read_back(spark, tmp_path / "landing") == (as_tuples(files), sorted(files))
-    listed = Landing(spark, str(tmp_path / "landing")).files().collect()
-    assert sorted(len(file.paths) for file in listed) == [1, 4]
+    listed = Landing(spark, str(tmp_path / "landing")).files()
+    assert sorted(len(file.pieces) for file in listed) == [1, 4]
+
+
+def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
+    with pytest.raises(Exception, match="not a path below"):
+        lay_out_files(lines_frame(spark, {"../a.csv": ["x"]}), str(tmp_path / "landing"))
+    assert not (tmp_path / "a.csv").exists()
 
 
 def test_a_missing_folder_is_an_input_error(spark, tmp_path):

@@ -1,14 +1,25 @@
 """Loading real CSV files, again and after stops. The files and their faults are made up."""
 
+from pathlib import Path
+
 import pytest
 
-from filinghouse.ingest.loader import Loader, LoadOptions, drop_staging, load_feeds, rebuild_staging
-from filinghouse.ingest.staging import fetch_archived
+from filinghouse.ingest.archive import fetch_archived, fetch_edition, restore_files
+from filinghouse.ingest.gate import Gate, held_files
+from filinghouse.ingest.loader import (
+    Loader,
+    LoadOptions,
+    drop_staging,
+    load_feeds,
+    preview_delivery,
+    rebuild_staging,
+)
+from filinghouse.ingest.rollback import undo_delivery
+from filinghouse.ingest.staging import deliveries_of, stage_delivery
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
-from filinghouse.sources.landing import lay_out_files
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import InputError
-from tests.support import csv_file, fail_on_call, rows_of, write_files
+from tests.support import csv_file, fail_on_call, frame, rows_of, write_files
 
 FIRST = "tax_data/2023_i_kvartal.csv"
 SAME_NAME = "tax_data/lot 2/2023_i_kvartal.csv"
@@ -24,6 +35,11 @@ def staged(warehouse):
     return rows_of(warehouse.staging(TAX).read(), "reg_code", "source_file")
 
 
+def load(warehouse, folder, number, files):
+    landing = write_files(folder / str(number), files)
+    Loader(warehouse, landing, options=LoadOptions(delivery_no=number)).run()
+
+
 @pytest.fixture
 def landing(tmp_path):
     files = {
@@ -53,9 +69,85 @@ def test_a_load_stages_archives_quarantines_and_exports(warehouse, landing, capl
     )
     assert MISNAMED in caplog.text
 
-    fetched = fetch_archived(warehouse, TAX, "2023_i_kvartal.csv")
+    fetched = fetch_archived(warehouse, [TAX], "2023_i_kvartal.csv")
     assert rows_of(fetched.groupBy("object_key").count()) == [(FIRST, 4), (SAME_NAME, 2)]
-    assert len(fetched.inputFiles()) == 2
+    assert len(fetch_edition(warehouse, FIRST, 1).inputFiles()) == 1
+
+
+def test_no_name_or_size_hides_a_file(warehouse, tmp_path):
+    names = ["_b.csv", ".b.csv", "_late/c.csv", "[a]*%25.csv", "/".join(["ü" * 120] * 5) + ".csv"]
+    keys = sorted(f"{GENERAL.name}/{name}" for name in names)
+    landing = write_files(tmp_path / "in", dict.fromkeys(keys, csv_file(GENERAL, "status", ["x"])))
+    Loader(warehouse, landing).run()
+    assert rows_of(warehouse.staging(GENERAL).read(), "source_file") == list(zip(keys))
+
+    write_files(landing, dict.fromkeys(keys[1:], b""))
+    Loader(warehouse, landing).run()
+    assert rows_of(warehouse.staging(GENERAL).read(), "source_file") == [(keys[0],)]
+
+
+def test_the_archive_gives_back_the_same_bytes_of_every_edition(warehouse, tmp_path):
+    _, good, foreign = tax_file("a", "ü")
+    odd = b"\xef\xbb\xbfheader\r\n" + foreign.encode("cp1257") + b"\r\n\n" + good.encode()
+    deliveries = {1: {FIRST: b"old\n", SECOND: b""}, 2: {FIRST: odd}}
+    for number, files in deliveries.items():
+        load(warehouse, tmp_path, number, files)
+    assert staged(warehouse) == [("a", FIRST)]
+    assert rows_of(warehouse.quarantine.read(), "line_no", "reason") == [(2, "encoding")]
+
+    for number, files in (deliveries | {None: {FIRST: odd, SECOND: b""}}).items():
+        folder = tmp_path / f"restored {number}"
+        restore_files(fetch_archived(warehouse, delivery_no=number), str(folder))
+        assert {path: path.read_bytes() for path in folder.rglob("*.csv")} == {
+            Path(folder, key): content for key, content in files.items()
+        }
+
+
+def test_small_batches_give_the_same_preview_and_rows(warehouse, landing):
+    preview_delivery(warehouse, landing, LoadOptions(files_per_batch=3))
+    deliveries = list(deliveries_of(warehouse.snapshots.feed_lines, files_per_batch=3))
+    assert [len(delivery.keys) for delivery in deliveries] == [3, 1]
+    for delivery in deliveries:
+        stage_delivery(warehouse, delivery)
+    assert staged(warehouse) == LOADED
+
+
+def test_a_gate_holds_files_beyond_its_limits_even_across_a_stop(warehouse, tmp_path, monkeypatch):
+    ten = tax_file(*"0123456789")
+    load(warehouse, tmp_path, 1, dict.fromkeys([FIRST, SAME_NAME, SECOND], ten))
+    files = {FIRST: [*ten[:10], "cut"], SAME_NAME: [*ten[:9], "cut"], SECOND: ten[:8]}
+    landing, options = write_files(tmp_path / "2", files), LoadOptions(delivery_no=2, gate=Gate())
+    fail_on_call(monkeypatch, Loader, "record", calls={1})
+    with pytest.raises(OSError):
+        Loader(warehouse, landing, options=options).run()
+    assert [Loader(warehouse, landing, options=options).run() for _ in range(2)] == [3, 0]
+
+    assert rows_of(warehouse.verdicts.read(), "verdict", "rows_before", "good_lines") == [
+        ("damaged", 10, 8),
+        ("loaded", 10, 9),
+        ("shrunk", 10, 7),
+    ]
+    assert rows_of(held_files(warehouse), "object_key") == [(SAME_NAME,), (SECOND,)]
+    assert rows_of(warehouse.quarantine.read(), "object_key") == [(FIRST,)]
+    before = staged(warehouse)
+    assert len(before) == 29
+
+    load(warehouse, tmp_path, 3, dict.fromkeys(files, b""))
+    undo_delivery(warehouse, 3, LoadOptions(files_per_batch=2))
+    assert staged(warehouse) == before
+    assert rows_of(warehouse.quarantine.read(), "object_key") == [(FIRST,)]
+    with pytest.raises(InputError, match="closed"):
+        load(warehouse, tmp_path, 3, {FIRST: ten})
+
+
+def test_nothing_is_undone_that_the_archive_could_not_bring_back(spark, warehouse, landing):
+    Loader(warehouse, landing).run()
+    with pytest.raises(InputError, match="no delivery 7"):
+        undo_delivery(warehouse, 7)
+    warehouse.staging(TAX).append(frame(spark, TAX.schema, [{"source_file": "imported.csv"}]))
+    with pytest.raises(InputError, match="imported.csv"):
+        undo_delivery(warehouse, 1)
+    assert len(staged(warehouse)) == len(LOADED) + 1
 
 
 def test_only_changed_files_are_loaded_again_and_replace_their_rows(warehouse, landing):
@@ -67,7 +159,7 @@ def test_only_changed_files_are_loaded_again_and_replace_their_rows(warehouse, l
     assert Loader(warehouse, landing).run() == 2
     assert staged(warehouse) == [("b", SAME_NAME), ("d", FIRST)]
     assert warehouse.quarantine.read().isEmpty()
-    assert fetch_archived(warehouse, TAX, "2023_i_kvartal.csv").count() == 4
+    assert fetch_archived(warehouse, [TAX], "2023_i_kvartal.csv").count() == 4
 
 
 def test_appending_keeps_both_editions(warehouse, landing):
@@ -119,7 +211,7 @@ def test_a_rebuild_leaves_only_what_the_files_hold(warehouse, landing, tmp_path)
     rebuild_staging(warehouse, write_files(tmp_path / "good", {SECOND: tax_file("c")}), TAX)
     assert staged(warehouse) == [("c", SECOND)]
     assert warehouse.staging(GENERAL).read().count() == 1
-    assert fetch_archived(warehouse, TAX, "2023_i_kvartal.csv").count() == 6
+    assert fetch_archived(warehouse, [TAX], "2023_i_kvartal.csv").count() == 6
 
 
 def test_a_rebuild_that_is_refused_drops_nothing(warehouse, landing, tmp_path):
@@ -133,7 +225,7 @@ def test_a_rebuild_that_is_refused_drops_nothing(warehouse, landing, tmp_path):
 
 def test_the_archive_replays_into_another_warehouse(spark, warehouse, landing, tmp_path):
     Loader(warehouse, landing).run()
-    lay_out_files(fetch_archived(warehouse, TAX), str(tmp_path / "restored"))
+    restore_files(fetch_archived(warehouse), str(tmp_path / "restored"))
     other = Warehouse(spark, str(tmp_path / "other"), f"{warehouse.suffix}_b", file_format="orc")
     Loader(other, str(tmp_path / "restored")).run()
 

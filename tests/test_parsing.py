@@ -3,10 +3,12 @@
 import random
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
+from filinghouse.functions.csv_fields import sure_date
 from filinghouse.ingest.parsing import classify_files, delivered_rows, refused_lines
 from filinghouse.schemas import TEXT, schema_of
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
@@ -113,6 +115,14 @@ def test_very_long_fields_are_read_whole(spark):
     assert rows_of(refused_lines(delivery, FINANCIAL), "line_no", "reason") == [(3, "shape")]
 
 
+def test_the_quick_date_pattern_takes_every_real_day_but_the_leap_day():
+    pattern = re.compile(sure_date(GENERAL.dialect.date_formats))
+    real = {(date(2023, 1, 1) + timedelta(n)).timetuple()[1:3] for n in range(365)}
+    for month, day in product(range(14), range(33)):
+        for text in (f"2024-{month:02}-{day:02}", f'"{day:02}.{month:02}.2024"'):
+            assert bool(pattern.fullmatch(text)) == ((month, day) in real)
+
+
 def test_random_lines_are_judged_as_a_character_by_character_reader_judges_them(spark):
     rng = random.Random(7)
     pieces = ['"', '""', '"a"', '"a,b"', ",", " ", "a", "õ", "\\", "\0", "\x85", "", "", "", ""]

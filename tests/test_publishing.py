@@ -45,7 +45,8 @@ def test_each_document_is_stored_once_however_often_it_is_published(spark, wareh
 
 
 def test_documents_can_be_sent_through_another_connector(spark, warehouse, tmp_path):
-    warehouse.staging(GENERAL).overwrite(reports(spark, (2023, "Jah")))
-    publishing.publish_counts(warehouse)
-    publishing.copy_documents(warehouse, "json", {"path": str(tmp_path / "copy")})
+    for years in ([2022, 2023], [2023]):
+        warehouse.staging(GENERAL).overwrite(reports(spark, *((year, "Jah") for year in years)))
+        publishing.publish_counts(warehouse)
+        publishing.copy_documents(warehouse, "json", {"path": str(tmp_path / "copy")})
     assert documents_on_disk(tmp_path / "copy") == [{"_id": "2023_audited_Jah", "value": "1"}]

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from filinghouse.ingest.loader import Loader
+from filinghouse.ingest.loader import Loader, load_feeds
 from filinghouse.ingest.staging import export_snapshots, import_snapshots
 from filinghouse.plans import models
+from filinghouse.plans.calendar import date_dim
 from filinghouse.plans.refresh import control_totals, refresh_warehouse
 from filinghouse.plans.star import key_integrity, rebuild_star
 from filinghouse.schemas import STAR_TABLES
@@ -71,7 +72,7 @@ def landing(tmp_path):
 @pytest.mark.parametrize("source", ["table", "snapshot"])
 def test_the_models_hold_the_expected_rows(spark, staged, source):
     export_snapshots(staged)
-    rebuild_star(staged, source)
+    rebuild_star(staged, source, ordered_ids=True)
 
     def stored(name, *columns):
         return rows_of(staged.star(name).read(), *columns)
@@ -129,6 +130,27 @@ def test_a_refresh_retries_a_failed_step_and_can_be_repeated(staged, landing, mo
         ]
 
 
+def test_a_failed_write_leaves_last_months_model_and_snapshot(spark, staged):
+    export_snapshots(staged, [TAX])
+    staged.write_model("date_dim", date_dim(spark))
+    lost = F.when(F.col("year") < 2100, F.col("year")).otherwise(F.raise_error("lost"))
+    with pytest.raises(Exception, match="lost"):
+        staged.write_model("date_dim", date_dim(spark).withColumn("year", lost))
+    with pytest.raises(Exception, match="lost"):
+        staged.write_snapshot(TAX, staged.staging(TAX).read().withColumn("year", lost))
+
+    assert spark.read.parquet(staged.star("date_dim").location).count() == 36526
+    assert rows_of(staged.snapshots.tax) == rows_of(staged.staging(TAX).read())
+
+
+def test_only_the_snapshots_of_changed_tables_are_written_again(staged, landing):
+    export_snapshots(staged)
+    reports, taxes = staged.snapshots.general.inputFiles(), staged.snapshots.tax.inputFiles()
+    load_feeds(staged, landing)
+    assert staged.snapshots.general.inputFiles() == reports
+    assert set(staged.snapshots.tax.inputFiles()).isdisjoint(taxes)
+
+
 def test_no_model_is_written_if_the_load_fails_twice(warehouse, landing, monkeypatch):
     fail_on_call(monkeypatch, Loader, "write", calls={1, 2})
     with pytest.raises(OSError):

@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filinghouse.functions.audit import Limits
+from filinghouse.ingest.loader import LoadOptions
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
 from filinghouse.sources.keyed import MAX_VERSIONS
+from filinghouse.sources.landing import lay_out_files
 from filinghouse.streaming import jobs
-from tests.support import csv_file, frame, records, rows_of, write_files
+from tests.support import backdate, csv_file, frame, lines_frame, records, rows_of, write_files
 
 
 class Inbox:
@@ -21,7 +23,11 @@ class Inbox:
 
     def send(self, feed, columns, *rows):
         table = frame(self.spark, feed.schema, records(columns, *rows))
+        earlier = set(self.folder.rglob("*.parquet"))
         table.write.parquet(str(self.folder / feed.name), mode="append")
+        # All but a feed's first rows look far older than those that the stream has already seen.
+        if any(path.parent.name == feed.name for path in earlier):
+            backdate(set(self.folder.rglob("*.parquet")) - earlier)
 
     def stream(self, feed, **options):
         (self.folder / feed.name).mkdir(parents=True, exist_ok=True)
@@ -60,12 +66,12 @@ def test_a_repeated_batch_is_not_counted_twice(warehouse, inbox):
     ]
 
 
-def test_a_long_backlog_in_small_batches_keeps_the_table_compact(warehouse, inbox):
+def test_a_backlog_in_small_batches_leaves_each_document_stored_once(warehouse, inbox):
     for year in range(MAX_VERSIONS + 2):
         inbox.send(GENERAL, "fiscal_year", [year % 2])
     jobs.documents(warehouse, inbox.stream(GENERAL, bytes_per_batch=1)).catch_up()
     assert rows_of(warehouse.documents.read()) == [("0_audited_", "9"), ("1_audited_", "9")]
-    assert len(warehouse.documents.versions()) == 2
+    assert warehouse.spark.read.json(warehouse.documents.table.location).count() == 2
 
 
 def test_an_old_row_that_arrives_late_displaces_nothing(warehouse, inbox):
@@ -112,6 +118,16 @@ def test_a_row_sent_again_can_correct_its_month_but_never_adds_a_submission(ware
     assert rows_of(job.table.read()) == [(date(2023, 7, 1), 2, 1, 1)]
 
 
+def test_rows_sent_again_add_no_state(warehouse, inbox):
+    job, sizes = jobs.monthly_filings(warehouse, inbox.stream(GENERAL)), []
+    rows = [(f"r{number}", date(2023, 7, 3)) for number in range(5)]
+    for sent in (rows, rows[::-1] * 2):
+        inbox.send(GENERAL, "report_id submission_date", *sent)
+        (query := job.start()).awaitTermination()
+        sizes.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
+    assert sizes == [5, 5]
+
+
 def test_late_rows_move_and_withdraw_alerts(warehouse, inbox):
     job = jobs.alerts(warehouse, inbox.stream(TAX), Limits(revenue=100))
     columns = "reg_code year quarter revenue"
@@ -130,6 +146,8 @@ def test_files_are_loaded_once_as_they_land(warehouse, tmp_path, caplog):
     landing = write_files(tmp_path / "landing", {first: csv_file(TAX, "reg_code", ["A"], ["A"])})
     jobs.feed_load(warehouse, landing).catch_up()
     write_files(landing, dict.fromkeys([late, misnamed], csv_file(TAX, "reg_code", ["B"])))
+    write_files(landing, {"tax_data/backup.gz": b"made up: not a gzip file"})
+    backdate([tmp_path / "landing" / late])
     crash_and_resume(jobs.feed_load(warehouse, landing))
 
     staged = warehouse.staging(TAX).read()
@@ -137,6 +155,20 @@ def test_files_are_loaded_once_as_they_land(warehouse, tmp_path, caplog):
     assert misnamed in caplog.text
 
 
+def test_a_backlog_of_files_is_loaded_in_batches_and_hidden_files_too(spark, warehouse, tmp_path):
+    keys = [f"tax_data/{name}_kvartal.csv" for name in ("2024_i", "2024_ii", "_late/2019_i")]
+    lines, landing = csv_file(TAX, "reg_code", *zip("ABCDE")), str(tmp_path / "landing")
+    lay_out_files(lines_frame(spark, dict.fromkeys(keys[:2], lines)), landing, lines_per_piece=2)
+    job = jobs.feed_load(warehouse, landing, LoadOptions(bytes_per_batch=1))
+    job.catch_up()
+    assert warehouse.ledger.read().select("finished_at").distinct().count() == 2
+
+    write_files(landing, {keys[2]: lines})
+    job.catch_up()
+    sizes = warehouse.staging(TAX).read().groupBy("source_file").count()
+    assert rows_of(sizes) == [(key, 5) for key in keys]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, inbox):
     before = spark.conf.getAll
     inbox.send(GENERAL, "fiscal_year", (2023,))

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from filinghouse.schemas import INT, TEXT, schema_of
+from filinghouse.functions.values import exact_total
+from filinghouse.schemas import INT, LONG, TEXT, schema_of
 from filinghouse.sources.keyed import KeyedTable
 from filinghouse.sources.tables import Table
 from filinghouse.steps import InputError
@@ -65,6 +66,21 @@ def test_a_failed_overwrite_leaves_the_stored_rows(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_whole_table_can_be_replaced_by_no_rows(spark, table):
+    whole, rows = replace(table, partition_by=()), table_of(spark, SCHEMA, ("a", 1))
+    whole.overwrite(rows)
+    assert rows_of(spark.table(whole.full_name)) == [("a", 1)]
+    whole.overwrite(rows.where("value > 1"))
+    assert whole.read().isEmpty()
+
+
+def test_a_total_beyond_64_bits_is_an_error_but_a_partial_one_is_not(spark):
+    amounts = table_of(spark, schema_of(amount=LONG), *zip([2**63 - 1, 5, -10, None]))
+    assert rows_of(amounts.agg(exact_total("amount"))) == [(2**63 - 6,)]
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        amounts.where("amount > 0").agg(exact_total("amount")).collect()
+
+
 def test_dropping_takes_the_rows_and_leaves_other_tables(spark, table):
     other = replace(table, name="others")
     table.drop()
@@ -84,7 +100,7 @@ def test_files_of_an_earlier_session_are_read_and_replaced(spark, left_behind):
     assert rows_of(on_disk, "key", "value") == [("kept", 1), ("new", 3)]
 
 
-def test_files_of_an_earlier_session_are_never_dropped(left_behind):
+def test_a_foreign_folder_is_never_dropped(left_behind):
     for _ in ("before attaching", "after attaching"):
         with pytest.raises(InputError, match="left alone"):
             left_behind.drop()
@@ -115,6 +131,20 @@ def test_a_merge_writes_only_the_changed_keys(spark, keyed):
     assert keyed.table.read().count() == 101
 
 
+def test_small_changes_are_folded_without_rewriting_the_rest(spark, keyed):
+    expected = {str(number): number for number in range(200)}
+    keyed.merge(table_of(spark, SCHEMA, *expected.items()))
+    files = set(keyed.table.read().inputFiles())
+    for number in range(20):
+        key, value = str(number % 18), None if number % 5 == 0 else -number
+        expected[key] = value
+        keyed.merge(table_of(spark, SCHEMA, (key, value)), delete_where=F.col("value").isNull())
+        keyed.compact()
+    assert len(keyed.versions()) == 6
+    assert files < set(keyed.table.read().inputFiles())
+    assert dict(rows_of(keyed.read())) == {k: v for k, v in expected.items() if v is not None}
+
+
 def test_compaction_keeps_the_rows_wherever_it_stops(spark, keyed, monkeypatch):
     keyed.merge(table_of(spark, SCHEMA, ("a", 1), ("b", 2), ("c", 3)))
     keyed.merge(table_of(spark, SCHEMA, ("a", 0), ("b", 0)), delete_where=F.lit(True))
