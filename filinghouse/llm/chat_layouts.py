@@ -56,18 +56,20 @@ class Said:
 class Listed:
     """A turn for each item of the array ``path``. ``renamed`` maps its roles to canonical ones.
 
-    With ``part``, the ``text`` field is itself an array, whose ``part`` fields are joined.
+    A ``text`` that is itself an array gives its ``part`` fields, joined. ``in_parts`` says that
+    every item has that form, which gives a record other paths.
     """
 
     path: str
     role: str
     text: str
-    part: str | None = None
+    part: str = "text"
+    in_parts: bool = False
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def paths(self) -> dict[str, bool]:
         """Each path that is read, and whether a record must have it."""
-        text = f"{self.text}[].{self.part}" if self.part else self.text
+        text = f"{self.text}[].{self.part}" if self.in_parts else self.text
         return {f"{self.path}[].{self.role}": True, f"{self.path}[].{text}": True}
 
     def turns(self, record: Column) -> Column:
@@ -82,28 +84,20 @@ class Listed:
 
     def _text_of(self, item: Column) -> Column:
         plain = F.try_variant_get(item, f"$.{self.text}", "string")
-        if not self.part:
-            return plain
         parts = F.try_variant_get(item, f"$.{self.text}", f"array<struct<`{self.part}`: string>>")
         return F.coalesce(F.array_join(parts[self.part], ""), plain)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the turns of one kind of record lie, in order.
-
-    ``tolerated`` paths belong to other layouts, but may occur in this one too.
-    """
+    """Where the turns of one kind of record lie, in order."""
 
     name: str
     sources: tuple[Said | Listed, ...]
-    tolerated: tuple[str, ...] = ()
 
     def path_sets(self) -> Iterator[frozenset[str]]:
         """Every set of paths that a record of this layout may have."""
-        paths = dict.fromkeys(self.tolerated, False)
-        for source in self.sources:
-            paths |= source.paths()
+        paths = {path: needed for part in self.sources for path, needed in part.paths().items()}
         optional = [path for path, needed in paths.items() if not needed]
         for count in range(len(optional) + 1):
             for absent in combinations(optional, count):
@@ -115,11 +109,7 @@ _SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Listed("messages", "role", "content"))),
-    Layout(
-        "message_parts",
-        (_SYSTEM, Listed("messages", "role", "content", part="text")),
-        tolerated=("messages[].content",),
-    ),
+    Layout("message_parts", (_SYSTEM, Listed("messages", "role", "content", in_parts=True))),
     Layout("speakers", (_SYSTEM, Listed("conversations", "from", "value", renamed=_SPEAKERS))),
     Layout(
         "instruction",

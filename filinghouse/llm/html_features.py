@@ -55,7 +55,9 @@ def describe(trees: Sequence[Tree]) -> Forest:
     free_prose = own_prose * ~in_furniture
     free_below = shape.sum_below(free_prose)
     element = np.where(is_text, shape.parents, np.arange(len(roots)))
+    # A table cell that holds several texts is there for layout.
     is_box = (groups < 0) | is_a["article"] | is_a["main"]
+    is_box |= (np.array(column("tags")) == "td") & (shape.sum_below(is_text) > 1)
     core = _core(shape, free_prose, is_box)
     in_core = shape.any_above(core)
     title = _last_before(shape, is_a["title"] & (free_below > 0), in_core)

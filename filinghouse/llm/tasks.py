@@ -1,26 +1,21 @@
 """Running numpy code inside Spark tasks, on chunks of bounded size."""
 
-import io
 import pickle
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filinghouse.llm.arrays import bounds_of
-from filinghouse.scratch import new_scratch_folder
-from filinghouse.sources.paths import write_bytes
 from filinghouse.steps import InputError
+from filinghouse.workers import supply_package
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -30,8 +25,6 @@ MAX_BROADCAST_BYTES = 512 << 20
 
 _VALUES_PER_SLICE = 1 << 14
 _TASKS_PER_SUM = 512
-_PACKAGE = Path(__file__).parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def whole_text(column: str = "text") -> Column:
@@ -57,7 +50,7 @@ def map_tasks(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Run ``task`` on each partition. It yields the columns of ``schema``, by position."""
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_fields = to_arrow_schema(fields)
 
@@ -83,7 +76,9 @@ def with_computed(
         for chunk in chunks(batches, 0, chunk_size):
             yield [*chunk.columns[1:], *compute(chunk.column(0))]
 
-    return map_tasks(given, task, StructType(given.schema.fields[1:] + added.fields))
+    # By position, since Spark cannot hand Python a column with a dot in its name.
+    numbered = given.toDF(*(f"column_{place}" for place in range(len(given.columns))))
+    return map_tasks(numbered, task, StructType(given.schema.fields[1:] + added.fields))
 
 
 def keep_where(
@@ -141,18 +136,3 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     if size > MAX_BROADCAST_BYTES:
         raise InputError(f"a model of {size >> 20} MB is too large to send to every executor")
     return spark.sparkContext.broadcast(model)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, unless it already runs from an archive."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{new_scratch_folder(spark)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
