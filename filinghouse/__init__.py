@@ -1,3 +1,3 @@
 """A Spark warehouse for company annual reports and quarterly tax figures."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
