@@ -84,7 +84,10 @@ def describe(trees: Sequence[Tree]) -> Forest:
         title[element],
         *(is_a[name][element] for name in ("paragraph", "heading", "item")),
     ]
-    for_texts = [[text.endswith(_SENTENCE_ENDS) for text in texts], ["©" in text for text in texts]]
+    for_texts = [
+        [text.endswith(_SENTENCE_ENDS) for text in texts],
+        ["©" in text for text in texts],
+    ]
     for_elements = [free_below / np.maximum(free_below[roots], 1), is_a["list"]]
     features = np.hstack(
         [

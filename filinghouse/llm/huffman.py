@@ -62,7 +62,7 @@ class HuffmanCode:
         return words
 
     def encode(self, symbols: np.ndarray, block_size: int) -> tuple[bytes, np.ndarray]:
-        """The bits of one or more symbols, highest first, and the bit at which each block starts."""
+        """The bits of one or more symbols, highest first, and each block's bit offset."""
         places = bounds_of(self.lengths[symbols])
         cell, shift = places[:-1] >> 6, (places[:-1] & 63).view(np.uint64)
         words = self._words[symbols]
