@@ -159,7 +159,11 @@ def _file(rng, feed, rows):
 
 def _line(rng, feed, row):
     separator = feed.dialect.separator
-    line = separator.join(_field(rng, row[field.name], separator) for field in feed.csv_fields)
+    fields = {field.name: _field(rng, row[field.name], separator) for field in feed.csv_fields}
+    if feed is TAX:
+        # Revenue is added up, and a total beyond 64 bits is an error. Taxes keep the extremes.
+        fields["revenue"] = fields["revenue"].replace("-922337", "-")
+    line = separator.join(fields.values())
     cut = rng.randrange(len(line))
     damaged = [line[:cut], line + separator, line[:cut] + '"' + line[cut:], line + separator + '"']
     return rng.choice(damaged) if rng.random() < 0.15 else line
