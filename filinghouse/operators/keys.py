@@ -2,11 +2,12 @@
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.scratch import cut_lineage
+from filinghouse.scratch import stored
 
 
 def with_dense_id(
@@ -14,21 +15,17 @@ def with_dense_id(
 ) -> DataFrame:
     """Number the rows from ``after + 1`` without gaps, in a new first column.
 
-    Each partition numbers its own rows and adds the number of rows in the partitions before it;
-    those counts, one per task, are all that is collected. The rows are checkpointed first, so
-    that a task that is run again sees the rows that were counted. With a unique ``order_by``
-    equal inputs get equal ids, at the price of a sort; without one nothing is shuffled.
+    The rows are stored first, a file per task, so that a task that is run again sees the rows that
+    were counted. A row's id is its place in its file plus the rows in the files before it. Those
+    counts need no data column, and are all that is collected. With a unique ``order_by`` equal
+    inputs get equal ids, at the price of a sort; without one nothing is shuffled.
     """
-    placed = cut_lineage(rows.orderBy(*order_by) if order_by else rows).withColumns(
-        {"id_partition": F.spark_partition_id(), "id_position": F.monotonically_increasing_id()}
-    )
-    sizes = placed.groupBy("id_partition").agg(F.count("*"), F.max("id_position")).collect()
+    placed = stored(rows.orderBy(*order_by) if order_by else rows, release_shuffles=False)
+    task = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+    sizes = dict(placed.groupBy(task).count().collect())
 
-    shifts, last_id = {}, after
-    for partition, size, last_position in sorted(sizes):
-        last_id += size
-        shifts[partition] = last_id - last_position
-    # As JSON text, the shifts of any number of tasks enter the plan as a single constant.
-    by_partition = [shifts.get(partition) for partition in range(max(shifts, default=0) + 1)]
-    shift = F.from_json(F.lit(json.dumps(by_partition)), "array<long>")[F.col("id_partition")]
-    return placed.select((F.col("id_position") + shift).alias(name), *rows.columns)
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    # As JSON text, the first ids of any number of tasks enter the plan as a single constant.
+    first_ids = json.dumps(list(accumulate(in_order, initial=after + 1)))
+    first_id = F.from_json(F.lit(first_ids), "array<long>")[task]
+    return placed.select((first_id + F.col("_metadata.row_index")).alias(name), *rows.columns)

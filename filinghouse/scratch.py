@@ -44,15 +44,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, release_shuffles: bool = True) -> DataFrame:
     """Compute the rows now and keep them as Parquet in the shared folder.
 
     Unlike a checkpoint, the copy is compressed and later reads take only the columns they need.
+    Each task writes at most one file. Releasing the shuffles takes a setting of the whole session,
+    so turn it off where other steps run side by side.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
-    with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+    with default_settings(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
+        rows.write.option("maxRecordsPerFile", 0).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
