@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filinghouse.analytics.timeliness import expected_filings
 from filinghouse.prediction import audit_model, demand, queries
 from filinghouse.prediction.evaluation import calibration, classifier_quality
 from filinghouse.prediction.linear import fit_least_squares
@@ -180,13 +181,16 @@ def test_expected_audits_add_up_probabilities_by_activity(spark):
     )
 
 
-def test_half_a_year_foretells_the_audits_of_the_scored_entities(spark, large_data):
+@pytest.mark.parametrize("year", [2022, 2023])
+def test_half_a_year_foretells_the_audits_of_the_scored_entities(spark, large_data, year):
     data = Dataset(spark, large_data)
-    half = data.tax.where("year < 2023 OR year = 2023 AND quarter <= 2")
+    half = data.tax.where(f"year < {year} OR year = {year} AND quarter <= 2")
     expected = demand.expected_audits(half, data.general).toPandas().expected_audits.sum()
-    audited = data.general.where("fiscal_year = 2023 AND audited = 'Jah'").select("reg_code")
-    actual = audited.intersect(half.where("year = 2023").select("reg_code")).count()
-    assert expected == pytest.approx(actual, rel=0.15)
+    audited = data.general.where(f"fiscal_year = {year} AND audited = 'Jah'").select("reg_code")
+    actual = audited.intersect(half.where(f"year = {year}").select("reg_code")).count()
+    # The reports end in July 2024, when by earlier years a fifth of 2023's audits are still out.
+    arrived = expected_filings(data.general).where(f"audited AND fiscal_year = {year}").first()
+    assert expected * arrived.completeness == pytest.approx(actual, rel=0.08)
 
 
 def test_the_demand_forecast_is_close_in_total_and_beats_a_flat_share(spark, large_data):
