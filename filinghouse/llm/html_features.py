@@ -7,7 +7,7 @@ import numpy as np
 
 from filinghouse.llm.arrays import bounds_of, owners
 from filinghouse.llm.html_tree import CONTENT, FURNITURE, TEXT, Tree
-from filinghouse.llm.tree_crf import Forest
+from filinghouse.llm.tree_crf import Forest, levels_of
 
 # A text follows its element more closely than an element follows the one around it.
 LINK_KINDS = 2
@@ -17,7 +17,8 @@ _TAG_GROUPS = {
     "paragraph": ("p", "blockquote", "pre"),
     "title": ("h1",),
     "heading": ("h2", "h3", "h4", "h5", "h6"),
-    "item": ("li", "dd", "dt", "td", "th", "caption", "figcaption"),
+    "item": ("li", "dd", "dt", "caption", "figcaption"),
+    "cell": ("td", "th"),
     "list": ("ul", "ol", "dl", "table", "tbody", "thead", "tr", "figure"),
     "header": ("header", "hgroup"),
     "article": ("article",),
@@ -29,84 +30,76 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 def describe(trees: Sequence[Tree]) -> Forest:
     """One forest of all the trees, with the features of each node."""
-
-    def column(name: str) -> list:
-        return list(chain.from_iterable(getattr(tree, name) for tree in trees))
-
-    bounds = bounds_of([len(tree.parents) for tree in trees])
-    roots = bounds[owners(bounds)]
-    shape = _Shape(np.array(column("parents"), np.int64) + roots, roots)
-    groups = np.array([_GROUP_OF.get(tag, -1) for tag in column("tags")])
-    is_a = {name: groups == number for number, name in enumerate(_TAG_GROUPS)}
-    is_text, texts, hints = is_a["text"], column("texts"), np.array(column("hints"))
-
-    own_chars = np.array([len(text) for text in texts], np.float64)
-    own_prose = own_chars - column("link_chars")
-    chars, prose = shape.sum_below(own_chars), shape.sum_below(own_prose)
-
-    # A name such as "with-sidebar" on a box around most of the page and its title means nothing.
-    has_title = shape.sum_below(is_a["title"] | is_a["main"]) > 0
-    wraps_page = prose > np.where(has_title, 0.5, 0.95) * prose[roots]
-    wraps_page &= shape.sum_below((hints == CONTENT) | is_a["title"]) > 0
-    in_content = shape.any_above(hints == CONTENT)
-    is_furniture = (hints == FURNITURE) | (is_a["header"] & ~in_content)
-    in_furniture = shape.any_above(is_furniture & ~wraps_page)
-
-    free_prose = own_prose * ~in_furniture
-    free_below = shape.sum_below(free_prose)
-    element = np.where(is_text, shape.parents, np.arange(len(roots)))
-    # A table cell that holds several texts is there for layout.
-    is_box = (groups < 0) | is_a["article"] | is_a["main"]
-    is_box |= (np.array(column("tags")) == "td") & (shape.sum_below(is_text) > 1)
-    core = _core(shape, free_prose, is_box)
-    in_core = shape.any_above(core)
-    title = _last_before(shape, is_a["title"] & (free_below > 0), in_core)
-    story = (shape.sum_below(core) > 0) & (shape.sum_below(title) > 0)
-    story &= shape.sum_below(story) == 1
+    nodes = _Nodes(trees)
+    is_text, prose = nodes.is_a["text"], nodes.sum_below(nodes.own_prose)
+    chars = nodes.sum_below(nodes.own_chars)
+    link_share = 1 - (prose + 1e-9) / (chars + 1e-9)
+
+    in_content = nodes.any_above(nodes.hints == CONTENT)
+    free = ~_in_furniture(nodes, in_content, prose)
+    free_prose = nodes.sum_below(nodes.own_prose * free)
+    titles = nodes.is_a["title"] & (free_prose > 0)
+    in_article = _in_lead_article(nodes)
+    core = _core(nodes, nodes.own_prose * free, titles, in_article)
+    in_core = nodes.any_above(core)
+    title = _last_before(nodes, titles, in_core)
+    around_both = (nodes.sum_below(core) > 0) & (nodes.sum_below(title) > 0)
+    in_story = nodes.any_above((nodes.sum_below(around_both) == 1) & (nodes.depths > 0))
 
     def outside(zone: np.ndarray) -> np.ndarray:
-        """Not in a zone that holds a real part of the page's prose."""
-        return ~zone & (shape.sum_below(free_prose * zone)[roots] > 0.2 * free_below[roots])
+        """Not in a zone that holds some of the page's core."""
+        return ~zone & nodes.page_max(zone & in_core & is_text & free)
 
-    in_article, link_share = shape.any_above(is_a["article"]), 1 - (prose + 1e-9) / (chars + 1e-9)
+    element = np.where(is_text, nodes.parents, np.arange(len(chars)))
     shared = [
-        np.ones(len(roots)),
+        np.ones(len(chars)),
         link_share,
         link_share > 0.7,
-        np.log1p(prose) / 5 * ~in_furniture,
-        in_furniture,
-        in_content & ~in_furniture,
-        outside(in_content),
-        in_article & ~in_furniture,
-        outside(in_article),
-        in_core & ~in_furniture,
-        shape.any_above(story & (shape.depths > 0)) & ~in_furniture,
+        np.log1p(prose) / 5 * free,
+        ~free,
+        *(zone & free for zone in (in_content, in_article, in_core, in_story)),
+        *map(outside, (in_content, in_article, in_story)),
         title[element],
-        *(is_a[name][element] for name in ("paragraph", "heading", "item")),
+        *(nodes.is_a[name][element] for name in ("paragraph", "heading", "item", "cell")),
     ]
     for_texts = [
-        [text.endswith(_SENTENCE_ENDS) for text in texts],
-        ["©" in text for text in texts],
+        [text.endswith(_SENTENCE_ENDS) for text in nodes.texts],
+        ["©" in text for text in nodes.texts],
     ]
-    for_elements = [free_below / np.maximum(free_below[roots], 1), is_a["list"]]
+    for_elements = [free_prose / np.maximum(free_prose[nodes.roots], 1), nodes.is_a["list"]]
     features = np.hstack(
         [
             np.array(shared + for_texts, np.float32).T * is_text[:, None],
             np.array(shared + for_elements, np.float32).T * (~is_text & (chars > 0))[:, None],
         ]
     )
-    return Forest(shape.parents, shape.depths, is_text.astype(np.int64), features)
+    return Forest(nodes.parents, nodes.depths, is_text.astype(np.int64), features)
+
 
+class _Nodes:
+    """The nodes of many trees as arrays, with sums and flags that run along their links.
 
-class _Shape:
-    """Sums and flags that run along the links of a forest. A root is its own parent."""
+    A root is its own parent. Prose is text outside links.
+    """
 
-    def __init__(self, parents: np.ndarray, roots: np.ndarray):
-        self.parents, self.roots = parents, roots
-        self.depths, above = (parents != np.arange(len(parents))).astype(np.int64), parents
-        while np.any(above != roots):
+    def __init__(self, trees: Sequence[Tree]):
+        def column(name: str) -> list:
+            return list(chain.from_iterable(getattr(tree, name) for tree in trees))
+
+        bounds = bounds_of([len(tree.parents) for tree in trees])
+        self.roots = bounds[owners(bounds)]
+        self.parents = above = np.array(column("parents"), np.int64) + self.roots
+        self.depths = (above != np.arange(len(above))).astype(np.int64)
+        while np.any(above != self.roots):
             self.depths, above = self.depths + self.depths[above], above[above]
-        self._levels = Forest(parents, self.depths, parents, parents).levels
+        self._levels = levels_of(self.depths)
+
+        groups = np.array([_GROUP_OF.get(tag, -1) for tag in column("tags")])
+        self.is_a = {name: groups == number for number, name in enumerate(_TAG_GROUPS)}
+        self.is_a["other"] = groups < 0
+        self.texts, self.hints = column("texts"), np.array(column("hints"))
+        self.own_chars = np.array([len(text) for text in self.texts], np.float64)
+        self.own_prose = self.own_chars - column("link_chars")
 
     def sum_below(self, values: np.ndarray) -> np.ndarray:
         sums = values.astype(np.float64)
@@ -132,17 +125,37 @@ class _Shape:
         return most[self.roots]
 
 
-def _core(shape: _Shape, prose: np.ndarray, is_box: np.ndarray) -> np.ndarray:
-    """Each page's box with the most prose close by, where a box one level down counts in part."""
-    box = shape.nearest_above(is_box)
-    outer = box[shape.parents[box]]
+def _in_furniture(nodes: _Nodes, in_content: np.ndarray, prose: np.ndarray) -> np.ndarray:
+    """A form or a "sidebar-layout" box around most of the page and its title is no furniture."""
+    has_title = nodes.sum_below(nodes.is_a["title"] | nodes.is_a["main"]) > 0
+    wraps_page = prose > np.where(has_title, 0.5, 0.95) * prose[nodes.roots]
+    wraps_page &= nodes.sum_below((nodes.hints == CONTENT) | nodes.is_a["title"]) > 0
+    is_furniture = (nodes.hints == FURNITURE) | (nodes.is_a["header"] & ~in_content)
+    return nodes.any_above(is_furniture & ~wraps_page)
+
+
+def _in_lead_article(nodes: _Nodes) -> np.ndarray:
+    """Beside an ``article`` element with a title, those without one are taken for teasers."""
+    titled = nodes.is_a["article"] & (nodes.sum_below(nodes.is_a["title"]) > 0)
+    return nodes.any_above(titled | (nodes.is_a["article"] & ~nodes.page_max(titled)))
+
+
+def _core(nodes: _Nodes, prose: np.ndarray, titles: np.ndarray, favoured: np.ndarray) -> np.ndarray:
+    """Each page's box with the most prose close by. A box one level down counts in part."""
+    is_a = nodes.is_a
+    # A table cell that holds several texts is there for layout.
+    layout_cells = is_a["cell"] & (nodes.sum_below(is_a["text"]) > 1)
+    box = nodes.nearest_above(is_a["other"] | is_a["article"] | is_a["main"] | layout_cells)
+    outer = box[nodes.parents[box]]
     score = np.bincount(box, prose, len(box))
-    score += 0.7 * np.bincount(outer, prose * (outer != shape.roots), len(box))
-    return (score > 0) & (score == shape.page_max(score))
+    score += 0.7 * np.bincount(outer, prose * (outer != nodes.roots), len(box))
+    score[np.unique(box[titles])] *= 5
+    score[favoured] *= 5
+    return (score > 0) & (score == nodes.page_max(score))
 
 
-def _last_before(shape: _Shape, flags: np.ndarray, zone: np.ndarray) -> np.ndarray:
+def _last_before(nodes: _Nodes, flags: np.ndarray, zone: np.ndarray) -> np.ndarray:
     """Each page's flagged nodes in a zone or, failing those, the last one before the zone."""
     place = np.arange(len(flags))
-    early = flags & (place <= shape.page_max(place * zone))
-    return early & (zone | (place == shape.page_max(place * early)))
+    early = flags & (place <= nodes.page_max(place * zone))
+    return early & (zone | (place == nodes.page_max(place * early)))

@@ -6,7 +6,7 @@ random places, named by semantic tags, by classes or not at all, and its main te
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 _SEMANTIC, _CLASSES, _UNNAMED = range(3)
@@ -23,10 +23,14 @@ class _Page:
     def __init__(self, words: Sequence[str], draws: random.Random):
         self.main_blocks: list[str] = []
         self._words, self._draws, self._written = words, draws, 0
-        self._style = draws.choice([_SEMANTIC, _SEMANTIC, _CLASSES, _CLASSES, _UNNAMED])
+        self._style = draws.choice([_SEMANTIC, _SEMANTIC, _CLASSES, _CLASSES, _UNNAMED, _UNNAMED])
+        self._titled = self._chance(0.85)
 
     def body(self) -> str:
-        column = self._article() + self._some(self._comments, self._related, self._advert)
+        column = self._article() + self._some(self._teasers)
+        # Many sites name their article, but little around it.
+        self._style = _UNNAMED if self._chance(0.25) else self._style
+        column += self._some(self._comments, self._related, self._advert)
         if self._chance(0.5):
             column = self._box("main", "content", self._some(self._menu) + column)
         middle = [column, self._some(self._sidebar)]
@@ -36,7 +40,7 @@ class _Page:
         return f"<body>{top}{middle}{self._some(self._form, self._footer, self._notice)}</body>"
 
     def _article(self) -> str:
-        title = self._main("h1", 1, 12) if self._chance(0.85) else ""
+        title = self._main("h1", 1, 12) if self._titled else ""
         if self._style != _UNNAMED and self._chance(0.2):
             title = self._box("header", "entry-header", title)
         sections = [self._section() for _ in range(self._draws.choice([1, 1, 1, 2, 3]))]
@@ -88,12 +92,16 @@ class _Page:
     def _related(self) -> str:
         return self._box("aside", "related", self._other("h3", 1, 3) + self._links(12))
 
+    def _teasers(self) -> str:
+        teaser = f"<article><h3>{self._link(8)}</h3>{self._other('p', 5, 30)}</article>"
+        return teaser * (self._style == _SEMANTIC and self._titled)
+
     def _sidebar(self) -> str:
         teasers = self._other("h3", 1, 4) + self._other("p", 5, 35)
         return self._box("aside", "sidebar", teasers + self._links(8) * self._chance(0.6))
 
     def _comments(self) -> str:
-        most = 30 if self._style == _UNNAMED else 120
+        most = 30 if self._style == _UNNAMED and not self._titled else 100
         posts = (
             f"<div>{self._other('div', 1, 4)}{self._other('p', 3, most)}</div>"
             for _ in range(self._draws.randint(1, 3))
@@ -137,7 +145,7 @@ class _Page:
         words = self._draws.choices(self._words, k=self._draws.randint(least, most))
         return f"{' '.join(words)}{self._written}{'.' * self._chance(ends)}"
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance(0.45))
 
     def _chance(self, probability: float) -> bool:

@@ -51,6 +51,8 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A name such as "has-sidebar" or "no-ads" does not say what the element itself is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -175,7 +177,7 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, int, bool]:
     """The tag that an element acts as, what its names hint at, and whether it shows no prose."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
     hidden = (
         tag in _NOT_PROSE
         or "hidden" in values

@@ -25,7 +25,7 @@ from filinghouse.sources.paths import read_bytes
 
 # Each distinct word of a chunk is merged once, so larger chunks save work.
 _CHUNK_BYTES = 2 << 20
-_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:

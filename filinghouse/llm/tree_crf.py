@@ -18,6 +18,12 @@ UNLABELLED = -1
 _CERTAIN = 50.0
 
 
+def levels_of(depths: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each depth below the roots, from the top."""
+    order = np.argsort(depths, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(depths[order])) + 1)[1:]
+
+
 @dataclass(frozen=True)
 class Forest:
     """For each node: its parent (unused for a root), depth, kind of link upwards, and features."""
@@ -29,9 +35,8 @@ class Forest:
 
     @cached_property
     def levels(self) -> list[np.ndarray]:
-        """The nodes of each depth below the roots, from the top."""
-        order = np.argsort(self.depths, kind="stable")
-        return np.split(order, np.flatnonzero(np.diff(self.depths[order])) + 1)[1:]
+        """The order of a sweep downward."""
+        return levels_of(self.depths)
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,10 @@ LAYOUTS = {
         {LINKS}</div></div><div>&copy; {OTHER}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{A}<br><br>{B}<br>{C}<td>{OTHER}{LINKS}
         <tr><td>&copy; Site</table>""",
+    "long thread": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{A}<p>{B}<p>{C}</div>
+        <div><h3>Readers</h3>{f"<div><div>Someone wrote:</div><p>{OTHER * 3}</div>" * 8}</div>""",
+    "teasers": f"""<div id=content><article><h1>Title</h1><p>{A}<p>{B}<p>{C}</article>
+        <div>{f"<article><h2><a href=/>Next</a></h2><p>{OTHER}</article>" * 3}</div></div>""",
     "bare": f"<h1>Title</h1><p>{A}<p>{B}<p>{C}",
     "sections": f"""<form><nav>{LINKS}</nav><article><h1>Title</h1><section><p>{A}</section>
         <section><div><blockquote>{B}</blockquote></div></section><ul><li>{C}</ul></article>

@@ -37,7 +37,7 @@ def test_held_out_documents_get_their_language(spark, medium_data):
 
 def test_an_unlearned_language_is_rejected_and_odd_rows_have_a_result(spark, corpus):
     foreign = ["Съешь ещё этих мягких булок, да выпей чаю. " * 3, prose(3)]
-    texts = [*foreign, "12 + 3 = 15 ́", *ODD_TEXTS]
+    texts = [*foreign, "12 + 3 = 15 \u0301", *ODD_TEXTS]
     docs = with_clashes(documents(spark, [*enumerate(texts)] * 2), "language", "confidence")
     rows = language_id.identify(docs, language_id.fit(corpus, sample_bytes=200_000)).collect()
 

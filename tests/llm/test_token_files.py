@@ -54,7 +54,7 @@ def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(text_encoder, "REMEMBERED_WORDS", 300)
     definition = Path(queries.tokenizer_file(name).removeprefix("file://")).read_text("utf-8")
     encoder, library = text_encoder.TextEncoder(definition), Tokenizer.from_str(definition)
-    bits = [*"   \n\t\r\x1c\x85\xa0    　aé1.😀'", "'s", "<|endoftext|>"]
+    bits = [*"   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aé1.😀'", "'s", "<|endoftext|>"]
     rng = random.Random(0)
     for size in (1, 1, 3, 12, 12, 40):
         texts = ["".join(rng.choices(bits, k=rng.randrange(size))) for _ in range(400)]

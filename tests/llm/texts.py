@@ -25,7 +25,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "One",
     "  TWO\twords ",
-    "ÄÖ İß no\xa0break em \x85 \x00 \x1c 😀 日本語 é ▁mark <s> </s> <|endoftext|> a\\b",
+    "ÄÖ İß no\xa0break\u2003em \x85 \x00 \x1c 😀 日本語 e\u0301 ▁mark <s> </s> <|endoftext|> a\\b",
     "same line\n\nsame line\n \n \nsame line\r\n#*$%&|<> 1 2 3",
     "x" * 40 + "a " + "x" * 40 + "b " + "th" * 3000 + " " * 700 + "end",
     "again " * 30,
