@@ -81,18 +81,19 @@ def test_reworded_items_are_found_and_nothing_else(spark, large_data, rank):
 def test_odd_rows_answers_and_several_passes(spark):
     parts = [prose(seed, 14) for seed in (11, 12, 13)]
     items = [(1, " ".join(parts), "forty two"), (2, prose(14, 8), None), (None, prose(15), None)]
-    items += [items[0], (3, None, None), (4, " ?! ", "x")]
+    items += [items[0], (3, None, None), (4, " ?! " * 50_000, "x"), (5, prose(16, 5000), None)]
     shuffled = " ".join(parts[::-1])
     plants = [f"{prose(1, 9000)} {prose(14, 8).upper()}!", f"{shuffled} forty two", shuffled]
+    plants.append(prose(16, 5000)[10_000:14_000])
     rows = [*enumerate([*plants, *ODD_TEXTS]), (0, plants[0]), (None, prose(15))]
     docs = with_clashes(documents(spark, rows), "item_id", "cosine", "weight")
     benchmark = table(spark, f"{BENCHMARK}, answer string", items)
-    matches = find_matches(docs, benchmark, benchmark_bytes_per_pass=400)
+    matches = find_matches(docs, benchmark, benchmark_bytes_per_pass=20_000)
 
     flagged = flag_documents(docs, matches).where("contaminated")
-    assert rows_of(flagged, "doc_id", "item_id") == [(None, None), (0, 2), (1, 1)]
+    assert rows_of(flagged, "doc_id", "item_id") == [(None, None), (0, 2), (1, 1), (3, 5)]
     kept = decontamination.drop_contaminated(docs, matches)
-    assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 4)
+    assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 5)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "an item")]), ([(1, "a text")], [])])
