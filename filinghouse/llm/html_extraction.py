@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a graphical model over their trees."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, compress
 
 import numpy as np
@@ -42,9 +42,8 @@ def fit(labelled: DataFrame, sample_bytes: int = 1 << 20, restyled_pages: int =
     over. A page with a null label only lends its words to the ``restyled_pages``, which show the
     model other layouts and are all it learns from if there are no labels.
     """
-    both = labelled.select(F.to_json(F.struct(whole_text("html"), "main_text")).alias("page"))
-    sample = sample_texts(both, sample_bytes, "page").orderBy("page")
-    pages = sample.select(F.json_tuple("page", "html", "main_text")).collect()
+    sample = _sample_pages(labelled, sample_bytes, keep=["main_text"])
+    pages = sorted(sample.select(whole_text("html"), "main_text").collect(), key=str)
 
     trees, labels = [], []
     for html, main_text in chain(pages, _restyled([html for html, _ in pages], restyled_pages)):
@@ -57,7 +56,7 @@ def fit(labelled: DataFrame, sample_bytes: int = 1 << 20, restyled_pages: int =
 
 def fit_to_markup(pages: DataFrame, sample_bytes: int = 1 << 19) -> TreeCrf:
     """Train on at most ``sample_bytes`` of ``html``, labelled by its own markup."""
-    labelled = cut_lineage(label_by_markup(sample_texts(pages, sample_bytes, "html")).coalesce(1))
+    labelled = cut_lineage(label_by_markup(_sample_pages(pages, sample_bytes)).coalesce(1))
     return fit(labelled, 2 * sample_bytes)
 
 
@@ -82,6 +81,11 @@ def extract(pages: DataFrame, model: TreeCrf, threshold: float = 0.5) -> DataFra
     return with_computed(pages, whole_text("html"), compute, "text string, n_chars long")
 
 
+def _sample_pages(pages: DataFrame, max_bytes: int, keep: Sequence[str] = ()) -> DataFrame:
+    fitting = pages.where(F.octet_length("html") <= max_bytes)
+    return sample_texts(fitting, max_bytes, "html", keep=keep)
+
+
 def _marked_text(tree: Tree) -> str | None:
     if tree.tags.count("article") != 1:
         return None

@@ -50,6 +50,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
+# No character has such a number, and Python refuses to read one with thousands of digits.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A name such as "has-sidebar" or "no-ads" does not say what the element itself is.
 _MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
@@ -126,7 +128,7 @@ class _Builder:
     def text(self, raw: str) -> None:
         inside = self._open[-1]
         if not inside.hidden:
-            self._parts.append(text := unescape(raw))
+            self._parts.append(text := unescape(_ABSURD_REFERENCE.sub("\ufffd", raw)))
             self._linked += inside.linked and len(text.strip())
             self._furniture += inside.furniture and len(text.strip())
 

@@ -83,7 +83,7 @@ def fit(
     final models use the whole sample. A language with too few texts to calibrate rejects nothing.
     Rows with a null or without a letter teach nothing, and copies of a text count once.
     """
-    sample = sample_texts(docs, sample_bytes, by="lang").select("lang", whole_text())
+    sample = sample_texts(docs, sample_bytes, by="lang", keep=["lang"]).select("lang", whole_text())
     spare = F.crc32(F.col("text").cast("binary")) % _CALIBRATION_FOLDS == 0
     sample = cut_lineage(sample.withColumn("spare", spare))
     counts = _count_grams(sample, order).toArrow()

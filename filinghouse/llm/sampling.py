@@ -1,8 +1,11 @@
 """Bounded, repeatable samples for fitting models, and the folds that are held out from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filinghouse.functions.values import present
 from filinghouse.steps import InputError
 
 MAX_GROUPS = 2_000
@@ -20,16 +23,22 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def sample_texts(
-    rows: DataFrame, max_bytes: int, column: str = "text", by: str | None = None
+    rows: DataFrame,
+    max_bytes: int,
+    column: str = "text",
+    by: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct whole texts, drawn by their hash until they reach ``max_bytes``.
 
     With ``by``, each value of that string column gets a sample of this size. Only the last text
     drawn can pass the bound. Nulls are never drawn, and neither the order of the rows nor their
-    partitioning affects the result, which has the text column and ``by``.
+    partitioning affects the result, which has the text column and those of ``keep``.
     """
     group = F.col(by) if by else F.lit("")
-    texts = rows.select(F.col(column).alias("text"), group.alias("group")).dropna()
+    kept = [f"kept_{place}" for place in range(len(keep))]
+    texts = rows.select(column, group, *keep).toDF("text", "group", *kept)
+    texts = texts.where(present("text", "group"))
     size = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
     rate = F.greatest(2 * max_bytes / F.sum(size), _LEAST_DRAWN / F.count("*"))
     rates = texts.groupBy("group").agg(rate).orderBy("group").limit(MAX_GROUPS + 1).collect()
@@ -42,4 +51,4 @@ def sample_texts(
     drawn = texts.where(draw < rate_of.cast("map<string, double>")[F.col("group")]).distinct()
     before = F.sum(size).over(Window.partitionBy("group").orderBy(draw, "text")) - size
     sample = drawn.withColumn("before", before).where(F.col("before") < max_bytes)
-    return sample.select(F.col("text").alias(column), *([F.col("group").alias(by)] if by else []))
+    return sample.select("text", *kept).toDF(column, *keep)

@@ -53,8 +53,9 @@ def model(spark, small_data):
         ('<p title="a>b">1 < 2</i></div><p hidden>x<p>y<svg><text>z</svg>', ["1 < 2", "y"]),
         ('<div style="display: none"><p>x</p></div><title>t</title>a<p class="cut', ["a"]),
         ("<div>" * 5000 + "deep" + "<b>" * 5000 + "</i>" * 5000 + "<!-- open", ["deep"]),
+        (f"&#{'9' * 5000};&#xD800;", ["\ufffd\ufffd"]),
     ],
-    ids=["references", "scripts", "stray", "cut", "deep"],
+    ids=["references", "scripts", "stray", "cut", "deep", "no character"],
 )
 def test_broken_markup_gives_its_visible_blocks(markup, blocks):
     assert [text for text in parse_html(markup).texts if text] == blocks
