@@ -69,17 +69,18 @@ class Table:
             return
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema)
         create = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.file_format}"
+        layout = "OPTIONS (partitionOverwriteMode 'dynamic') "
+        layout += f"PARTITIONED BY ({', '.join(self._partitions)})"
+        is_new = not self.is_stored()
         if not self._partitions:
             make_folder(self.spark, current := f"{self.location}/{CURRENT_EDITION}")
             self.spark.sql(f"{create} LOCATION ?", [current])
-            return
-        create += " OPTIONS (partitionOverwriteMode 'dynamic')"
-        create += f" PARTITIONED BY ({', '.join(self._partitions)})"
-        if self.is_stored():
-            self.spark.sql(f"{create} LOCATION ?", [self.location])
-            self.spark.catalog.recoverPartitions(self.full_name)
+        elif is_new:
+            self.spark.sql(f"{create} {layout}")
         else:
-            self.spark.sql(create)
+            self.spark.sql(f"{create} {layout} LOCATION ?", [self.location])
+            self.spark.catalog.recoverPartitions(self.full_name)
+        if is_new:
             write_bytes(self.spark, f"{self.location}/{_OWNER_MARK}", b"")
 
     def read(self, partitions: Column | None = None) -> DataFrame:
@@ -128,7 +129,7 @@ class Table:
             )
 
     def check_droppable(self) -> None:
-        """Refuse a folder that this library did not create as a partitioned table."""
+        """Refuse a folder that this library did not create."""
         self._claim_namespace()
         if self.is_stored() and not path_exists(self.spark, f"{self.location}/{_OWNER_MARK}"):
             raise InputError(f"{self.location} is not marked as our own table, so it is left alone")
@@ -136,7 +137,10 @@ class Table:
     def drop(self) -> None:
         """Drop the table with its rows, from this session or a later one. It need not exist."""
         self.check_droppable()
-        if self.is_stored() and not self._is_managed():
+        # The catalog only forgets a table that it does not manage, so such a one is emptied first.
+        if self.is_stored() and not self._partitions:
+            self.overwrite(self.spark.createDataFrame([], self.schema))
+        elif self.is_stored() and not self._is_managed():
             self.empty_partitions({self._partition_of(path) for path in self.read().inputFiles()})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 

@@ -9,7 +9,7 @@ from filinghouse.functions.csv_fields import SEPARATORS
 from filinghouse.ingest.dialects import detect_dialects
 from filinghouse.ingest.loader import Loader, LoadOptions
 from filinghouse.ingest.queries import load_unknown_dialect
-from filinghouse.sources.feeds import GENERAL
+from filinghouse.sources.feeds import FEEDS, GENERAL
 from filinghouse.statements import statement
 from tests.support import connect, in_order, lines_frame, rows_of, write_files
 
@@ -64,6 +64,20 @@ def test_the_whole_file_outvotes_its_first_lines(spark):
     ]
 
 
+def test_extracts_of_other_senders_get_the_separator_that_a_csv_reader_finds(spark, small_data):
+    lines = spark.read.parquet(f"{small_data}/dialect_lines.parquet")
+    texts = lines.toPandas().groupby("object_key").line_text.agg(list)
+    found = rows_of(detect_dialects(lines), "object_key", "separator")
+    assert len(found) > 10
+    for key, separator in found:
+        (width,) = (len(feed.csv_fields) for feed in FEEDS if feed.owns_file(key))
+        votes = {
+            mark: sum(len(next(csv.reader([text], delimiter=mark))) == width for text in texts[key])
+            for mark in SEPARATORS
+        }
+        assert votes[separator] == max(votes.values())
+
+
 def test_a_delivery_in_the_usual_dialects_loads_as_if_they_were_declared(spark, small_data):
     declared = connect(small_data).sql(statement("delivered_file_totals"))
     expected = declared.select("source_file, row_count, data_lines - row_count, amount_total")

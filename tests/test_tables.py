@@ -66,13 +66,17 @@ def test_a_failed_overwrite_leaves_the_stored_rows(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_a_whole_table_can_be_replaced_by_no_rows(spark, table):
+def test_an_unpartitioned_table_can_be_emptied_and_dropped(spark, table):
     whole, rows = replace(table, partition_by=()), table_of(spark, SCHEMA, ("a", 1))
     whole.overwrite(rows)
     assert rows_of(spark.table(whole.full_name)) == [("a", 1)]
     whole.overwrite(rows.where("value > 1"))
     assert whole.read().isEmpty()
 
+    whole.overwrite(rows)
+    whole.drop()
+    assert whole.read().isEmpty()
+
 
 def test_a_total_beyond_64_bits_is_an_error_but_a_partial_one_is_not(spark):
     amounts = table_of(spark, schema_of(amount=LONG), *zip([2**63 - 1, 5, -10, None]))
