@@ -73,14 +73,22 @@ class Template:
 def gather_turns(rows: DataFrame, turns_per_part: int = 16) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id, part, turns``.
 
-    A part covers ``turns_per_part`` turn numbers, which splits a long conversation over tasks.
+    Parts sort in the conversation's order and have at most ``turns_per_part`` turns. They are
+    gathered by ranges of turn numbers, which splits a long conversation over tasks.
     A null role or text is empty, and a null turn number comes last. Rows with the same number all
     stay, in the order of role and text. Rows without a ``conv_id`` form one conversation.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("number")
     numbered = rows.select("conv_id", number, turn(F.col("role"), F.col("text")).alias("said"))
-    parts = numbered.groupBy("conv_id", F.expr(f"number DIV {turns_per_part:d}").alias("part"))
-    return parts.agg(F.sort_array(F.collect_list(F.struct("number", "said"))).said.alias("turns"))
+    block = F.expr(f"number DIV {turns_per_part:d}").alias("block")
+    ordered = F.sort_array(F.collect_list(F.struct("number", "said"))).said
+    blocks = numbered.groupBy("conv_id", block).agg(ordered.alias("said"))
+
+    # Only repeated turn numbers make a block longer than a part.
+    firsts = F.sequence(F.lit(1), F.size("said"), F.lit(turns_per_part))
+    slices = F.transform(firsts, lambda first: F.slice("said", first, turns_per_part))
+    parts = blocks.select("conv_id", "block", F.posexplode(slices).alias("slice", "turns"))
+    return parts.select("conv_id", F.struct("block", "slice").alias("part"), "turns")
 
 
 def with_formatted(rows: DataFrame, template: Template = Template()) -> DataFrame:

@@ -77,11 +77,11 @@ def test_no_text_can_pose_as_a_marker_and_all_come_back(spark, template):
 
 def test_rows_are_ordered_across_parts_with_nulls_ties_and_repeats(spark):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"t{turn}") for turn in range(-20, 60)]
-    rows += [(1, 60, None, "x"), (1, 60, "assistant", None), *[(1, 60, "assistant", "ü")] * 2]
+    rows += [(1, 60, None, "x"), (1, 60, "assistant", None), *[(1, 60, "assistant", "ü")] * 40]
     rows += [(1, None, "user", "last")]
     schema = "conv_id long, turn long, role string, text string"
     parts = gather_turns(with_clashes(table(spark, schema, rows[::-1]), "part", "number"))
-    assert parts.count() > 5
+    assert max(len(part.turns) for part in parts.collect()) == 16
 
     (audit,) = audit_conversations(with_formatted(parts)).collect()
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows)
