@@ -23,6 +23,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 CHUNK_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 512 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _VALUES_PER_SLICE = 1 << 14
 _TASKS_PER_SUM = 512
 
@@ -49,8 +51,15 @@ def chunks(batches: Batches, column: str | int = "text", size: int = CHUNK_BYTES
 def map_tasks(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Run ``task`` on each partition. It yields the columns of ``schema``, by position."""
-    supply_package(rows.sparkSession)
+    """Run ``task`` on each partition. It yields the columns of ``schema``, by position.
+
+    Unless the session has chosen a size for Arrow batches, it gets one that suits long texts. That
+    has to outlast this call, because Spark reads it only when the result is computed.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    supply_package(spark)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_fields = to_arrow_schema(fields)
 
