@@ -26,7 +26,8 @@ MAX_BROADCAST_BYTES = 512 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _VALUES_PER_SLICE = 1 << 14
-_TASKS_PER_SUM = 512
+# How many partial sums meet at each level. The last level takes all that are left.
+_FAN_INS = (16, 128, 1 << 31)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -107,7 +108,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Let each task add its rows into an array of zeros, and return the sum of those arrays.
 
-    The arrays are summed slice by slice in two levels of tasks, so only one of them is collected.
+    The arrays are summed slice by slice in a tree of tasks, so only one of them is collected.
     """
 
     def task(batches: Batches) -> Iterator[Columns]:
@@ -122,14 +123,13 @@ def sum_over_tasks(
         parts = group.sort_by("task")["values"]
         values = sum(np.frombuffer(part.as_buffer(), dtype) for part in parts)
         first, task_group = group["first"][0].as_py(), group["task_group"][0].as_py()
-        summed = {"first": first, "values": values.tobytes(), "task": task_group, "task_group": 0}
-        return pa.Table.from_pylist([summed])
+        return pa.table({"first": [first], "values": [values.tobytes()], "task": [task_group]})
 
     slices = map_tasks(rows, task, "first long, values binary")
     slices = slices.withColumn("task", F.spark_partition_id().cast("long"))
-    slices = slices.withColumn("task_group", F.floor(F.col("task") / _TASKS_PER_SUM))
-    for _ in range(2):
-        slices = slices.groupBy("first", "task_group").applyInArrow(add_slices, slices.schema)
+    for fan_in in _FAN_INS:
+        grouped = slices.withColumn("task_group", F.floor(F.col("task") / fan_in))
+        slices = grouped.groupBy("first", "task_group").applyInArrow(add_slices, slices.schema)
 
     total = np.zeros(shape, dtype)
     for first, values in slices.select("first", "values").collect():
