@@ -1,29 +1,32 @@
-"""Applying verdicts on ids to the documents themselves. A null id matches a null id."""
+"""Applying verdicts to the documents themselves. A null id matches a null id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.operators.joins import broadcast_if_small
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``, which tells apart texts with one id or with none."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is listed."""
-    return _join_ids(docs, listed, "left_semi")
+    return _join_listed(docs, F.col("doc_id"), listed.select("doc_id"), "left_semi")
 
 
 def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not listed."""
-    return _join_ids(docs, listed, "left_anti")
+    return _join_listed(docs, F.col("doc_id"), listed.select("doc_id"), "left_anti")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id``, one with the greatest text."""
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    placed = docs.select(F.struct("*").alias("row"), place.alias("place"))
-    return placed.where("place = 1").select("row.*")
+def without_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not listed."""
+    return _join_listed(docs, row_key(), listed.select("row_key"), "left_anti")
 
 
-def _join_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+def _join_listed(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
     """Texts are shuffled only if the list is too long to broadcast."""
-    ids = broadcast_if_small(listed.select(F.col("doc_id").alias("listed_id")))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(ids["listed_id"]), how)
+    keys = broadcast_if_small(listed.toDF("listed_id"))
+    return docs.join(keys, key.eqNullSafe(keys["listed_id"]), how)

@@ -11,15 +11,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from filinghouse.llm import golay
 from filinghouse.llm.arrays import bounds_of, list_sums, owners, ranges
 from filinghouse.llm.components import connected_components
-from filinghouse.llm.selection import one_row_per_id, with_ids, without_ids
-from filinghouse.llm.tasks import Batches, Columns, chunks, map_tasks, whole_text
+from filinghouse.llm.selection import with_ids, without_ids
+from filinghouse.llm.tasks import Batches, Columns, chunks, map_tasks, whole_text, with_computed
 from filinghouse.llm.words import find_words
 from filinghouse.operators.joins import lookup
 from filinghouse.scratch import cut_lineage
@@ -82,29 +82,55 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     component with only null ids has a null id, and other columns are ignored.
     """
     prints = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_pairs(distinct, max_distance))
-
-    linked = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
-    linked = linked.distinct().join(distinct, "fingerprint")
-    least = linked.groupBy("root").agg(F.min("first_id").alias("first_id"))
-    reached = lookup(linked.drop("first_id"), least, "root").drop("root").unionByName(distinct)
-    components = reached.groupBy("fingerprint").agg(F.min("first_id").alias("component_id"))
+    components = _components(prints, max_distance)
     return lookup(prints, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep the document with the least id of each component, with all its columns.
+    """Keep exactly one row of each component, with all its columns.
 
-    Rows that share an id, or have none, count as one document, of which at most one row stays.
+    That is the row with the least id, a null id coming last, and then with the greatest text.
+    Unlike texts all stay, even if they share an id or have none.
     """
-    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
-    ids = near_duplicates(docs, shingle_words, max_distance).groupBy("doc_id")
+    prints = cut_lineage(fingerprints(docs, shingle_words))
+    components = _components(prints, max_distance)
+    leads = F.expr("bool_or(doc_id <=> component_id)").alias("leads")
+    ids = lookup(prints, components, "fingerprint").groupBy("doc_id")
     affected = cut_lineage(ids.agg(leads, F.count("*").alias("n")).where("NOT leads OR n > 1"))
-    repeated = with_ids(docs, affected.where("leads"))
-    return without_ids(docs, affected).union(one_row_per_id(repeated))
+    settled, shared_ids = without_ids(docs, affected), affected.where("leads")
+    if shared_ids.isEmpty():
+        return settled
+    return settled.union(_leading_rows(with_ids(docs, shared_ids), components, shingle_words))
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For each distinct fingerprint, the least fingerprint (``root``) and least id it can reach."""
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(close_pairs(distinct, max_distance))
+
+    linked = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
+    linked = linked.distinct().join(distinct, "fingerprint")
+    least = linked.groupBy("root").agg(F.min("first_id").alias("first_id"))
+    alone = distinct.withColumn("root", F.col("fingerprint"))
+    reached = lookup(linked.drop("first_id"), least, "root").unionByName(alone)
+    return reached.groupBy("fingerprint").agg(
+        F.min("root").alias("root"), F.min("first_id").alias("component_id")
+    )
+
+
+def _leading_rows(docs: DataFrame, components: DataFrame, shingle_words: int) -> DataFrame:
+    """Of rows that their ids do not tell apart, those that stand for a component."""
+
+    def compute(texts: pa.Array) -> Columns:
+        return [_majority_bits(*_shingle_hashes(texts, shingle_words))]
+
+    rows = docs.select(F.struct("*").alias("doc"))
+    rows = with_computed(rows, whole_text("doc.text"), compute, "fingerprint long")
+    leading = lookup(rows, components, "fingerprint").where("doc.doc_id <=> component_id")
+    place = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("doc.text")))
+    return leading.withColumn("place", place).where("place = 1").select("doc.*")
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Fingerprints, keys and components against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -88,5 +89,18 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, b), (1, a), (3, None), (5, c)]
 
 
+def test_unlike_texts_stay_even_if_they_share_an_id(spark):
+    a, b, c, d, long = *map(prose, range(4)), prose(5, 900)
+    edits = (f"{long} {prose(seed, 3)}" for seed in range(25))
+    near = next(
+        text
+        for text in edits
+        if (plain_fingerprint(text) ^ plain_fingerprint(long)).bit_count() in (1, 2)
+    )
+    rows = [(None, a), (None, b), (None, c), (1, c), (1, d), (2, d), (2, long), (2, near)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (1, d), (2, near)])
+
+
 def test_no_rows_give_no_groups(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
