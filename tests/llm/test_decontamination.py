@@ -78,6 +78,37 @@ def test_reworded_items_are_found_and_nothing_else(spark, large_data, rank):
     assert len(found) >= 0.95 * len(items)
 
 
+def test_quoted_parts_are_found_as_by_a_search_for_every_run_of_words(spark, large_data):
+    length = decontamination.Criteria().min_quoted_words
+
+    def runs(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return [" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    rng, items = random.Random(0), read_pandas(large_data, "benchmark")
+    item_of = {run: item.item_id for item in items.itertuples() for run in runs(item.text)}
+    hosts = list(read_pandas(large_data, "documents").text[:900])
+    for at, run in enumerate(rng.sample(sorted(item_of), 500)):
+        cut = rng.randint(0, len(hosts[at]))
+        hosts[at] = f"{hosts[at][:cut]} {run} {hosts[at][cut:]}"
+    quoted = {
+        (at, item_of[run]) for at, host in enumerate(hosts) for run in runs(host) if run in item_of
+    }
+    benchmark = queries.read_table(spark, large_data, "benchmark")
+    matches = find_matches(documents(spark, enumerate(hosts)), benchmark)
+    found = set(rows_of(matches, "doc_id", "item_id"))
+    whole = set(rows_of(matches.where("lcs_share = 1"), "doc_id", "item_id"))
+    assert found <= quoted | whole
+    assert len(found & quoted) >= 0.9 * len(quoted)
+
+
+def test_a_clean_text_stays_beside_a_contaminated_one_with_its_id(spark):
+    item, clean = f"{prose(1)} {'0 ' * 20}", f"{prose(2)} {'0 ' * 20}"
+    docs = documents(spark, [(1, item), (1, clean), (None, item), (None, clean)])
+    matches = find_matches(docs, table(spark, BENCHMARK, [(7, item)]))
+    assert rows_of(decontamination.drop_contaminated(docs, matches)) == [(None, clean), (1, clean)]
+
+
 def test_odd_rows_answers_and_several_passes(spark):
     parts = [prose(seed, 14) for seed in (11, 12, 13)]
     items = [(1, " ".join(parts), "forty two"), (2, prose(14, 8), None), (None, prose(15), None)]
