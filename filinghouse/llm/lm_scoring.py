@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.llm import packets
+from filinghouse.llm.selection import row_key, with_ids, without_ids
 from filinghouse.llm.suffix_tree import (
     NO_FOLLOWERS,
     NO_NODE,
@@ -33,8 +34,9 @@ from filinghouse.llm.tasks import (
     sum_over_tasks,
     whole_text,
 )
+from filinghouse.operators.joins import lookup
 from filinghouse.operators.sets import union_all
-from filinghouse.scratch import stored
+from filinghouse.scratch import cut_lineage, stored
 
 # Kinds of packet, in the order in which a shard reads them.
 _COUNTS, _REQUESTS, _SUMS = range(3)
@@ -43,7 +45,6 @@ _CHUNK_BYTES = 3 << 20
 _TEXT_BYTES_PER_SHARD = 20 << 20
 # Logarithms are summed as integers of this scale, so that no sum depends on its order.
 _SCALE = float(1 << 32)
-_NULL_ID = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -97,27 +98,41 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``base_score`` (log10 probability under add-one unigrams) and ``score`` (under the tree).
-    A null or empty text is one end token. Rows that share an id, or have none, are summed into one
-    result. Other columns are ignored. A model learned from no rows scores everything 0.
+    Every row gets the result of its own text, even if its id is null or repeated. A null or empty
+    text is one end token. Other columns are ignored. A model learned from no rows scores
+    everything 0.
     """
-    shared, shards = share(docs.sparkSession, model.tree), model.shards
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
+    # Ids compress far better than hashes, so a text goes by its id wherever that is its own.
+    unclear = cut_lineage(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
+    if unclear.isEmpty():
+        return _score_texts(rows.toDF("key", "text"), model).withColumnRenamed("key", "doc_id")
+    by_id = without_ids(rows, unclear).withColumn("key", F.col("doc_id"))
+    by_hash = with_ids(rows, unclear).withColumn("key", row_key())
+    scores = _score_texts(by_id.union(by_hash.distinct()).drop("doc_id"), model)
+    return lookup(by_id.union(by_hash).drop("text"), scores, "key").drop("key")
 
-    def send_sums(sums: np.ndarray) -> Columns:
-        return packets.send(sums, packets.shard_of(sums[0], shards), _SUMS)
 
-    def ask(batches: Batches) -> Iterator[Columns]:
+def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The counts and scores of each ``text``, under its unique ``key``."""
+    shared, shards = share(texts.sparkSession, model.tree), model.shards
+
+    def send_sums(sums: np.ndarray) -> packets.Parcel:
+        return sums, packets.shard_of(sums[0], shards), _SUMS
+
+    def ask(batches: Batches) -> Iterator[packets.Parcel]:
         tree = shared.value
         for chunk in chunks(batches, size=_CHUNK_BYTES):
             hashes, lengths = token_hashes(chunk["text"])
-            symbols, ids = tree.nodes.symbols(hashes), chunk["doc_id"].to_numpy().repeat(lengths)
+            symbols, ids = tree.nodes.symbols(hashes), chunk["key"].to_numpy().repeat(lengths)
             tokens = np.stack([symbols, tree.states(symbols), ids, np.ones_like(ids)])
             rare = tree.nodes.find(tokens[1], symbols) == NO_NODE
             yield send_sums(_document_sums(tokens[:, ~rare], tree, NO_FOLLOWERS))
             tokens = packets.tally(tokens.compress(rare, axis=1), keys=3)
             anchors = tree.nodes.anchors(tokens[1], tokens[0])
-            yield packets.send(tokens, packets.shard_of(anchors, shards), _REQUESTS)
+            yield tokens, packets.shard_of(anchors, shards), _REQUESTS
 
-    def answer(batches: Batches) -> Iterator[Columns]:
+    def answer(batches: Batches) -> Iterator[packets.Parcel]:
         followers = NO_FOLLOWERS
         for _, kind, tables in packets.receive(batches):
             if kind == _COUNTS:
@@ -134,21 +149,17 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             ids, tokens, known, base, logs = packets.tally_all(tables, keys=1)
             yield ids, tokens, known, base / _SCALE, logs / _SCALE
 
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id")
-    requests = map_tasks(docs.select(doc_id, whole_text()), ask, packets.SCHEMA)
-    answers = map_tasks(
-        packets.deliver(model.followers.union(requests), shards), answer, packets.SCHEMA
-    )
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scores = map_tasks(packets.deliver(answers, shards), add_up, schema)
-    return scores.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
+    requests = model.followers.union(packets.address(texts, ask, shards))
+    answers = packets.address(packets.deliver(requests, shards), answer, shards)
+    schema = "key long, n_tokens long, n_known long, base_score double, score double"
+    return map_tasks(packets.deliver(answers, shards), add_up, schema)
 
 
 def _count_followers(texts: DataFrame, nodes: Nodes, depth: int, shards: int) -> DataFrame:
     """Packets of symbol, context and count, for the contexts of one length."""
     shared = share(texts.sparkSession, nodes)
 
-    def count(batches: Batches) -> Iterator[Columns]:
+    def count(batches: Batches) -> Iterator[packets.Parcel]:
         known = shared.value
         for chunk in chunks(batches, size=_CHUNK_BYTES):
             symbols = known.symbols(token_hashes(chunk["text"])[0])
@@ -156,14 +167,14 @@ def _count_followers(texts: DataFrame, nodes: Nodes, depth: int, shards: int) ->
             at = np.flatnonzero(contexts != NO_NODE)
             table = packets.tally(np.stack([symbols[at], contexts[at], np.ones_like(at)]), keys=2)
             anchors = known.anchors(table[1], table[0])
-            yield packets.send(table, packets.shard_of(anchors, shards), _COUNTS)
+            yield table, packets.shard_of(anchors, shards), _COUNTS
 
     def merge(batches: Batches) -> Iterator[Columns]:
         for shard, kind, tables in packets.receive(batches):
             table = packets.tally_all(tables, keys=2)
             yield packets.send(table, np.full(table.shape[1], shard), kind)
 
-    counted = map_tasks(texts, count, packets.SCHEMA)
+    counted = packets.address(texts, count, shards)
     return map_tasks(packets.deliver(counted, shards), merge, packets.SCHEMA)
 
 

@@ -5,20 +5,27 @@ compressed column by column, the same n-gram takes a few bytes. A table here is
 line per column: first the key columns, then the values.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.llm.arrays import scramble
-from filinghouse.llm.tasks import Batches, Columns
+from filinghouse.llm.tasks import Batches, Columns, map_tasks
+
+# A sorted table, the shard of each of its rows, and the kind of packet that they make.
+Parcel = tuple[np.ndarray, np.ndarray, int]
 
 SCHEMA = "shard int, kind int, packet binary"
+# Cut into more packets than this, a chunk leaves too few rows in each to compress them.
+MAX_DIRECT_SHARDS = 2048
 
 _ROWS_AT_ONCE = 1 << 18
 
@@ -72,6 +79,33 @@ def send(table: np.ndarray, shard: np.ndarray, kind: int) -> Columns:
     return shards.astype(np.int32), [kind] * len(parts), [_pack(p, compressor) for p in parts]
 
 
+def address(rows: DataFrame, task: Callable[[Batches], Iterable[Parcel]], shards: int) -> DataFrame:
+    """Run ``task`` on each partition, and turn its parcels into packets for their shards.
+
+    With many shards, rows for a range of them first travel together to a relay, which pools them
+    with those of other chunks and splits them. Each step then cuts a table into about the square
+    root of ``shards`` packets. The relay depends on the partition alone, so a repeated task sends
+    every row the same way.
+    """
+    if shards <= MAX_DIRECT_SHARDS:
+        return map_tasks(rows, lambda batches: starmap(send, task(batches)), SCHEMA)
+    span = math.ceil(math.sqrt(shards))
+
+    def bundle(batches: Batches) -> Iterator[Columns]:
+        turn = TaskContext.get().partitionId() % span
+        for table, shard, kind in task(batches):
+            labelled = np.vstack([table, shard])
+            yield send(labelled, labelled[-1] // span * span + turn, kind)
+
+    def split(batches: Batches) -> Iterator[Columns]:
+        for _, kind, tables in receive(batches):
+            for pooled in joined(tables):
+                labelled = pooled.take(np.argsort(pooled[0], kind="stable"), axis=1)
+                yield send(labelled[:-1], labelled[-1], kind)
+
+    return map_tasks(deliver(map_tasks(rows, bundle, SCHEMA), span * span), split, SCHEMA)
+
+
 def deliver(packets: DataFrame, shards: int) -> DataFrame:
     """Give each shard a task of its own, which gets its packets in the order of their kinds."""
     return packets.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "kind")

@@ -55,7 +55,11 @@ class PlainTree:
         return sum(math.log10(self.chance(state(h), token)) for h, token in self.steps(text))
 
 
-def test_scores_equal_those_of_a_plain_tree_whose_distributions_sum_to_one(spark):
+@pytest.mark.parametrize("direct_shards", [packets.MAX_DIRECT_SHARDS, 2], ids=["direct", "relayed"])
+def test_scores_equal_those_of_a_plain_tree_whose_distributions_sum_to_one(
+    spark, monkeypatch, direct_shards
+):
+    monkeypatch.setattr(packets, "MAX_DIRECT_SHARDS", direct_shards)
     rng, phrases = random.Random(0), ["a b c d", "e b c f", "g", "h", "i", "j k"]
     phrases = phrases * 40 + [f"rare{number}" for number in range(300)]
     texts = [" ".join(rng.choices(phrases, k=rng.randrange(40))) for _ in range(150)] + ODD_TEXTS
@@ -71,9 +75,11 @@ def test_scores_equal_those_of_a_plain_tree_whose_distributions_sum_to_one(spark
     scores = rows_of(lm_scoring.score(docs, model), "doc_id", "score")
     assert [score for _, score in scores] == pytest.approx([*map(plain.score, texts)], abs=1e-5)
 
-    shared_ids = documents(spark, [(None, "a b"), (-5, "a b"), (-5, "a b"), (2**62, "new")])
-    counts = rows_of(lm_scoring.score(shared_ids, model), "doc_id", "n_tokens", "n_known")
-    assert counts == [(None, 3, 3), (-5, 6, 6), (2**62, 2, 1)]
+    rows = [(None, "a"), (None, "a b"), (-5, "g"), (-5, "a b"), (-5, "a b"), (2**62, "new")]
+    found = lm_scoring.score(documents(spark, rows), model)
+    *counts, scores = zip(*rows_of(found, "doc_id", "n_tokens", "n_known", "score"))
+    assert counts == [(None, None, -5, -5, -5, 2**62), (2, 3, 2, 3, 3, 2), (2, 3, 2, 3, 3, 1)]
+    assert scores == pytest.approx([plain.score(text) for _, text in rows], abs=1e-5)
 
 
 def test_the_base_equals_its_statement_and_the_tree_beats_it_on_held_out_texts(spark, medium_data):
