@@ -7,7 +7,7 @@ therefore stay in several parts, and no row needs to hold all of it.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinghouse.llm.chat_layouts import turn
@@ -71,24 +71,34 @@ class Template:
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = 16) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id, part, turns``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to parts of conversations.
 
-    Parts sort in the conversation's order and have at most ``turns_per_part`` turns. They are
+    A part has its ``conv_id``, a ``part`` that sorts in the conversation's order, and at most
+    ``turns_per_part`` ``turns``. ``is_whole`` is true if it is known to be the only part. Parts are
     gathered by ranges of turn numbers, which splits a long conversation over tasks.
     A null role or text is empty, and a null turn number comes last. Rows with the same number all
     stay, in the order of role and text. Rows without a ``conv_id`` form one conversation.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("number")
     numbered = rows.select("conv_id", number, turn(F.col("role"), F.col("text")).alias("said"))
-    block = F.expr(f"number DIV {turns_per_part:d}").alias("block")
+    numbered = numbered.withColumn("block", F.expr(f"number DIV {turns_per_part:d}"))
+    block = ["conv_id", "block"]
+
+    # Repeated turn numbers make a block of any length, so it is cut by a sort, which can spill.
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("number", "said"))
+    sliced = numbered.withColumn("slice", F.ceil(place / turns_per_part))
     ordered = F.sort_array(F.collect_list(F.struct("number", "said"))).said
-    blocks = numbered.groupBy("conv_id", block).agg(ordered.alias("said"))
+    parts = sliced.groupBy(*block, "slice").agg(ordered.alias("turns"))
 
-    # Only repeated turn numbers make a block longer than a part.
-    firsts = F.sequence(F.lit(1), F.size("said"), F.lit(turns_per_part))
-    slices = F.transform(firsts, lambda first: F.slice("said", first, turns_per_part))
-    parts = blocks.select("conv_id", "block", F.posexplode(slices).alias("slice", "turns"))
-    return parts.select("conv_id", F.struct("block", "slice").alias("part"), "turns")
+    # Joined by block, the parts stay where they are, and no text is shuffled a second time.
+    fits = (F.min("block") == F.max("block")) & (F.count("*") <= turns_per_part)
+    extents = numbered.groupBy("conv_id").agg(F.min("block").alias("block"), fits.alias("fits"))
+    return parts.join(extents, block, "left").select(
+        "conv_id",
+        F.struct("block", "slice").alias("part"),
+        "turns",
+        F.col("fits").eqNullSafe(True).alias("is_whole"),
+    )
 
 
 def with_formatted(rows: DataFrame, template: Template = Template()) -> DataFrame:
@@ -127,7 +137,8 @@ def audit_conversations(parts: DataFrame, template: Template = Template()) -> Da
     """Counts and SHA-256 digests per ``conv_id``, read from ``formatted`` and ``loss_spans`` alone.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn, and ``loss_sha256`` the
-    text under the mask. A digest cannot be made in pieces, so this check, unlike the formatting,
+    text under the mask. A part that ``is_whole`` is digested where it lies, so only the text of
+    the others is shuffled. A digest cannot be made in pieces, so this check, unlike the formatting,
     needs each conversation to fit in a row.
     """
     formatted = F.col("formatted")
@@ -135,17 +146,23 @@ def audit_conversations(parts: DataFrame, template: Template = Template()) -> Da
         template.read_turns(formatted), lambda one: F.concat_ws("\n", one.role, one.text, F.lit(""))
     )
     masked = template.masked_text(formatted, F.col("loss_spans"))
-    read = F.struct("part", lines.alias("lines"), masked.alias("masked"))
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("read"),
+    read = parts.withColumn("read", F.struct("part", lines.alias("lines"), masked.alias("masked")))
+    is_marked = ("is_whole", "boolean") in parts.dtypes
+    is_whole = F.col("is_whole").eqNullSafe(True) if is_marked else F.lit(False)
+    at_once = F.max(F.when(is_whole, _digests(F.array("read"))))
+    gathered = let(F.sort_array(F.collect_list(F.when(~is_whole, F.col("read")))), _digests)
+    audits = read.groupBy("conv_id").agg(
+        F.coalesce(at_once, gathered).alias("digests"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
     )
-    all_lines, all_masked = F.flatten("read.lines"), F.array_join("read.masked", "")
-    return whole.select(
-        "conv_id",
-        F.size(all_lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-        F.length(all_masked).cast("long").alias("loss_chars"),
-        F.sha2(all_masked, 256).alias("loss_sha256"),
-        "formatted_chars",
+    return audits.select("conv_id", "digests.*", "formatted_chars")
+
+
+def _digests(read_parts: Column) -> Column:
+    lines, masked = F.flatten(read_parts.lines), F.array_join(read_parts.masked, "")
+    return F.struct(
+        F.size(lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(masked).cast("long").alias("loss_chars"),
+        F.sha2(masked, 256).alias("loss_sha256"),
     )

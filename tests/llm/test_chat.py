@@ -89,3 +89,20 @@ def test_rows_are_ordered_across_parts_with_nulls_ties_and_repeats(spark):
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)]
     assert audit[:5] == (1, len(rows), digests[0], len(trained), digests[1])
     assert audit_conversations(with_formatted(gather_turns(table(spark, schema, [])))).isEmpty()
+
+
+def test_a_conversation_has_the_same_audit_whole_and_in_parts(spark):
+    turns = {1: [0, 1, 2], 2: [15, 16], 3: [None] * 16, 4: [None] * 17, 5: [40], None: [0, 1]}
+    rows = [
+        (conv_id, turn, ["assistant", "user"][place % 2], f"</s>{place}")
+        for conv_id, numbers in turns.items()
+        for place, turn in enumerate(numbers)
+    ]
+    rows = table(spark, "conv_id long, turn long, role string, text string", rows)
+    parts = gather_turns(with_clashes(rows, "is_whole", "block", "fits"))
+    assert sorted(part.conv_id for part in parts.where("is_whole").collect()) == [1, 3, 5]
+
+    single_turns = gather_turns(rows, turns_per_part=1).drop("is_whole")
+    expected = set(audit_conversations(with_formatted(single_turns)).collect())
+    assert {row[:2] for row in expected} == {(key, len(said)) for key, said in turns.items()}
+    assert set(audit_conversations(with_formatted(parts)).collect()) == expected
