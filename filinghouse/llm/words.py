@@ -1,7 +1,9 @@
 """Finding and hashing the words of many texts at once."""
 
 import string
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,12 @@ def _byte_classes(punctuation: int) -> bytes:
 
 # Ways to cut a text. A word is a run of bytes of one class, and class 0 lies between words.
 AT_SPACES = _byte_classes(punctuation=1)
-WITHOUT_PUNCTUATION = _byte_classes(punctuation=0)
 PUNCTUATION_APART = _byte_classes(punctuation=2)
+_WITHOUT_PUNCTUATION = _byte_classes(punctuation=0)
+
+# First and last code points of the kana and ideographs, which are written without spaces.
+UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF))
+_ALONE = 2
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
@@ -55,7 +61,38 @@ class Words:
 def find_words(texts: pa.Array, classes: bytes = AT_SPACES) -> Words:
     """The words of the texts, in order. A null has none."""
     data, text_bounds = from_strings(texts)
-    kinds = np.frombuffer(data.tobytes().translate(classes), np.uint8)
+    return _runs(data, text_bounds, np.frombuffer(data.tobytes().translate(classes), np.uint8))
+
+
+def find_terms(texts: pa.Array) -> Words:
+    """The words between the spaces, punctuation and symbols of any script. A null has none.
+
+    Each character of the ``UNSPACED`` scripts is a word of its own.
+    """
+    data, text_bounds = from_strings(texts)
+    kinds = np.frombuffer(bytearray(data).translate(_WITHOUT_PUNCTUATION), np.uint8)
+    is_wide = data >= 0x80
+    wide = data[is_wide]
+    points = np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), np.uint32)
+    classes = _character_classes().take(points, mode="clip")
+    # Every second one takes another class, so that no two make a run.
+    classes[::2] += classes[::2] == _ALONE
+    kinds[is_wide] = np.repeat(classes, np.diff(np.flatnonzero(wide >= 0xC0), append=len(wide)))
+    return _runs(data, text_bounds, kinds)
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    """The class of each code point. The last entry stands for all that are greater."""
+    categories = map(unicodedata.category, map(chr, range(UNSPACED[-1][1] + 2)))
+    in_words = (name[0] not in "PSZ" and name not in ("Cc", "Cf") for name in categories)
+    classes = np.fromiter(in_words, np.uint8)
+    for first, last in UNSPACED:
+        classes[first : last + 1] *= _ALONE
+    return classes
+
+
+def _runs(data: np.ndarray, text_bounds: np.ndarray, kinds: np.ndarray) -> Words:
     changes = np.ones(len(data) + 1, bool)
     np.not_equal(kinds[1:], kinds[:-1], out=changes[1:-1])
     changes[text_bounds] = True

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from filinghouse.llm import decontamination, latent_index, queries
 from filinghouse.llm.decontamination import find_matches, flag_documents, lcs_length
+from filinghouse.llm.words import find_terms
 from tests.llm.texts import ODD_TEXTS, documents, prose, read_pandas, table, with_clashes
 from tests.support import rows_of
 
@@ -102,6 +104,30 @@ def test_quoted_parts_are_found_as_by_a_search_for_every_run_of_words(spark, lar
     assert len(found & quoted) >= 0.9 * len(quoted)
 
 
+def test_typography_hides_no_item_and_nor_does_a_script_without_spaces(spark):
+    def ideographs(seed, count):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5200), k=count)))
+
+    words, unspaced = prose(1, 40).split(), ideographs(1, 50)
+    items = [(1, " ".join(f'"{word}"' for word in words)), (2, unspaced), (3, "… — 😀")]
+    plants = [
+        " ".join(f"“{word}”" for word in words),
+        "\xa0".join(words),
+        f"{ideographs(2, 300)}{unspaced[:20]}，{unspaced[20:]}{ideographs(3, 300)}",
+        f"{ideographs(4, 3000)} … — 😀",
+    ]
+    matches = find_matches(documents(spark, enumerate(plants)), table(spark, BENCHMARK, items))
+    assert rows_of(matches, "doc_id", "item_id", "lcs_share") == [(0, 1, 1), (1, 1, 1), (2, 2, 1)]
+
+
+def test_terms_are_cut_at_punctuation_of_any_script_and_between_ideographs():
+    texts = ["it’s\xa0«öö»—e\u0301", None, "日本", "語。a😀b・한국어 𠀀𠀁", "", "\ufeffx_1"]
+    expected = ["it s öö e\u0301", "", "日 本", "語 a b 한국어 𠀀 𠀁", "", "x 1"]
+    terms = find_terms(pa.array(["skipped", *texts])[1:])
+    cut = [terms.data[start:end].tobytes().decode() for start, end in zip(terms.starts, terms.ends)]
+    assert [" ".join(cut[first:after]) for first, after in pairwise(terms.bounds)] == expected
+
+
 def test_a_clean_text_stays_beside_a_contaminated_one_with_its_id(spark):
     item, clean = f"{prose(1)} {'0 ' * 20}", f"{prose(2)} {'0 ' * 20}"
     docs = documents(spark, [(1, item), (1, clean), (None, item), (None, clean)])
@@ -127,7 +153,10 @@ def test_odd_rows_answers_and_several_passes(spark):
     assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 5)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, "an item")]), ([(1, "a text")], [])])
+@pytest.mark.parametrize(
+    ("rows", "items"),
+    [([], [(1, "an item")]), ([(1, "a text")], []), ([(1, "🫨")], [(1, "🫨")])],
+)
 def test_an_empty_side_gives_no_match(spark, rows, items):
     docs = documents(spark, rows)
     flags = flag_documents(docs, find_matches(docs, table(spark, BENCHMARK, items)))
