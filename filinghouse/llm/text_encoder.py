@@ -5,36 +5,40 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from filinghouse.llm.arrays import bounds_of, from_lists, from_strings, to_lists, to_strings
+from filinghouse.llm.arrays import bounds_of, from_strings, to_lists, to_strings
+from filinghouse.llm.word_memo import WordMemo
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1 << 20
 
 _WORDS_PER_CALL = 64
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _MAY_END_A_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+# The characters before which a text may be cut.
+_BREAKS = " \n,.:;!?"
+_IS_BREAK = bytes(chr(byte) in _BREAKS for byte in range(256))
 
 
 class TextEncoder:
     """Gives the ids that the library gives for whole texts, without added special ids.
 
-    A plain byte-level tokenizer never joins a word with the space after it. Texts are cut there,
-    and the library sees only the words that are not remembered. Any other tokenizer sees the texts.
+    A plain byte-level tokenizer never joins a word with the space or punctuation after it. Texts
+    are cut there, and the library sees only the words that are not remembered. Any other tokenizer
+    sees the texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ends_tokens_at_spaces(json.loads(definition))
+        self._by_word = _ends_tokens_at_breaks(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._memo = WordMemo(REMEMBERED_WORDS, self.size - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
@@ -42,23 +46,11 @@ class TextEncoder:
             return self._from_library(texts)
         data, bounds = from_strings(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        cuts[spaces] = _is_safe_cut(data, spaces)
+        breaks = np.flatnonzero(_is_break(data))
+        cuts[breaks] = _is_safe_cut(data, breaks)
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
-
-        # The remembered words come first, so they keep their numbers and new ones follow.
-        known = len(self._words)
-        words = pc.dictionary_encode(pa.concat_arrays([self._words, to_strings(data, word_bounds)]))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.dictionary[known:])])
-        numbers = words.indices[known:]
-        ids, id_bounds = from_lists(word_ids.take(numbers))
-
-        self._words, self._word_ids = words.dictionary, word_ids
-        if len(word_ids) > REMEMBERED_WORDS:
-            unused = np.bincount(numbers, minlength=len(word_ids)) == 0
-            recent = np.argsort(unused, kind="stable")[:REMEMBERED_WORDS]
-            self._words, self._word_ids = words.dictionary.take(recent), word_ids.take(recent)
+        ids, id_bounds = self._memo.ids_of(data, word_bounds, self._encode_words)
         return ids, id_bounds[np.searchsorted(word_bounds, bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -77,14 +69,21 @@ class TextEncoder:
         return np.fromiter(chain(*lists), np.int32), bounds_of([len(ids) for ids in lists])
 
 
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_IS_BREAK), bool)
+
+
 def _is_safe_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether each place holds a space that follows something other than white space."""
-    last, before_last = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
-    solid = (last > 0x20) & ((last < 0x80) | ~_MAY_END_A_SPACE[before_last])
-    return solid & (data[places] == ord(" "))
+    """Whether each place holds a break that cannot belong to the token before it.
+
+    White space must follow something else, and punctuation an ASCII letter or digit.
+    """
+    own, last, before_last = (data.take(places - back, mode="clip") for back in range(3))
+    solid = (last > 0x20) & ((last < 0x80) | ~_MAY_END_A_SPACE.take(before_last))
+    return _is_break(own) & np.where(own <= 0x20, solid, _IS_ALPHANUMERIC.take(last))
 
 
-def _ends_tokens_at_spaces(definition: dict) -> bool:
+def _ends_tokens_at_breaks(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
@@ -94,7 +93,7 @@ def _ends_tokens_at_spaces(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and set(_BREAKS).isdisjoint(token["content"])
             and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )

@@ -12,7 +12,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from filinghouse.llm import queries, text_encoder, token_files
+from filinghouse.llm.arrays import from_strings
 from filinghouse.llm.huffman import HuffmanCode, limited_lengths
+from filinghouse.llm.word_memo import WordMemo
 from tests.llm.texts import ODD_TEXTS, documents, read_pandas, with_clashes
 from tests.support import rows_of
 
@@ -55,6 +57,7 @@ def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     definition = Path(queries.tokenizer_file(name).removeprefix("file://")).read_text("utf-8")
     encoder, library = text_encoder.TextEncoder(definition), Tokenizer.from_str(definition)
     bits = [*"   \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aé1.😀'", "'s", "<|endoftext|>"]
+    bits += [*",:;!?\n\0-", "'ll", " a", "international", "x" * 22, "日本語"]
     rng = random.Random(0)
     for size in (1, 1, 3, 12, 12, 40):
         texts = ["".join(rng.choices(bits, k=rng.randrange(size))) for _ in range(400)]
@@ -63,6 +66,21 @@ def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("slots", [1, 1000])
+def test_a_remembered_word_is_never_taken_for_another(slots):
+    words = [b"a", b"a\0", b"\0", b"x" * 23, b"x" * 24, b"x" * 23 + b"y", b"x" * 99, b"a"]
+    memo, asked = WordMemo(slots, largest_id=99_999), []
+
+    def encode(new):
+        asked.append(new.to_pylist())
+        return pa.array([[99_999, words.index(word)] for word in asked[-1]], pa.list_(pa.int32()))
+
+    for _ in range(2):
+        ids, _ = memo.ids_of(*from_strings(pa.array(words)), encode)
+        assert ids.reshape(-1, 2).tolist() == [[99_999, words.index(word)] for word in words]
+    assert asked == [words[:-1], words[1:-1] if slots == 1 else words[4:-1]]
+
+
 def test_odd_rows_come_back_in_order_whole_and_in_part(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, "no id"), (-(2**63), "twice"), (-(2**63), "twice"), *enumerate(ODD_TEXTS)]
