@@ -1,28 +1,35 @@
 """Scoring texts with a probabilistic suffix tree that is learned from a whole corpus.
 
 The tree grows a level per pass (Ron, Singer and Tishby, "The Power of Amnesia", 1996). A sequence
-is a candidate context if its share of all positions is at least ``min_probability``, so a level has
-at most ``1 / min_probability`` nodes at any corpus size, and the nodes can be broadcast. What
-follows each context, down to words seen once, is counted in full and stays in a sharded table.
+is a candidate context if it occurs ``min_count`` times, whatever the size of the corpus. Those with
+a share of ``min_probability`` of all positions are nodes, at most ``1 / min_probability`` a level,
+and are broadcast. The other candidates are tested and looked up in a sharded table. What follows
+each context, down to words seen once, is counted in full and stays sharded too.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.llm import packets
+from filinghouse.llm import packets, rare_contexts
+from filinghouse.llm.rare_contexts import ANY_SYMBOL, KeyFilter
 from filinghouse.llm.selection import row_key, with_ids, without_ids
 from filinghouse.llm.suffix_tree import (
+    LOG_SCALE,
     NO_FOLLOWERS,
     NO_NODE,
     ROOT,
     Followers,
     Nodes,
     SuffixTree,
+    discount_of,
+    extended_keys,
     token_hashes,
 )
 from filinghouse.llm.tasks import (
@@ -38,21 +45,26 @@ from filinghouse.operators.joins import lookup
 from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage, stored
 
-# Kinds of packet, in the order in which a shard reads them.
-_COUNTS, _REQUESTS, _SUMS = range(3)
+# Kinds of packet, in the order in which a shard reads them. The followers of rare contexts have a
+# kind for each length, which is added to the last one.
+_COUNTS, _REQUESTS, _GAINS, _GAIN_REQUESTS, _SUMS, _RARE_COUNTS = range(6)
 
 _CHUNK_BYTES = 3 << 20
 _TEXT_BYTES_PER_SHARD = 20 << 20
-# Logarithms are summed as integers of this scale, so that no sum depends on its order.
-_SCALE = float(1 << 32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree, and the packets that count the followers of its nodes."""
+    """The tree, and the packets that count the followers of its nodes.
+
+    ``gains`` has the packets of the retained contexts that are not nodes, and ``gaining`` their
+    keys.
+    """
 
     tree: SuffixTree
     followers: DataFrame
+    gains: DataFrame
+    gaining: KeyFilter
     shards: int
 
 
@@ -65,10 +77,11 @@ def fit(
 ) -> LanguageModel:
     """Learn a tree with contexts of up to ``max_depth`` tokens from every row.
 
-    A candidate needs ``min_probability`` and ``min_count`` occurrences. It is retained if its
-    next-symbol distribution diverges from its parent's by ``min_divergence`` nats, or if a longer
-    context needs it as a suffix. The Kullback-Leibler divergence is estimated leaving each
-    occurrence out, since the plain estimate lets every thinly observed context pass.
+    A candidate needs ``min_count`` occurrences. It is retained if its next-symbol distribution
+    diverges from its parent's by ``min_divergence`` nats, or if a longer context needs it as a
+    suffix. The Kullback-Leibler divergence is estimated leaving each occurrence out, since the
+    plain estimate lets every thinly observed context pass. ``min_probability`` only decides which
+    contexts are broadcast, and has no bearing on the scores.
 
     A null text is empty, and repeated rows count each time. Words are told apart by 63-bit hashes.
     """
@@ -76,21 +89,43 @@ def fit(
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _TEXT_BYTES_PER_SHARD)
 
-    nodes, levels = Nodes(), []
+    nodes, candidates, levels, rare_levels = Nodes(), KeyFilter(), [], []
     for depth in range(max_depth + 1):
-        levels.append(stored(_count_followers(texts, nodes, depth, shards)))
+        counted = stored(_count_followers(texts, nodes, candidates, depth, shards))
+        levels.append(counted.where(F.col("kind") == _COUNTS))
+        rare_levels.append(counted.where(F.col("kind") != _COUNTS))
         if depth == 0:
             tokens = _summarise(levels[0], nodes)[0, ROOT]
-            min_count = max(min_count, math.ceil(min_probability * tokens))
-        nodes = nodes.grown(_frequent(levels[-1], min_count))
+            node_count = max(min_count, math.ceil(min_probability * tokens))
+        if node_count > min_count and depth < max_depth:
+            candidates = _rare_candidates(counted, nodes, min_count, node_count)
+        nodes = nodes.grown(_frequent(levels[-1], node_count))
 
     followers = union_all(levels)
     total, distinct, once, twice = _summarise(followers, nodes)
-    discount = (once + 1) / (once + 2 * twice + 2)
+    discount = discount_of(once, twice)
     tree = SuffixTree(nodes, max_depth, total, distinct, discount, retained=total > 0)
     divergence = _log_ratios(followers, tree, shards) / np.maximum(total, 1)
-    tree = tree.pruned((total > 0) & (divergence >= min_divergence))
-    return LanguageModel(tree, followers, shards)
+    needed = (total > 0) & (divergence >= min_divergence)
+
+    gains, gaining = followers.limit(0), KeyFilter()
+    if node_count > min_count:
+        counts = union_all(levels[:-1] + rare_levels)
+        gains = stored(_test_rare_contexts(counts, tree, shards, min_count, min_divergence))
+        retained = cut_lineage(retained_rare_contexts(gains))
+        gaining = _key_filter(retained, lambda batches: (b["key"].to_numpy() for b in batches))
+        needed[retained.select("stem").distinct().toArrow()["stem"].to_numpy()] = True
+    return LanguageModel(tree.pruned(needed), followers, gains, gaining, shards)
+
+
+def retained_rare_contexts(gains: DataFrame) -> DataFrame:
+    """The ``key`` and ``stem`` of each context in a model's ``gains``."""
+
+    def select(batches: Batches) -> Iterator[Columns]:
+        for symbols, keys, _, stems in _tables(batches):
+            yield keys[symbols == ANY_SYMBOL], stems[symbols == ANY_SYMBOL]
+
+    return map_tasks(gains, select, "key long, stem long")
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -116,16 +151,27 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The counts and scores of each ``text``, under its unique ``key``."""
     shared, shards = share(texts.sparkSession, model.tree), model.shards
+    gaining = share(texts.sparkSession, model.gaining)
 
     def send_sums(sums: np.ndarray) -> packets.Parcel:
         return sums, packets.shard_of(sums[0], shards), _SUMS
 
+    def ask_gains(symbols: np.ndarray, histories: list, ids: np.ndarray) -> packets.Parcel:
+        nodes = shared.value.nodes
+        at, stems, older = rare_contexts.occurrences(nodes, symbols, histories, gaining.value)
+        homes = packets.shard_of(rare_contexts.homes(stems, older), shards)
+        older = np.pad(older, [(0, shared.value.depth - len(older)), (0, 0)])
+        return np.vstack([ids[at], symbols[at], stems, older]), homes, _GAIN_REQUESTS
+
     def ask(batches: Batches) -> Iterator[packets.Parcel]:
         tree = shared.value
         for chunk in chunks(batches, size=_CHUNK_BYTES):
             hashes, lengths = token_hashes(chunk["text"])
             symbols, ids = tree.nodes.symbols(hashes), chunk["key"].to_numpy().repeat(lengths)
-            tokens = np.stack([symbols, tree.states(symbols), ids, np.ones_like(ids)])
+            histories = list(tree.nodes.histories(symbols, tree.depth))
+            for length in range(1, tree.depth + 1):
+                yield ask_gains(symbols, histories[: length + 1], ids)
+            tokens = np.stack([symbols, tree.states(histories), ids, np.ones_like(ids)])
             rare = tree.nodes.find(tokens[1], symbols) == NO_NODE
             yield send_sums(_document_sums(tokens[:, ~rare], tree, NO_FOLLOWERS))
             tokens = packets.tally(tokens.compress(rare, axis=1), keys=3)
@@ -133,7 +179,7 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             yield tokens, packets.shard_of(anchors, shards), _REQUESTS
 
     def answer(batches: Batches) -> Iterator[packets.Parcel]:
-        followers = NO_FOLLOWERS
+        followers = gains = NO_FOLLOWERS
         for _, kind, tables in packets.receive(batches):
             if kind == _COUNTS:
                 counts = np.hstack(list(tables))
@@ -141,37 +187,54 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             elif kind == _REQUESTS:
                 for tokens in packets.joined(tables):
                     yield send_sums(_document_sums(tokens, shared.value, followers))
+            elif kind == _GAINS:
+                gains = Followers(np.hstack([table[:3] for table in tables]))
+            elif kind == _GAIN_REQUESTS:
+                for tokens in packets.joined(tables):
+                    yield send_sums(_gain_sums(tokens, shared.value.nodes, gains))
             else:
                 yield send_sums(packets.tally_all(tables, keys=1))
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         for _, _, tables in packets.receive(batches):
             ids, tokens, known, base, logs = packets.tally_all(tables, keys=1)
-            yield ids, tokens, known, base / _SCALE, logs / _SCALE
+            yield ids, tokens, known, base / LOG_SCALE, logs / LOG_SCALE
 
-    requests = model.followers.union(packets.address(texts, ask, shards))
+    requests = union_all([model.followers, model.gains, packets.address(texts, ask, shards)])
     answers = packets.address(packets.deliver(requests, shards), answer, shards)
     schema = "key long, n_tokens long, n_known long, base_score double, score double"
     return map_tasks(packets.deliver(answers, shards), add_up, schema)
 
 
-def _count_followers(texts: DataFrame, nodes: Nodes, depth: int, shards: int) -> DataFrame:
-    """Packets of symbol, context and count, for the contexts of one length."""
-    shared = share(texts.sparkSession, nodes)
+def _count_followers(
+    texts: DataFrame, nodes: Nodes, candidates: KeyFilter, depth: int, shards: int
+) -> DataFrame:
+    """Packets of symbol, context and count, for the nodes and rare candidates of one length."""
+    shared = share(texts.sparkSession, (nodes, candidates))
 
     def count(batches: Batches) -> Iterator[packets.Parcel]:
-        known = shared.value
+        known, wanted = shared.value
         for chunk in chunks(batches, size=_CHUNK_BYTES):
             symbols = known.symbols(token_hashes(chunk["text"])[0])
-            *_, contexts = known.histories(symbols, depth)
+            histories = list(known.histories(symbols, depth))
+            contexts = histories[-1]
             at = np.flatnonzero(contexts != NO_NODE)
             table = packets.tally(np.stack([symbols[at], contexts[at], np.ones_like(at)]), keys=2)
             anchors = known.anchors(table[1], table[0])
             yield table, packets.shard_of(anchors, shards), _COUNTS
 
+            at, stems, older = rare_contexts.occurrences(known, symbols, histories, wanted)
+            table = np.vstack([symbols[at], stems, older, np.ones_like(at)])
+            table = packets.tally(table, keys=depth + 2)
+            # A follower goes where its stem's counts lie, unless the nodes have them all.
+            places = rare_contexts.homes(table[1], table[2:-1])
+            at = np.flatnonzero(known.find(table[1], table[0]) == NO_NODE)
+            places[at] = known.anchors(table[1, at], table[0, at])
+            yield table, packets.shard_of(places, shards), _RARE_COUNTS + depth
+
     def merge(batches: Batches) -> Iterator[Columns]:
         for shard, kind, tables in packets.receive(batches):
-            table = packets.tally_all(tables, keys=2)
+            table = packets.tally_all(tables, keys=2 if kind == _COUNTS else depth + 2)
             yield packets.send(table, np.full(table.shape[1], shard), kind)
 
     counted = packets.address(texts, count, shards)
@@ -179,7 +242,8 @@ def _count_followers(texts: DataFrame, nodes: Nodes, depth: int, shards: int) ->
 
 
 def _tables(batches: Batches) -> Iterable[np.ndarray]:
-    return packets.joined(table for _, _, run in packets.receive(batches) for table in run)
+    for _, runs in groupby(packets.receive(batches), itemgetter(1)):
+        yield from packets.joined(table for _, _, run in runs for table in run)
 
 
 def _frequent(followers: DataFrame, min_count: int) -> np.ndarray:
@@ -191,6 +255,54 @@ def _frequent(followers: DataFrame, min_count: int) -> np.ndarray:
     return packets.tally(np.stack([column.to_numpy() for column in found.columns]), keys=2)
 
 
+def _key_filter(rows: DataFrame, keys: Callable[[Batches], Iterable[np.ndarray]]) -> KeyFilter:
+    """A filter of all keys that the tasks yield. At most a row per word of it is collected."""
+    marks = map_tasks(rows, lambda part: map(KeyFilter.marks, keys(part)), "word long, bits long")
+    words = marks.groupBy("word").agg(F.bit_or("bits")).toArrow()
+    return KeyFilter.of_marks(*(column.to_numpy() for column in words.columns))
+
+
+def _rare_candidates(counts: DataFrame, nodes: Nodes, min_count: int, node_count: int) -> KeyFilter:
+    """The next level's contexts that occur often enough to be tested, but not to be nodes."""
+    shared = share(counts.sparkSession, nodes)
+
+    def keys(batches: Batches) -> Iterator[np.ndarray]:
+        for table in _tables(batches):
+            found = table.compress((table[-1] >= min_count) & (table[-1] < node_count), axis=1)
+            contexts = rare_contexts.keys_of(shared.value, found[1], found[2:-1])
+            yield extended_keys(contexts, found[0])
+
+    return _key_filter(counts, keys)
+
+
+def _test_rare_contexts(
+    counts: DataFrame, tree: SuffixTree, shards: int, min_count: int, min_divergence: float
+) -> DataFrame:
+    """Bring the followers of rare contexts home, and make packets of the retained ones' gains."""
+    shared = share(counts.sparkSession, tree)
+
+    def send_home(batches: Batches) -> Iterator[packets.Parcel]:
+        followers = NO_FOLLOWERS
+        for _, kind, tables in packets.receive(batches):
+            if kind == _COUNTS:
+                followers = Followers(np.hstack(list(tables)))
+                continue
+            for table in packets.joined(tables):
+                homes = packets.shard_of(rare_contexts.homes(table[1], table[2:-1]), shards)
+                counted = rare_contexts.with_stem_counts(table, shared.value.nodes, followers)
+                yield counted, homes, kind
+
+    def test(batches: Batches) -> Iterator[Columns]:
+        for shard, runs in groupby(packets.receive(batches), itemgetter(0)):
+            levels = (np.hstack(list(tables)) for _, _, tables in runs)
+            gains = rare_contexts.retained_gains(levels, shared.value, min_count, min_divergence)
+            for table in gains:
+                yield packets.send(table, np.full(table.shape[1], shard), _GAINS)
+
+    sent = packets.address(packets.deliver(counts, shards), send_home, shards)
+    return map_tasks(packets.deliver(sent, shards), test, packets.SCHEMA)
+
+
 def _summarise(followers: DataFrame, nodes: Nodes) -> np.ndarray:
     """For each node: all its followers, the distinct ones, those seen once and those seen twice."""
 
@@ -220,11 +332,19 @@ def _log_ratios(followers: DataFrame, tree: SuffixTree, shards: int) -> np.ndarr
     return sum_over_tasks(packets.deliver(followers, shards), add, (len(tree.nodes),), np.float64)
 
 
+def _gain_sums(tokens: np.ndarray, nodes: Nodes, gains: Followers) -> np.ndarray:
+    """From document, symbol, stem and older tokens to what each document's score gains."""
+    keys = rare_contexts.keys_of(nodes, tokens[2], tokens[3:])
+    gained = gains.count(keys, np.full_like(keys, ANY_SYMBOL)) + gains.count(keys, tokens[1])
+    ids, sums = packets.tally(np.stack([tokens[0], gained]), keys=1)
+    return np.vstack([ids, np.zeros((3, len(ids)), np.int64), sums])
+
+
 def _document_sums(tokens: np.ndarray, tree: SuffixTree, rare: Followers) -> np.ndarray:
     """From symbol, state, document and count to each document's share of the result."""
     symbols, states, ids, times = tokens
     seen = tree.nodes.count(np.full(len(symbols), ROOT), symbols, rare)
     base = (seen + 1) / (tree.total[ROOT] + tree.distinct[ROOT] + 1)
-    logs = np.rint(np.log10([base, tree.probability(states, symbols, rare)]) * _SCALE)
+    logs = np.rint(np.log10([base, tree.probability(states, symbols, rare)]) * LOG_SCALE)
     table = np.vstack([ids, times, times * (seen > 0), times * logs.astype(np.int64)])
     return packets.tally(table, keys=1)

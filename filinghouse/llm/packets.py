@@ -34,8 +34,13 @@ def tally(table: np.ndarray, keys: int) -> np.ndarray:
     """Sum the values of rows that agree in the first ``keys`` columns, and sort by those."""
     if not table.size:
         return table
-    ranks, distinct = zip(*(pd.factorize(column, sort=True) for column in table[:keys]))
-    combined = np.ravel_multi_index(ranks, [len(values) for values in distinct])
+    combined, span = np.zeros(table.shape[1], np.int64), 1
+    for column in table[:keys]:
+        ranks, distinct = pd.factorize(column, sort=True)
+        if span * len(distinct) >= 1 << 63:
+            combined, present = pd.factorize(combined, sort=True)
+            span = len(present)
+        combined, span = combined * len(distinct) + ranks, span * len(distinct)
     order = np.argsort(combined)
     firsts = np.flatnonzero(np.diff(combined[order], prepend=-1))
     sums = np.add.reduceat(table[keys:].take(order, axis=1), firsts, axis=1)

@@ -20,6 +20,10 @@ from filinghouse.llm.words import find_words
 END = -1
 ROOT = 0
 NO_NODE = -1
+# Logarithms are summed as integers of this scale, so that no sum depends on its order.
+LOG_SCALE = float(1 << 32)
+
+_KEY_FACTOR = 0x5851F42D4C957F2D
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +37,31 @@ def _pair_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return scramble(symbols).view(np.int64) + contexts
 
 
+def extended_keys(keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The polynomial hash of each sequence with one more symbol. The empty sequence has 0."""
+    return _pair_keys(keys, symbols) * _KEY_FACTOR
+
+
+def discount_of(once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """What a context takes off each count, given how many followers it saw once and twice."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def interpolate(
+    counts: np.ndarray,
+    total: np.ndarray,
+    distinct: np.ndarray,
+    discount: np.ndarray,
+    shorter: np.ndarray,
+    left_out: int,
+) -> np.ndarray:
+    """One step of absolute discounting, from the probabilities under the ``shorter`` context."""
+    counts, total = counts - left_out, total - left_out
+    distinct = distinct - left_out * (counts == 0)
+    mass = np.maximum(counts - discount, 0) + discount * distinct * shorter
+    return np.divide(mass, total, out=shorter.copy(), where=total > 0)
+
+
 class Followers:
     """How often symbols followed contexts, from a table of symbol, context and count."""
 
@@ -71,6 +100,16 @@ class Nodes:
     def _pairs(self) -> pd.Index:
         return pd.Index(self.prefix << 32 | self.symbol)
 
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """The hash of each node's sequence."""
+        keys, first = np.zeros(len(self), np.int64), 1
+        while first < len(self):
+            level = slice(first, first + np.count_nonzero(self.prefix[first:] < first))
+            keys[level] = extended_keys(keys[self.prefix[level]], self.symbol[level])
+            first = level.stop
+        return keys
+
     def grown(self, frequent: np.ndarray) -> "Nodes":
         """With one more level, given as a table of symbol, context and count."""
         symbols, contexts, counts = frequent
@@ -149,6 +188,11 @@ class SuffixTree:
     discount: np.ndarray
     retained: np.ndarray
 
+    @property
+    def even_probability(self) -> float:
+        """The probability of any symbol below the root."""
+        return 1 / (self.distinct[ROOT] + 1)
+
     def pruned(self, diverges: np.ndarray) -> "SuffixTree":
         """Retain the root, the diverging nodes and all their suffixes."""
         retained = diverges.copy()
@@ -157,10 +201,10 @@ class SuffixTree:
             retained[self.nodes.parent[1:][retained[1:]]] = True
         return replace(self, retained=retained)
 
-    def states(self, symbols: np.ndarray) -> np.ndarray:
-        """For each token of whole texts, the longest retained suffix of the tokens before it."""
-        states = np.full(len(symbols), ROOT)
-        for contexts in self.nodes.histories(symbols, self.depth):
+    def states(self, histories: list[np.ndarray]) -> np.ndarray:
+        """For each token, the longest of its histories that is a retained node."""
+        states = np.full(len(histories[0]), ROOT)
+        for contexts in histories:
             np.copyto(states, contexts, where=(contexts != NO_NODE) & self.retained[contexts])
         return states
 
@@ -173,13 +217,17 @@ class SuffixTree:
         the even distribution over the known tokens and one unknown. With ``left_out`` 1, the
         counts are taken as if this one occurrence had not been seen.
         """
-        shorter = np.full(len(symbols), 1 / (self.distinct[ROOT] + 1))
+        shorter = np.full(len(symbols), self.even_probability)
         at = np.flatnonzero(contexts != ROOT)
         if len(at):
             parents = self.nodes.parent[contexts[at]]
             shorter[at] = self.probability(parents, symbols[at], rare, left_out)
-        counts = self.nodes.count(contexts, symbols, rare) - left_out
-        distinct = self.distinct[contexts] - left_out * (counts == 0)
-        discount, total = self.discount[contexts], self.total[contexts] - left_out
-        mass = np.maximum(counts - discount, 0) + discount * distinct * shorter
-        return np.divide(mass, total, out=shorter, where=total > 0)
+        counts = self.nodes.count(contexts, symbols, rare)
+        return self.interpolated(contexts, counts, shorter, left_out)
+
+    def interpolated(
+        self, contexts: np.ndarray, counts: np.ndarray, shorter: np.ndarray, left_out: int
+    ) -> np.ndarray:
+        """The probability of followers with these counts, given that under the parents."""
+        summary = self.total[contexts], self.distinct[contexts], self.discount[contexts]
+        return interpolate(counts, *summary, shorter, left_out)

@@ -82,6 +82,29 @@ def test_scores_equal_those_of_a_plain_tree_whose_distributions_sum_to_one(
     assert scores == pytest.approx([plain.score(text) for _, text in rows], abs=1e-5)
 
 
+@pytest.mark.parametrize(
+    ("min_probability", "direct_shards"),
+    [(0.02, packets.MAX_DIRECT_SHARDS), (1.0, 2)],
+    ids=["some broadcast", "none broadcast, relayed"],
+)
+def test_contexts_too_rare_to_broadcast_predict_like_all_others(
+    spark, monkeypatch, min_probability, direct_shards
+):
+    monkeypatch.setattr(packets, "MAX_DIRECT_SHARDS", direct_shards)
+    rng, phrases = random.Random(1), ["a b c d", "e b c f", "g", "h", "i", "j k"] * 40
+    phrases += ["p q r s", "t q r u", "v b c w", "x g y"] * 3 + [f"rare{n}" for n in range(100)]
+    texts = [" ".join(rng.choices(phrases, k=rng.randrange(40))) for _ in range(200)] + ODD_TEXTS
+    plain = PlainTree(texts[30:], depth=3, min_count=8, min_divergence=0.01)
+    assert {("p", "q", "r"), ("v", "b", "c"), ("x", "g")} < plain.retained
+
+    docs = documents(spark, enumerate(texts))
+    model = lm_scoring.fit(docs.where("doc_id >= 30"), min_probability=min_probability)
+    scores = rows_of(lm_scoring.score(docs, model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx([*map(plain.score, texts)], abs=1e-5)
+    sharded = lm_scoring.retained_rare_contexts(model.gains).count()
+    assert 0 < sharded == len(plain.retained) - model.tree.retained.sum()
+
+
 def test_the_base_equals_its_statement_and_the_tree_beats_it_on_held_out_texts(spark, medium_data):
     docs, connection = read_pandas(medium_data, "documents"), duckdb.connect()
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in docs.doc_id]
@@ -102,6 +125,13 @@ def test_no_rows_give_a_model_that_scores_zero_and_no_scores(spark):
     assert rows_of(lm_scoring.score(documents(spark, [(1, "a")]), model)) == [(1, 2, 0, 0, 0)]
 
 
+def test_a_tally_takes_more_combinations_of_keys_than_64_bits_can_number():
+    keys = np.random.default_rng(0).integers(-(2**62), 2**62, (5, 10_000))
+    table = np.vstack([keys, np.ones(10_000, np.int64)])
+    expected = table[:, np.argsort(keys[0])] * [[1], [1], [1], [1], [1], [2]]
+    assert np.array_equal(packets.tally(np.hstack([table, table]), keys=5), expected)
+
+
 def test_tallies_are_the_same_however_they_are_folded():
     tables = np.random.default_rng(0).integers(-20, 20, (9, 3, 100_000))
     assert np.array_equal(packets.tally_all(tables, keys=2), packets.tally(np.hstack(tables), 2))
