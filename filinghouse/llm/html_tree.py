@@ -1,6 +1,7 @@
 """Reading HTML, however broken, as a tree of block elements with runs of text as leaves."""
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -41,9 +42,6 @@ _FURNITURE_WORDS = set(
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
-# Deeper elements are read as breaks in the text, which bounds the work for any one tag.
-_MAX_DEPTH = 256
-
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+(?:>|\Z)",
@@ -109,10 +107,14 @@ def parse_html(html: str) -> Tree:
 
 @dataclass(frozen=True, slots=True)
 class _Open:
-    """An open element, and what holds for the text inside it."""
+    """An open element, and what holds for the text inside it.
+
+    ``block_depth`` is the place among the open elements of the nearest block, itself included.
+    """
 
     tag: str
     node: int
+    block_depth: int = 0
     hidden: bool = False
     linked: bool = False
     furniture: bool = False
@@ -122,6 +124,7 @@ class _Builder:
     def __init__(self) -> None:
         self.tree = Tree()
         self._open = [_Open("", self.tree.add(0, "body", NO_HINT))]
+        self._open_counts: defaultdict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._linked = self._furniture = 0
 
@@ -146,32 +149,37 @@ class _Builder:
             self._end_implied(_ENDS.get(tag, ()))
         elif tag == "a" and self._open[-1].linked:
             self.close(tag)
-        if len(self._open) >= _MAX_DEPTH:
-            return
         name, hint, hidden = _read_attributes(tag, attributes)
         outer = self._open[-1]
         node = self.tree.add(outer.node, name, hint) if is_block else outer.node
         linked = outer.linked or (tag == "a" and "href" in attributes.lower())
         furniture = not is_block and (outer.furniture or hint == FURNITURE)
-        self._open.append(_Open(tag, node, outer.hidden or hidden, linked, furniture))
+        block_depth = len(self._open) if is_block else outer.block_depth
+        self._open.append(_Open(tag, node, block_depth, outer.hidden or hidden, linked, furniture))
+        self._open_counts[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_text()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                if self._open[depth].node != self._open[-1].node:
-                    self.end_text()
-                del self._open[depth:]
-                return
+        # Only a search that will succeed is begun, and it ends every element that it passes.
+        if self._open_counts.get(tag):
+            depth = len(self._open) - 1
+            while self._open[depth].tag != tag:
+                depth -= 1
+            if self._open[depth].node != self._open[-1].node:
+                self.end_text()
+            self._end_from(depth)
 
     def _end_implied(self, ended: set[str] | tuple[()]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
+        while depth := self._open[-1].block_depth:
             tag = self._open[depth].tag
-            if tag == "p" or tag in ended:
-                del self._open[depth:]
-            elif tag in _BLOCKS:
+            if tag != "p" and tag not in ended:
                 return
+            self._end_from(depth)
+
+    def _end_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._open_counts[self._open.pop().tag] -= 1
 
 
 @lru_cache(maxsize=1024)

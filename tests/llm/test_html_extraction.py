@@ -81,6 +81,16 @@ def test_other_sites_layouts_give_the_same_article(spark, model):
     assert found == dict.fromkeys(LAYOUTS, f"Title\n{A}\n{B}\n{C}")
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<span>", "<font>"])
+def test_an_article_under_many_unclosed_elements_is_told_from_its_surroundings(
+    spark, model, unclosed
+):
+    page = f"""{unclosed * 300}<nav>{LINKS}</nav><article><h1>Title</h1><p>{A}</p>
+        <p hidden>{OTHER}</p><p>{B}</p></article><footer><p>{OTHER}</p></footer>"""
+    found = html_extraction.extract(table(spark, "html string", [(page,)]), model)
+    assert rows_of(found, "text") == [(f"Title\n{A}\n{B}",)]
+
+
 def test_every_page_of_a_table_gives_its_article(spark, medium_data):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
