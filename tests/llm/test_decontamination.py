@@ -104,6 +104,16 @@ def test_quoted_parts_are_found_as_by_a_search_for_every_run_of_words(spark, lar
     assert len(found & quoted) >= 0.9 * len(quoted)
 
 
+def test_a_quotation_is_found_wherever_a_long_item_is_cut(spark):
+    words, length = [f"w{at}" for at in range(700)], decontamination.Criteria().min_quoted_words
+    starts = range(len(words) - length + 1)
+    quotes = [(at, " ".join(words[at : at + length])) for at in starts]
+    too_short = [(-at, " ".join(words[at : at + length - 1])) for at in range(230, 270)]
+    benchmark = table(spark, BENCHMARK, [(1, " ".join(words))])
+    matches = find_matches(documents(spark, quotes + too_short), benchmark)
+    assert {doc_id for (doc_id,) in rows_of(matches, "doc_id")} == set(starts)
+
+
 def test_typography_hides_no_item_and_nor_does_a_script_without_spaces(spark):
     def ideographs(seed, count):
         return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5200), k=count)))
