@@ -4,17 +4,28 @@ The text of a conversation is the texts of its turns one after another. A long c
 therefore stay in several parts, and no row needs to hold all of it.
 """
 
+import hashlib
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filinghouse.llm.chat_layouts import turn
 from filinghouse.llm.expressions import let
+from filinghouse.llm.tasks import Batches, Columns, map_tasks
+from filinghouse.scratch import stored
 from filinghouse.steps import InputError
 
+MAX_ROW_BYTES = 16 << 20
+
 _ESCAPE = "\\"
+# About what a turn takes in a row besides its role and text.
+_TURN_BYTES = 32
 _SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -133,13 +144,21 @@ def with_formatted(rows: DataFrame, template: Template = Template()) -> DataFram
     return rows.drop("formatted", "loss_spans").select("*", F.inline(F.array(let(escaped, render))))
 
 
-def audit_conversations(parts: DataFrame, template: Template = Template()) -> DataFrame:
+def oversized_conversations(rows: DataFrame) -> DataFrame:
+    """From rows of turns, the ``conv_id`` of each conversation that is too large for one row."""
+    return _oversized(rows, F.octet_length(F.concat_ws("", "role", "text")) + _TURN_BYTES)
+
+
+def audit_conversations(
+    parts: DataFrame, template: Template = Template(), oversized: DataFrame | None = None
+) -> DataFrame:
     """Counts and SHA-256 digests per ``conv_id``, read from ``formatted`` and ``loss_spans`` alone.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn, and ``loss_sha256`` the
     text under the mask. A part that ``is_whole`` is digested where it lies, so only the text of
-    the others is shuffled. A digest cannot be made in pieces, so this check, unlike the formatting,
-    needs each conversation to fit in a row.
+    the others is shuffled. The parts of a conversation that is too large for one row are sorted,
+    which can spill, and streamed through the digests. Finding those conversations computes the
+    parts once more, unless the result of ``oversized_conversations`` is given.
     """
     formatted = F.col("formatted")
     lines = F.transform(
@@ -147,13 +166,62 @@ def audit_conversations(parts: DataFrame, template: Template = Template()) -> Da
     )
     masked = template.masked_text(formatted, F.col("loss_spans"))
     read = parts.withColumn("read", F.struct("part", lines.alias("lines"), masked.alias("masked")))
-    is_marked = ("is_whole", "boolean") in parts.dtypes
+    if oversized is None:
+        oversized = _oversized(parts, F.octet_length(formatted))
+    if oversized.isEmpty():
+        return _audit_in_rows(read)
+    ids = F.broadcast(oversized.select(F.col("conv_id").alias("oversized_id")))
+    listed = read["conv_id"].eqNullSafe(ids["oversized_id"])
+    audits = _audit_in_rows(read.join(ids, listed, "left_anti"))
+    return audits.union(_audit_streamed(read.join(ids, listed, "left_semi"), audits.schema))
+
+
+def _oversized(rows: DataFrame, size: Column) -> DataFrame:
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    return stored(sizes.where(F.col("size") > MAX_ROW_BYTES).select("conv_id"))
+
+
+def _audit_streamed(read: DataFrame, schema: StructType) -> DataFrame:
+    """Spark's own SHA-256 cannot be fed in pieces, so this takes Python's."""
+
+    def digest(batches: Batches) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for conv_id, parts in groupby(rows, itemgetter(0)):
+            turns, loss = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = 0
+            readable = True
+            for _, count, lines, masked, masked_chars, chars in parts:
+                readable &= lines is not None
+                turns.update(lines or b"")
+                loss.update(masked or b"")
+                n_turns += count or 0
+                loss_chars += masked_chars or 0
+                formatted_chars += chars or 0
+            of_turns = (n_turns, turns.hexdigest()) if readable else (None, None)
+            audit = conv_id, *of_turns, loss_chars, loss.hexdigest(), formatted_chars
+            yield [[value] for value in audit]
+
+    measured = read.select("conv_id", "read", F.length("formatted").alias("chars"))
+    ordered = measured.repartition("conv_id").sortWithinPartitions("conv_id", "read")
+    flat = ordered.select(
+        "conv_id",
+        F.size("read.lines").alias("count"),
+        F.array_join("read.lines", "").cast("binary").alias("lines"),
+        F.col("read.masked").cast("binary").alias("masked"),
+        F.length("read.masked").alias("masked_chars"),
+        "chars",
+    )
+    return map_tasks(flat, digest, schema)
+
+
+def _audit_in_rows(read: DataFrame) -> DataFrame:
+    is_marked = ("is_whole", "boolean") in read.dtypes
     is_whole = F.col("is_whole").eqNullSafe(True) if is_marked else F.lit(False)
     at_once = F.max(F.when(is_whole, _digests(F.array("read"))))
     gathered = let(F.sort_array(F.collect_list(F.when(~is_whole, F.col("read")))), _digests)
     audits = read.groupBy("conv_id").agg(
         F.coalesce(at_once, gathered).alias("digests"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
     return audits.select("conv_id", "digests.*", "formatted_chars")
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from filinghouse.llm import chat_format
 from filinghouse.llm.chat_format import Template, audit_conversations, gather_turns, with_formatted
 from filinghouse.llm.chat_layouts import LAYOUTS, TURNS, Layout, Said, unmapped_layouts, with_turns
 from filinghouse.steps import InputError
@@ -91,6 +92,26 @@ def test_rows_are_ordered_across_parts_with_nulls_ties_and_repeats(spark):
     assert audit_conversations(with_formatted(gather_turns(table(spark, schema, [])))).isEmpty()
 
 
+def test_a_conversation_too_large_for_a_row_is_streamed_to_the_same_audit(spark, monkeypatch):
+    rows = [
+        (conv_id, place // 2, ["assistant", "user"][place % 2], f"</s>ü😀{place}")
+        for conv_id, count in {1: 900, 2: 3, 3: 40, None: 500}.items()
+        for place in range(count)
+    ]
+    rows = table(spark, "conv_id long, turn long, role string, text string", rows[::-1])
+    parts = with_formatted(gather_turns(rows))
+    in_rows = audit_conversations(parts)
+    assert "Arrow" not in final_plan(in_rows)
+
+    monkeypatch.setattr(chat_format, "MAX_ROW_BYTES", 5000)
+    oversized = chat_format.oversized_conversations(rows)
+    assert rows_of(oversized) == [(None,), (1,)]
+    for known in (None, oversized):
+        streamed = audit_conversations(parts, oversized=known)
+        assert "MapInArrow" in final_plan(streamed)
+        assert rows_of(streamed) == rows_of(in_rows)
+
+
 def test_a_conversation_has_the_same_audit_whole_and_in_parts(spark):
     turns = {1: [0, 1, 2], 2: [15, 16], 3: [None] * 16, 4: [None] * 17, 5: [40], None: [0, 1]}
     rows = [
