@@ -22,7 +22,7 @@ from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage, new_scratch_folder
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.feeds import FEEDS, FINANCIAL, GENERAL, TAX, Feed
-from filinghouse.sources.landing import Landing, scratch_landing, with_line_text
+from filinghouse.sources.landing import LINES_PER_PIECE, Landing, scratch_landing, with_line_text
 from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import side_by_side
 
@@ -232,7 +232,7 @@ def gated_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: scratch_landing(data.feed_lines),
-            lambda: _land_later_deliveries(data),
+            lambda: _land_later_deliveries(data, LINES_PER_PIECE),
             lambda: staging.import_snapshots(warehouse, data),
         ],
     )
@@ -286,13 +286,13 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _land_later_deliveries(data: Dataset) -> dict[int, str]:
-    """For each delivery after the first, in order, a folder with its whole files."""
+def _land_later_deliveries(data: Dataset, lines_per_piece: int | None = None) -> dict[int, str]:
+    """For each delivery after the first, in order, a folder with its files, by default whole."""
     lines = data.landing_lines
     numbers = sorted(number for (number,) in lines.select("delivery_no").distinct().collect())
 
     def land(number: int) -> str:
-        return scratch_landing(lines.where(F.col("delivery_no") == number), lines_per_piece=None)
+        return scratch_landing(lines.where(F.col("delivery_no") == number), lines_per_piece)
 
     return dict(zip(numbers, side_by_side(data.spark, [partial(land, n) for n in numbers])))
 

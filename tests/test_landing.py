@@ -2,10 +2,20 @@
 
 import pytest
 
-from filinghouse.sources.landing import Landing, lay_out_files
+from filinghouse.ingest import queries
+from filinghouse.sources.feeds import TAX
+from filinghouse.sources.landing import Landing, lay_out_files, scratch_landing
 from filinghouse.sources.raw_files import Block
 from filinghouse.steps import InputError
-from tests.support import in_order, lines_frame, numbered_lines, rows_of, write_files
+from tests.support import (
+    csv_file,
+    in_order,
+    lines_frame,
+    numbered_lines,
+    rows_of,
+    write_dataset,
+    write_files,
+)
 
 
 def read_back(spark, folder, **options):
@@ -75,3 +85,24 @@ def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
 def test_a_missing_folder_is_an_input_error(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         Landing(spark, str(tmp_path / "nowhere"))
+
+
+def test_gated_loads_lay_out_a_long_later_file_in_pieces(spark, tmp_path, monkeypatch):
+    # A made-up delivery of a header and nine rows.
+    key, lines = "tax_data/2024_i_kvartal.csv", csv_file(TAX, "reg_code", *zip("123456789"))
+    delivered = [
+        {"object_key": key, "delivery_no": 2, "line_no": number, "line_bytes": f"{line}\n".encode()}
+        for number, line in enumerate(lines, 1)
+    ]
+    landed = []
+
+    def land(*args, **options):
+        folder = scratch_landing(*args, **options)
+        landed.extend(Landing(spark, folder).files())
+        return folder
+
+    monkeypatch.setattr(queries, "scratch_landing", land)
+    monkeypatch.setattr(queries, "LINES_PER_PIECE", 4)
+    verdicts = queries.gated_monthly_loads(spark, write_dataset(tmp_path, landing_lines=delivered))
+    assert [(file.object_key, len(file.pieces)) for file in landed] == [(key, 3)]
+    assert rows_of(verdicts, "source_file", "good_lines", "rows_after") == [(key, 9, 9)]
