@@ -14,6 +14,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ from filinghouse.llm.tasks import (
 )
 from filinghouse.operators.joins import lookup
 from filinghouse.operators.sets import union_all
-from filinghouse.scratch import cut_lineage, stored
+from filinghouse.scratch import cut_lineage, releasing_shuffles, stored
 
 # Kinds of packet, in the order in which a shard reads them. The followers of rare contexts have a
 # kind for each length, which is added to the last one.
@@ -105,14 +106,15 @@ def fit(
     total, distinct, once, twice = _summarise(followers, nodes)
     discount = discount_of(once, twice)
     tree = SuffixTree(nodes, max_depth, total, distinct, discount, retained=total > 0)
-    divergence = _log_ratios(followers, tree, shards) / np.maximum(total, 1)
+    with releasing_shuffles(spark):
+        divergence = _log_ratios(followers, tree, shards) / np.maximum(total, 1)
     needed = (total > 0) & (divergence >= min_divergence)
 
     gains, gaining = followers.limit(0), KeyFilter()
     if node_count > min_count:
         counts = union_all(levels[:-1] + rare_levels)
         gains = stored(_test_rare_contexts(counts, tree, shards, min_count, min_divergence))
-        retained = cut_lineage(retained_rare_contexts(gains))
+        retained = retained_rare_contexts(gains)
         gaining = _key_filter(retained, lambda batches: (b["key"].to_numpy() for b in batches))
         needed[retained.select("stem").distinct().toArrow()["stem"].to_numpy()] = True
     return LanguageModel(tree.pruned(needed), followers, gains, gaining, shards)
@@ -151,26 +153,16 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The counts and scores of each ``text``, under its unique ``key``."""
     shared, shards = share(texts.sparkSession, model.tree), model.shards
-    gaining = share(texts.sparkSession, model.gaining)
 
     def send_sums(sums: np.ndarray) -> packets.Parcel:
         return sums, packets.shard_of(sums[0], shards), _SUMS
 
-    def ask_gains(symbols: np.ndarray, histories: list, ids: np.ndarray) -> packets.Parcel:
-        nodes = shared.value.nodes
-        at, stems, older = rare_contexts.occurrences(nodes, symbols, histories, gaining.value)
-        homes = packets.shard_of(rare_contexts.homes(stems, older), shards)
-        older = np.pad(older, [(0, shared.value.depth - len(older)), (0, 0)])
-        return np.vstack([ids[at], symbols[at], stems, older]), homes, _GAIN_REQUESTS
-
     def ask(batches: Batches) -> Iterator[packets.Parcel]:
         tree = shared.value
         for chunk in chunks(batches, size=_CHUNK_BYTES):
             hashes, lengths = token_hashes(chunk["text"])
             symbols, ids = tree.nodes.symbols(hashes), chunk["key"].to_numpy().repeat(lengths)
             histories = list(tree.nodes.histories(symbols, tree.depth))
-            for length in range(1, tree.depth + 1):
-                yield ask_gains(symbols, histories[: length + 1], ids)
             tokens = np.stack([symbols, tree.states(histories), ids, np.ones_like(ids)])
             rare = tree.nodes.find(tokens[1], symbols) == NO_NODE
             yield send_sums(_document_sums(tokens[:, ~rare], tree, NO_FOLLOWERS))
@@ -179,7 +171,7 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             yield tokens, packets.shard_of(anchors, shards), _REQUESTS
 
     def answer(batches: Batches) -> Iterator[packets.Parcel]:
-        followers = gains = NO_FOLLOWERS
+        followers = NO_FOLLOWERS
         for _, kind, tables in packets.receive(batches):
             if kind == _COUNTS:
                 counts = np.hstack(list(tables))
@@ -187,11 +179,6 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             elif kind == _REQUESTS:
                 for tokens in packets.joined(tables):
                     yield send_sums(_document_sums(tokens, shared.value, followers))
-            elif kind == _GAINS:
-                gains = Followers(np.hstack([table[:3] for table in tables]))
-            elif kind == _GAIN_REQUESTS:
-                for tokens in packets.joined(tables):
-                    yield send_sums(_gain_sums(tokens, shared.value.nodes, gains))
             else:
                 yield send_sums(packets.tally_all(tables, keys=1))
 
@@ -200,12 +187,48 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             ids, tokens, known, base, logs = packets.tally_all(tables, keys=1)
             yield ids, tokens, known, base / LOG_SCALE, logs / LOG_SCALE
 
-    requests = union_all([model.followers, model.gains, packets.address(texts, ask, shards)])
+    requests = model.followers.union(packets.address(texts, ask, shards))
     answers = packets.address(packets.deliver(requests, shards), answer, shards)
+    if model.gaining.words is not None:
+        # Finished first, so that the two shuffles of tokens never take up disk together.
+        answers = answers.union(stored(_look_up_gains(texts, model, shared)))
     schema = "key long, n_tokens long, n_known long, base_score double, score double"
     return map_tasks(packets.deliver(answers, shards), add_up, schema)
 
 
+def _look_up_gains(
+    texts: DataFrame, model: LanguageModel, shared: Broadcast[SuffixTree]
+) -> DataFrame:
+    """Packets of what the retained rare contexts add to the score of each text."""
+    gaining, shards = share(texts.sparkSession, model.gaining), model.shards
+
+    def ask(batches: Batches) -> Iterator[packets.Parcel]:
+        nodes, depth = shared.value.nodes, shared.value.depth
+        for chunk in chunks(batches, size=_CHUNK_BYTES):
+            hashes, lengths = token_hashes(chunk["text"])
+            symbols, ids = nodes.symbols(hashes), chunk["key"].to_numpy().repeat(lengths)
+            histories = list(nodes.histories(symbols, depth))
+            for length in range(1, depth + 1):
+                latest = histories[: length + 1]
+                at, stems, older = rare_contexts.occurrences(nodes, symbols, latest, gaining.value)
+                homes = packets.shard_of(rare_contexts.homes(stems, older), shards)
+                older = np.pad(older, [(0, depth - length), (0, 0)])
+                yield np.vstack([ids[at], symbols[at], stems, older]), homes, _GAIN_REQUESTS
+
+    def answer(batches: Batches) -> Iterator[packets.Parcel]:
+        gains = NO_FOLLOWERS
+        for _, kind, tables in packets.receive(batches):
+            if kind == _GAINS:
+                gains = Followers(np.hstack([table[:3] for table in tables]))
+                continue
+            for tokens in packets.joined(tables):
+                sums = _gain_sums(tokens, shared.value.nodes, gains)
+                yield sums, packets.shard_of(sums[0], shards), _SUMS
+
+    requests = model.gains.union(packets.address(texts, ask, shards))
+    return packets.address(packets.deliver(requests, shards), answer, shards)
+
+
 def _count_followers(
     texts: DataFrame, nodes: Nodes, candidates: KeyFilter, depth: int, shards: int
 ) -> DataFrame:

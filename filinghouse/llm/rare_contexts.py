@@ -33,7 +33,7 @@ _FILTER_WORDS = 1 << 21
 
 
 class KeyFilter:
-    """A Bloom filter of fixed size. It misses no key, so a full one only saves less work."""
+    """A Bloom filter of bounded size. It misses no key, so a full one only saves less work."""
 
     def __init__(self, words: np.ndarray | None = None):
         self.words = words
@@ -47,17 +47,18 @@ class KeyFilter:
 
     @classmethod
     def of_marks(cls, places: np.ndarray, bits: np.ndarray) -> "KeyFilter":
-        """The filter with these bits set. An empty one takes no space."""
+        """The filter with these bits set, folded to the size at which an eighth or less is set."""
         if not len(places):
             return cls()
-        words = np.zeros(_FILTER_WORDS, np.int64)
-        np.bitwise_or.at(words, places, bits)
+        needed = np.count_nonzero(np.unpackbits(bits.view(np.uint8))) // 8
+        words = np.zeros(min(1 << int(needed).bit_length(), _FILTER_WORDS), np.int64)
+        np.bitwise_or.at(words, places & len(words) - 1, bits)
         return cls(words)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for every key that was marked, and for a few others."""
         places, bits = self.marks(keys)
-        return self.words[places] & bits == bits
+        return self.words[places & len(self.words) - 1] & bits == bits
 
 
 def occurrences(
@@ -126,7 +127,8 @@ def retained_gains(
         symbols = np.append(level.symbols[at], np.full(len(needed), ANY_SYMBOL))
         gains = np.append(level.gains[at], level.backoffs[retained])
         table = np.stack([symbols, level.keys[owners], gains, level.stems[owners]])
-        yield table.take(np.argsort(owners, kind="stable"), axis=1)
+        # Small numbers compress far better when no hashes lie between them.
+        yield table.take(np.argsort(owners + len(retained) * (symbols < 0), kind="stable"), axis=1)
 
 
 @dataclass(frozen=True)

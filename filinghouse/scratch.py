@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark gives up the shuffles of each new query as soon as it has run."""
+    return default_settings(spark, _RELEASE_SHUFFLES)
+
+
 def stored(rows: DataFrame, release_shuffles: bool = True) -> DataFrame:
     """Compute the rows now and keep them as Parquet in the shared folder.
 
