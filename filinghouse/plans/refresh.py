@@ -1,5 +1,7 @@
 """The monthly refresh: load the delivery, export the snapshots, rebuild the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from filinghouse.ingest.staging import export_snapshots
 from filinghouse.operators.sets import union_all
 from filinghouse.plans.star import rebuild_star
 from filinghouse.schemas import LONG, STAR_TABLES
-from filinghouse.sources.feeds import FEEDS, GENERAL
+from filinghouse.sources.feeds import FEEDS, GENERAL, Feed
 from filinghouse.sources.warehouse import StagingSource, Warehouse
-from filinghouse.steps import RETRY_DELAY_SECONDS, retry_once
+from filinghouse.steps import RETRY_DELAY_SECONDS, retry_once, side_by_side
 
 
 def refresh_warehouse(
@@ -24,16 +26,18 @@ def refresh_warehouse(
 ) -> None:
     """Bring the warehouse up to date with the files in the landing folder.
 
-    A step that fails is tried once more. The models are only touched after all three feeds have
-    loaded. Every step is safe to repeat, so a refresh that stopped is simply started again.
+    The load, each snapshot and each model is a step, and one that fails is tried once more, alone.
+    The models are only touched after all three feeds have loaded. Every step is safe to repeat, so
+    a refresh that stopped is simply started again.
     """
-    steps = {
-        "loading the feeds": lambda: Loader(warehouse, landing_folder, FEEDS, options).run(),
-        "exporting the snapshots": lambda: export_snapshots(warehouse),
-        "rebuilding the star schema": lambda: rebuild_star(warehouse, source),
-    }
-    for name, step in steps.items():
-        retry_once(name, step, retry_delay_seconds)
+    attempt = partial(retry_once, delay_seconds=retry_delay_seconds)
+
+    def export(feed: Feed) -> None:
+        attempt(f"exporting {feed.name}", lambda: export_snapshots(warehouse, [feed]))
+
+    attempt("loading the feeds", lambda: Loader(warehouse, landing_folder, FEEDS, options).run())
+    side_by_side(warehouse.spark, [partial(export, feed) for feed in FEEDS])
+    rebuild_star(warehouse, source, attempt=attempt)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rebuilding the stored star schema, and checking that its keys fit together."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from filinghouse.plans.calendar import date_dim
 from filinghouse.scratch import cut_lineage
 from filinghouse.sources.feeds import FEEDS
 from filinghouse.sources.warehouse import StagingSource, Warehouse
-from filinghouse.steps import side_by_side
+from filinghouse.steps import side_by_side, try_once
 
 
 def expose_staging(warehouse: Warehouse, source: StagingSource = "table") -> list[DataFrame]:
@@ -33,31 +34,39 @@ def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def rebuild_star(
-    warehouse: Warehouse, source: StagingSource = "table", ordered_ids: bool = False
+    warehouse: Warehouse,
+    source: StagingSource = "table",
+    ordered_ids: bool = False,
+    attempt: Callable = try_once,
 ) -> None:
     """Replace the three dimensions and two facts.
 
     Each model reads the stored dimension that it points to, so it carries the ids that were
     really written. All five are always rebuilt, so running again mends a build that stopped.
-    With ``ordered_ids``, entities are numbered in the order of their registry codes.
+    With ``ordered_ids``, entities are numbered in the order of their registry codes. ``attempt``
+    runs each named step; if it repeats a write, rows that were already numbered are used again.
     """
     spark = warehouse.spark
-    general, financial, tax = expose_staging(warehouse, source)
-    store = partial(store_model, warehouse)
+    general, financial, tax = attempt("reading staging", lambda: expose_staging(warehouse, source))
+
+    def store(name: str, model: Callable[..., DataFrame], *inputs: object) -> DataFrame:
+        rows = cache(partial(model, *inputs))
+        return attempt(f"rebuilding {name}", lambda: store_model(warehouse, name, rows()))
+
     dates, entities = side_by_side(
         spark,
         [
-            lambda: store("date_dim", date_dim(spark)),
-            lambda: store("entity_dim", models.entity_dim(general, tax, ordered_ids)),
+            lambda: store("date_dim", date_dim, spark),
+            lambda: store("entity_dim", models.entity_dim, general, tax, ordered_ids),
         ],
     )
 
     def store_reports() -> None:
-        reports = store("fy_report_dim", models.fy_report_dim(general, entities, dates))
-        store("financial_performance_fact", models.financial_performance_fact(financial, reports))
+        reports = store("fy_report_dim", models.fy_report_dim, general, entities, dates)
+        store("financial_performance_fact", models.financial_performance_fact, financial, reports)
 
     def store_taxes() -> None:
-        store("tax_fact", models.tax_fact(tax, entities, dates))
+        store("tax_fact", models.tax_fact, tax, entities, dates)
 
     side_by_side(spark, [store_reports, store_taxes])
 

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinghouse.session import default_settings
+from filinghouse.session import default_settings, parquet_options
 from filinghouse.steps import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -59,7 +59,7 @@ def stored(rows: DataFrame, release_shuffles: bool = True) -> DataFrame:
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
     with default_settings(spark, _RELEASE_SHUFFLES if release_shuffles else {}):
-        rows.write.option("maxRecordsPerFile", 0).parquet(folder)
+        rows.write.options(maxRecordsPerFile=0, **parquet_options(spark)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

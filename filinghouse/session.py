@@ -25,6 +25,11 @@ def open_session(name: str = "filinghouse", extra: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """Options for writing Parquet: Zstandard, unless the session has chosen a codec."""
+    return {"parquet.compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd")}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session leaves unset."""

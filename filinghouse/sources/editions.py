@@ -7,6 +7,7 @@ first, and swaps the partition in when the job commits. So all rows go into one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinghouse.session import parquet_options
 from filinghouse.sources.paths import path_exists, write_bytes
 
 CURRENT_EDITION = "edition=current"
@@ -21,7 +22,7 @@ def replace_edition(rows: DataFrame, folder: str, file_format: str = "parquet")
     if not path_exists(spark, mark):
         write_bytes(spark, mark, b"")
     column, value = CURRENT_EDITION.split("=")
-    rows.withColumn(column, F.lit(value)).write.save(
+    rows.withColumn(column, F.lit(value)).write.options(**parquet_options(spark)).save(
         folder, file_format, "overwrite", column, partitionOverwriteMode="dynamic"
     )
     # The mark goes with the old edition. It is still there only if there was no row to swap in.

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from filinghouse.functions.file_names import file_id, file_id_of
 from filinghouse.schemas import TEXT
+from filinghouse.session import parquet_options
 from filinghouse.sources.editions import CURRENT_EDITION, replace_edition
 from filinghouse.sources.paths import full_uri, make_folder, path_exists, write_bytes
 from filinghouse.steps import InputError
@@ -69,7 +70,8 @@ class Table:
             return
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema)
         create = f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING {self.file_format}"
-        layout = "OPTIONS (partitionOverwriteMode 'dynamic') "
+        options = {"partitionOverwriteMode": "dynamic", **parquet_options(self.spark)}
+        layout = f"OPTIONS ({', '.join(f'{key!r} {value!r}' for key, value in options.items())}) "
         layout += f"PARTITIONED BY ({', '.join(self._partitions)})"
         is_new = not self.is_stored()
         if not self._partitions:

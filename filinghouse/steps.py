@@ -30,6 +30,12 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     return [step.result() for step in started]
 
 
+def try_once(name: str, step: Callable[[], Result]) -> Result:
+    """Run a step without a second try."""
+    log.debug("%s", name)
+    return step()
+
+
 def retry_once(name: str, step: Callable[[], Result], delay_seconds: float = 0.0) -> Result:
     """Run a step that is safe to repeat. A second failure is raised."""
     try:

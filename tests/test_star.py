@@ -1,5 +1,6 @@
 """The star schema and the monthly refresh, on a made-up warehouse small enough to do by hand."""
 
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -156,3 +157,32 @@ def test_no_model_is_written_if_the_load_fails_twice(warehouse, landing, monkeyp
     with pytest.raises(OSError):
         refresh_warehouse(warehouse, landing, retry_delay_seconds=0)
     assert not any(warehouse.star(name).is_stored() for name in STAR_TABLES)
+
+
+def test_each_failed_write_is_retried_alone_from_the_rows_it_had(staged, landing, monkeypatch):
+    attempts = defaultdict(list)
+
+    def failing_once(write):
+        def attempt(output, rows):
+            tries = attempts[getattr(output, "name", output)]
+            tries.append(rows)
+            if len(tries) == 1:
+                raise OSError("lost")
+            write(output, rows)
+
+        return attempt
+
+    for name in ("write_snapshot", "write_model"):
+        monkeypatch.setattr(staged, name, failing_once(getattr(staged, name)))
+    refresh_warehouse(staged, landing, retry_delay_seconds=0)
+    assert [len(tries) for tries in attempts.values()] == [2] * 8
+    assert all(attempts[name][0] is attempts[name][1] for name in STAR_TABLES)
+    assert set(rows_of(key_integrity(staged), "dangling_rows")) == {(0,)}
+
+
+def test_snapshots_are_compact_unless_the_session_chooses_a_codec(staged, settings):
+    export_snapshots(staged, [TAX])
+    assert {path.split(".")[-2] for path in staged.snapshots.tax.inputFiles()} == {"zstd"}
+    settings({"spark.sql.parquet.compression.codec": "snappy"})
+    staged.write_snapshot(TAX, staged.staging(TAX).read())
+    assert {path.split(".")[-2] for path in staged.snapshots.tax.inputFiles()} == {"snappy"}
