@@ -12,6 +12,7 @@ from filinghouse.ingest.parsing import delivered_rows, ready_files, refused_line
 from filinghouse.operators.joins import broadcast_if_small
 from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage
+from filinghouse.session import default_settings
 from filinghouse.sources.dataset import Dataset
 from filinghouse.sources.editions import CURRENT_EDITION
 from filinghouse.sources.feeds import FEEDS, Feed
@@ -22,6 +23,8 @@ from filinghouse.sources.warehouse import Warehouse
 from filinghouse.steps import side_by_side
 
 FILES_PER_BATCH = 2000
+# A task writes to so many partitions at once, instead of sorting its rows by partition.
+OPEN_FILES = 64
 
 
 def stage_delivery(
@@ -78,12 +81,22 @@ def export_snapshots(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> Non
 
 
 def import_snapshots(warehouse: Warehouse, source: Dataset, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Fill the staging tables with rows that were loaded elsewhere, file by file."""
+    """Fill the staging tables with rows that were loaded elsewhere, file by file.
 
-    def store(feed: Feed) -> None:
-        warehouse.staging(feed).overwrite(grouped_by_file(source.staged(feed), "source_file"))
+    Rows are written where they are read. They are only shuffled and sorted if a task would meet
+    more than ``OPEN_FILES`` source files.
+    """
 
-    side_by_side(warehouse.spark, [partial(store, feed) for feed in feeds])
+    def store(feed: Feed) -> None:
+        rows = source.staged(feed)
+        met = rows.select(F.spark_partition_id().alias("task"), "source_file").distinct()
+        if not met.groupBy("task").count().where(F.col("count") > OPEN_FILES).isEmpty():
+            rows = grouped_by_file(rows, "source_file")
+        warehouse.staging(feed).overwrite(rows)
+
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1)}
+    with default_settings(warehouse.spark, open_files):
+        side_by_side(warehouse.spark, [partial(store, feed) for feed in feeds])
 
 
 def file_totals(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

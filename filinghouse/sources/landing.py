@@ -103,7 +103,8 @@ def lay_out_files(
             paths = pc.run_end_encode(batch["path"])
             ends = paths.run_ends.to_pylist()
             for path, first, after in zip(paths.values.to_pylist(), [0, *ends], ends):
-                yield path, b"".join(batch["line_bytes"][first:after].to_pylist())
+                run = batch["line_bytes"][first:after]
+                yield path, b"".join(run.to_numpy(zero_copy_only=False))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, parts in groupby(runs(batches), lambda run: run[0]):
