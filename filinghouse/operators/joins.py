@@ -34,6 +34,20 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among ``keys``, and some others, without shuffling the rows.
+
+    The keys, of the same type on both sides, are broadcast as a bitmap of their hashes, whose size
+    is bounded. The more there are, the more other rows pass, so an exact join has to follow.
+    """
+    spot = F.pmod(F.xxhash64(key), F.lit(64 * BROADCAST_ROWS))
+    word = F.shiftright(spot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    marks = keys.groupBy(word.alias("marked_word")).agg(F.bit_or(bit).alias("marked_bits"))
+    marked = (word == F.col("marked_word")) & (bit.bitwiseAND(F.col("marked_bits")) != 0)
+    return rows.join(F.broadcast(marks), marked, "left_semi")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach to each row the summary of its group. As in ``groupBy``, null matches null."""
     renamed = {key: f"group_{key}" for key in keys}

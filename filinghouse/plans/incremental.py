@@ -13,7 +13,7 @@ from filinghouse.ingest.loader import Loader, LoadOptions
 from filinghouse.ingest.parsing import delivered_rows, ready_files
 from filinghouse.ingest.staging import FILES_PER_BATCH, export_snapshots
 from filinghouse.operators.changes import DELETED, differences
-from filinghouse.operators.joins import broadcast_if_small
+from filinghouse.operators.joins import broadcast_if_small, possible_matches
 from filinghouse.operators.keys import with_dense_id
 from filinghouse.operators.latest import latest_per_key
 from filinghouse.operators.sets import union_all
@@ -132,7 +132,8 @@ def merge_financial_fact(
 
     ``general`` and ``financial`` are staging as it was before the delivery, since a report is
     also affected by rows that a new edition of a file leaves out. Affected reports are computed
-    again from all their rows, because a largest value can fall. No other report is pivoted.
+    again from all their rows, because a largest value can fall. Their figures are reduced where
+    they are read, so a report with very many never meets in one task.
     """
     files = broadcast_if_small(cut_lineage(ready_files(lines, [GENERAL, FINANCIAL])))
     touched, after = [], []
@@ -147,8 +148,11 @@ def merge_financial_fact(
         after.append(kept.select(*columns).unionByName(delivered))
 
     ids = union_all(rows.select("report_id") for rows in touched).where(present("report_id"))
-    affected = broadcast_if_small(cut_lineage(ids.distinct()))
-    reports, figures = (rows.join(affected, "report_id", "left_semi") for rows in after)
+    ids = cut_lineage(ids.distinct())
+    affected = broadcast_if_small(ids)
+    reports, figures = after
+    reports = reports.join(affected, "report_id", "left_semi")
+    figures = possible_matches(figures, ids, "report_id")
     fresh = cut_lineage(models.report_measures(figures, models.report_ids(reports)))
 
     stored = table.read()

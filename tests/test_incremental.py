@@ -1,11 +1,22 @@
 """Merging one made-up delivery after another into the current tables."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from filinghouse.ingest.loader import Loader
+from filinghouse.operators import joins
 from filinghouse.plans import incremental, models
 from filinghouse.sources.feeds import FINANCIAL, GENERAL, TAX
-from tests.support import csv_file, fail_on_call, rows_of, write_files
+from tests.support import (
+    csv_file,
+    fail_on_call,
+    final_plan,
+    frame,
+    lines_frame,
+    rows_of,
+    write_files,
+)
 
 
 def reports(*rows):
@@ -77,3 +88,31 @@ def test_a_merge_that_stops_is_completed_by_the_next(warehouse, tmp_path, monkey
     staged = warehouse.snapshots
     rebuilt = models.report_measures(staged.financial, models.report_ids(staged.general))
     assert rows_of(fact.read().drop("financial_performance_id")) == rows_of(rebuilt)
+
+
+def test_figures_reach_the_pivot_unshuffled_however_many_reports_change(
+    spark, warehouse, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(incremental, "broadcast_if_small", _broadcast_only_files)
+    monkeypatch.setattr(models, "report_measures", pivot := Mock(wraps=models.report_measures))
+    fact = incremental.current_financial_fact(warehouse)
+    staged = [frame(spark, feed.schema, []) for feed in (GENERAL, FINANCIAL)]
+    incremental.merge_financial_fact(fact, *staged, lines_frame(spark, FIRST))
+
+    stored = rows_of(fact.read(), "fy_report_id", "revenue")
+    assert stored == [("r1", 150), ("r2", 200), ("r3", 300)]
+    assert "hashpartitioning(report_id" not in final_plan(pivot.call_args.args[0])
+
+
+def _broadcast_only_files(keys):
+    return joins.broadcast_if_small(keys) if "source_file" in keys.columns else keys
+
+
+def test_a_crowded_bitmap_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 4)
+    rows = spark.range(2000).selectExpr("string(id) AS key")
+    keys = rows.where("key LIKE '%07'")
+    passed = rows_of(joins.possible_matches(rows, keys, "key"))
+    assert set(rows_of(keys)) < set(passed)
+    assert len(passed) == len(set(passed)) < 400
