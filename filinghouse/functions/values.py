@@ -24,7 +24,12 @@ def per_positive(numerator: Column, divisor: Column) -> Column:
 
 def exact_total(name: str) -> Column:
     """Aggregate: an exact sum, whatever the order of the rows. One beyond 64 bits is an error."""
-    total = F.sum(F.col(name).cast("decimal(28, 0)"))
+    # Parts of 22 bits add up as plain integers, for up to 2**41 rows, far faster than decimals.
+    value, unit = F.col(name).cast("long"), 1 << 22
+    parts = (F.shiftright(value, 22).bitwiseAND(unit - 1), value.bitwiseAND(unit - 1))
+    total = F.sum(F.shiftright(value, 44)).cast("decimal(19, 0)")
+    for part in parts:
+        total = total * unit + F.sum(part)
     overflow = F.when(total.isNotNull(), F.raise_error(f"the sum of {name} is beyond 64 bits"))
     return F.coalesce(total.try_cast("long"), overflow)
 
