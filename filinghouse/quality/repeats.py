@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinghouse.functions.values import present
-from filinghouse.operators.joins import lookup
+from filinghouse.operators.joins import broadcast_if_small, lookup
+from filinghouse.scratch import cut_lineage
+
+ROWS_PER_TASK = 500_000
 
 
 def repeated_keys(staged: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,26 +34,44 @@ def repeated_keys(staged: DataFrame, key: Sequence[str]) -> DataFrame:
 def conflicting_figures(financial: DataFrame) -> DataFrame:
     """The labels for which a report gives several values, of which the fact keeps the largest.
 
-    ``outdated`` marks those whose largest value is not in the newest year's file.
+    ``outdated`` marks those whose largest value is not in the newest year's file. Reports are
+    compared in tasks of about ``ROWS_PER_TASK`` rows, whatever the size of the table. One that
+    would fill much of a task is spread over several by its values.
     """
     key, value = ["report_id", "element_eng"], F.col("element_value")
-    figures = financial.where(present(*key, "element_value"))
-    # Exact distinct counts are dear, so a plain aggregate first picks the few keys that need them.
+    stated = [*key, "element_value", "table_type"]
+    figures = financial.where(present(*key, "element_value")).select(*stated, "year")
+    sizes = financial.groupBy("report_id").count()
+    large = broadcast_if_small(cut_lineage(sizes.where(F.col("count") > ROWS_PER_TASK // 10)))
+    cores = financial.sparkSession.sparkContext.defaultParallelism
+    tasks = max(financial.count() // ROWS_PER_TASK + 1, cores)
+
+    # Exact distinct counts are dear, so a window first picks the few keys that need them.
+    same_key = Window.partitionBy(*key)
     contested = (
-        figures.groupBy(*key)
-        .agg((F.min(value) < F.max(value)).alias("differs"), F.max("year").alias("newest_year"))
+        figures.join(large, "report_id", "left_anti")
+        .repartition(tasks, "report_id")
+        .withColumn("differs", F.min(value).over(same_key) < F.max(value).over(same_key))
         .where("differs")
+        .select(*stated, "year", F.lit(1).alias("rows"))
+    )
+    of_large = (
+        figures.join(large, "report_id", "left_semi")
+        .hint("rebalance", *key, "element_value")
+        .groupBy(*stated)
+        .agg(F.max("year").alias("year"), F.count("*").alias("rows"))
     )
     return (
-        lookup(figures, contested, key, "inner")
+        contested.unionByName(of_large)
         .groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count_distinct(value).alias("distinct_values"),
             F.min(value).alias("smallest"),
             F.max(value).alias("largest"),
             F.count_distinct("table_type").alias("statements"),
-            F.max(F.when(F.col("year") == F.col("newest_year"), value)).alias("newest_value"),
+            F.max(F.struct("year", value))["element_value"].alias("newest_value"),
         )
+        .where(F.col("distinct_values") > 1)
         .withColumn("outdated", F.col("newest_value") != F.col("largest"))
     )
