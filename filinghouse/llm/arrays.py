@@ -4,6 +4,7 @@ List ``i`` of such an array is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -67,6 +68,45 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers from 0 up, by the faster ``sort`` of value and place."""
+    order = places = np.arange(len(values))
+    place_bits = len(values).bit_length()
+    value_bits = 63 - place_bits
+    for done in range(0, int(values.max(initial=0)).bit_length(), value_bits):
+        digits = values[order] >> done if done else values
+        moves = np.sort((digits & (1 << value_bits) - 1) << place_bits | places)
+        moves &= (1 << place_bits) - 1
+        order = order[moves] if done else moves
+    return order
+
+
+class KeyIndex:
+    """Finds 64-bit keys. Most have a slot of their own, and only the others need a search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._bits = (2 * len(keys) + 1).bit_length()
+        # Places count from 1 here, as negative ones would make ``take`` much slower.
+        self._keys, self._places = np.append(0, keys), np.zeros(1 << self._bits, np.int32)
+        slots = self._slots(keys)
+        self._places[slots[::-1]] = np.arange(len(keys), 0, -1)
+        crowded = np.flatnonzero(self._keys.take(self._places.take(slots)) != keys)
+        crowded = crowded[~pd.Index(keys[crowded]).duplicated()]
+        self._crowded, self._crowded_places = pd.Index(keys[crowded]), np.append(-1, crowded)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """A place of each key; -1 if it has none."""
+        places = self._places.take(self._slots(keys)).astype(np.int64)
+        at = np.flatnonzero((self._keys.take(places) != keys) & (places > 0))
+        places -= 1
+        places[at] = self._crowded_places.take(self._crowded.get_indexer(keys[at]) + 1)
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self._bits)).view(np.int64)
+
+
 def from_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of strings. A null has no bytes."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")

@@ -14,11 +14,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinghouse.llm import packets, rare_contexts
+from filinghouse.llm.arrays import sort_order
 from filinghouse.llm.rare_contexts import ANY_SYMBOL, KeyFilter
 from filinghouse.llm.selection import row_key, with_ids, without_ids
 from filinghouse.llm.suffix_tree import (
@@ -46,11 +49,12 @@ from filinghouse.operators.joins import lookup
 from filinghouse.operators.sets import union_all
 from filinghouse.scratch import cut_lineage, releasing_shuffles, stored
 
-# Kinds of packet, in the order in which a shard reads them. The followers of rare contexts have a
-# kind for each length, which is added to the last one.
+# Kinds of packet, in the order in which a shard reads them. The followers of rare contexts have two
+# kinds for each length, from the last one on: away from their context's home, and at home.
 _COUNTS, _REQUESTS, _GAINS, _GAIN_REQUESTS, _SUMS, _RARE_COUNTS = range(6)
 
-_CHUNK_BYTES = 3 << 20
+# Counts are merged over a chunk. The arrays for a part of it stay in the processor's cache.
+_CHUNK_BYTES, _PART_BYTES = 3 << 20, 1 << 18
 _TEXT_BYTES_PER_SHARD = 20 << 20
 
 
@@ -159,15 +163,19 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Batches) -> Iterator[packets.Parcel]:
         tree = shared.value
-        for chunk in chunks(batches, size=_CHUNK_BYTES):
+        for chunk in chunks(batches, size=_PART_BYTES):
             hashes, lengths = token_hashes(chunk["text"])
             symbols, ids = tree.nodes.symbols(hashes), chunk["key"].to_numpy().repeat(lengths)
-            histories = list(tree.nodes.histories(symbols, tree.depth))
-            tokens = np.stack([symbols, tree.states(histories), ids, np.ones_like(ids)])
-            rare = tree.nodes.find(tokens[1], symbols) == NO_NODE
-            yield send_sums(_document_sums(tokens[:, ~rare], tree, NO_FOLLOWERS))
-            tokens = packets.tally(tokens.compress(rare, axis=1), keys=3)
-            anchors = tree.nodes.anchors(tokens[1], tokens[0])
+            states = tree.states(list(tree.nodes.histories(symbols, tree.depth)))
+            found = tree.nodes.find(states, symbols)
+            costs = [found != NO_NODE, *tree.node_costs.take(np.maximum(found, ROOT), axis=1)]
+            firsts = np.cumsum(lengths) - lengths
+            sums = [np.add.reduceat(line, firsts, dtype=np.int64) for line in costs]
+            yield send_sums(np.stack([ids[firsts], *sums, np.zeros_like(firsts)]))
+            at = np.flatnonzero(found == NO_NODE)
+            tokens = np.stack([ids[at], symbols[at], states[at], np.ones_like(at)])
+            tokens = packets.tally(tokens, keys=3)
+            anchors = tree.nodes.anchors(tokens[2], tokens[1])
             yield tokens, packets.shard_of(anchors, shards), _REQUESTS
 
     def answer(batches: Batches) -> Iterator[packets.Parcel]:
@@ -175,7 +183,7 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for _, kind, tables in packets.receive(batches):
             if kind == _COUNTS:
                 counts = np.hstack(list(tables))
-                followers = Followers(counts[:, shared.value.retained[counts[1]]])
+                followers = Followers(counts.compress(shared.value.retained[counts[1]], axis=1))
             elif kind == _REQUESTS:
                 for tokens in packets.joined(tables):
                     yield send_sums(_document_sums(tokens, shared.value, followers))
@@ -184,8 +192,8 @@ def _score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         for _, _, tables in packets.receive(batches):
-            ids, tokens, known, base, logs = packets.tally_all(tables, keys=1)
-            yield ids, tokens, known, base / LOG_SCALE, logs / LOG_SCALE
+            ids, tokens, known, base, cost, gained = packets.tally_all(tables, keys=1)
+            yield ids, tokens, known, -base / LOG_SCALE, (gained - cost) / LOG_SCALE
 
     requests = model.followers.union(packets.address(texts, ask, shards))
     answers = packets.address(packets.deliver(requests, shards), answer, shards)
@@ -204,16 +212,13 @@ def _look_up_gains(
 
     def ask(batches: Batches) -> Iterator[packets.Parcel]:
         nodes, depth = shared.value.nodes, shared.value.depth
-        for chunk in chunks(batches, size=_CHUNK_BYTES):
+        for chunk in chunks(batches, size=_PART_BYTES):
             hashes, lengths = token_hashes(chunk["text"])
             symbols, ids = nodes.symbols(hashes), chunk["key"].to_numpy().repeat(lengths)
             histories = list(nodes.histories(symbols, depth))
-            for length in range(1, depth + 1):
-                latest = histories[: length + 1]
-                at, stems, older = rare_contexts.occurrences(nodes, symbols, latest, gaining.value)
-                homes = packets.shard_of(rare_contexts.homes(stems, older), shards)
-                older = np.pad(older, [(0, depth - length), (0, 0)])
-                yield np.vstack([ids[at], symbols[at], stems, older]), homes, _GAIN_REQUESTS
+            at, stems, older = rare_contexts.longest_occurrences(symbols, histories, gaining.value)
+            homes = packets.shard_of(rare_contexts.homes(stems, older), shards)
+            yield np.vstack([ids[at], symbols[at], stems, older]), homes, _GAIN_REQUESTS
 
     def answer(batches: Batches) -> Iterator[packets.Parcel]:
         gains = NO_FOLLOWERS
@@ -235,35 +240,49 @@ def _count_followers(
     """Packets of symbol, context and count, for the nodes and rare candidates of one length."""
     shared = share(texts.sparkSession, (nodes, candidates))
 
-    def count(batches: Batches) -> Iterator[packets.Parcel]:
+    def follow(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         known, wanted = shared.value
+        symbols = known.symbols(token_hashes(part["text"])[0])
+        histories = list(known.histories(symbols, depth))
+        at = np.flatnonzero(histories[-1] != NO_NODE)
+        of_nodes = np.stack([symbols[at], histories[-1][at], np.ones_like(at)])
+        at, stems, older = rare_contexts.occurrences(known, symbols, histories, wanted)
+        return of_nodes, np.vstack([symbols[at], stems, older, np.ones_like(at)])
+
+    def count(batches: Batches) -> Iterator[packets.Parcel]:
+        known, _ = shared.value
         for chunk in chunks(batches, size=_CHUNK_BYTES):
-            symbols = known.symbols(token_hashes(chunk["text"])[0])
-            histories = list(known.histories(symbols, depth))
-            contexts = histories[-1]
-            at = np.flatnonzero(contexts != NO_NODE)
-            table = packets.tally(np.stack([symbols[at], contexts[at], np.ones_like(at)]), keys=2)
+            of_nodes, of_rare = map(np.hstack, zip(*map(follow, chunks([chunk], size=_PART_BYTES))))
+            table = packets.tally(of_nodes, keys=2)
             anchors = known.anchors(table[1], table[0])
             yield table, packets.shard_of(anchors, shards), _COUNTS
 
-            at, stems, older = rare_contexts.occurrences(known, symbols, histories, wanted)
-            table = np.vstack([symbols[at], stems, older, np.ones_like(at)])
-            table = packets.tally(table, keys=depth + 2)
+            table = packets.tally(of_rare, keys=depth + 2)
             # A follower goes where its stem's counts lie, unless the nodes have them all.
-            places = rare_contexts.homes(table[1], table[2:-1])
-            at = np.flatnonzero(known.find(table[1], table[0]) == NO_NODE)
-            places[at] = known.anchors(table[1, at], table[0, at])
-            yield table, packets.shard_of(places, shards), _RARE_COUNTS + depth
+            at_home = known.find(table[1], table[0]) != NO_NODE
+            away, home = table.compress(~at_home, axis=1), table.compress(at_home, axis=1)
+            anchors = known.anchors(away[1], away[0])
+            homes = rare_contexts.homes(home[1], home[2:-1])
+            yield away, packets.shard_of(anchors, shards), _RARE_COUNTS + 2 * depth
+            yield home, packets.shard_of(homes, shards), _RARE_COUNTS + 2 * depth + 1
 
     def merge(batches: Batches) -> Iterator[Columns]:
         for shard, kind, tables in packets.receive(batches):
             table = packets.tally_all(tables, keys=2 if kind == _COUNTS else depth + 2)
+            if _is_at_home(kind):
+                # Side by side, the followers of a context share its bytes.
+                contexts = pd.factorize(rare_contexts.homes(table[1], table[2:-1]))[0]
+                table = table.take(sort_order(contexts), axis=1)
             yield packets.send(table, np.full(table.shape[1], shard), kind)
 
     counted = packets.address(texts, count, shards)
     return map_tasks(packets.deliver(counted, shards), merge, packets.SCHEMA)
 
 
+def _is_at_home(kind: int | Column) -> bool | Column:
+    return (kind > _RARE_COUNTS) & ((kind - _RARE_COUNTS) % 2 == 1)
+
+
 def _tables(batches: Batches) -> Iterable[np.ndarray]:
     for _, runs in groupby(packets.receive(batches), itemgetter(1)):
         yield from packets.joined(table for _, _, run in runs for table in run)
@@ -315,15 +334,26 @@ def _test_rare_contexts(
                 counted = rare_contexts.with_stem_counts(table, shared.value.nodes, followers)
                 yield counted, homes, kind
 
+    def level(runs: Iterable[tuple[int, int, Iterator[np.ndarray]]]) -> np.ndarray:
+        # The nodes have all stem counts of the followers that never left home.
+        return np.hstack([
+            np.pad(table, [(0, len(table) - 3), (0, 0)]) if _is_at_home(kind) else table
+            for _, kind, tables in runs
+            for table in tables
+        ])
+
     def test(batches: Batches) -> Iterator[Columns]:
         for shard, runs in groupby(packets.receive(batches), itemgetter(0)):
-            levels = (np.hstack(list(tables)) for _, _, tables in runs)
+            by_length = groupby(runs, lambda run: (run[1] - _RARE_COUNTS) // 2)
+            levels = (level(alike) for _, alike in by_length)
             gains = rare_contexts.retained_gains(levels, shared.value, min_count, min_divergence)
             for table in gains:
                 yield packets.send(table, np.full(table.shape[1], shard), _GAINS)
 
-    sent = packets.address(packets.deliver(counts, shards), send_home, shards)
-    return map_tasks(packets.deliver(sent, shards), test, packets.SCHEMA)
+    at_home = _is_at_home(F.col("kind"))
+    sent = packets.address(packets.deliver(counts.where(~at_home), shards), send_home, shards)
+    arrived = packets.deliver(sent.union(counts.where(at_home)), shards)
+    return map_tasks(arrived, test, packets.SCHEMA)
 
 
 def _summarise(followers: DataFrame, nodes: Nodes) -> np.ndarray:
@@ -357,17 +387,18 @@ def _log_ratios(followers: DataFrame, tree: SuffixTree, shards: int) -> np.ndarr
 
 def _gain_sums(tokens: np.ndarray, nodes: Nodes, gains: Followers) -> np.ndarray:
     """From document, symbol, stem and older tokens to what each document's score gains."""
-    keys = rare_contexts.keys_of(nodes, tokens[2], tokens[3:])
-    gained = gains.count(keys, np.full_like(keys, ANY_SYMBOL)) + gains.count(keys, tokens[1])
+    gained = np.zeros(tokens.shape[1], np.int64)
+    for oldest in range(3, len(tokens)):
+        at = np.flatnonzero(tokens[oldest])
+        asked = tokens[1 : oldest + 1].take(at, axis=1)
+        keys = rare_contexts.keys_of(nodes, asked[1], asked[2:])
+        gained[at] += gains.count(keys, np.array([ANY_SYMBOL])) + gains.count(keys, asked[0])
     ids, sums = packets.tally(np.stack([tokens[0], gained]), keys=1)
-    return np.vstack([ids, np.zeros((3, len(ids)), np.int64), sums])
+    return np.vstack([ids, np.zeros((4, len(ids)), np.int64), sums])
 
 
 def _document_sums(tokens: np.ndarray, tree: SuffixTree, rare: Followers) -> np.ndarray:
-    """From symbol, state, document and count to each document's share of the result."""
-    symbols, states, ids, times = tokens
-    seen = tree.nodes.count(np.full(len(symbols), ROOT), symbols, rare)
-    base = (seen + 1) / (tree.total[ROOT] + tree.distinct[ROOT] + 1)
-    logs = np.rint(np.log10([base, tree.probability(states, symbols, rare)]) * LOG_SCALE)
-    table = np.vstack([ids, times, times * (seen > 0), times * logs.astype(np.int64)])
-    return packets.tally(table, keys=1)
+    """From document, symbol, state and count to each document's tokens and costs, and no gain."""
+    ids, symbols, states, times = tokens
+    sums = packets.tally(np.vstack([ids, times, times * tree.costs(states, symbols, rare)]), keys=1)
+    return np.pad(sums, [(0, 1), (0, 0)])

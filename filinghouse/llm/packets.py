@@ -6,8 +6,10 @@ line per column: first the key columns, then the values.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, starmap
+import struct
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.llm.arrays import scramble
+from filinghouse.llm.arrays import scramble, sort_order
 from filinghouse.llm.tasks import Batches, Columns, map_tasks
 
 # A sorted table, the shard of each of its rows, and the kind of packet that they make.
@@ -27,7 +29,12 @@ SCHEMA = "shard int, kind int, packet binary"
 # Cut into more packets than this, a chunk leaves too few rows in each to compress them.
 MAX_DIRECT_SHARDS = 2048
 
-_ROWS_AT_ONCE = 1 << 18
+_ROWS_AT_ONCE = 1 << 16
+_VALUES_HELD = 1 << 22
+_ROWS_PER_PACKET = 2048
+_FEW = 1 << 22
+# Values from here on, and negative ones, are taken for hashes, which do not compress.
+_HASHES = 1 << 48
 
 
 def tally(table: np.ndarray, keys: int) -> np.ndarray:
@@ -36,25 +43,26 @@ def tally(table: np.ndarray, keys: int) -> np.ndarray:
         return table
     combined, span = np.zeros(table.shape[1], np.int64), 1
     for column in table[:keys]:
-        ranks, distinct = pd.factorize(column, sort=True)
-        if span * len(distinct) >= 1 << 63:
-            combined, present = pd.factorize(combined, sort=True)
-            span = len(present)
-        combined, span = combined * len(distinct) + ranks, span * len(distinct)
-    order = np.argsort(combined)
+        ranks, count = _ranks(column)
+        if span * count >= 1 << 63:
+            combined, span = _ranks(combined)
+        combined, span = combined * count + ranks, span * count
+    order = sort_order(combined)
     firsts = np.flatnonzero(np.diff(combined[order], prepend=-1))
     sums = np.add.reduceat(table[keys:].take(order, axis=1), firsts, axis=1)
     return np.vstack([table[:keys].take(order[firsts], axis=1), sums])
 
 
 def tally_all(tables: Iterable[np.ndarray], keys: int) -> np.ndarray:
-    """Tally one or more tables, holding little more than twice the result at any time."""
+    """Tally one or more tables, holding a fixed amount more than twice the result at any time."""
     held: list[np.ndarray] = []
     for table in joined(tables):
+        if held and sum(part.size for part in held) >= 2 * held[0].size + _VALUES_HELD:
+            held = [np.hstack(held)]
+            held = [tally(held.pop(), keys)]
         held.append(table)
-        if sum(part.size for part in held[1:]) >= held[0].size:
-            held = [tally(np.hstack(held), keys)]
-    return tally(np.hstack(held), keys)
+    held = [np.hstack(held)]
+    return tally(held.pop(), keys)
 
 
 def joined(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -77,11 +85,31 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def send(table: np.ndarray, shard: np.ndarray, kind: int) -> Columns:
     """Rows of ``SCHEMA`` that take each row of a sorted table to its shard."""
-    order = np.argsort(shard, kind="stable")
-    shards, firsts = np.unique(shard[order], return_index=True)
-    parts = np.split(table.take(order, axis=1), firsts, axis=1)[1:]
-    compressor = zstandard.ZstdCompressor(level=1)
-    return shards.astype(np.int32), [kind] * len(parts), [_pack(p, compressor) for p in parts]
+    if not len(shard):
+        return [], [], []
+    sizes = np.bincount(shard)
+    shards = np.flatnonzero(sizes)
+    if len(shards) > 1:
+        table = table.take(np.argsort(shard, kind="stable"), axis=1)
+    packed = _pack(table, np.append(0, np.cumsum(sizes[shards])))
+    return shards.astype(np.int32), [kind] * len(shards), list(packed)
+
+
+def pool(parcels: Iterable[Parcel], shards: int) -> Iterator[Parcel]:
+    """Join parcels of one kind, so that more shards do not mean more and smaller packets."""
+    held: defaultdict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+    rows: Counter[int] = Counter()
+
+    def release(kind: int) -> Parcel:
+        del rows[kind]
+        return *map(np.hstack, zip(*held.pop(kind))), kind
+
+    for table, shard, kind in parcels:
+        held[kind].append((table, shard))
+        rows[kind] += len(shard)
+        if rows[kind] >= min(shards * _ROWS_PER_PACKET, _VALUES_HELD // len(table)):
+            yield release(kind)
+    yield from map(release, list(held))
 
 
 def address(rows: DataFrame, task: Callable[[Batches], Iterable[Parcel]], shards: int) -> DataFrame:
@@ -93,20 +121,23 @@ def address(rows: DataFrame, task: Callable[[Batches], Iterable[Parcel]], shards
     every row the same way.
     """
     if shards <= MAX_DIRECT_SHARDS:
-        return map_tasks(rows, lambda batches: starmap(send, task(batches)), SCHEMA)
+        return map_tasks(rows, lambda part: starmap(send, pool(task(part), shards)), SCHEMA)
     span = math.ceil(math.sqrt(shards))
 
     def bundle(batches: Batches) -> Iterator[Columns]:
         turn = TaskContext.get().partitionId() % span
-        for table, shard, kind in task(batches):
+        for table, shard, kind in pool(task(batches), span):
             labelled = np.vstack([table, shard])
             yield send(labelled, labelled[-1] // span * span + turn, kind)
 
-    def split(batches: Batches) -> Iterator[Columns]:
+    def unlabel(batches: Batches) -> Iterator[Parcel]:
         for _, kind, tables in receive(batches):
-            for pooled in joined(tables):
-                labelled = pooled.take(np.argsort(pooled[0], kind="stable"), axis=1)
-                yield send(labelled[:-1], labelled[-1], kind)
+            yield from ((labelled[:-1], labelled[-1], kind) for labelled in tables)
+
+    def split(batches: Batches) -> Iterator[Columns]:
+        for table, shard, kind in pool(unlabel(batches), span):
+            order = np.argsort(table[0], kind="stable")
+            yield send(table.take(order, axis=1), shard[order], kind)
 
     return map_tasks(deliver(map_tasks(rows, bundle, SCHEMA), span * span), split, SCHEMA)
 
@@ -117,26 +148,91 @@ def deliver(packets: DataFrame, shards: int) -> DataFrame:
 
 
 def receive(batches: Batches) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
-    """Shard, kind and tables of each run of packets. Tables are unpacked one at a time."""
+    """Shard, kind and tables of each run of packets. A table joins packets up to a limit."""
     packets = (
         row
         for batch in batches
         for row in zip(batch["shard"].to_pylist(), batch["kind"].to_pylist(), batch["packet"])
     )
     for (shard, kind), run in groupby(packets, itemgetter(0, 1)):
-        yield shard, kind, (_unpack(packet.as_py()) for _, _, packet in run)
+        yield shard, kind, _unpack(packet.as_py() for _, _, packet in run)
+
 
+def _ranks(column: np.ndarray) -> tuple[np.ndarray, int]:
+    """Small numbers in the order of the values, and a bound on them."""
+    low, high = int(column.min()), int(column.max())
+    if high - low < _FEW:
+        return column - low, high - low + 1
+    if not 0 <= high < _FEW:
+        ranks, distinct = pd.factorize(column, sort=True)
+        return ranks, len(distinct)
+    at = np.flatnonzero(column < 0)
+    negative, count = _ranks(column[at])
+    ranks = column + count
+    ranks[at] = negative
+    return ranks, count + high + 1
 
-def _pack(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Differences of the first column; then all lowest bytes of a column, all second bytes, ..."""
-    steps = np.array(table, "<i8", order="C")
-    steps[0, 1:] = np.diff(table[0])
-    planes = steps.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + compressor.compress(np.ascontiguousarray(planes))
 
+def _pack(table: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
+    """A packet for each range of rows: sizes, hashes, and the compressed bytes of codes.
 
-def _unpack(packet: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(packet[0], 8, -1)
-    table = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0]
-    np.cumsum(table[0], out=table[0])
+    Code 1 takes the next hash, 0 repeats it, and any other is a value plus 2. A column's lowest
+    bytes come first, then its second bytes, as far as needed; in the first column as differences.
+    """
+    planes, hashes = [], []
+    for column in table:
+        codes, at = column + 2, np.flatnonzero(column.view(np.uint64) >= _HASHES)
+        if len(at):
+            is_new = np.append(True, column[1:] != column[:-1])
+            is_new[bounds[:-1]] = True
+            codes[at] = is_new[at]
+            at = at[is_new[at]]
+        hashes.append((column[at].astype("<i8").tobytes(), (8 * at.searchsorted(bounds)).tolist()))
+        width = (int(codes.max()).bit_length() + 7) // 8
+        planes.append([(codes >> 8 * byte).astype(np.uint8) for byte in range(width)])
+
+    widths = bytes(map(len, planes))
+    lines = np.stack([plane for column in planes for plane in column])
+    firsts = lines[: widths[0], bounds[:-1]]
+    lines[: widths[0], 1:] = np.diff(lines[: widths[0]])
+    lines[: widths[0], bounds[:-1]] = firsts
+    compressor = zstandard.ZstdCompressor(level=1)
+    for number, (first, after) in enumerate(pairwise(bounds.tolist())):
+        own = [data[cuts[number] : cuts[number + 1]] for data, cuts in hashes]
+        sizes = bytes([len(widths)]) + widths + struct.pack(f"<{len(own)}I", *map(len, own))
+        yield b"".join([sizes, *own, compressor.compress(lines[:, first:after].copy())])
+
+
+def _unpack(packets: Iterable[bytes]) -> Iterator[np.ndarray]:
+    for widths, alike in groupby(packets, lambda packet: packet[1 : 1 + packet[0]]):
+        held, rows = [], 0
+        for packet in alike:
+            hashes, done = [], 1 + 5 * len(widths)
+            for size in struct.unpack_from(f"<{len(widths)}I", packet, 1 + len(widths)):
+                hashes.append(packet[done : done + size])
+                done += size
+            lines = np.frombuffer(zstandard.decompress(packet[done:]), np.uint8)
+            held.append((lines.reshape(sum(widths), -1), *hashes))
+            rows += len(lines) // sum(widths)
+            if rows >= _ROWS_AT_ONCE:
+                yield _decode(widths, *zip(*held))
+                held, rows = [], 0
+        if held:
+            yield _decode(widths, *zip(*held))
+
+
+def _decode(widths: bytes, parts: Sequence[np.ndarray], *hashes: Sequence[bytes]) -> np.ndarray:
+    lines = np.hstack(parts)
+    lines[: widths[0]] = np.hstack([part[: widths[0]].cumsum(1, np.uint8) for part in parts])
+    table = np.empty((len(widths), lines.shape[1]), np.int64)
+    for column, planes, own in zip(table, np.split(lines, np.cumsum(list(widths))), hashes):
+        codes = planes[-1].astype(np.min_scalar_type(256 ** len(planes) - 1))
+        for plane in planes[-2::-1]:
+            codes <<= 8
+            codes |= plane
+        column[:] = codes
+        column -= 2
+        if data := b"".join(own):
+            at = np.flatnonzero(column < 0)
+            column[at] = np.frombuffer(data, "<i8")[np.cumsum(column[at] + 2) - 1]
     return table

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from filinghouse.llm.arrays import scramble
+from filinghouse.llm.arrays import KeyIndex, scramble, sort_order
 from filinghouse.llm.suffix_tree import (
     LOG_SCALE,
     NO_NODE,
@@ -75,10 +75,27 @@ def occurrences(
     for back in range(length, 0, -1):
         keys = extended_keys(keys, symbols[at - back])
     at = at[wanted.may_hold(keys)]
-    suffixes = np.stack([contexts[at] for contexts in histories])
-    before = symbols[at - np.arange(1, length + 1)[:, None]]
-    # Longer nodes have greater numbers.
-    return at, suffixes.max(axis=0), before * (suffixes[1:] == NO_NODE)
+    return at, *_stems_and_older(symbols, histories, at)
+
+
+def longest_occurrences(
+    symbols: np.ndarray, histories: list[np.ndarray], retained: KeyFilter
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``occurrences``, for each token's longest rare history that may be retained.
+
+    Its rare suffixes have the same home, so one row asks for them all.
+    """
+    keys, lengths = np.zeros_like(symbols), np.zeros_like(symbols)
+    may_grow = np.ones(len(symbols), bool)
+    for length, contexts in enumerate(histories[1:], 1):
+        keys = np.roll(extended_keys(keys, symbols), 1)
+        at = np.flatnonzero(may_grow & (contexts == NO_NODE))
+        may_grow[at] = retained.may_hold(keys[at])
+        lengths[at[may_grow[at]]] = length
+        may_grow &= np.roll(symbols != symbols[-1], length)
+    at = np.flatnonzero(lengths)
+    stems, older = _stems_and_older(symbols, histories, at)
+    return at, stems, older * (np.arange(len(older))[:, None] < lengths[at])
 
 
 def keys_of(nodes: Nodes, stems: np.ndarray, older: np.ndarray) -> np.ndarray:
@@ -98,12 +115,15 @@ def homes(stems: np.ndarray, older: np.ndarray) -> np.ndarray:
 
 
 def with_stem_counts(table: np.ndarray, nodes: Nodes, rare: Followers) -> np.ndarray:
-    """Where the stem is the parent, add lines that count the symbol after each of its suffixes."""
+    """Where the stem is the parent, add lines that count the symbol after each of its suffixes.
+
+    Counts that the nodes have may be left at 0.
+    """
     length = len(table) - 3
     at = np.flatnonzero(~table[2 : length + 1].any(axis=0))
     counts = np.zeros((length, table.shape[1]), np.int64)
     for line, contexts in zip(counts, _suffixes(nodes, table[1, at], length)):
-        line[at] = nodes.count(contexts, table[0, at], rare)
+        line[at] = rare.count(contexts, table[0, at])
     return np.vstack([table, counts])
 
 
@@ -113,7 +133,7 @@ def retained_gains(
     """Test the contexts of whole homes, given ``with_stem_counts`` as a table per rising length.
 
     Yields tables of symbol, context key, gain and stem for those that diverge or are a suffix of
-    one that does.
+    one that does. Only the row of ``ANY_SYMBOL`` names the stem.
     """
     levels: list[_Level] = []
     for table in tables:
@@ -126,9 +146,8 @@ def retained_gains(
         owners = np.append(level.owners[at], np.flatnonzero(retained))
         symbols = np.append(level.symbols[at], np.full(len(needed), ANY_SYMBOL))
         gains = np.append(level.gains[at], level.backoffs[retained])
-        table = np.stack([symbols, level.keys[owners], gains, level.stems[owners]])
-        # Small numbers compress far better when no hashes lie between them.
-        yield table.take(np.argsort(owners + len(retained) * (symbols < 0), kind="stable"), axis=1)
+        stems = np.append(np.zeros_like(at), level.stems[retained])
+        yield np.stack([symbols, level.keys[owners], gains, stems]).take(sort_order(owners), axis=1)
 
 
 @dataclass(frozen=True)
@@ -167,12 +186,14 @@ def _estimate(
     at = np.flatnonzero(~rare_parent[owners])
     suffixes = _suffixes(tree.nodes, stems[owners[at]], length)
     for contexts, seen in zip(suffixes, table[length + 3 :].take(rows[at], axis=1)):
+        found = tree.nodes.find(contexts, symbols[at])
+        seen = np.where(found == NO_NODE, seen, tree.nodes.occurrences[found])
         for left_out, line in enumerate(inherited):
             line[at] = tree.interpolated(contexts, seen, line[at], left_out)
     at = np.flatnonzero(rare_parent[owners])
     if len(at):
-        pairs = pd.Index(extended_keys(shorter.keys[shorter.owners], shorter.symbols))
-        found = pairs.get_indexer(extended_keys(parents[owners[at]], symbols[at]))
+        pairs = KeyIndex(extended_keys(shorter.keys[shorter.owners], shorter.symbols))
+        found = pairs.find(extended_keys(parents[owners[at]], symbols[at]))
         inherited[:, at] = shorter.probabilities[:, found]
 
     total, distinct, once, twice = (
@@ -187,6 +208,15 @@ def _estimate(
     return _Level(keys, stems, parents, divergence, backoffs, owners, symbols, gains, own)
 
 
+def _stems_and_older(
+    symbols: np.ndarray, histories: list[np.ndarray], at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    suffixes = np.stack([contexts[at] for contexts in histories])
+    before = symbols.take(at - np.arange(1, len(histories))[:, None], mode="wrap")
+    # Longer nodes have greater numbers.
+    return suffixes.max(axis=0), before * (suffixes[1:] == NO_NODE)
+
+
 def _suffixes(nodes: Nodes, contexts: np.ndarray, count: int) -> list[np.ndarray]:
     """The ``count`` longest suffixes of each node, with the node itself last."""
     suffixes = [contexts]

@@ -10,11 +10,10 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filinghouse.llm.arrays import scramble
+from filinghouse.llm.arrays import KeyIndex, scramble
 from filinghouse.llm.words import find_words
 
 END = -1
@@ -67,13 +66,11 @@ class Followers:
 
     def __init__(self, table: np.ndarray):
         symbols, contexts, counts = table
-        # Sorting through ``unique`` also keeps the index usable should two keys ever collide.
-        keys, firsts = np.unique(_pair_keys(contexts, symbols), return_index=True)
-        self._index, self._counts = pd.Index(keys), np.append(counts[firsts], 0)
+        self._index, self._counts = KeyIndex(_pair_keys(contexts, symbols)), np.append(0, counts)
 
     def count(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The count of each pair; 0 if the table lacks it."""
-        return self._counts[self._index.get_indexer(_pair_keys(contexts, symbols))]
+        return self._counts.take(self._index.find(_pair_keys(contexts, symbols)) + 1)
 
 
 NO_FOLLOWERS = Followers(np.zeros((3, 0), np.int64))
@@ -93,12 +90,12 @@ class Nodes:
         return len(self.parent)
 
     @cached_property
-    def _words(self) -> pd.Index:
-        return pd.Index(self.word_hashes)
+    def _words(self) -> KeyIndex:
+        return KeyIndex(self.word_hashes)
 
     @cached_property
-    def _pairs(self) -> pd.Index:
-        return pd.Index(self.prefix << 32 | self.symbol)
+    def _pairs(self) -> KeyIndex:
+        return KeyIndex(self.prefix << 32 | self.symbol)
 
     @cached_property
     def keys(self) -> np.ndarray:
@@ -112,7 +109,8 @@ class Nodes:
 
     def grown(self, frequent: np.ndarray) -> "Nodes":
         """With one more level, given as a table of symbol, context and count."""
-        symbols, contexts, counts = frequent
+        # The commonest come first: small numbers compress well, and lie together in memory.
+        symbols, contexts, counts = frequent.take(np.argsort(-frequent[2], kind="stable"), axis=1)
         if len(self) == 1:
             word_hashes, symbols = symbols, np.arange(1, len(symbols) + 1)
             parents = np.full(len(symbols), ROOT)
@@ -128,14 +126,14 @@ class Nodes:
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """The symbol of each token."""
-        nodes = self._words.get_indexer(hashes) + 1
+        nodes = self._words.find(hashes) + 1
         return np.where(nodes > 0, nodes, hashes)
 
     def find(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The node of each context followed by its symbol; ``NO_NODE`` if that is not frequent."""
-        nodes = np.full(len(symbols), NO_NODE)
-        at = np.flatnonzero((contexts != NO_NODE) & (symbols > 0))
-        nodes[at] = self._pairs.get_indexer(contexts[at] << 32 | symbols[at])
+        nodes = (np.maximum(symbols, NO_NODE) + 1) * (contexts == ROOT) - 1
+        at = np.flatnonzero((contexts > ROOT) & (symbols > 0))
+        nodes[at] = self._pairs.find(contexts[at] << 32 | symbols[at])
         return nodes
 
     def histories(self, symbols: np.ndarray, depth: int) -> Iterator[np.ndarray]:
@@ -143,13 +141,14 @@ class Nodes:
 
         The end of one text doubles as the start of the next, and no history reaches past it.
         """
-        contexts = np.full(len(symbols), ROOT)
+        contexts = endings = np.full(len(symbols), ROOT)
         yield contexts
         for length in range(1, depth + 1):
-            contexts = self.find(contexts, symbols)
+            # A sequence can only be frequent if its ending is.
+            endings = self.find(contexts, symbols * (endings != NO_NODE))
             if length > 1:
-                contexts[symbols == symbols[-1]] = NO_NODE
-            contexts = np.roll(contexts, 1)
+                endings[symbols == symbols[-1]] = NO_NODE
+            contexts = np.roll(endings, 1)
             yield contexts
 
     def anchors(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -171,7 +170,7 @@ class Nodes:
     def count(self, contexts: np.ndarray, symbols: np.ndarray, rare: Followers) -> np.ndarray:
         """How often each symbol followed its context in training."""
         nodes = self.find(contexts, symbols)
-        counts = self.occurrences[nodes]
+        counts = self.occurrences.take(np.maximum(nodes, ROOT))
         at = np.flatnonzero(nodes == NO_NODE)
         counts[at] = rare.count(contexts[at], symbols[at])
         return counts
@@ -193,6 +192,19 @@ class SuffixTree:
         """The probability of any symbol below the root."""
         return 1 / (self.distinct[ROOT] + 1)
 
+    @cached_property
+    def node_costs(self) -> np.ndarray:
+        """For each node but the root, the ``costs`` of its last symbol after those before it."""
+        costs = self.costs(self.nodes.prefix[1:], self.nodes.symbol[1:], NO_FOLLOWERS)
+        return np.pad(costs, [(0, 0), (1, 0)])
+
+    def costs(self, contexts: np.ndarray, symbols: np.ndarray, rare: Followers) -> np.ndarray:
+        """Whether each symbol is known, and its scaled -log10 alone and after its context."""
+        seen = self.nodes.count(np.full(len(symbols), ROOT), symbols, rare)
+        base = (seen + 1) / (self.total[ROOT] + self.distinct[ROOT] + 1)
+        logs = np.rint(np.log10([base, self.probability(contexts, symbols, rare)]) * LOG_SCALE)
+        return np.vstack([seen > 0, -logs.astype(np.int64)])
+
     def pruned(self, diverges: np.ndarray) -> "SuffixTree":
         """Retain the root, the diverging nodes and all their suffixes."""
         retained = diverges.copy()

@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from filinghouse.llm import lm_scoring, packets, queries
+from filinghouse.llm.arrays import KeyIndex, sort_order
 from filinghouse.statements import statement
 from tests.llm.texts import ODD_TEXTS, documents, lower_words, read_pandas, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -135,3 +137,33 @@ def test_a_tally_takes_more_combinations_of_keys_than_64_bits_can_number():
 def test_tallies_are_the_same_however_they_are_folded():
     tables = np.random.default_rng(0).integers(-20, 20, (9, 3, 100_000))
     assert np.array_equal(packets.tally_all(tables, keys=2), packets.tally(np.hstack(tables), 2))
+
+
+def test_small_parcels_share_their_packets_and_arrive_whole(spark):
+    tables = np.random.default_rng(0).integers(0, 500, (40, 3, 1000))
+    parcels = [(table, packets.shard_of(table[0], 100), 0) for table in tables]
+    sent = packets.address(spark.range(1, numPartitions=1), lambda _: parcels, 100).toArrow()
+    assert len(sent) <= 100
+    arrived = [table for _, _, run in packets.receive(sent.to_batches()) for table in run]
+    assert sorted(np.hstack(arrived).T.tolist()) == sorted(np.hstack(tables).T.tolist())
+
+
+def test_packets_carry_any_integers_unchanged():
+    rng = np.random.default_rng(0)
+    edges = [0, 1, -1, -2, 254, 2**48 - 1, 2**48, 2**63 - 1, -(2**63)]
+    table = np.vstack([rng.choice(edges, (2, 3000)), np.repeat([edges], 3000, axis=0).T])
+    shards = rng.integers(0, 400, 3000)
+    sent = pa.record_batch(list(packets.send(table, shards, 0)), ["shard", "kind", "packet"])
+    arrived = {shard: np.hstack(list(run)).tolist() for shard, _, run in packets.receive([sent])}
+    assert arrived == {shard: table[:, shards == shard].tolist() for shard in shards}
+
+
+@pytest.mark.parametrize("size", [0, 1, 20_000])
+def test_keys_are_found_and_ordered_as_numpy_does_it(size):
+    rng = np.random.default_rng(0)
+    asked = np.append(rng.integers(0, 2**63, 20_000), 0)
+    keys = rng.choice(asked, size)
+    places = KeyIndex(keys).find(asked)
+    assert np.array_equal(places >= 0, np.isin(asked, keys))
+    assert np.array_equal(keys[places[places >= 0]], asked[places >= 0])
+    assert np.array_equal(sort_order(keys), np.argsort(keys, kind="stable"))
