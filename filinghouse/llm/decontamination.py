@@ -23,7 +23,6 @@ from filinghouse.llm.latent_index import (
     inverse_frequencies,
     word_hashes,
 )
-from filinghouse.llm.sampling import sample_texts
 from filinghouse.llm.selection import row_key, without_rows
 from filinghouse.llm.tasks import Batches, Columns, chunks, map_tasks, share, whole_text
 from filinghouse.llm.words import UNSPACED
@@ -78,7 +77,6 @@ def find_matches(
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     rank: int = 256,
-    sample_bytes: int = 2 << 20,
     benchmark_bytes_per_pass: int = 1 << 20,
 ) -> DataFrame:
     """A row for each document and item in it: their ids, ``row_key`` and the best measures.
@@ -86,7 +84,7 @@ def find_matches(
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without an answer, an item's
     last sentence stands in. Word weights come from all documents, and every window of every
     document is searched. The latent space of ``rank`` dimensions is fitted to the items and to
-    ``sample_bytes`` of documents. A large benchmark is taken in several passes of about
+    all documents. A large benchmark is taken in several passes of about
     ``benchmark_bytes_per_pass``, which bounds what is broadcast. Documents are never shuffled.
 
     An item of many hundred words is sought in pieces, and each piece that is found gives a row.
@@ -106,15 +104,13 @@ def find_matches(
         return _no_matches(docs)
 
     idf, passes = inverse_frequencies(docs), math.ceil(size / benchmark_bytes_per_pass)
-    tasks = math.ceil(sample_bytes / (1 << 19))
-    sample = cut_lineage(sample_texts(docs, sample_bytes).repartition(tasks))
     found = []
     for number in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         table = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
         table = table.filter(np.diff(word_hashes(table["text"].combine_chunks())[1]) > 0)
         if len(table):
-            index = LatentIndex.build(table["text"].combine_chunks(), sample, idf, rank)
+            index = LatentIndex.build(table["text"].combine_chunks(), docs, idf, rank)
             found.append(cut_lineage(_search(docs, index, _describe(table, index.terms), criteria)))
     return union_all(found) if found else _no_matches(docs)
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinghouse.llm.arrays import bounds_of, in_blocks, list_sums, owners, ranges, sum_rows
+from filinghouse.llm.arrays import bounds_of, in_blocks, owners, ranges, sort_order, sum_rows
 from filinghouse.llm.tasks import Batches, chunks, share, sum_over_tasks, whole_text
 from filinghouse.llm.words import find_terms
 
@@ -106,17 +106,24 @@ class Terms:
         return np.sqrt(np.sum((2 * earlier + 1) * self.weights(words) ** 2, axis=1))
 
 
-def latent_basis(texts: DataFrame, terms: Terms, rank: int, power_steps: int = 1) -> np.ndarray:
-    """Leading right singular vectors of the unit TF-IDF passages of ``text``, by ``weight``."""
+def latent_basis(
+    texts: DataFrame, terms: Terms, rank: int, power_steps: int = 1, start: DataFrame | None = None
+) -> np.ndarray:
+    """Leading right singular vectors of the unit TF-IDF passages of ``text``, by ``weight``.
+
+    With ``start``, the power steps that aim the random directions run on those rows, and ``texts``
+    is read only once. The vectors come from that last product, by the Nyström method.
+    """
     size = len(terms.hashes) + 1
     random = np.random.default_rng(0)
     product = random.standard_normal((size, min(rank + _OVERSAMPLING, size)), np.float32)
-    for _ in range(power_steps + 2):
+    for rows in [texts if start is None else start] * (power_steps + 1) + [texts]:
         basis = np.linalg.qr(product)[0]
-        product = _gram_product(texts, terms, basis)
+        product = _gram_product(rows, terms, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
-    leading = np.flatnonzero(squares > 1e-5 * squares[-1])[::-1][:rank]
-    return basis @ rotation[:, leading]
+    kept = squares > 1e-5 * squares[-1]
+    factor = product @ (rotation[:, kept] / np.sqrt(squares[kept]))
+    return np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
 
 
 def _gram_product(texts: DataFrame, terms: Terms, matrix: np.ndarray) -> np.ndarray:
@@ -135,12 +142,24 @@ def _gram_product(texts: DataFrame, terms: Terms, matrix: np.ndarray) -> np.ndar
             passage, place = np.nonzero(columns < len(known.hashes))
             column = columns[passage, place]
             by_column = bounds_of(np.bincount(column, minlength=len(product)))
-            lines, bounds = in_blocks(passage[np.argsort(column)], by_column, 8, len(passages))
-            product += list_sums(sum_rows(images, lines), bounds)
+            _add_lists(product, images, passage[sort_order(column)], by_column)
 
     return terms.weighted(sum_over_tasks(texts, add, matrix.shape, np.float32))
 
 
+def _add_lists(sums: np.ndarray, table: np.ndarray, picks: np.ndarray, bounds: np.ndarray) -> None:
+    """Add to each line of ``sums`` the table rows that its list picks. The last row is zeros."""
+    pending = np.flatnonzero(np.diff(bounds))
+    lengths = np.diff(bounds)[pending]
+    while len(pending):
+        lines, bounds = in_blocks(picks, bounds_of(lengths), 8, len(table) - 1)
+        table = sum_rows(table, np.vstack([lines, np.full(8, len(table) - 1)]))
+        done = np.diff(bounds) == 1
+        sums[pending[done]] += table[bounds[:-1][done]]
+        pending, lengths = pending[~done], np.diff(bounds)[~done]
+        picks = ranges(bounds[:-1][~done], lengths)
+
+
 @dataclass(frozen=True)
 class LatentIndex:
     """``vectors`` has a line per column of ``terms``, and ``probes`` one per passage of an item.
@@ -155,16 +174,16 @@ class LatentIndex:
     probe_words: np.ndarray
 
     @classmethod
-    def build(cls, items: pa.Array, sample: DataFrame, idf: np.ndarray, rank: int) -> "LatentIndex":
-        """Fit the space to the items and a sample of corpus texts, which weigh the same in all."""
+    def build(cls, items: pa.Array, docs: DataFrame, idf: np.ndarray, rank: int) -> "LatentIndex":
+        """Fit the space to the items and all documents, which weigh the same in all."""
         hashes, bounds = word_hashes(items)
         terms = Terms(np.unique(hashes), idf)
-        sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        weight = min(1.0, pc.sum(pc.binary_length(items)).as_py() / sample_bytes)
+        corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        weight = min(1.0, pc.sum(pc.binary_length(items)).as_py() / corpus_bytes)
         own = pa.table({"text": items, "weight": np.ones(len(items))})
-        texts = sample.select(whole_text(), F.lit(weight).alias("weight"))
-        texts = texts.union(sample.sparkSession.createDataFrame(own).coalesce(1))
-        vectors = terms.weighted(latent_basis(texts, terms, rank))
+        own = docs.sparkSession.createDataFrame(own).coalesce(1)
+        texts = docs.select(whole_text(), F.lit(weight).alias("weight")).union(own)
+        vectors = terms.weighted(latent_basis(texts, terms, rank, start=own))
 
         passages, item = overlapping_passages(hashes, bounds)
         images = sum_rows(vectors, terms.columns(passages)) / terms.norms(passages)[:, None]

@@ -171,3 +171,18 @@ def test_an_empty_side_gives_no_match(spark, rows, items):
     docs = documents(spark, rows)
     flags = flag_documents(docs, find_matches(docs, table(spark, BENCHMARK, items)))
     assert rows_of(flags, "contaminated") == [(False,)] * len(rows)
+
+
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    fitted_to, multiply = [], latent_index._gram_product
+
+    def counting(texts, terms, matrix):
+        fitted_to.append(texts.count())
+        return multiply(texts, terms, matrix)
+
+    monkeypatch.setattr(latent_index, "_gram_product", counting)
+    docs = spark.range(4000).selectExpr("id doc_id", "repeat(md5(string(id)) || ' ', 40) text")
+    docs = docs.union(documents(spark, [(-1, prose(1))]))
+    matches = find_matches(docs, table(spark, BENCHMARK, [(7, prose(1))]))
+    assert rows_of(matches, "doc_id", "item_id") == [(-1, 7)]
+    assert fitted_to[-1] == docs.count() + 1
